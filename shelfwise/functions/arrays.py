@@ -36,25 +36,25 @@ class SparseRows:
         self.lengths, self.columns, self.values = lengths, columns, values
         self.rows = np.repeat(np.arange(len(lengths)), lengths)
         self._starts = lengths.cumsum() - lengths
+        self.squared_norms = np.bincount(self.rows, values**2, len(lengths))
         # Rows of one length form a dense stack, which numpy multiplies in a single call.
+        by_length = lengths.argsort(kind="stable")
+        self._stacked_at = by_length.argsort()
         self._stacks = []
-        for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            cells = self._starts[rows, None] + np.arange(length)
-            self._stacks.append((rows, columns[cells], values[cells][:, None, :]))
+        for rows in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+            cells = self._starts[rows] + np.arange(lengths[rows].max(initial=0))[:, None]
+            self._stacks.append((columns[cells], values[cells]))
 
     def __len__(self) -> int:
         return len(self.lengths)
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        product = np.zeros((len(self), dense.shape[1]))
-        for rows, columns, values in self._stacks:
-            product[rows] = (values @ dense.take(columns, axis=0))[:, 0]
-        return product
-
-    def squared_norms(self) -> np.ndarray:
-        """The squared length of each row."""
-        return np.bincount(self.rows, self.values**2, len(self))
+        """The product in the precision of `dense`."""
+        products = [
+            np.einsum("sr,srk->rk", values.astype(dense.dtype), dense.take(columns, axis=0))
+            for columns, values in self._stacks
+        ]
+        return np.concatenate(products).take(self._stacked_at, axis=0)
 
     def as_columns(self, rows: np.ndarray, width: int) -> np.ndarray:
         """The chosen rows as the columns of a dense matrix with `width` rows."""

@@ -7,6 +7,7 @@ from shelfwise.operators import collaborative, content, silhouette, tfidf
 from shelfwise.operators.catalog import article_catalog, uncatalogued
 from shelfwise.operators.requests import check_requests
 from shelfwise.operators.title_search import closest_titles, closest_titles_approx
+from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.lineage import materialize
 from shelfwise.sources.tables import read_log, read_table
 
@@ -79,8 +80,12 @@ def blended_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rec_list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the titles on each user's collaborative list are; lower is more varied."""
-    lists = collaborative.recommend(read_log(spark, data_dir))
-    return content.list_diversity(lists, read_title_space(spark, data_dir).vectors)
+    lists, space = concurrently(
+        spark,
+        lambda: collaborative.recommend(read_log(spark, data_dir)),
+        lambda: read_title_space(spark, data_dir),
+    )
+    return content.list_diversity(lists, space.vectors)
 
 
 def _categorized(spark: SparkSession, data_dir: str) -> DataFrame:

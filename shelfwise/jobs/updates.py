@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import collaborative, updates
 from shelfwise.operators.matrix import PAIR
 from shelfwise.operators.popularity import article_views
+from shelfwise.plans.concurrency import concurrently
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, read_table
 
@@ -40,10 +41,13 @@ def refresh_user_recs(
     """Publish and apply the changes that the feed brings to the stored recommendation lists."""
     store, log = Store(spark, output_dir), read_log(spark, data_dir)
     stored = store.table("user_lists", PAIR)
-    if not stored.exists():
-        stored.replace(collaborative.recommend(log).select(*PAIR, "rank"))
     merged = updates.merged_log(log, read_table(spark, data_dir, "view_feed"))
-    changes = updates.list_changes(stored.read(), collaborative.recommend(merged))
-    changes = store.table("user_list_changes").replace(changes)
+
+    def store_first_lists() -> None:
+        if not stored.exists():
+            stored.replace(collaborative.recommend(log).select(*PAIR, "rank"))
+
+    _, fresh = concurrently(spark, store_first_lists, lambda: collaborative.recommend(merged))
+    changes = store.table("user_list_changes").replace(updates.list_changes(stored.read(), fresh))
     updates.apply_list_changes(stored, changes)
     return changes

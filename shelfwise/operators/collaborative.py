@@ -6,24 +6,19 @@ included. Similarity only picks the neighbours: the added articles are ranked by
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import most_viewed_first
 from shelfwise.operators.matrix import PAIR, distinct_pairs, known_users
-from shelfwise.operators.neighbors import NEIGHBOR_NAMES, histories_as_sets
+from shelfwise.operators.neighbors import histories_as_sets
 from shelfwise.operators.overlap import OverlapSearch
 from shelfwise.operators.popularity import LIST_SIZE, article_views, top_article_ids
 from shelfwise.plans.joins import join_prefix, spread
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, largest, require_positive, running_totals
 
-# Most walks end within the first search; each later one looks this many times deeper.
-FIRST_DEPTH = 10
-DEPTH_GROWTH = 10
-
 
 @dataclass(frozen=True)
 class Strategy:
@@ -42,47 +37,24 @@ def walk_neighbors(
 ) -> DataFrame:
     """The neighbours who add something to a walk for a list of `n`.
 
-    `sizes` limits the walks to some `(user_id, top_n)`, with `top_n` at most `n`. Returns
-    `(user_id, step, neighbor_id, similarity, added_before)`.
+    `sizes` limits the walks to some distinct `(user_id, top_n)`, with `top_n` at most `n`.
+    Returns `(user_id, top_n, step, neighbor_id, similarity)`.
     """
     require_positive(n=n)
-    max_budget = n * strategy.budget_per_entry
-    search = OverlapSearch(histories_as_sets(pairs), max_budget, strategy.well_read_first)
-    if sizes is not None:
-        budget = F.col("top_n").cast("long") * strategy.budget_per_entry
-        sizes = sizes.select(F.col("user_id").alias("id"), budget.alias("budget"))
-    pending = search.stand_ins(sizes, "budget", max_budget)
-
-    # A neighbour may have nothing to add, so the depth that a walk needs is not known beforehand.
-    finished, depth = [], FIRST_DEPTH
-    while True:
-        steps = materialize(_walk_to_depth(search, pending, depth))
-        cut_short = steps.where(f"step = {depth} AND added_before + adds < budget")
-        pending = cut_short.select("id", "budget")
-        if pending.isEmpty():
-            finished.append(steps)
-            break
-        pending = materialize(pending)
-        finished.append(steps.join(pending, "id", "left_anti"))
-        depth *= DEPTH_GROWTH
-
-    walks = reduce(DataFrame.unionByName, finished).where("adds > 0")
-    return (
-        search.share_with_copies(walks)
-        .withColumnsRenamed(NEIGHBOR_NAMES)
-        .select("user_id", "step", "neighbor_id", "similarity", "added_before")
-    )
-
-
-def _walk_to_depth(search: OverlapSearch, budgets: DataFrame, depth: int) -> DataFrame:
-    in_walk = Window.partitionBy("id").orderBy("step")
-    return (
-        search.nearest(budgets.select("id", F.lit(depth).alias("depth")), depth)
-        .withColumnRenamed("rank", "step")
-        .withColumn("adds", F.col("other_size") - F.col("similarity"))
-        .withColumn("added_before", F.sum("adds").over(in_walk) - F.col("adds"))
-        .join(budgets, "id")
-        .where("added_before < budget")
+    per_entry = strategy.budget_per_entry
+    search = OverlapSearch(histories_as_sets(pairs), n * per_entry, strategy.well_read_first)
+    walkers = search.stand_ins.withColumnRenamed("id", "user_id")
+    budget = F.col("top_n").cast("long") * per_entry
+    if sizes is None:
+        walkers, wanted = walkers.withColumn("top_n", F.lit(n)), None
+    else:
+        walkers = walkers.join(sizes, "user_id")
+        wanted = sizes.select(F.col("user_id").alias("id"), budget.alias("quota"))
+    steps = walkers.join(search.contributors(wanted), "stand_in")
+    return materialize(
+        steps.where(F.col("added_before") < budget).selectExpr(
+            "user_id", "top_n", "rank AS step", "other AS neighbor_id", "similarity"
+        )
     )
 
 
@@ -108,12 +80,8 @@ def recommend(
 ) -> DataFrame:
     """`(user_id, rank, article_id, views)`: up to `n` unread articles for `users`, or everyone."""
     pairs = materialize(distinct_pairs(log))
-    if users is None:
-        walks = walk_neighbors(pairs, strategy, n).withColumn("top_n", F.lit(n))
-    else:
-        sizes = known_users(users).withColumn("top_n", F.lit(n))
-        walks = walk_neighbors(pairs, strategy, n, sizes).join(sizes, "user_id")
-    return _rank_additions(materialize(walks), pairs, log, n).drop("top_n")
+    sizes = None if users is None else known_users(users).withColumn("top_n", F.lit(n))
+    return _rank_additions(walk_neighbors(pairs, strategy, n, sizes), pairs, log).drop("top_n")
 
 
 def answer_requests(
@@ -130,9 +98,7 @@ def answer_requests(
     longest = largest(routed, "top_n")
 
     sizes = routed.where("_known").select("user_id", "top_n").distinct()
-    walks = walk_neighbors(pairs, strategy, longest, sizes).join(sizes, "user_id")
-    walks = walks.where(f"added_before < top_n * {strategy.budget_per_entry}L")
-    lists = _rank_additions(materialize(walks), pairs, log, longest)
+    lists = _rank_additions(walk_neighbors(pairs, strategy, longest, sizes), pairs, log)
     personal = routed.join(lists, ["user_id", "top_n"])
 
     most_viewed = materialize(top_article_ids(log, longest))
@@ -152,46 +118,51 @@ def recommend_diversified(
     """
     require_positive(per_category=per_category)
     pairs = materialize(distinct_pairs(log))
-    walks = materialize(walk_neighbors(pairs, IMPROVED, n))
+    walks = walk_neighbors(pairs, IMPROVED, n)
     order = most_viewed_first()
     articles = article_views(log).join(listed.select("article_id", "category"), "article_id", "left")
 
     # A neighbour's article has no chance once that neighbour alone fills its category or the list.
     depth = per_category + largest(walks, "similarity")
-    shelves = _offers(pairs, articles)
+    shelves = _offers(walks, pairs, articles)
     shelves = first_n(shelves, ["neighbor_id", "category"], order, depth, "in_category")
     admissible = (F.col("in_category") <= per_category).cast("int")
     offers = running_totals(shelves, ["neighbor_id"], order, in_list=admissible).withColumn(
         "place", F.greatest("in_list", F.col("in_category") + (n - per_category))
     )
 
-    added = _unread_offers(walks, offers, pairs, F.lit(n))
-    added = added.select(*PAIR, "views", "category").distinct()
+    added = _best_additions(walks, offers, pairs, "category")
     allowed = first_n(added, ["user_id", "category"], order, per_category, "in_category")
     ranked = first_n(allowed, ["user_id"], order, n)
     return ranked.select("user_id", "rank", "article_id", "category")
 
 
-def _rank_additions(walks: DataFrame, pairs: DataFrame, log: DataFrame, longest: int) -> DataFrame:
+def _rank_additions(walks: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFrame:
     """The `top_n` most viewed additions of each walk, keyed by `user_id` and `top_n`."""
     order = most_viewed_first()
-    depth = longest + largest(walks, "similarity")
-    offers = first_n(_offers(pairs, article_views(log)), ["neighbor_id"], order, depth, "place")
-    added = _unread_offers(walks, offers, pairs, F.col("top_n"))
-    added = added.select(*PAIR, "top_n", "views").distinct()
-    ranked = first_n(added, ["user_id", "top_n"], order, longest).where("rank <= top_n")
+    offers = _offers(walks, pairs, article_views(log))
+    offers = first_n(offers, ["neighbor_id"], order, largest(walks, _offer_depth()), "place")
+    rank = F.row_number().over(Window.partitionBy("user_id", "top_n").orderBy(*order))
+    ranked = _best_additions(walks, offers, pairs).withColumn("rank", rank).where("rank <= top_n")
     return ranked.select("user_id", "top_n", "rank", "article_id", "views")
 
 
-def _offers(pairs: DataFrame, articles: DataFrame) -> DataFrame:
-    return pairs.withColumnRenamed("user_id", "neighbor_id").join(articles, "article_id")
+def _offers(walks: DataFrame, pairs: DataFrame, articles: DataFrame) -> DataFrame:
+    histories = pairs.withColumnRenamed("user_id", "neighbor_id")
+    walked = walks.select("neighbor_id").distinct()
+    return histories.join(walked, "neighbor_id").join(articles, "article_id")
+
+
+def _offer_depth() -> Column:
+    """A user has read `similarity` of a neighbour's articles, so the best unread lie this deep."""
+    return F.col("top_n") + F.col("similarity")
 
 
-def _unread_offers(walks: DataFrame, offers: DataFrame, pairs: DataFrame, n: Column) -> DataFrame:
-    """Each neighbour's best `n` additions by `place`, and possibly a few more.
+def _best_additions(walks: DataFrame, offers: DataFrame, pairs: DataFrame, *kept: str) -> DataFrame:
+    """The distinct additions that can make a list; the rest of a long history is never copied.
 
-    The user has read exactly `similarity` of a neighbour's articles, so the best `n` unread ones
-    lie within that many further places. The rest of a long history is never copied to the user.
+    Their number per user is bounded by the budget, so they are partitioned by user from here on.
     """
-    offered = join_prefix(walks, offers, ["neighbor_id"], n + F.col("similarity"), "place")
-    return offered.join(pairs, PAIR, "left_anti")
+    offered = join_prefix(walks, offers, ["neighbor_id"], _offer_depth(), "place")
+    unread = offered.join(pairs, PAIR, "left_anti").select(*PAIR, "top_n", "views", *kept)
+    return spread(unread, "user_id").distinct()

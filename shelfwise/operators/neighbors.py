@@ -37,14 +37,12 @@ def similar_users(pairs: DataFrame, n: int = LIST_SIZE, well_read_first: bool =
 def nth_similar_user(pairs: DataFrame, probes: DataFrame) -> DataFrame:
     """Add `neighbor_id` and `similarity` to `(user_id, nth)`; null where there is no such user."""
     answerable = probes.where(F.col("nth") < known_users(pairs).count())
-    depth = largest(answerable, "nth")
-    search = OverlapSearch(histories_as_sets(pairs), depth)
-    wanted = search.stand_ins(answerable.selectExpr("user_id AS id", "nth AS depth"), "depth", depth)
-    found = search.nearest(wanted, depth).selectExpr(
-        "id AS stand_in", "rank AS nth", "other AS neighbor_id", "similarity"
+    search = OverlapSearch(histories_as_sets(pairs), largest(answerable, "nth"))
+    found = search.nearest(answerable.selectExpr("user_id AS id", "nth AS quota")).selectExpr(
+        "stand_in", "rank AS nth", "other AS neighbor_id", "similarity"
     )
     return (
-        probes.join(search.owners.selectExpr("id AS user_id", "stand_in"), "user_id", "left")
+        probes.join(search.stand_ins.withColumnRenamed("id", "user_id"), "user_id", "left")
         .join(found, ["stand_in", "nth"], "left")
         .select("user_id", "nth", "neighbor_id", "similarity")
     )
@@ -63,4 +61,4 @@ def co_read_articles(pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:
 def _nearest_of_all(sets: DataFrame, n: int, larger_first: bool) -> DataFrame:
     require_positive(n=n)
     search = OverlapSearch(sets, n, larger_first)
-    return search.share_with_copies(search.nearest(search.stand_ins(None, "depth", n), n))
+    return search.stand_ins.join(search.nearest(), "stand_in")

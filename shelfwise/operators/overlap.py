@@ -15,12 +15,12 @@ cycle search and are tracked as a bit mask per set. Masses of equal sets would,
 few copies borrow the answer of an earlier copy.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans.joins import ROWS_PER_SALT, each_of, join_prefix, one_of, salted_join, spread
 from shelfwise.plans.lineage import materialize
-from shelfwise.plans.ranking import first_n
+from shelfwise.plans.ranking import first_n, largest, require_positive
 
 # An item is a blockbuster if pairing its holders would cost this many times the input.
 BLOCKBUSTER_COST = 16
@@ -30,93 +30,143 @@ MAX_BLOCKBUSTERS = 6
 
 def overlapping_pairs(sets: DataFrame) -> DataFrame:
     """`(id, other, similarity)` of every two sets that share at least two items, lower id first."""
-    cells = (
-        sets.join(sets.groupBy("id").agg(F.count("*").alias("size")), "id")
-        .join(_shared_items(sets), "item")
-        .withColumn("mask", F.lit(0))
-    )
-    return _cycle_pairs(materialize(cells)).selectExpr(
+    owners = sets.groupBy("id").agg(F.count("*").alias("size"), F.lit(0).alias("mask"))
+    return _cycle_pairs(_cells(sets, _shared_items(sets), owners)).selectExpr(
         "least(id, other) AS id", "greatest(id, other) AS other", "similarity"
     )
 
 
 class OverlapSearch:
-    """Ranks all other sets by shared items, zero included.
+    """Ranks all other sets by shared items, zero included, until a quota is met.
 
-    Ties go to the larger set if `larger_first`, then to the lower id. Of sets with equal items only
-    the first `copies` can be neighbours, so lists are exact to that depth, and beyond it leave out
-    nothing but further copies.
+    Ties go to the larger set if `larger_first`, then to the lower id. The searches answer for
+    `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, or else for all sets at
+    that quota. They return `(stand_in, rank, other, other_size, similarity)`, and `stand_ins` says
+    which `id` takes which stand-in's rows.
     """
 
-    def __init__(self, sets: DataFrame, copies: int, larger_first: bool = False):
+    def __init__(self, sets: DataFrame, max_quota: int, larger_first: bool = False):
+        require_positive(quota=max_quota)
+        self._max_quota = max_quota
         self._tie_order = [F.desc("other_size"), "other"] if larger_first else ["other"]
-        items = materialize(_shared_items(sets))
+        items = _shared_items(sets)
         blockbusters = _blockbusters(items, sets.count())
         self._masks = 2 ** len(blockbusters)
-        self.owners = materialize(_owners(sets, blockbusters, copies + 1))
-        self._searched = self.owners.where("id = stand_in").drop("stand_in")
-        ordinary = items.where(~F.col("item").isin(blockbusters))
-        self._cells = materialize(sets.join(ordinary, "item").join(self._searched, "id"))
-        self._cycle_pairs = materialize(_cycle_pairs(self._cells))
-
-    def stand_ins(self, wanted: DataFrame | None, amount: str, default: int) -> DataFrame:
-        """The sets to search for `wanted` (default: all), each with the highest `amount` asked."""
-        if wanted is None:
-            return self._searched.select("id", F.lit(default).alias(amount))
-        asked = wanted.join(self.owners, "id").groupBy(F.col("stand_in").alias("id"))
-        return asked.agg(F.max(amount).alias(amount))
-
-    def share_with_copies(self, found: DataFrame) -> DataFrame:
-        """Repeat the rows found for a stand-in under the `id` of every set it stands for."""
-        copies = self.owners.select("id", "stand_in")
-        return copies.join(found.withColumnRenamed("id", "stand_in"), "stand_in").drop("stand_in")
+        owners = materialize(_owners(sets, blockbusters, max_quota + 1))
+        self.stand_ins = owners.select("id", "stand_in")
+        self._searched = owners.where("id = stand_in").drop("stand_in")
+        self._cells = _cells(sets, items.where(~F.col("item").isin(blockbusters)), self._searched)
+        self._close = _both_ways(materialize(_cycle_pairs(self._cells)))
+
+    def nearest(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The first `quota` other sets."""
+        plan = self._plan(wanted, self._close.selectExpr("id", "similarity", "1L AS gain"))
+        lookups = self._lookups(plan, self._heads(self._max_quota))
+        return self._ranked(self._candidates(plan, lookups)).where("rank <= quota")
+
+    def contributors(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The first other sets that add items, until `quota` are added; with `added_before`.
+
+        A set's own subsets add nothing, so it reads further down each list by their number.
+        """
+        adds = F.col("other_size") - F.col("similarity")
+        listings = self._listings()
+        subsets = listings.where("size = similarity").groupBy("list").count()
+        evidence = self._close.select("id", "similarity", adds.alias("gain")).unionByName(
+            listings.join(subsets, "list").selectExpr("id", "similarity", "0L AS gain", "count"),
+            allowMissingColumns=True,
+        )
+        plan = self._plan(wanted, evidence, F.expr("if(gain = 0, coalesce(count, 1), 0)"))
+
+        in_reach = plan.where(f"floor <= {self._masks.bit_length()}")
+        heads = self._heads(largest(in_reach, "depth"))
+        heads = heads.withColumn("sizes_before", _sum_before(F.col("other_size"), "list"))
+        # Whatever they hold, the sets ahead in a list add at least their excess in size.
+        lookups = self._lookups(plan, heads).where("sizes_before - (rank - 1) * size < quota")
+        ranked = self._ranked(self._candidates(plan, lookups).where(adds > 0))
+        return ranked.withColumn("added_before", _sum_before(adds, "stand_in")).where(
+            "added_before < quota"
+        )
 
-    def nearest(self, wanted: DataFrame, max_depth: int) -> DataFrame:
-        """`(id, rank, other, other_size, similarity)` for stand-ins given as `(id, depth)`."""
-        order = [F.desc("similarity"), *self._tie_order]
-        close = first_n(_both_ways(self._cycle_pairs), ["id"], order, max_depth)
-        close = close.join(wanted, "id").where("rank <= depth")
-        floors = close.where("rank = depth").selectExpr("id", "similarity AS floor")
-        by_tie_order = self._first_holders(wanted.join(floors, "id", "left"), max_depth)
-
-        keys = ["id", "depth", "other", "other_size"]
-        candidates = (
-            close.select(*keys, "similarity")
-            .union(by_tie_order.select(*keys, "similarity"))
-            .groupBy(*keys)
-            .agg(F.max("similarity").alias("similarity"))
+    def _plan(
+        self, wanted: DataFrame | None, evidence: DataFrame, extra_depth: Column | int = 0
+    ) -> DataFrame:
+        """Per stand-in: its `quota`, its list `depth` and the `floor` that close sets guarantee."""
+        if wanted is None:
+            quotas = self._searched.select("id", F.lit(self._max_quota).alias("quota"))
+        else:
+            quotas = wanted.join(self.stand_ins, "id").selectExpr("stand_in AS id", "quota")
+        levels = (
+            evidence.withColumn("extra", F.lit(extra_depth))
+            .unionByName(quotas, allowMissingColumns=True)
+            .groupBy("id", "similarity")
+            .agg(*(F.sum(c).alias(c) for c in ("gain", "extra")), F.max("quota").alias("quota"))
+        )
+        best_first = Window.partitionBy("id").orderBy(F.desc_nulls_first("similarity"))
+        met = F.sum("gain").over(best_first) >= F.max("quota").over(best_first)
+        plan = (
+            levels.withColumn("met", met)
+            .groupBy("id")
+            .agg(
+                F.max("quota").alias("quota"),
+                F.expr("max(quota) + coalesce(sum(extra), 0) AS depth"),
+                F.expr("max(if(met, similarity, 0)) AS floor"),
+            )
         )
-        ranked = first_n(candidates, ["id"], order, max_depth).where("rank <= depth")
-        return ranked.select("id", "rank", "other", "other_size", "similarity")
+        return materialize(plan.where("quota IS NOT NULL"))
 
     def _listings(self) -> DataFrame:
         """List each set under one or none of its ordinary items plus any of its blockbusters.
 
         All sets of a list share at least `similarity` items.
         """
-        rows = self._cells.drop("holders").unionByName(self._searched, allowMissingColumns=True)
+        rows = self._cells.drop("holders").unionByName(self._searched.withColumn("item", F.lit(-1)))
         return (
             rows.withColumn("subset", each_of(F.lit(self._masks)))
             .where("subset & mask = subset")
             .selectExpr(
                 "id",
                 "size",
-                "struct(item, subset) AS list",
-                "bit_count(subset) + cast(item IS NOT NULL AS long) AS similarity",
+                f"item * {self._masks} + subset AS list",
+                "bit_count(subset) + cast(item >= 0 AS long) AS similarity",
             )
         )
 
-    def _first_holders(self, wanted: DataFrame, max_depth: int) -> DataFrame:
-        """The first other sets of each list that can match a wanted set's `floor`."""
-        listings = self._listings()
-        members = listings.selectExpr("list", "id AS other", "size AS other_size")
-        heads = first_n(members, ["list"], self._tie_order, max_depth + 1)
-        lookups = listings.join(wanted, "id").where("floor IS NULL OR similarity >= floor")
-        return join_prefix(lookups, heads, ["list"], F.col("depth") + 1).where("id != other")
+    def _heads(self, max_depth: int) -> DataFrame:
+        """The first sets of each list, with one to spare for the asking set itself."""
+        members = self._listings().selectExpr("list", "id AS other", "size AS other_size")
+        return first_n(members, ["list"], self._tie_order, max_depth + 1)
+
+    def _lookups(self, plan: DataFrame, heads: DataFrame) -> DataFrame:
+        lists = self._listings().join(plan, "id").where("similarity >= floor")
+        return join_prefix(lists, heads, ["list"], F.col("depth") + 1).where("id != other")
+
+    def _candidates(self, plan: DataFrame, lookups: DataFrame) -> DataFrame:
+        keys = ["id", "quota", "other", "other_size"]
+        close = self._close.join(plan, "id").where("similarity >= floor")
+        both = close.select(*keys, "similarity").union(lookups.select(*keys, "similarity"))
+        best = both.groupBy(*keys).agg(F.max("similarity").alias("similarity"))
+        return best.withColumnRenamed("id", "stand_in")
+
+    def _ranked(self, candidates: DataFrame) -> DataFrame:
+        order = [F.desc("similarity"), *self._tie_order]
+        return first_n(candidates, ["stand_in"], order, self._max_quota)
+
+
+def _sum_before(amount: Column, key: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy(key).orderBy("rank")) - amount
 
 
 def _shared_items(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    """The items with several `holders`, each with a number that is cheaper to sort than its id."""
+    items = sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    return materialize(items.withColumn("code", F.monotonically_increasing_id()))
+
+
+def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
+    cells = sets.join(items, "item").join(owners, "id")
+    cells = cells.selectExpr("id", "size", "mask", "code AS item", "holders")
+    return materialize(spread(cells, "id", "item"))
 
 
 def _blockbusters(items: DataFrame, rows: int) -> list:
@@ -161,7 +211,8 @@ def _cycle_pairs(cells: DataFrame) -> DataFrame:
     cycles = F.expr("sum(cycles) + sum(paths) * (sum(paths) - 1) div 2").alias("cycles")
     shared = "cast(rint((1 + sqrt(1 + 8D * cycles)) / 2) AS long) + bit_count(mask & other_mask)"
     return (
-        evidence.groupBy(*pair)
+        spread(evidence, "id", "other")
+        .groupBy(*pair)
         .agg(cycles)
         .where("cycles > 0")
         .selectExpr("id", "size", "other", "other_size", f"{shared} AS similarity")
@@ -195,16 +246,19 @@ def _cycles_from_items(cells: DataFrame) -> DataFrame:
         .withColumn("met", each_of(parts))
         .selectExpr(
             *ends,
-            "shiftleft(cast(least(part, met) AS long), 32) + greatest(part, met) AS tile",
+            "least(part, met) AS low",
+            "greatest(part, met) AS high",
             "met - part AS side",
             "id",
             "size",
             "mask",
         )
     )
-    tiled = spread(tiled, *ends, "tile")
+    # Leading the key with its hash lets the sort decide nearly every comparison by one number.
+    tile = [*ends, "low", "high"]
+    tiled = spread(tiled.withColumn("hash", F.xxhash64(*tile)), "hash", *tile)
     opposite = _as_other(tiled).withColumnRenamed("side", "other_side")
-    return tiled.join(opposite.hint("merge"), [*ends, "tile"]).where(
+    return tiled.join(opposite.hint("merge"), ["hash", *tile]).where(
         (F.col("side") + F.col("other_side") == 0)
         & _smaller("other_size", "other", than=("size", "id"))
     )
@@ -216,5 +270,6 @@ def _smaller(degree: str, name: str, than: tuple[str, str]) -> Column:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    forward = pairs.select("id", "other", "other_size", "similarity")
-    return forward.union(pairs.select("other", "id", "size", "similarity"))
+    return pairs.selectExpr(
+        "stack(2, id, other, other_size, other, id, size) AS (id, other, other_size)", "similarity"
+    )

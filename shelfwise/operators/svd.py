@@ -22,7 +22,7 @@ from shelfwise.functions.arrays import SparseRows, flat, to_lists
 from shelfwise.functions.ordering import DEFAULT_SEED
 from shelfwise.operators.matrix import pair_counts
 from shelfwise.plans.joins import one_of
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import materialize, materialize_all
 from shelfwise.plans.ranking import require_positive
 
 logger = logging.getLogger(__name__)
@@ -31,12 +31,12 @@ MIN_BLOCK_PAIRS = 5_000
 MAX_BLOCK_PAIRS = 250_000
 SPARE_COMPONENTS = 50
 # A component has converged when its residual is below this share of its eigenvalue.
-TOLERANCE = 2e-3
+TOLERANCE = 1e-2
 MAX_CYCLES = 20
 MAX_DEGREE = 6
 # A filter may stretch the basis this far, and directions thinner than RANK_CUTOFF are dropped.
-MAX_STRETCH = 1e4
-RANK_CUTOFF = 1e-11
+MAX_STRETCH = 1e6
+RANK_CUTOFF = 1e-13
 
 # A parcel holds the matrix rows that one block sends to another. An article block also posts its
 # own rows to itself, under this sender, to have them at hand when the product comes back.
@@ -110,7 +110,7 @@ def _filter_roots(estimate: _Estimate, rank: int, error: float) -> list[float]:
     def log_gain(value: float) -> float:
         return max(np.arccosh(2 * value / values[-1] - 1), 0.1)
 
-    needed = np.ceil(np.log(2 * error / TOLERANCE) / log_gain(values[:rank][-1]))
+    needed = np.ceil(np.log(4 * error / TOLERANCE) / log_gain(values[:rank][-1]))
     leak = estimate.residuals.max() / values[0]
     safe = np.log(2 * MAX_STRETCH / leak) // log_gain(values[0])
     degree = int(np.clip(min(needed, safe), 1, MAX_DEGREE))
@@ -138,8 +138,9 @@ class _BlockMatrix:
                 "link_article": F.when(F.col("read").isNull(), F.col("article_id")),
             }
         )
-        self._users = materialize(self._wire(cells, "user", "article").drop("members"))
-        self._articles = materialize(self._wire(cells, "article", "user"))
+        self._users, self._articles = materialize_all(
+            self._wire(cells, "user", "article").drop("members"), self._wire(cells, "article", "user")
+        )
 
     def random_start(self, width: int, seed: int) -> DataFrame:
         """Parcels for the article blocks that add up to Xᵀ times a random matrix."""

@@ -41,11 +41,8 @@ def closest_titles(
 
     def search(asked: DataFrame, offered: DataFrame) -> DataFrame:
         short = F.size("terms") <= MAX_SHORT_TERMS
-        candidates = (
-            _by_subsets(asked.where(short), offered.where(short), n + 1)
-            .union(_by_terms(asked.where(~short), offered))
-            .union(_by_terms(asked.where(short), offered.where(~short)))
-        )
+        candidates = _by_subsets(asked.where(short), offered.where(short), n + 1)
+        candidates = candidates.union(_by_terms(asked, offered))
         if within:
             candidates = candidates.union(_first_of_group(asked, offered, n + 1))
         best = candidates.groupBy("id", "depth", "other").agg(F.max("score").alias("score"))
@@ -103,57 +100,54 @@ def _subsets(vectors: DataFrame, key: str) -> DataFrame:
         spread(vectors.where("length > 0"), key)
         .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size(terms)) - 1))"))
         .withColumns({"terms": chosen("terms"), "raw": chosen("raw")})
+        .withColumn("hash", F.xxhash64("group", "terms"))
         .drop("subset")
     )
 
 
 def _by_subsets(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataFrame:
     """Lower bounds of cosines, among which are the exact cosines of each query's best targets."""
-    file = ["group", "terms", "other_raw"]
-    filed = materialize(
-        _subsets(targets, "other").withColumnsRenamed({"raw": "other_raw", "length": "other_length"})
-    )
+
+    def cut_after(place: str) -> Column:
+        """Files are read to one of a few depths only, so that few places need a check for ties."""
+        return F.expr(f"least({max_depth}L, cast(pow(2, greatest(ceil(log2({place})), 4)) AS long))")
+
+    file = ["hash", "group", "terms", "other_raw"]
+    names = {"raw": "other_raw", "length": "other_length"}
+    filed = _subsets(targets, "other").withColumnsRenamed(names)
     heads = materialize(first_n(filed, file, ["other_length", "other"], max_depth))
+
+    # A title that is only a hair longer than the last one read may tie with it and have a lower id.
+    cuts = heads.where(F.col("rank") == cut_after("rank"))
+    tied = filed.join(cuts.selectExpr(*file, "rank", "other_length AS cut"), file).where(
+        f"other_length > cut AND other_length < cut * (1 + {LENGTH_TOLERANCE})"
+    )
+    tied = first_n(tied, [*file, "rank", "other_length"], ["other"], max_depth, "place")
+    offered = heads.union(tied.select(*heads.columns))
+
+    matches = join_prefix(_subsets(queries, "id"), offered, file[:-1], cut_after("depth"))
     dot = " + ".join(
         f"coalesce(get(raw, {place}) * get(other_raw, {place}), 0)"
         for place in range(MAX_SHORT_TERMS)
     )
-    offered = heads.unionByName(_near_ties(filed, heads, file, max_depth))
-    matches = join_prefix(_subsets(queries, "id"), offered, ["group", "terms"], F.col("depth"))
     return matches.selectExpr("id", "depth", "other", f"({dot}) / (length * other_length) AS score")
 
 
-def _near_ties(filed: DataFrame, heads: DataFrame, file: list[str], max_depth: int) -> DataFrame:
-    """Titles only a hair longer than a file's head, which a lower id may put ahead of that head."""
-
-    def band(length: str) -> Column:
-        return F.floor(F.log(length) / LENGTH_TOLERANCE)
-
-    lengths = heads.groupBy(*file, F.col("other_length").alias("head_length")).agg(F.min("rank"))
-    nearby = lengths.withColumn("band", F.explode(F.array(*(band("head_length") + i for i in (0, 1)))))
-    tied = (
-        filed.withColumn("band", band("other_length"))
-        .join(nearby, [*file, "band"])
-        .where("other_length > head_length")
-        .groupBy(*filed.columns)
-        .agg(F.min("min(rank)").alias("rank"))
-    )
-    return first_n(tied, [*file, "other_length"], ["other"], max_depth, "place").drop("place")
-
-
 def _by_terms(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """The exact cosine of every query and target that share a term."""
+    """The exact cosine of every query and target that share a term and are not both short."""
 
     def cells(vectors: DataFrame, weight: str, *kept: str) -> DataFrame:
-        return vectors.selectExpr(
-            *kept, "group", "length", "inline(arrays_zip(terms, raw)) AS (term_id, raw_weight)"
-        ).selectExpr(*kept, "struct(group, term_id) AS term", f"raw_weight / length AS {weight}")
+        return vectors.selectExpr("*", "inline(arrays_zip(terms, raw)) AS (term_id, w)").selectExpr(
+            *kept, "struct(term_id, long_target, group) AS term", f"w / length AS {weight}"
+        )
 
-    postings = cells(targets, "other_weight", "other")
-    sizes = postings.groupBy("term").count()
-    probes = cells(queries, "weight", "id", "depth").join(sizes, "term")
+    long = F.size("terms") > MAX_SHORT_TERMS
+    postings = cells(targets.withColumn("long_target", long), "other_weight", "other")
+    probed = F.explode(F.when(long, F.lit([True, False])).otherwise(F.lit([True])))
+    probes = cells(queries.withColumn("long_target", probed), "weight", "id", "depth")
+    sizes = materialize(postings.groupBy("term").count())
     return (
-        salted_join(probes, postings.join(sizes, "term"), "term", "count", "other")
+        salted_join(probes.join(sizes, "term"), postings.join(sizes, "term"), "term", "count", "other")
         .groupBy("id", "depth", "other")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("score"))
     )

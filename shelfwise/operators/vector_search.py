@@ -32,6 +32,8 @@ TIE_MARGIN = 2 / SCORE_SCALE
 TILE_HEIGHT = 2048
 TILE_WIDTH = 4096
 CELL_SIZE = 2048
+# Fewer cells than this are too wide for their ceilings to rule any of them out.
+MIN_CELLS = 16
 MAX_CELLS = 4096
 CALIBRATION_QUERIES = 256
 
@@ -52,9 +54,10 @@ def nearest_by_cosine(vectors: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     """`(id, rank, other, score)`: the exact `n` nearest others of each `(id, vector)`."""
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        axes = _cell_axes(targets, targets.count() // CELL_SIZE)
-        targets = materialize(targets.withColumn("cell", _closest_cells(axes, 1)[0]))
-        queries = materialize(queries.withColumn("cells", _closest_cells(axes, 1)))
+        cells = targets.count() // CELL_SIZE
+        axes = _cell_axes(targets, cells if cells >= MIN_CELLS else 1)
+        targets = targets.withColumn("cell", _closest_cells(axes, 1)[0])
+        queries = queries.withColumn("cells", _closest_cells(axes, 1))
         reach = _cells_in_reach(axes) if len(axes) > 1 else None
         return _search_cells(queries, targets, n + 1, reach)
 
@@ -116,10 +119,11 @@ def largest_products(
 
 def _among_unit_vectors(vectors: DataFrame, n: int, search: Search) -> DataFrame:
     require_positive(n=n)
-    scale = F.when(vector_length("vector") >= ZERO_LENGTH, vector_length("vector"))
     unit = materialize(
-        vectors.withColumn("scale", scale).selectExpr(
-            "id", "transform(vector, x -> coalesce(x / scale, 0)) AS vector"
+        vectors.withColumn("length", vector_length("vector")).selectExpr(
+            "id",
+            "zip_with(vector, array_repeat(length, size(vector)), "
+            f"(x, norm) -> if(norm < {ZERO_LENGTH}, 0, x / norm)) AS vector",
         )
     )
     queries, targets = unit.withColumn("depth", F.lit(n)), unit.withColumnRenamed("id", "other")

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.plans.joins import join_prefix
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.joins import join_prefix, spread
+from shelfwise.plans.lineage import materialize_all
 from shelfwise.plans.ranking import first_n
 
 Search = Callable[[DataFrame, DataFrame], DataFrame]
@@ -21,12 +21,11 @@ def search_once_per_value(
     one query per value, and of each value only the targets that a list can reach. It returns the
     same four columns but may list a query as its own match.
     """
-    distinct = materialize(
-        queries.groupBy(*value).agg(
-            F.min("id").alias("id"), (F.max("depth").cast("long") + 1).alias("depth")
-        )
+    distinct = queries.groupBy(*value).agg(
+        F.min("id").alias("id"), (F.max("depth").cast("long") + 1).alias("depth")
     )
-    reachable = materialize(first_n(targets, value, ["other"], max_depth + 1).drop("rank"))
+    reachable = first_n(targets, value, ["other"], max_depth + 1).drop("rank")
+    distinct, reachable = materialize_all(distinct, reachable)
     found = search(distinct, reachable).selectExpr(
         "id AS stand_in", "rank AS place", "other", "score"
     )
@@ -34,5 +33,6 @@ def search_once_per_value(
     askers = queries.join(distinct.selectExpr(*value, "id AS stand_in"), list(value))
     one_spare = F.col("depth").cast("long") + 1
     lists = join_prefix(askers.drop(*value), found, ["stand_in"], one_spare, "place")
-    ranked = first_n(lists.where("id != other"), ["id"], ["place"], max_depth)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    ranked = spread(lists.where("id != other"), "id").withColumn("rank", rank)
     return ranked.where("rank <= depth").select("id", "rank", "other", "score")

@@ -11,6 +11,8 @@ Order = Sequence[Column | str]
 
 # Up to this rank Spark trims every group on the map side, before the shuffle.
 MAP_SIDE_LIMIT = 1000
+# Up to this length the top of a whole table is merged from one small heap per partition.
+HEAP_LIMIT = 10_000
 
 
 def require_positive(**sizes: int) -> None:
@@ -30,7 +32,7 @@ def first_n(
 ) -> DataFrame:
     """The first `n` rows of each group, or of the table if `keys` is empty, ranked from 1."""
     require_positive(n=n)
-    if n > MAP_SIDE_LIMIT:
+    if n > (MAP_SIDE_LIMIT if keys else HEAP_LIMIT):
         kept = numbered(rows, keys, order, rank).where(F.col(rank) <= n)
         return kept.withColumn(rank, F.col(rank).cast("int"))
     if not keys:

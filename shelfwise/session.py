@@ -10,6 +10,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rankings cost far more per byte than scans, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # Iterative jobs cycle through more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late, so their state outgrows the heap.
