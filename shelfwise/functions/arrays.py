@@ -1,11 +1,16 @@
 """Between Arrow columns and numpy matrices, for the code that runs inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# Stacks this small keep the temporaries of a product in the processor's cache.
+CELLS_PER_STACK = 2048
+
 
 def flat(lists: ArrowColumn) -> np.ndarray:
     """All elements of a list column, row after row."""
@@ -37,29 +42,47 @@ class SparseRows:
         self.rows = np.repeat(np.arange(len(lengths)), lengths)
         self._starts = lengths.cumsum() - lengths
         self.squared_norms = np.bincount(self.rows, values**2, len(lengths))
+        self._by_column = None
         # Rows of one length form a dense stack, which numpy multiplies in a single call.
-        by_length = lengths.argsort(kind="stable")
-        self._stacked_at = by_length.argsort()
         self._stacks = []
-        for rows in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
-            cells = self._starts[rows] + np.arange(lengths[rows].max(initial=0))[:, None]
-            self._stacks.append((columns[cells], values[cells]))
+        by_length = lengths.argsort(kind="stable")
+        for equal in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+            length = lengths[equal].max(initial=0)
+            for rows in np.array_split(equal, 1 + len(equal) * int(length) // CELLS_PER_STACK):
+                cells = self._starts[rows] + np.arange(length)[:, None]
+                self._stacks.append((rows, columns[cells], values[cells]))
 
     def __len__(self) -> int:
         return len(self.lengths)
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """The product in the precision of `dense`."""
-        products = [
-            np.einsum("sr,srk->rk", values.astype(dense.dtype), dense.take(columns, axis=0))
-            for columns, values in self._stacks
-        ]
-        return np.concatenate(products).take(self._stacked_at, axis=0)
-
-    def as_columns(self, rows: np.ndarray, width: int) -> np.ndarray:
+        product = np.empty((len(self), dense.shape[1]), dense.dtype)
+        for rows, columns, values in self._stacks:
+            taken = dense.take(columns, axis=0)
+            product[rows] = np.einsum("sr,srk->rk", values.astype(dense.dtype, copy=False), taken)
+        return product
+
+    def products_with(self, row: int) -> np.ndarray:
+        """The dot product of every row with one of them, visiting only that row's columns."""
+        if self._by_column is None:
+            self._by_column = self.columns.argsort(kind="stable")
+        own = self._cells_of(row)
+        first, end = (
+            np.searchsorted(self.columns, self.columns[own], side, self._by_column)
+            for side in ("left", "right")
+        )
+        counts = end - first
+        cells = self._by_column[np.repeat(end - counts.cumsum(), counts) + np.arange(counts.sum())]
+        products = self.values[cells] * np.repeat(self.values[own], counts)
+        return np.bincount(self.rows[cells], products, len(self))
+
+    def as_columns(self, rows: Sequence[int], width: int) -> np.ndarray:
         """The chosen rows as the columns of a dense matrix with `width` rows."""
         dense = np.zeros((width, len(rows)))
-        for position, row in enumerate(rows):
-            cells = slice(self._starts[row], self._starts[row] + self.lengths[row])
+        for position, cells in enumerate(map(self._cells_of, rows)):
             dense[self.columns[cells], position] = self.values[cells]
         return dense
+
+    def _cells_of(self, row: int) -> slice:
+        return slice(self._starts[row], self._starts[row] + self.lengths[row])

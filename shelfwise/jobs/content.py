@@ -43,7 +43,7 @@ def category_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of `category_silhouette` whose cost is linear in the catalogue."""
-    return silhouette.estimate_by_label(_categorized(spark, data_dir), "category")
+    return silhouette.silhouette_by_label(_categorized(spark, data_dir), "category", peers=512)
 
 
 def similar_articles_on_request(spark: SparkSession, data_dir: str) -> DataFrame:

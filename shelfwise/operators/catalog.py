@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import placeholder_title
+from shelfwise.plans.joins import lookup
 
 
 def title_tallies(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +39,7 @@ def modal_titles(log: DataFrame) -> DataFrame:
 def with_titles(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add each `article_id`'s title, or a placeholder for untitled and unknown articles."""
     titles = modal_titles(log).select("article_id", "title")
-    titled = rows.join(titles, "article_id", "left")
+    titled = lookup(rows, titles, "article_id", "left")
     return titled.select(*rows.columns, F.coalesce("title", placeholder_title()).alias("title"))
 
 
@@ -58,8 +59,7 @@ def catalog_per_source(views: DataFrame, source: str) -> DataFrame:
     sources = views.groupBy(source).agg((F.count("title") == 0).alias("synthesized"))
     title = F.when(F.col("synthesized"), placeholder_title()).otherwise(F.col("title"))
     return (
-        settle_titles(title_tallies(views, [source]), [source])
-        .join(sources, source)
+        lookup(settle_titles(title_tallies(views, [source]), [source]), sources, source)
         .select(source, "article_id", title.alias("title"), "synthesized")
         .where("title IS NOT NULL")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import most_viewed_first
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, largest
 
@@ -15,7 +16,7 @@ def daily_coverage(views: DataFrame, log: DataFrame) -> DataFrame:
     marked = views.where("viewed_at IS NOT NULL")
     for side in ("user", "article"):
         warm = paired.select(f"{side}_id").distinct().withColumn(f"warm_{side}", F.lit(True))
-        marked = marked.join(warm, f"{side}_id", "left")
+        marked = lookup(marked, warm, f"{side}_id", "left")
     return marked.groupBy(F.to_date("viewed_at").alias("view_date")).agg(
         F.expr("count(*) AS views"),
         F.expr("count(DISTINCT user_id) AS users"),

@@ -15,7 +15,7 @@ from shelfwise.operators.matrix import PAIR, distinct_pairs, known_users
 from shelfwise.operators.neighbors import histories_as_sets
 from shelfwise.operators.overlap import OverlapSearch
 from shelfwise.operators.popularity import LIST_SIZE, article_views, top_article_ids
-from shelfwise.plans.joins import join_prefix, spread
+from shelfwise.plans.joins import join_prefix, lookup, spread
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, largest, require_positive, running_totals
 
@@ -50,7 +50,7 @@ def walk_neighbors(
     else:
         walkers = walkers.join(sizes, "user_id")
         wanted = sizes.select(F.col("user_id").alias("id"), budget.alias("quota"))
-    steps = walkers.join(search.contributors(wanted), "stand_in")
+    steps = lookup(walkers, search.contributors(wanted), "stand_in")
     return materialize(
         steps.where(F.col("added_before") < budget).selectExpr(
             "user_id", "top_n", "rank AS step", "other AS neighbor_id", "similarity"
@@ -63,7 +63,7 @@ def explain_candidates(
 ) -> DataFrame:
     """Every article that a walk adds, with its `supporters` and the first of them."""
     walks = spread(walk_neighbors(pairs, strategy, n), "user_id", "neighbor_id")
-    added = walks.join(pairs.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+    added = walks.join(spread(pairs, *PAIR).withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
     return (
         added.join(pairs, PAIR, "left_anti")
         .groupBy(*PAIR)
@@ -94,7 +94,7 @@ def answer_requests(
     """
     pairs = materialize(distinct_pairs(log))
     readers = known_users(pairs).withColumn("_known", F.lit(True))
-    routed = materialize(requests.join(readers, "user_id", "left"))
+    routed = materialize(lookup(requests, readers, "user_id", "left"))
     longest = largest(routed, "top_n")
 
     sizes = routed.where("_known").select("user_id", "top_n").distinct()
@@ -150,7 +150,7 @@ def _rank_additions(walks: DataFrame, pairs: DataFrame, log: DataFrame) -> DataF
 def _offers(walks: DataFrame, pairs: DataFrame, articles: DataFrame) -> DataFrame:
     histories = pairs.withColumnRenamed("user_id", "neighbor_id")
     walked = walks.select("neighbor_id").distinct()
-    return histories.join(walked, "neighbor_id").join(articles, "article_id")
+    return lookup(lookup(histories, walked, "neighbor_id"), articles, "article_id")
 
 
 def _offer_depth() -> Column:
@@ -163,6 +163,7 @@ def _best_additions(walks: DataFrame, offers: DataFrame, pairs: DataFrame, *kept
 
     Their number per user is bounded by the budget, so they are partitioned by user from here on.
     """
+    walks, offers = spread(walks, "user_id"), spread(offers, "neighbor_id", "article_id")
     offered = join_prefix(walks, offers, ["neighbor_id"], _offer_depth(), "place")
     unread = offered.join(pairs, PAIR, "left_anti").select(*PAIR, "top_n", "views", *kept)
     return spread(unread, "user_id").distinct()

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.matrix import PAIR, known_users, with_pair_counts
+from shelfwise.operators.matrix import PAIR, known_users, pair_counts, with_pair_count
+from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize
 
 # Peeling usually settles within a few passes; if it has not after this many, chains are the cause.
@@ -64,19 +65,25 @@ def audience_components(pairs: DataFrame) -> DataFrame:
         F.count("*").alias("component_users"),
         F.sum("count").alias("component_articles"),
     )
-    return members.join(audiences, "component").drop("component", "count")
+    return lookup(members, audiences, "component").drop("component", "count")
 
 
 def dense_core(pairs: DataFrame) -> DataFrame:
     """The largest set of pairs in which every user and article has at least two, with the counts."""
-    counted = materialize(with_pair_counts(pairs))
+    counted = _counted(pairs)
     loose_end = F.least("user_pairs", "article_pairs") < 2
     for passes in count(1):
         if counted.where(loose_end).isEmpty():
             return counted
         if passes % PASSES_PER_CHAIN_CUT == 0:
             counted = materialize(counted.join(_dangling_chains(counted), PAIR, "left_anti"))
-        counted = materialize(with_pair_counts(counted.where(~loose_end).select(*PAIR)))
+        counted = _counted(counted.where(~loose_end).select(*PAIR))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    by_user = with_pair_count(pairs, "user_id", "user_pairs")
+    both = lookup(by_user, pair_counts(pairs, "article_id", "article_pairs"), "article_id")
+    return materialize(both.select(*PAIR, "user_pairs", "article_pairs"))
 
 
 def _dangling_chains(counted: DataFrame) -> DataFrame:
@@ -84,4 +91,4 @@ def _dangling_chains(counted: DataFrame) -> DataFrame:
     unbranched = counted.where("user_pairs <= 2 AND article_pairs <= 2")
     chains = unbranched.join(audience_components(unbranched), "user_id")
     dangling = chains.where("user_pairs = 1 OR article_pairs = 1").select("component_id")
-    return chains.join(dangling, "component_id", "left_semi").select(*PAIR)
+    return lookup(chains, dangling.distinct(), "component_id").select(*PAIR)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.matrix import known_users, pair_counts
+from shelfwise.operators.matrix import known_users, new_users, pair_counts
 from shelfwise.operators.popularity import LIST_SIZE, first_unread, same_list_for
 from shelfwise.operators.svd import truncated_svd
 from shelfwise.operators.title_search import SIMILAR_NAMES
@@ -168,5 +168,5 @@ def recommend_or_popular(
     if not model.can_recommend():
         return latent
     most_read = first_n(model.factors.drop("factors"), [], [F.desc("readers"), "article_id"], n)
-    popular = same_list_for(users.join(read, "user_id", "left_anti"), most_read, n)
+    popular = same_list_for(new_users(users, read), most_read, n)
     return latent.union(popular.selectExpr("user_id", "rank", "article_id", "NULL", "'popular'"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.plans.joins import lookup
 from shelfwise.plans.ranking import numbered
 
 PAIR = ["user_id", "article_id"]
@@ -29,13 +30,9 @@ def pair_counts(pairs: DataFrame, key: str, name: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.count("*").alias(name))
 
 
-def with_pair_counts(pairs: DataFrame) -> DataFrame:
-    """Add `user_pairs` and `article_pairs`, by joins that a hot user or article cannot clog."""
-    return (
-        pairs.join(pair_counts(pairs, "user_id", "user_pairs"), "user_id")
-        .join(pair_counts(pairs, "article_id", "article_pairs"), "article_id")
-        .select(*PAIR, "user_pairs", "article_pairs")
-    )
+def with_pair_count(pairs: DataFrame, key: str, name: str) -> DataFrame:
+    """Add `pair_counts` to each pair. A window would put a hot user or article in one task."""
+    return lookup(pairs, pair_counts(pairs, key, name), key).select(*pairs.columns, name)
 
 
 def indexed_cells(pairs: DataFrame) -> DataFrame:

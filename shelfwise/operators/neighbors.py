@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.matrix import known_users
 from shelfwise.operators.overlap import OverlapSearch, overlapping_pairs
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.plans.joins import lookup
 from shelfwise.plans.ranking import largest, require_positive
 
 NEIGHBOR_NAMES = {"id": "user_id", "other": "neighbor_id", "other_size": "num_interactions"}
@@ -61,4 +62,4 @@ def co_read_articles(pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:
 def _nearest_of_all(sets: DataFrame, n: int, larger_first: bool) -> DataFrame:
     require_positive(n=n)
     search = OverlapSearch(sets, n, larger_first)
-    return search.stand_ins.join(search.nearest(), "stand_in")
+    return lookup(search.stand_ins, search.nearest(), "stand_in")

@@ -18,7 +18,15 @@ few copies borrow the answer of an earlier copy.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.plans.joins import ROWS_PER_SALT, each_of, join_prefix, one_of, salted_join, spread
+from shelfwise.plans.joins import (
+    ROWS_PER_SALT,
+    each_of,
+    join_prefix,
+    lookup,
+    one_of,
+    salted_join,
+    spread,
+)
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, largest, require_positive
 
@@ -73,7 +81,7 @@ class OverlapSearch:
         listings = self._listings()
         subsets = listings.where("size = similarity").groupBy("list").count()
         evidence = self._close.select("id", "similarity", adds.alias("gain")).unionByName(
-            listings.join(subsets, "list").selectExpr("id", "similarity", "0L AS gain", "count"),
+            lookup(listings, subsets, "list").selectExpr("id", "similarity", "0L AS gain", "count"),
             allowMissingColumns=True,
         )
         plan = self._plan(wanted, evidence, F.expr("if(gain = 0, coalesce(count, 1), 0)"))
@@ -164,7 +172,7 @@ def _shared_items(sets: DataFrame) -> DataFrame:
 
 
 def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
-    cells = sets.join(items, "item").join(owners, "id")
+    cells = lookup(sets.join(items, "item"), owners, "id")
     cells = cells.selectExpr("id", "size", "mask", "code AS item", "holders")
     return materialize(spread(cells, "id", "item"))
 
@@ -188,7 +196,7 @@ def _owners(sets: DataFrame, blockbusters: list, kept_copies: int) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("digest_low"),
     )
     last_kept = first_n(owners, content, ["id"], kept_copies).where(F.col("rank") == kept_copies)
-    return owners.join(last_kept.selectExpr(*content, "id AS last"), content, "left").selectExpr(
+    return lookup(owners, last_kept.selectExpr(*content, "id AS last"), content, "left").selectExpr(
         "id", "size", "mask", "least(id, last) AS stand_in"
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.matrix import known_users, pair_counts
+from shelfwise.operators.matrix import PAIR, known_users, with_pair_count
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.joins import spread
 from shelfwise.plans.lineage import materialize
@@ -18,7 +18,8 @@ TRACKED_ARTICLES = 12_000
 HEAVY_SHARE = 0.0015
 
 FIRST_PANEL = 32
-CALIBRATION_USERS = 1024
+TRIAL_USERS = 1024
+TRIAL_PANEL_FACTOR = 15
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -79,27 +80,27 @@ def heavy_articles(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def approximate_similar_users(
-    pairs: DataFrame, n: int = LIST_SIZE, quality: float = 0.935
+    pairs: DataFrame, n: int = LIST_SIZE, quality: float = 0.94
 ) -> DataFrame:
     """`(user_id, rank, neighbor_id, similarity)`: good neighbours with their true similarity.
 
     Each article introduces its readers to a panel of its most active readers, so the work is
-    linear in the pairs. The panel doubles until, for some users answered exactly, the neighbours
-    found reach the share `quality` of the best possible summed similarity.
+    linear in the pairs. The panel doubles until, on trial for some users, its neighbours reach the
+    share `quality` of the summed similarity that a far larger panel finds.
     """
-    cells = materialize(pairs.join(pair_counts(pairs, "user_id", "read"), "user_id"))
-    chosen = known_users(cells).orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS)
+    cells = materialize(spread(with_pair_count(pairs, "user_id", "read"), *PAIR))
+    chosen = known_users(cells).orderBy(F.xxhash64("user_id")).limit(TRIAL_USERS)
     trial = materialize(cells.join(F.broadcast(chosen), "user_id"))
-    best = _total_similarity(_most_met(trial, cells, n))
 
-    def neighbors(readers: DataFrame, panels: DataFrame) -> DataFrame:
+    def neighbors(readers: DataFrame, panel: int) -> DataFrame:
+        panels = first_n(cells, ["article_id"], [F.desc("read"), "user_id"], panel)
         return _with_true_similarity(_most_met(readers, panels, n), cells)
 
+    def on_trial(panel: int) -> int:
+        return neighbors(trial, panel).agg(F.sum("similarity")).first()[0] or 0
+
     size = max(FIRST_PANEL, n + 1)
-    while True:
-        panels = materialize(first_n(cells, ["article_id"], [F.desc("read"), "user_id"], size))
-        if _total_similarity(neighbors(trial, panels)) >= min(quality, 1) * best:
-            break
+    while on_trial(size) < min(quality, 1) * on_trial(size * TRIAL_PANEL_FACTOR):
         size *= 2
     ranked = first_n(neighbors(cells, panels), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity")
@@ -109,8 +110,7 @@ def _most_met(readers: DataFrame, panels: DataFrame, n: int) -> DataFrame:
     """The `n` panel members that each reader meets under most articles."""
     members = panels.selectExpr("article_id", "user_id AS neighbor_id", "read AS neighbor_read")
     meetings = (
-        spread(readers, "user_id", "article_id")
-        .join(members, "article_id")
+        readers.join(spread(members, "article_id", "neighbor_id"), "article_id")
         .where("user_id != neighbor_id")
         .groupBy("user_id", "read", "neighbor_id", "neighbor_read")
         .agg(F.count("*").alias("similarity"))

@@ -1,7 +1,4 @@
-"""Joins whose output is far larger than their input, cut into pieces of bounded size.
-
-Adaptive execution judges skew by input bytes, so it cannot see these coming.
-"""
+"""Joins that stay evenly spread when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -16,9 +13,27 @@ FIRST_PAGE_BITS = 5
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into the session's full number of partitions, however few bytes there are."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    """Shuffle into the session's full number of partitions, however few bytes there are.
+
+    Adaptive execution sizes tasks by their input, which misjudges steps that multiply their rows.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may crowd on one key to a table that was just aggregated or ranked by it.
+
+    Spark would reuse the table's partitioning, and adaptive execution splits a hot key only where
+    both sides come straight from a shuffle. This `coalesce` moves nothing but hides that reuse.
+    """
+    return rows.join(table.coalesce(shuffle_partitions(table)), on, how)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def one_of(parts: Column, by: str) -> Column:
@@ -38,7 +53,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, size: str, salt_by:
     """
     salts = F.ceil(F.col(size) / ROWS_PER_SALT)
     left = spread(left.withColumn("_salt", each_of(salts)), key, "_salt")
-    right = right.withColumn("_salt", one_of(salts, salt_by)).drop(size)
+    right = spread(right.withColumn("_salt", one_of(salts, salt_by)).drop(size), key, "_salt")
     return left.join(right, [key, "_salt"]).drop("_salt")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.plans.joins import shuffle_partitions
 from shelfwise.plans.lineage import materialize
 
 Order = Sequence[Column | str]
@@ -75,7 +76,8 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(F.broadcast(carries), ["_slice", "_group"], "left").select(
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows), "_slice")
+    return one_per_task.join(F.broadcast(carries), ["_slice", "_group"], "left").select(
         *rows.columns,
         *(
             (F.sum(amount).over(in_slice) + F.coalesce(f"_carry_{name}", F.lit(0))).alias(name)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize, temporary_steps
 from shelfwise.sources.store import Store, StoredTable
 
@@ -52,7 +53,7 @@ def rollup_writer(
     def handle(changed: DataFrame, number: int) -> None:
         stored.upsert(changed, number)
         touched = changed.select(tally_key[0]).distinct()
-        summary.upsert(summarize(stored.read().join(touched, tally_key[0], "left_semi")), number)
+        summary.upsert(summarize(lookup(stored.read(), touched, tally_key[0])), number)
 
     return batch_writer(tallies, store, name, handle, "update")
 

@@ -17,6 +17,21 @@ def spark(tmp_path_factory):
     return small_session(tmp_path_factory.mktemp("shared"))
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes Spark SQL settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(f"spark.sql.{name}", spark.conf.get(f"spark.sql.{name}"))
+            spark.conf.set(f"spark.sql.{name}", value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,15 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.lineage import small_table
 from shelfwise.session import build_session
+from shelfwise.sources.store import StoredTable
 
 
 def small_session(shared_folder: Path) -> SparkSession:
@@ -61,3 +65,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in set(actual.column_names) - set(exact):
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 0, 1e-9)
+
+
+@contextmanager
+def stop_before_writing(name: str) -> Iterator[None]:
+    """Expect the block to break off at its first write to the stored table `name`."""
+    write = StoredTable._write
+
+    def write_or_stop(table: StoredTable, rows: DataFrame, kind: str) -> str:
+        if table.path.endswith(f"/{name}"):
+            raise RuntimeError("stopped for the test")
+        return write(table, rows, kind)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(StoredTable, "_write", write_or_stop)
+        yield
