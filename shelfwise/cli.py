@@ -98,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("log", help="view log: a Parquet table, a CSV file or a folder of CSV files")
     run.add_argument("output", help="folder for the tables and models")
     run.add_argument("--format", choices=["csv", "parquet"], help="by default, by file ending")
-    run.add_argument("--stop-words", help="Parquet table of `word`; by default Spark's English list")
+    run.add_argument(
+        "--stop-words", help="Parquet table of `word`; by default Spark's English list"
+    )
     run.add_argument("--articles", help="Parquet table of the articles listed on the platform")
     run.set_defaults(action=_run)
 

@@ -53,7 +53,9 @@ def ten_best(ties: str, budget: int, log: str = "interactions") -> str:
 
 def valid_requests(table: str) -> str:
     """The distinct requests that ask for at least one entry, with that number as `wanted`."""
-    return f"SELECT DISTINCT *, coalesce(top_n, 10)::BIGINT AS wanted FROM {table} WHERE wanted >= 1"
+    return f"""
+    SELECT DISTINCT *, coalesce(top_n, 10)::BIGINT AS wanted FROM {table} WHERE wanted >= 1
+    """
 
 
 USER_OVERLAP = f"""

@@ -58,7 +58,8 @@ def new_article_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     space = read_title_space(spark, data_dir)
     new = uncatalogued(read_table(spark, data_dir, "platform_articles"), space.catalog)
     counts = tfidf.term_counts(new, read_table(spark, data_dir, "stop_words"))
-    return closest_titles(materialize(tfidf.vectorize(new, counts, space.vocabulary)), space.vectors)
+    vectors = materialize(tfidf.vectorize(new, counts, space.vocabulary))
+    return closest_titles(vectors, space.vectors)
 
 
 def approx_title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

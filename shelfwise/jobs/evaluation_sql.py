@@ -162,8 +162,8 @@ SELECT recommender, count(rank) AS recommendations, count(DISTINCT user_id) AS u
        count(*) FILTER (rank = 10) AS full_lists, count(DISTINCT article_id) AS articles_shown,
        count(DISTINCT article_id) FILTER (readers > 0) / (SELECT greatest(count(*), 1) FROM readers)
            AS article_coverage,
-       avg(log2((SELECT greatest(count(DISTINCT user_id), 1) FROM ({PAIRS})) / coalesce(readers, 1)))
-           FILTER (rank > 0) AS novelty
+       avg(log2((SELECT greatest(count(DISTINCT user_id), 1) FROM ({PAIRS}))
+                / coalesce(readers, 1))) FILTER (rank > 0) AS novelty
 FROM (SELECT unnest(['cf_basic', 'cf_improved', 'content']) AS recommender)
 LEFT JOIN lists USING (recommender) LEFT JOIN readers USING (article_id)
 GROUP BY recommender

@@ -29,7 +29,9 @@ def user_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_titles(matrix.reading_histories(matrix.distinct_pairs(log)), log)
 
 
-def user_item_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_item_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the non-zero cells of the matrix with their row and column, and report its shape."""
     store = Store(spark, output_dir)
     cells = store.table("matrix_cells").replace(matrix.indexed_cells(read_pairs(spark, data_dir)))

@@ -50,7 +50,9 @@ def stream_user_activity(
     return views.user_activity(store)
 
 
-def stream_new_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The cells that the feed adds to the log's user-article matrix, each once."""
     store, feed = Store(spark, output_dir), stream_table(spark, data_dir, "view_feed")
     catch_up(views.keep_matrix(feed, read_log(spark, data_dir), store))

@@ -63,9 +63,10 @@ def explain_candidates(
 ) -> DataFrame:
     """Every article that a walk adds, with its `supporters` and the first of them."""
     walks = spread(walk_neighbors(pairs, strategy, n), "user_id", "neighbor_id")
-    added = walks.join(spread(pairs, *PAIR).withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+    histories = spread(pairs, *PAIR).withColumnRenamed("user_id", "neighbor_id")
     return (
-        added.join(pairs, PAIR, "left_anti")
+        walks.join(histories, "neighbor_id")
+        .join(pairs, PAIR, "left_anti")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("supporters"),
@@ -76,7 +77,10 @@ def explain_candidates(
 
 
 def recommend(
-    log: DataFrame, strategy: Strategy = IMPROVED, n: int = LIST_SIZE, users: DataFrame | None = None
+    log: DataFrame,
+    strategy: Strategy = IMPROVED,
+    n: int = LIST_SIZE,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """`(user_id, rank, article_id, views)`: up to `n` unread articles for `users`, or everyone."""
     pairs = materialize(distinct_pairs(log))
@@ -120,7 +124,8 @@ def recommend_diversified(
     pairs = materialize(distinct_pairs(log))
     walks = walk_neighbors(pairs, IMPROVED, n)
     order = most_viewed_first()
-    articles = article_views(log).join(listed.select("article_id", "category"), "article_id", "left")
+    categories = listed.select("article_id", "category")
+    articles = article_views(log).join(categories, "article_id", "left")
 
     # A neighbour's article has no chance once that neighbour alone fills its category or the list.
     depth = per_category + largest(walks, "similarity")

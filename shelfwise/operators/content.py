@@ -57,7 +57,7 @@ def blend_with_popular(
     fused = (
         lists.select(*PAIR, F.col("rank").alias("content_rank"))
         .join(popular.withColumnRenamed("rank", "popular_rank"), PAIR, "full")
-        .withColumn("score", F.expr("coalesce(1 / content_rank, 0) + coalesce(1 / popular_rank, 0)"))
+        .selectExpr("*", "coalesce(1 / content_rank, 0) + coalesce(1 / popular_rank, 0) AS score")
     )
     ranked = first_n(fused, ["user_id"], best_score_first("score", "article_id"), n)
     return ranked.select("user_id", "rank", "article_id", "score", "content_rank", "popular_rank")

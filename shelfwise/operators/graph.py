@@ -16,19 +16,18 @@ PASSES_PER_CHAIN_CUT = 6
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, component)` for both ends of links `(a, b)`; `component` is one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
-    of its neighbourhood with the lowest hash. A fixed share of the nodes goes per pass, so even a
-    long chain needs only logarithmically many passes.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node with
+    the lowest hash within two links. A star collapses at once, and a fixed share of the other
+    nodes goes per pass, so even a long chain needs only logarithmically many passes.
     """
     merges = []
     links = materialize(links.where("a != b").distinct())
     while not merges or not links.isEmpty():
-        lower = F.expr(f"if(xxhash64(a, {len(merges)}) < xxhash64(b, {len(merges)}), a, b)")
-        merge = materialize(
-            links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
-            .groupBy("node")
-            .agg(F.min_by("target", F.xxhash64("target", F.lit(len(merges)))).alias("component"))
-        )
+        lowest = F.expr(f"min_by(component, xxhash64(component, {len(merges)})) AS component")
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
+        nearby = ends.withColumn("component", F.explode(F.array("node", "neighbor")))
+        nearby = nearby.groupBy("neighbor").agg(lowest)
+        merge = materialize(lookup(ends, nearby, "neighbor").groupBy("node").agg(lowest))
         merges.append(merge)
         links = materialize(
             links.join(merge.toDF("a", "new_a"), "a")
@@ -69,7 +68,7 @@ def audience_components(pairs: DataFrame) -> DataFrame:
 
 
 def dense_core(pairs: DataFrame) -> DataFrame:
-    """The largest set of pairs in which every user and article has at least two, with the counts."""
+    """The largest set of pairs in which every user and article has two or more, with counts."""
     counted = _counted(pairs)
     loose_end = F.least("user_pairs", "article_pairs") < 2
     for passes in count(1):

@@ -12,8 +12,10 @@ from shelfwise.operators.popularity import LIST_SIZE, first_unread, same_list_fo
 from shelfwise.operators.svd import truncated_svd
 from shelfwise.operators.title_search import SIMILAR_NAMES
 from shelfwise.operators.vector_search import largest_products, nearest_by_cosine, vector_length
+from shelfwise.plans.concurrency import concurrently
+from shelfwise.plans.joins import join_prefix
 from shelfwise.plans.lineage import materialize, small_table
-from shelfwise.plans.ranking import first_n, require_positive
+from shelfwise.plans.ranking import first_n, largest, require_positive
 from shelfwise.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -75,7 +77,7 @@ class RankChoice:
 def fit_factors(pairs: DataFrame, max_components: int = MAX_COMPONENTS) -> FactorModel:
     """Factorise the pairs with one component fewer than articles, up to `max_components`."""
     readers = materialize(pair_counts(pairs, "article_id", "readers"))
-    users, articles = known_users(pairs).count(), readers.count()
+    users, articles = concurrently(pairs.sparkSession, known_users(pairs).count, readers.count)
     if not articles:
         no_factors = F.array().cast("array<double>")
         return FactorModel(0, 0, (), readers.withColumn("factors", no_factors))
@@ -130,6 +132,18 @@ def similar_articles(model: FactorModel, n: int = LIST_SIZE) -> DataFrame:
     return nearest_by_cosine(vectors, n).withColumnsRenamed(SIMILAR_NAMES)
 
 
+def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
+    """Add `rank`, `similar_id` and `cosine` to valid requests with `article_id` and `top_n`.
+
+    Each article is searched once. One that the model does not know gets nothing.
+    """
+    vectors = model.factors.selectExpr("article_id AS id", "factors AS vector")
+    wanted = materialize(requests.groupBy("article_id").max("top_n").toDF("id", "depth"))
+    lists = nearest_by_cosine(vectors, largest(wanted, "depth"), wanted)
+    lists = lists.withColumnsRenamed(SIMILAR_NAMES)
+    return join_prefix(requests, lists, ["article_id"], F.col("top_n"))
+
+
 def recommend(model: FactorModel, pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     """`(user_id, rank, article_id, score)`: the unread articles that the model rates highest.
 
@@ -160,7 +174,7 @@ def recommend(model: FactorModel, pairs: DataFrame, n: int = LIST_SIZE) -> DataF
 def recommend_or_popular(
     model: FactorModel, users: DataFrame, pairs: DataFrame, n: int = LIST_SIZE
 ) -> DataFrame:
-    """`recommend` for `users`, with a `source`. Those it cannot serve get the most read articles."""
+    """`recommend` for `users`, with a `source`. Any it cannot serve get the most read."""
     read = materialize(
         pairs.join(users, "user_id", "left_semi").join(model.factors, "article_id", "left_semi")
     )

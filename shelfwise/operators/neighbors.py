@@ -7,7 +7,7 @@ from shelfwise.operators.matrix import known_users
 from shelfwise.operators.overlap import OverlapSearch, overlapping_pairs
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.joins import lookup
-from shelfwise.plans.ranking import largest, require_positive
+from shelfwise.plans.ranking import largest
 
 NEIGHBOR_NAMES = {"id": "user_id", "other": "neighbor_id", "other_size": "num_interactions"}
 
@@ -22,14 +22,24 @@ def user_overlap(pairs: DataFrame) -> DataFrame:
     return overlapping_pairs(histories_as_sets(pairs)).withColumnsRenamed(NEIGHBOR_NAMES)
 
 
-def similar_users(pairs: DataFrame, n: int = LIST_SIZE, well_read_first: bool = False) -> DataFrame:
-    """Every user's `n` nearest users, even if they share nothing.
+def similar_users(
+    pairs: DataFrame,
+    n: int = LIST_SIZE,
+    well_read_first: bool = False,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """The `n` nearest users of each of `users`, or of everyone, even if they share nothing.
 
     Returns `(user_id, rank, neighbor_id, similarity, num_interactions)`, the last being the
     neighbour's number of pairs. Ties go to more of those if `well_read_first`, then to lower ids.
     """
+    search = OverlapSearch(histories_as_sets(pairs), n, well_read_first)
+    askers, wanted = search.stand_ins, None
+    if users is not None:
+        wanted = known_users(users).select(F.col("user_id").alias("id"), F.lit(n).alias("quota"))
+        askers = askers.join(wanted, "id", "left_semi")
     return (
-        _nearest_of_all(histories_as_sets(pairs), n, well_read_first)
+        lookup(askers, search.nearest(wanted), "stand_in")
         .withColumnsRenamed(NEIGHBOR_NAMES)
         .select("user_id", "rank", "neighbor_id", "similarity", "num_interactions")
     )
@@ -51,15 +61,8 @@ def nth_similar_user(pairs: DataFrame, probes: DataFrame) -> DataFrame:
 
 def co_read_articles(pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     """`(article_id, rank, similar_id, shared_readers)`: up to `n` articles with common readers."""
-    audiences = pairs.selectExpr("article_id AS id", "user_id AS item")
-    return (
-        _nearest_of_all(audiences, n, larger_first=False)
-        .where("similarity > 0")
-        .selectExpr("id AS article_id", "rank", "other AS similar_id", "similarity AS shared_readers")
+    search = OverlapSearch(pairs.selectExpr("article_id AS id", "user_id AS item"), n)
+    co_read = search.nearest().where("similarity > 0")
+    return lookup(search.stand_ins, co_read, "stand_in").selectExpr(
+        "id AS article_id", "rank", "other AS similar_id", "similarity AS shared_readers"
     )
-
-
-def _nearest_of_all(sets: DataFrame, n: int, larger_first: bool) -> DataFrame:
-    require_positive(n=n)
-    search = OverlapSearch(sets, n, larger_first)
-    return lookup(search.stand_ins, search.nearest(), "stand_in")

@@ -228,13 +228,14 @@ def _cycle_pairs(cells: DataFrame) -> DataFrame:
 
 
 def _paths_from_sets(cells: DataFrame) -> DataFrame:
-    """Paths from a set over a smaller item to a smaller set. Any two with equal ends are a cycle."""
-    paths = salted_join(cells.where("holders <= size"), _as_other(cells), "item", "holders", "other")
+    """Paths from a set over a smaller item to a smaller set. Two with equal ends are a cycle."""
+    starts = cells.where("holders <= size")
+    paths = salted_join(starts, _as_other(cells), "item", "holders", "other")
     return paths.where(_smaller("other_size", "other", than=("size", "id")))
 
 
 def _cycles_from_items(cells: DataFrame) -> DataFrame:
-    """One row per cycle whose largest corner is an item: two sets that hold it and a second item."""
+    """One row per cycle whose largest corner is an item: two sets that hold it and another."""
     second = cells.selectExpr("id", "size", "item AS second", "holders AS second_holders")
     paths = salted_join(cells.where("holders > size"), second, "id", "size", "second").where(
         _smaller("second_holders", "second", than=("holders", "item"))
@@ -273,8 +274,8 @@ def _cycles_from_items(cells: DataFrame) -> DataFrame:
 
 
 def _smaller(degree: str, name: str, than: tuple[str, str]) -> Column:
-    other_degree, other_name = than
-    return F.expr(f"if({degree} = {other_degree}, {name} < {other_name}, {degree} < {other_degree})")
+    its_degree, its_name = than
+    return F.expr(f"if({degree} = {its_degree}, {name} < {its_name}, {degree} < {its_degree})")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

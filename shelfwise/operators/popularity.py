@@ -14,7 +14,8 @@ LIST_SIZE = 10
 
 def article_views(log: DataFrame) -> DataFrame:
     """`(article_id, views)`."""
-    return log.where("article_id IS NOT NULL").groupBy("article_id").agg(F.count("*").alias("views"))
+    viewed = log.where("article_id IS NOT NULL")
+    return viewed.groupBy("article_id").agg(F.count("*").alias("views"))
 
 
 def views_and_readers(log: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def approximate_similar_users(
     size = max(FIRST_PANEL, n + 1)
     while on_trial(size) < min(quality, 1) * on_trial(size * TRIAL_PANEL_FACTOR):
         size *= 2
-    ranked = first_n(neighbors(cells, panels), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
+    ranked = first_n(neighbors(cells, size), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity")
 
 
@@ -134,7 +134,3 @@ def _with_true_similarity(couples: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy("user_id", "neighbor_id")
         .agg(F.count("*").alias("similarity"))
     )
-
-
-def _total_similarity(neighbors: DataFrame) -> int:
-    return neighbors.agg(F.sum("similarity")).first()[0] or 0

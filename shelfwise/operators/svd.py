@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import SparseRows, flat, to_lists
 from shelfwise.functions.ordering import DEFAULT_SEED
 from shelfwise.operators.matrix import pair_counts
-from shelfwise.plans.joins import one_of
+from shelfwise.plans.joins import one_of, shuffle_partitions
 from shelfwise.plans.lineage import materialize, materialize_all
 from shelfwise.plans.ranking import require_positive
 
@@ -71,7 +71,7 @@ def truncated_svd(
         state = materialize(matrix.filter(parcels, shifts, width))
         estimate = _rayleigh_ritz(_sum_products(state, width))
         error = (estimate.residuals / estimate.values)[:rank].max()
-        logger.debug("SVD cycle of %d products left a residual of %.2g", len(shifts) + 1, error)
+        logger.debug("an SVD cycle left a relative residual of %.2g", error)
         if error <= TOLERANCE:
             break
         first, *shifts = _filter_roots(estimate, rank, error)
@@ -126,9 +126,10 @@ class _BlockMatrix:
     """
 
     def __init__(self, pairs: DataFrame, blocks: int | None):
-        size = pairs.count()
-        cores = pairs.sparkSession.sparkContext.defaultParallelism
-        self._blocks = blocks or max(size // MAX_BLOCK_PAIRS + 1, min(size // MIN_BLOCK_PAIRS, cores))
+        size, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
+        needed, useful = size // MAX_BLOCK_PAIRS + 1, min(size // MIN_BLOCK_PAIRS, cores)
+        self._blocks = blocks or max(needed, useful)
+        self._tasks = min(self._blocks, max(cores, shuffle_partitions(pairs)))
         heavy = pair_counts(pairs, "user_id", "read").where(F.col("read") > size / self._blocks / 4)
         cells = pairs.join(materialize(heavy), "user_id", "left").withColumns(
             {
@@ -139,7 +140,8 @@ class _BlockMatrix:
             }
         )
         self._users, self._articles = materialize_all(
-            self._wire(cells, "user", "article").drop("members"), self._wire(cells, "article", "user")
+            self._wire(cells, "user", "article").drop("members"),
+            self._wire(cells, "article", "user"),
         )
 
     def random_start(self, width: int, seed: int) -> DataFrame:
@@ -216,7 +218,7 @@ class _BlockMatrix:
         return self._by_block(side).cogroup(self._by_block(inbox)).applyInArrow(run, schema)
 
     def _by_block(self, rows: DataFrame):
-        return rows.repartitionById(self._blocks, "block").groupBy("block")
+        return rows.repartitionById(self._tasks, "block").groupBy("block")
 
     def _wire(self, cells: DataFrame, side: str, other_side: str) -> DataFrame:
         """One row per block of a side: its members, and which of them each link stands for."""
@@ -240,7 +242,10 @@ class _BlockMatrix:
             )
 
         ends = cells.selectExpr(
-            f"{side}_block AS block", f"{side}_id AS member", f"{other_side}_block AS peer", *link[1:]
+            f"{side}_block AS block",
+            f"{side}_id AS member",
+            f"{other_side}_block AS peer",
+            *link[1:],
         ).distinct()
         members = f"members array<{ends.schema['member'].dataType.simpleString()}>"
         return self._by_block(ends).applyInArrow(wire, f"block int, {_WIRING}, {members}")

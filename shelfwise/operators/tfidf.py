@@ -43,7 +43,7 @@ def term_counts(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def choose_vocabulary(counts: DataFrame, documents: int, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """`(term_id, term, total_count, doc_count, idf)` of the most frequent terms; idf is smoothed."""
+    """`(term_id, term, total_count, doc_count, idf)` of the commonest terms; idf is smoothed."""
     totals = counts.groupBy("term").agg(
         F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count")
     )

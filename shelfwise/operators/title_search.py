@@ -110,7 +110,8 @@ def _by_subsets(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataF
 
     def cut_after(place: str) -> Column:
         """Files are read to one of a few depths only, so that few places need a check for ties."""
-        return F.expr(f"least({max_depth}L, cast(pow(2, greatest(ceil(log2({place})), 4)) AS long))")
+        next_power = 2 ** F.greatest(F.ceil(F.log2(place)), F.lit(4))
+        return F.least(next_power.cast("long"), F.lit(max_depth))
 
     file = ["hash", "group", "terms", "other_raw"]
     names = {"raw": "other_raw", "length": "other_length"}
@@ -146,8 +147,9 @@ def _by_terms(queries: DataFrame, targets: DataFrame) -> DataFrame:
     probed = F.explode(F.when(long, F.lit([True, False])).otherwise(F.lit([True])))
     probes = cells(queries.withColumn("long_target", probed), "weight", "id", "depth")
     sizes = materialize(postings.groupBy("term").count())
+    probes, postings = probes.join(sizes, "term"), postings.join(sizes, "term")
     return (
-        salted_join(probes.join(sizes, "term"), postings.join(sizes, "term"), "term", "count", "other")
+        salted_join(probes, postings, "term", "count", "other")
         .groupBy("id", "depth", "other")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("score"))
     )

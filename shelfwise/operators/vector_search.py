@@ -6,8 +6,6 @@ worst score on its list. Inside a cell, queries meet targets in tiles of bounded
 nothing but each query's best few.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.arrays import to_lists, to_matrix, true_positions
 from shelfwise.functions.ordering import DEFAULT_SEED, SCORE_SCALE, best_score_first
@@ -30,11 +29,13 @@ ZERO_LENGTH = 1e-9
 TIE_MARGIN = 2 / SCORE_SCALE
 
 TILE_HEIGHT = 2048
-TILE_WIDTH = 4096
+TILE_WIDTH = 8192
+ROWS_PER_PRODUCT = 64
 CELL_SIZE = 2048
 # Fewer cells than this are too wide for their ceilings to rule any of them out.
 MIN_CELLS = 16
 MAX_CELLS = 4096
+BAND_GROWTH = 4
 CALIBRATION_QUERIES = 256
 
 
@@ -46,12 +47,17 @@ def vector_length(vector: str) -> Column:
 def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int) -> DataFrame:
     """`(id, vector)` in double precision of the rows with `dimensions` finite entries."""
     finite = F.expr("forall(vector, x -> abs(x) < double('inf'))")
-    doubles = rows.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    doubles = rows.select(key, F.col(vector).cast("array<double>")).toDF("id", "vector")
     return doubles.where((F.size("vector") == dimensions) & finite)
 
 
-def nearest_by_cosine(vectors: DataFrame, n: int = LIST_SIZE) -> DataFrame:
-    """`(id, rank, other, score)`: the exact `n` nearest others of each `(id, vector)`."""
+def nearest_by_cosine(
+    vectors: DataFrame, n: int = LIST_SIZE, wanted: DataFrame | None = None
+) -> DataFrame:
+    """`(id, rank, other, score)`: the exact `n` nearest others of each `(id, vector)`.
+
+    `wanted` limits the search to some distinct `(id, depth)`, with `depth` at most `n`.
+    """
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
         cells = targets.count() // CELL_SIZE
@@ -61,7 +67,7 @@ def nearest_by_cosine(vectors: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         reach = _cells_in_reach(axes) if len(axes) > 1 else None
         return _search_cells(queries, targets, n + 1, reach)
 
-    return _among_unit_vectors(vectors, n, search)
+    return _among_unit_vectors(vectors, n, search, wanted)
 
 
 def nearest_by_cosine_approx(
@@ -101,23 +107,29 @@ def largest_products(
     are bands of length, because a product is at most the product of the two lengths.
     """
     require_positive(n=n)
-    targets = materialize(targets.withColumn("length", vector_length("vector")))
     size, band, shares = targets.count(), CELL_SIZE, []
-    while band < size:
+    while band * BAND_GROWTH < size:
         shares.append(1 - band / size)
-        band *= 3
-    ceilings = targets.approxQuantile("length", shares, 1e-5) if shares else []
+        band *= BAND_GROWTH
+    targets, ceilings = targets.withColumn("length", vector_length("vector")), []
+    if shares:
+        targets = materialize(targets)
+        ceilings = targets.approxQuantile("length", shares, 1e-5)
 
     def bands_above(length: Column, scale: Column) -> Column:
         return sum(((ceiling * scale >= length).cast("int") for ceiling in ceilings), F.lit(0))
 
     targets = targets.withColumn("cell", bands_above(F.col("length"), F.lit(1))).drop("length")
     reach = F.sequence(F.lit(0), bands_above(F.col("floor") - TIE_MARGIN, F.col("length")))
-    queries = queries.withColumns({"cells": F.array(F.lit(0)), "length": vector_length("vector")})
+    queries = queries.withColumns(
+        {"depth": F.lit(n), "cells": F.array(F.lit(0)), "length": vector_length("vector")}
+    )
     return _search_cells(queries, targets, n, reach if ceilings else None, excluded)
 
 
-def _among_unit_vectors(vectors: DataFrame, n: int, search: Search) -> DataFrame:
+def _among_unit_vectors(
+    vectors: DataFrame, n: int, search: Search, wanted: DataFrame | None = None
+) -> DataFrame:
     require_positive(n=n)
     unit = materialize(
         vectors.withColumn("length", vector_length("vector")).selectExpr(
@@ -126,7 +138,8 @@ def _among_unit_vectors(vectors: DataFrame, n: int, search: Search) -> DataFrame
             f"(x, norm) -> if(norm < {ZERO_LENGTH}, 0, x / norm)) AS vector",
         )
     )
-    queries, targets = unit.withColumn("depth", F.lit(n)), unit.withColumnRenamed("id", "other")
+    queries = unit.withColumn("depth", F.lit(n)) if wanted is None else unit.join(wanted, "id")
+    targets = unit.withColumnRenamed("id", "other")
     return search_once_per_value(queries, targets, ["vector"], n, search)
 
 
@@ -178,62 +191,71 @@ def _search_cells(
     reach: Column | None = None,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """Search each query's `cells`, then those that `reach` names given the `floor` found there."""
+    """Search each query's `cells`, then those that `reach` names given the `floor` found there.
+
+    A query gets its `depth` best targets, and no depth exceeds `n`.
+    """
 
     def best(matches: DataFrame) -> DataFrame:
-        return first_n(matches, ["id"], best_score_first("score", "other"), n)
+        ranked = first_n(matches, ["id"], best_score_first("score", "other"), n)
+        return ranked.where("rank <= depth")
 
     no_floor = F.lit(-np.inf)
-    found = best(_match(queries.withColumn("floor", no_floor), targets, n, excluded))
+    found = best(_match(queries.withColumn("floor", no_floor), targets, excluded))
     if reach is None:
-        return found
+        return found.drop("depth")
     found = materialize(found)
     further = materialize(
-        queries.join(found.where(F.col("rank") == n).select("id", "score"), "id", "left")
+        queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
         .withColumn("floor", F.coalesce("score", no_floor))
-        .select("id", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
+        .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
     )
-    return best(found.drop("rank").unionByName(_match(further, targets, n, excluded)))
+    return best(found.drop("rank").unionByName(_match(further, targets, excluded))).drop("depth")
 
 
-def _match(queries: DataFrame, targets: DataFrame, n: int, excluded: DataFrame | None) -> DataFrame:
-    visits = queries.select("id", "vector", "floor", F.explode("cells").alias("cell"))
+def _match(queries: DataFrame, targets: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    visits = queries.select("id", "depth", "vector", "floor", F.explode("cells").alias("cell"))
     tiles = Tiles(visits, targets, TILE_HEIGHT, TILE_WIDTH)
     offered = tiles.place(targets, column_by="other")
     if excluded is not None:
         barred = tiles.place(excluded.join(targets.drop("vector"), "other"), "id", "other")
         offered = offered.unionByName(barred, allowMissingColumns=True)
-    id_type, other_type = visits.schema["id"].dataType, targets.schema["other"].dataType
-    schema = f"id {id_type.simpleString()}, other {other_type.simpleString()}, score double"
+    keys = [visits.schema["id"], visits.schema["depth"], targets.schema["other"]]
     paired = tiles.group(tiles.place(visits, row_by="id")).cogroup(tiles.group(offered))
-    return paired.applyInArrow(_best_in_tile(n), schema)
-
-
-def _best_in_tile(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def best_in_tile(queries: pa.Table, offered: pa.Table) -> pa.Table:
-        targets = offered.filter(offered["vector"].is_valid()).sort_by("other")
-        scores = np.empty((len(queries), len(targets)))
-        floors = queries["floor"].to_numpy()
-        if scores.size:
-            np.matmul(to_matrix(queries["vector"]), to_matrix(targets["vector"]).T, out=scores)
-        if scores.size and len(targets) < len(offered):
-            scores[_barred_cells(queries, targets, offered)] = -np.inf
-        if len(targets) > n and np.isinf(floors).any():
-            floors = np.maximum(floors, np.partition(scores, -n, axis=1)[:, -n])
-
-        rows, columns = np.nonzero(scores > floors[:, None] - TIE_MARGIN)
-        values = scores[rows, columns]
-        order = np.lexsort((-np.rint(values * SCORE_SCALE), rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
-        return pa.table(
-            {
-                "id": queries["id"].take(rows[kept]),
-                "other": targets["other"].take(columns[kept]),
-                "score": values[kept],
-            }
-        )
-
-    return best_in_tile
+    return paired.applyInArrow(_best_in_tile, StructType(keys).add("score", "double"))
+
+
+def _best_in_tile(queries: pa.Table, offered: pa.Table) -> pa.Table:
+    """Each query's best targets above its floor. Offered rows without a vector bar a pair."""
+    targets = offered.filter(offered["vector"].is_valid()).sort_by("other")
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    if len(queries) and len(targets):
+        asking, matrix = to_matrix(queries["vector"]), to_matrix(targets["vector"]).T
+        depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy()
+        barred = np.zeros((len(queries), len(targets)), bool)
+        if len(targets) < len(offered):
+            barred[_barred_cells(queries, targets, offered)] = True
+        for start in range(0, len(queries), ROWS_PER_PRODUCT):
+            strip = slice(start, start + ROWS_PER_PRODUCT)
+            scores = asking[strip] @ matrix
+            scores[barred[strip]] = -np.inf
+            rows, columns = _best_cells(scores, depths[strip], floors[strip])
+            found.append((rows + start, columns, scores[rows, columns]))
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    matches = queries.select(["id", "depth"]).take(rows)
+    matches = matches.append_column("other", targets["other"].take(columns))
+    return matches.append_column("score", pa.array(scores))
+
+
+def _best_cells(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple:
+    deepest = depths.max()
+    if scores.shape[1] > deepest and np.isinf(floors).any():
+        floors = np.maximum(floors, np.partition(scores, -deepest, axis=1)[:, -deepest])
+    in_reach = np.flatnonzero(scores > floors[:, None] - TIE_MARGIN)
+    rows, columns = np.divmod(in_reach, scores.shape[1])
+    order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depths[rows]]
+    return rows[kept], columns[kept]
 
 
 def _barred_cells(queries: pa.Table, targets: pa.Table, offered: pa.Table) -> tuple:

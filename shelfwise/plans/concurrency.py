@@ -17,7 +17,8 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Resu
     """The results of the tasks, in order. They inherit the caller's job group and settings."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
         ]
         return [task.result() for task in running]
 

@@ -81,7 +81,7 @@ class Tiles:
     """A grid per `cell` that lets blocks of query rows meet blocks of target rows.
 
     A tile holds about `height` queries and `width` targets, so a task can multiply them as two
-    matrices and emit a summary instead of the pairs.
+    matrices and emit a summary instead of the pairs. There may be a few thousand cells at most.
     """
 
     KEYS = ("cell", "tile_row", "tile_column")
@@ -95,7 +95,7 @@ class Tiles:
         self, rows: DataFrame, row_by: str | None = None, column_by: str | None = None
     ) -> DataFrame:
         """Send rows to their tiles, repeating them along an axis that no column fixes."""
-        placed = rows.join(self._grid, "cell")
+        placed = rows.join(F.broadcast(self._grid), "cell")
         for axis, parts, by in (
             ("tile_row", F.col("_down"), row_by),
             ("tile_column", F.col("_across"), column_by),

@@ -17,7 +17,6 @@ from shelfwise.plans.ranking import first_n
 from shelfwise.sources.files import child_names, exists
 
 DELETED = "_deleted"
-# A keyed table is rewritten whole after this many upserts, so that reading it stays cheap.
 MAX_PENDING_WRITES = 16
 
 
@@ -69,14 +68,23 @@ class StoredTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         self.append(rows, batch)
+        self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table whole if many writes have piled up, so that reading it stays cheap."""
         if len(self._current_writes()) > MAX_PENDING_WRITES:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """Folders of old and broken writes, for a retention job to remove."""
+        """Folders that a retention job may remove.
+
+        The last write before the current ones stays, for running readers and for a stream that
+        has to recognise its last batch.
+        """
         current = self._current_writes()
-        older = (name for name in self._writes() if current and name < current[0])
-        return [f"{self.path}/{name}" for name in older]
+        older = [name for name in self._writes() if current and name < current[0]]
+        spared = next(filter(self._finished, reversed(older)), None)
+        return [f"{self.path}/{name}" for name in older if name != spared]
 
     def _writes(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if name[:10].isdigit()]

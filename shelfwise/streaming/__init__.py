@@ -1 +1 @@
-"""Structured Streaming jobs. Delivery may repeat rows and be arbitrarily late; results are exact."""
+"""Structured Streaming jobs that stay exact when rows are repeated or arbitrarily late."""

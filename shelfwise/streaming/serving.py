@@ -88,6 +88,8 @@ def track_hits(
         affected = materialize(_near(stored_watches.read(), events, hours=(-1, 0)))
         views = _near(stored_views.read(), affected, hours=(0, 1))
         _outcomes(store).upsert(match_views(affected, views), number)
+        stored_watches.compact()
+        stored_views.compact()
 
     events = asked.unionByName(seen, allowMissingColumns=True)
     return batch_writer(events, store, "request_outcomes", handle)

@@ -39,7 +39,11 @@ def article_ranking(store: Store) -> DataFrame:
 
 
 def keep_trending_articles(
-    feed: DataFrame, store: Store, length: str = "24 hours", step: str = "6 hours", n: int = LIST_SIZE
+    feed: DataFrame,
+    store: Store,
+    length: str = "24 hours",
+    step: str = "6 hours",
+    n: int = LIST_SIZE,
 ) -> DataStreamWriter:
     """Upsert the `n` most viewed articles of each sliding window; late views correct old ones."""
 

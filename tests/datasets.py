@@ -54,7 +54,7 @@ EXPORTS = {
         '7,8,"head"tail "x"',
         '8,8,"a\r\nb"',
     ],
-    "by email.csv": [",Unnamed: 0,Article_ID,Title,Email", "0,0,7,,b@x", "1,1,8,NaN,a@x", "2,2,8,,"],
+    "email.csv": [",Unnamed: 0,Article_ID,Title,Email", "0,0,7,,b@x", "1,1,8,NaN,a@x", "2,2,8,,"],
     "é.csv": ['"email","article, slug"', "a@x,go-7", "A@x ,7", "b@x,"],
     "index.csv": ["Index,index,user_id,article_name,article_no,", "0,0,1,7,x,", "1,1,1,,y,"],
     "title only on a gap.csv": ["user_id,article,title", "1,,lost", "2,9,"],
@@ -129,7 +129,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         for i, user in enumerate(askers)
     ]
     user_requests += [(500, 3, LARGEST_INT, FEED_START), (501, None, LARGEST_INT, FEED_START)]
-    article_requests = [(i, a, rng.choice(sizes)) for i, a in enumerate([*articles, None, "7.0", "x"])]
+    asked_for = [*articles, None, "7.0", "x"]
+    article_requests = [(i, article, rng.choice(sizes)) for i, article in enumerate(asked_for)]
     article_requests.append((500, "8.0", LARGEST_INT))
     shelves = ["Data", "Data", "data ", "Models", None]
     vectors = [[rng.gauss(0, 1) for _ in range(64)] for _ in range(40)]

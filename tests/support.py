@@ -61,7 +61,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in set(actual.column_names) - set(exact):
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 0, 1e-9)
@@ -77,6 +78,7 @@ def stop_before_writing(name: str) -> Iterator[None]:
             raise RuntimeError("stopped for the test")
         return write(table, rows, kind)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_write", write_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

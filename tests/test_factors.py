@@ -30,7 +30,9 @@ def small_cells(monkeypatch):
 
 def test_svd_across_blocks_with_a_hot_article_a_crawler_and_an_island(spark):
     random = np.random.default_rng(0)
-    pairs = [(u, f"a{u % 5 * 40 + a}") for u in range(600) for a in random.integers(40, size=3 + u % 5)]
+    pairs = [
+        (u, f"a{u % 5 * 40 + a}") for u in range(600) for a in random.integers(40, size=3 + u % 5)
+    ]
     pairs += [(u, "pinned") for u in range(600)] + [(-1, f"a{a}") for a in range(1500)]
     pairs += [(900, "island"), (901, "island")]
     exact = brute_force.DenseMatrix(pairs)

@@ -70,6 +70,14 @@ def test_cycle_counts_give_the_exact_overlaps(spark, make_log):
     assert rows_of(neighbors.user_overlap(pairs_table(spark, pairs))) == expected
 
 
+def test_one_user_can_have_everyone_else_ranked(spark):
+    pairs = crawlers(random.Random(6))
+    users = small_table(spark, [(41,), (41,), (999,)], "user_id bigint")
+    found = neighbors.similar_users(pairs_table(spark, pairs), 10**6, users=users)
+    everyone = enumerate(exhaustive(grouped(pairs), 41, False), 1)
+    assert rows_of(found.drop("num_interactions")) == [(41, rank, *row) for rank, row in everyone]
+
+
 def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, monkeypatch):
     monkeypatch.undo()
     users = 20_000

@@ -23,7 +23,9 @@ def final_plan(rows) -> str:
 def test_running_totals_carry_a_hot_group_across_slices(spark, configure):
     configure({"shuffle.partitions": "9", "adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)
-    rows = [(i, rng.choice(["hot", "hot", None, f"k{i % 7}"]), rng.randint(-3, 9)) for i in range(400)]
+    rows = [
+        (i, rng.choice(["hot", "hot", None, f"k{i % 7}"]), rng.randint(-3, 9)) for i in range(400)
+    ]
     table = small_table(spark, rows, "i int, key string, amount int")
     totals, expected = Counter(), []
     for i, key, amount in reversed(rows):

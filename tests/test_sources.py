@@ -54,7 +54,8 @@ def test_file_order_breaks_title_ties_in_a_log_without_seq(spark, tmp_path):
 def test_records_match_the_standard_parser_wherever_splits_fall(spark, tmp_path, configure):
     configure({"files.maxPartitionBytes": "97", "files.openCostInBytes": "1"})
     rng = random.Random(3)
-    fields = ["a", "", 'b"', '"x\ny"', '",\n"",\n\n"', '"\n"c"', '"é\r\n,"', '"' + "long\n" * 45 + '"']
+    longer_than_a_split = '"' + "long\n" * 45 + '"'
+    fields = ["a", "", 'b"', '"x\ny"', '",\n"",\n\n"', '"\n"c"', '"é\r\n,"', longer_than_a_split]
     expected = []
     for name, line_end in (("a+b %.csv", "\n"), ("windows.csv", "\r\n")):
         text = "".join(",".join(rng.choices(fields, k=3)) + line_end for _ in range(18))
@@ -74,8 +75,10 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
 
 
 def test_a_csv_log_is_typed_and_numbered(spark, tmp_path):
-    (tmp_path / "1.csv").write_text(",User_ID,Article,Viewed_At\n0,10.0,7,2024-01-02T03:04\n1,,8.0,x\n")
-    (tmp_path / "2.csv").write_text("﻿user_id,article_id,title\n9,7,NA\n9,7,too,long\n")
+    (tmp_path / "1.csv").write_text(
+        ",User_ID,Article,Viewed_At\n0,10.0,7,2024-01-02T03:04\n1,,8.0,x\n"
+    )
+    (tmp_path / "2.csv").write_text("\ufeffuser_id,article_id,title\n9,7,NA\n9,7,too,long\n")
     log = read_csv_log(spark, str(tmp_path))
     assert rows_of(log.selectExpr("seq", "user_id", "article_id", "title", "hour(viewed_at)")) == [
         (1, 10, "7.0", None, 3),

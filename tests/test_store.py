@@ -50,4 +50,4 @@ def test_upserts_and_deletes_hold_through_compaction(spark, store, monkeypatch):
     assert table.superseded() == []
     table.upsert(values(spark, (5, "e")))
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d"), (5, "e")]
-    assert len(table.superseded()) == 4
+    assert len(table.superseded()) == 3

@@ -75,17 +75,22 @@ def test_a_title_that_is_a_hair_longer_still_wins_the_tie_by_id(spark):
     assert rows_of(title_search.closest_titles(query, targets, 1), "similar_id") == [("a",)]
 
 
-def test_fits_from_a_small_sample_settle_on_all_points_in_any_partitioning(points, dense):
+def test_fits_from_a_small_sample_settle_on_all_points_in_any_partitioning(
+    points, dense, monkeypatch
+):
     fits = kmeans.fit_kmeans(points, [PLANTED, 9], starts=4, start_sample=60)
     for fit in fits:
         labels = labels_of(fit, dense)
-        np.testing.assert_allclose(fit.means().T, brute_force.cluster_means(dense, labels), atol=1e-3)
+        np.testing.assert_allclose(
+            fit.means().T, brute_force.cluster_means(dense, labels), atol=1e-3
+        )
         assert fit.sizes.tolist() == np.bincount(labels).tolist()
         assert fit.inertia == pytest.approx(brute_force.inertia(dense @ dense.T, labels))
     planted = labels_of(fits[0], dense)[:400].reshape(-1, PLANTED)
     assert (planted == planted[0]).all() and len(set(planted[0])) == PLANTED
 
-    (again,) = kmeans.fit_kmeans(points.coalesce(1), [9], starts=4, start_sample=60)
+    monkeypatch.setattr(kmeans, "MERGE_FAN_IN", 1)
+    (again,) = kmeans.fit_kmeans(points.coalesce(2), [9], starts=4, start_sample=60)
     assert np.array_equal(again.means(), fits[1].means())
 
 
@@ -119,7 +124,8 @@ def test_silhouettes_are_exact_across_tiles_and_close_with_few_peers(
 def test_equal_vectors_leave_nothing_to_choose(spark, store, titles):
     space = title_space(spark, titles)
     sweep = topics.sweep_topics(space)
-    assert rows_of(sweep.curve, "k", "silhouette", "chosen") == [(k, None, False) for k in (2, 3, 4)]
+    curve = rows_of(sweep.curve, "k", "silhouette", "chosen")
+    assert curve == [(k, None, False) for k in (2, 3, 4)]
     sweep.model.save(store)
     labelled = topics.label_catalog(space, topics.TopicModel.load(store))
     assert rows_of(labelled, "cluster", "k") == [(0, topics.DEFAULT_CLUSTERS)] * 10
