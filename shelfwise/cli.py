@@ -4,6 +4,8 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.jobs.full_run import run_all
 from shelfwise.plans.lineage import small_table
 from shelfwise.session import build_session
+from shelfwise.sources.files import exists
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_csv_log, read_parquet_log
 
@@ -31,6 +34,15 @@ JOB_MODULES = (
     "full_run",
 )
 
+# Under spark-submit these are the submitter's choice. Without it, Spark's defaults would be a heap
+# of 1 GB and 200 partitions.
+LAPTOP_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.log.level": "ERROR",
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `shelfwise.jobs` that turn a data folder into a result."""
@@ -50,13 +62,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in available_jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: job.__doc__.splitlines()[0] for name, job in available_jobs().items()}
+        sys.stdout.write("".join(f"{name:28} {text}\n" for name, text in purposes.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = SparkSession.getActiveSession() or build_session(
+        options.master, {} if submitted else LAPTOP_SETTINGS
+    )
     try:
         result = options.action(spark, options)
     except (ValueError, AnalysisException) as error:
@@ -65,6 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not exists(spark, options.log):
+        raise ValueError(f"there is no log at {options.log}")
     log_format = options.format or ("csv" if options.log.lower().endswith(".csv") else "parquet")
     log = (read_csv_log if log_format == "csv" else read_parquet_log)(spark, options.log)
     if options.stop_words:

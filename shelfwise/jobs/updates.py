@@ -14,10 +14,11 @@ def merge_feed_into_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the feed into the stored log, writing only what changed. `outcome` tells which."""
-    stored = Store(spark, output_dir).table("log", ["seq"])
+    stored = Store(spark, output_dir).table("log")
     if not stored.exists():
         stored.replace(read_log(spark, data_dir).selectExpr("*", "'unchanged' AS outcome"))
-    stored.upsert(updates.log_changes(stored.read(), read_table(spark, data_dir, "view_feed")))
+    feed = read_table(spark, data_dir, "view_feed")
+    stored.upsert(updates.log_changes(stored.read(), feed), ["seq"])
     return stored.read()
 
 
@@ -26,10 +27,11 @@ def upsert_article_stats(
 ) -> DataFrame:
     """Upsert the stored views, readers and title of the articles that the feed touches."""
     log = read_log(spark, data_dir)
-    stored = Store(spark, output_dir).table("article_stats", ["article_id"])
+    stored = Store(spark, output_dir).table("article_stats")
     if not stored.exists():
         stored.replace(updates.article_stats(log))
-    stored.upsert(updates.refreshed_article_stats(log, read_table(spark, data_dir, "view_feed")))
+    feed = read_table(spark, data_dir, "view_feed")
+    stored.upsert(updates.refreshed_article_stats(log, feed), ["article_id"])
     before = article_views(log).withColumnRenamed("views", "views_before")
     compared = stored.read().join(before, "article_id", "left").fillna(0, ["views_before"])
     return compared.select("article_id", "views_before", "views", "readers", "title")
@@ -40,7 +42,7 @@ def refresh_user_recs(
 ) -> DataFrame:
     """Publish and apply the changes that the feed brings to the stored recommendation lists."""
     store, log = Store(spark, output_dir), read_log(spark, data_dir)
-    stored = store.table("user_lists", PAIR)
+    stored = store.table("user_lists")
     merged = updates.merged_log(log, read_table(spark, data_dir, "view_feed"))
 
     def store_first_lists() -> None:

@@ -32,48 +32,107 @@ BASIC = Strategy(well_read_first=False, budget_per_entry=1)
 IMPROVED = Strategy(well_read_first=True, budget_per_entry=3)
 
 
-def walk_neighbors(
-    pairs: DataFrame, strategy: Strategy, n: int, sizes: DataFrame | None = None
-) -> DataFrame:
-    """The neighbours who add something to a walk for a list of `n`.
+class CollaborativeModel:
+    """The neighbourhoods of a log's users, for lists of up to `n` by either strategy.
 
-    `sizes` limits the walks to some distinct `(user_id, top_n)`, with `top_n` at most `n`.
-    Returns `(user_id, top_n, step, neighbor_id, similarity)`.
+    Building it does most of the work, so share one model between the questions about a log.
     """
-    require_positive(n=n)
-    per_entry = strategy.budget_per_entry
-    search = OverlapSearch(histories_as_sets(pairs), n * per_entry, strategy.well_read_first)
-    walkers = search.stand_ins.withColumnRenamed("id", "user_id")
-    budget = F.col("top_n").cast("long") * per_entry
-    if sizes is None:
-        walkers, wanted = walkers.withColumn("top_n", F.lit(n)), None
-    else:
-        walkers = walkers.join(sizes, "user_id")
-        wanted = sizes.select(F.col("user_id").alias("id"), budget.alias("quota"))
-    steps = lookup(walkers, search.contributors(wanted), "stand_in")
-    return materialize(
-        steps.where(F.col("added_before") < budget).selectExpr(
-            "user_id", "top_n", "rank AS step", "other AS neighbor_id", "similarity"
+
+    def __init__(self, log: DataFrame, n: int = LIST_SIZE):
+        require_positive(n=n)
+        self.n = n
+        self.pairs = materialize(distinct_pairs(log))
+        self._views = article_views(log)
+        self._search = OverlapSearch(histories_as_sets(self.pairs), n * IMPROVED.budget_per_entry)
+
+    def recommend(self, strategy: Strategy = IMPROVED, users: DataFrame | None = None) -> DataFrame:
+        """`(user_id, rank, article_id, views)`: up to `n` unread articles for `users`, or all."""
+        sizes = None if users is None else known_users(users).withColumn("top_n", F.lit(self.n))
+        return self.lists_of_sizes(sizes, strategy).drop("top_n")
+
+    def lists_of_sizes(self, sizes: DataFrame | None, strategy: Strategy = IMPROVED) -> DataFrame:
+        """`recommend` for distinct `(user_id, top_n)`. A longer list also takes a longer walk."""
+        order, walks = most_viewed_first(), self.walks(strategy, sizes)
+        offers = self._offers(walks, self._views)
+        offers = first_n(offers, ["neighbor_id"], order, largest(walks, _offer_depth()), "place")
+        rank = F.row_number().over(Window.partitionBy("user_id", "top_n").orderBy(*order))
+        ranked = self._best_additions(walks, offers).withColumn("rank", rank).where("rank <= top_n")
+        return ranked.select("user_id", "top_n", "rank", "article_id", "views")
+
+    def recommend_diversified(self, listed: DataFrame, per_category: int = 3) -> DataFrame:
+        """Improved lists with at most `per_category` articles of a `category` in `listed`.
+
+        Articles without a category count as one category. Short lists are not filled up.
+        """
+        require_positive(per_category=per_category)
+        order, walks = most_viewed_first(), self.walks(IMPROVED)
+        articles = self._views.join(listed.select("article_id", "category"), "article_id", "left")
+
+        # An article has no chance once its neighbour alone fills its category or the whole list.
+        depth = per_category + largest(walks, "similarity")
+        offers = self._offers(walks, articles)
+        offers = first_n(offers, ["neighbor_id", "category"], order, depth, "in_category")
+        admissible = (F.col("in_category") <= per_category).cast("int")
+        offers = running_totals(offers, ["neighbor_id"], order, in_list=admissible).withColumn(
+            "place", F.greatest("in_list", F.col("in_category") + (self.n - per_category))
         )
-    )
 
+        added = self._best_additions(walks, offers, "category")
+        allowed = first_n(added, ["user_id", "category"], order, per_category, "in_category")
+        ranked = first_n(allowed, ["user_id"], order, self.n)
+        return ranked.select("user_id", "rank", "article_id", "category")
+
+    def candidates(self, strategy: Strategy = IMPROVED) -> DataFrame:
+        """Every article that a walk adds, with its `supporters` and the first of them."""
+        walks = spread(self.walks(strategy), "user_id", "neighbor_id")
+        histories = spread(self.pairs, *PAIR).withColumnRenamed("user_id", "neighbor_id")
+        return (
+            walks.join(histories, "neighbor_id")
+            .join(self.pairs, PAIR, "left_anti")
+            .groupBy(*PAIR)
+            .agg(
+                F.count("*").alias("supporters"),
+                F.min_by("neighbor_id", "step").alias("first_neighbor_id"),
+                F.max("similarity").alias("similarity"),
+            )
+        )
 
-def explain_candidates(
-    pairs: DataFrame, strategy: Strategy = IMPROVED, n: int = LIST_SIZE
-) -> DataFrame:
-    """Every article that a walk adds, with its `supporters` and the first of them."""
-    walks = spread(walk_neighbors(pairs, strategy, n), "user_id", "neighbor_id")
-    histories = spread(pairs, *PAIR).withColumnRenamed("user_id", "neighbor_id")
-    return (
-        walks.join(histories, "neighbor_id")
-        .join(pairs, PAIR, "left_anti")
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("supporters"),
-            F.min_by("neighbor_id", "step").alias("first_neighbor_id"),
-            F.max("similarity").alias("similarity"),
+    def walks(self, strategy: Strategy, sizes: DataFrame | None = None) -> DataFrame:
+        """`(user_id, top_n, step, neighbor_id, similarity)` of the neighbours who add something.
+
+        `sizes` limits the walks to some distinct `(user_id, top_n)`, with `top_n` at most `n`.
+        """
+        if not 1 <= strategy.budget_per_entry <= IMPROVED.budget_per_entry:
+            raise ValueError(f"the model is not built for the budget of {strategy}")
+        walkers = self._search.stand_ins.withColumnRenamed("id", "user_id")
+        budget = F.col("top_n").cast("long") * strategy.budget_per_entry
+        if sizes is None:
+            walkers, wanted = walkers.withColumn("top_n", F.lit(self.n)), None
+        else:
+            walkers = walkers.join(sizes, "user_id")
+            wanted = sizes.select(F.col("user_id").alias("id"), budget.alias("quota"))
+        contributors = self._search.contributors(wanted, strategy.well_read_first)
+        return materialize(
+            lookup(walkers, contributors, "stand_in")
+            .where(F.col("added_before") < budget)
+            .selectExpr("user_id", "top_n", "rank AS step", "other AS neighbor_id", "similarity")
         )
-    )
+
+    def _offers(self, walks: DataFrame, articles: DataFrame) -> DataFrame:
+        """The articles of all neighbours who are walked, with the columns of `articles`."""
+        histories = self.pairs.withColumnRenamed("user_id", "neighbor_id")
+        walked = walks.select("neighbor_id").distinct()
+        return lookup(lookup(histories, walked, "neighbor_id"), articles, "article_id")
+
+    def _best_additions(self, walks: DataFrame, offers: DataFrame, *kept: str) -> DataFrame:
+        """The distinct additions that can make a list; the rest of a long history is never copied.
+
+        The budget bounds their number per user, so they are partitioned by user from here on.
+        """
+        walks, offers = spread(walks, "user_id"), spread(offers, "neighbor_id", "article_id")
+        offered = join_prefix(walks, offers, ["neighbor_id"], _offer_depth(), "place")
+        unread = offered.join(self.pairs, PAIR, "left_anti").select(*PAIR, "top_n", "views", *kept)
+        return spread(unread, "user_id").distinct()
 
 
 def recommend(
@@ -82,10 +141,8 @@ def recommend(
     n: int = LIST_SIZE,
     users: DataFrame | None = None,
 ) -> DataFrame:
-    """`(user_id, rank, article_id, views)`: up to `n` unread articles for `users`, or everyone."""
-    pairs = materialize(distinct_pairs(log))
-    sizes = None if users is None else known_users(users).withColumn("top_n", F.lit(n))
-    return _rank_additions(walk_neighbors(pairs, strategy, n, sizes), pairs, log).drop("top_n")
+    """`CollaborativeModel.recommend` in one call."""
+    return CollaborativeModel(log, n).recommend(strategy, users)
 
 
 def answer_requests(
@@ -96,79 +153,21 @@ def answer_requests(
     Users who have read something get their neighbours' articles, or nothing if those add none.
     Everyone else gets the most viewed articles.
     """
-    pairs = materialize(distinct_pairs(log))
-    readers = known_users(pairs).withColumn("_known", F.lit(True))
+    model = CollaborativeModel(log, largest(requests, "top_n"))
+    readers = known_users(model.pairs).withColumn("_known", F.lit(True))
     routed = materialize(lookup(requests, readers, "user_id", "left"))
-    longest = largest(routed, "top_n")
 
     sizes = routed.where("_known").select("user_id", "top_n").distinct()
-    lists = _rank_additions(walk_neighbors(pairs, strategy, longest, sizes), pairs, log)
-    personal = routed.join(lists, ["user_id", "top_n"])
-
-    most_viewed = materialize(top_article_ids(log, longest))
+    personal = routed.join(model.lists_of_sizes(sizes, strategy), ["user_id", "top_n"])
+    most_viewed = materialize(top_article_ids(log, model.n))
     cold = join_prefix(routed.where("_known IS NULL"), most_viewed, [], F.col("top_n"))
+
     answer = [*requests.columns, "rank", "article_id"]
     return personal.select(*answer, F.lit("neighbors").alias("source")).union(
         cold.select(*answer, F.lit("popular"))
     )
 
 
-def recommend_diversified(
-    log: DataFrame, listed: DataFrame, per_category: int = 3, n: int = LIST_SIZE
-) -> DataFrame:
-    """Improved lists with at most `per_category` articles of a `category` in `listed`.
-
-    Articles without a category count as one category. Short lists are not filled up.
-    """
-    require_positive(per_category=per_category)
-    pairs = materialize(distinct_pairs(log))
-    walks = walk_neighbors(pairs, IMPROVED, n)
-    order = most_viewed_first()
-    categories = listed.select("article_id", "category")
-    articles = article_views(log).join(categories, "article_id", "left")
-
-    # A neighbour's article has no chance once that neighbour alone fills its category or the list.
-    depth = per_category + largest(walks, "similarity")
-    shelves = _offers(walks, pairs, articles)
-    shelves = first_n(shelves, ["neighbor_id", "category"], order, depth, "in_category")
-    admissible = (F.col("in_category") <= per_category).cast("int")
-    offers = running_totals(shelves, ["neighbor_id"], order, in_list=admissible).withColumn(
-        "place", F.greatest("in_list", F.col("in_category") + (n - per_category))
-    )
-
-    added = _best_additions(walks, offers, pairs, "category")
-    allowed = first_n(added, ["user_id", "category"], order, per_category, "in_category")
-    ranked = first_n(allowed, ["user_id"], order, n)
-    return ranked.select("user_id", "rank", "article_id", "category")
-
-
-def _rank_additions(walks: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """The `top_n` most viewed additions of each walk, keyed by `user_id` and `top_n`."""
-    order = most_viewed_first()
-    offers = _offers(walks, pairs, article_views(log))
-    offers = first_n(offers, ["neighbor_id"], order, largest(walks, _offer_depth()), "place")
-    rank = F.row_number().over(Window.partitionBy("user_id", "top_n").orderBy(*order))
-    ranked = _best_additions(walks, offers, pairs).withColumn("rank", rank).where("rank <= top_n")
-    return ranked.select("user_id", "top_n", "rank", "article_id", "views")
-
-
-def _offers(walks: DataFrame, pairs: DataFrame, articles: DataFrame) -> DataFrame:
-    histories = pairs.withColumnRenamed("user_id", "neighbor_id")
-    walked = walks.select("neighbor_id").distinct()
-    return lookup(lookup(histories, walked, "neighbor_id"), articles, "article_id")
-
-
 def _offer_depth() -> Column:
     """A user has read `similarity` of a neighbour's articles, so the best unread lie this deep."""
     return F.col("top_n") + F.col("similarity")
-
-
-def _best_additions(walks: DataFrame, offers: DataFrame, pairs: DataFrame, *kept: str) -> DataFrame:
-    """The distinct additions that can make a list; the rest of a long history is never copied.
-
-    Their number per user is bounded by the budget, so they are partitioned by user from here on.
-    """
-    walks, offers = spread(walks, "user_id"), spread(offers, "neighbor_id", "article_id")
-    offered = join_prefix(walks, offers, ["neighbor_id"], _offer_depth(), "place")
-    unread = offered.join(pairs, PAIR, "left_anti").select(*PAIR, "top_n", "views", *kept)
-    return spread(unread, "user_id").distinct()

@@ -33,13 +33,13 @@ def similar_users(
     Returns `(user_id, rank, neighbor_id, similarity, num_interactions)`, the last being the
     neighbour's number of pairs. Ties go to more of those if `well_read_first`, then to lower ids.
     """
-    search = OverlapSearch(histories_as_sets(pairs), n, well_read_first)
+    search = OverlapSearch(histories_as_sets(pairs), n)
     askers, wanted = search.stand_ins, None
     if users is not None:
         wanted = known_users(users).select(F.col("user_id").alias("id"), F.lit(n).alias("quota"))
         askers = askers.join(wanted, "id", "left_semi")
     return (
-        lookup(askers, search.nearest(wanted), "stand_in")
+        lookup(askers, search.nearest(wanted, well_read_first), "stand_in")
         .withColumnsRenamed(NEIGHBOR_NAMES)
         .select("user_id", "rank", "neighbor_id", "similarity", "num_interactions")
     )

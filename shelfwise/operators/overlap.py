@@ -4,31 +4,23 @@ Sets come as distinct `(id, item)` rows: users and their articles, or articles a
 Joining that table with itself would emit the square of every item's audience, nearly all of it
 sets that share one item and nothing else. Two smaller searches replace the join:
 
-* Sets that share two or more items lie on a four-cycle. Tracing each cycle from its largest corner
-  (Chiba and Nishizeki, 1985) costs, per row, the smaller of its set's size and its item's
-  audience, so neither a blockbuster nor a crawler is ever squared.
-* Among sets that share the same items with a given set, only the tie order decides. So each item
-  needs to offer no more than its first few holders.
-
-Two things would still make four-cycles quadratic. Several blockbusters would, so they leave the
-cycle search and are tracked as a bit mask per set. Masses of equal sets would, so all but the first
-few copies borrow the answer of an earlier copy.
+* *Close* sets, which share two or more items, come from `four_cycles`.
+* Among sets that share just one given item with a set, or none, only the tie order decides. So
+  each item keeps a *list* of its holders in that order, one more list holds everyone, and a set
+  reads only the first few entries of its lists.
+
+Two things would still make the close sets quadratic. Several *blockbusters* would, so they are
+kept out of the cycles, tracked as a bit mask per set, and given lists for their combinations.
+Masses of equal sets would, so all but the first few copies take the answer of a *stand-in*.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.plans.joins import (
-    ROWS_PER_SALT,
-    each_of,
-    join_prefix,
-    lookup,
-    one_of,
-    salted_join,
-    spread,
-)
+from shelfwise.operators.four_cycles import sets_on_cycles
+from shelfwise.plans.joins import each_of, join_prefix, lookup, spread
 from shelfwise.plans.lineage import materialize
-from shelfwise.plans.ranking import first_n, largest, require_positive
+from shelfwise.plans.ranking import Order, first_n, largest, require_positive
 
 # An item is a blockbuster if pairing its holders would cost this many times the input.
 BLOCKBUSTER_COST = 16
@@ -39,7 +31,7 @@ MAX_BLOCKBUSTERS = 6
 def overlapping_pairs(sets: DataFrame) -> DataFrame:
     """`(id, other, similarity)` of every two sets that share at least two items, lower id first."""
     owners = sets.groupBy("id").agg(F.count("*").alias("size"), F.lit(0).alias("mask"))
-    return _cycle_pairs(_cells(sets, _shared_items(sets), owners)).selectExpr(
+    return sets_on_cycles(_cells(sets, _shared_items(sets), owners)).selectExpr(
         "least(id, other) AS id", "greatest(id, other) AS other", "similarity"
     )
 
@@ -47,118 +39,128 @@ def overlapping_pairs(sets: DataFrame) -> DataFrame:
 class OverlapSearch:
     """Ranks all other sets by shared items, zero included, until a quota is met.
 
-    Ties go to the larger set if `larger_first`, then to the lower id. The searches answer for
-    `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, or else for all sets at
-    that quota. They return `(stand_in, rank, other, other_size, similarity)`, and `stand_ins` says
-    which `id` takes which stand-in's rows.
+    A search answers for `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, or
+    else for all sets at that quota. Ties go to the larger set if `larger_first`, then to the lower
+    id. It returns `(stand_in, rank, other, other_size, similarity)`, and `stand_ins` says which
+    `id` takes which stand-in's rows.
     """
 
-    def __init__(self, sets: DataFrame, max_quota: int, larger_first: bool = False):
+    def __init__(self, sets: DataFrame, max_quota: int):
         require_positive(quota=max_quota)
         self._max_quota = max_quota
-        self._tie_order = [F.desc("other_size"), "other"] if larger_first else ["other"]
         items = _shared_items(sets)
-        blockbusters = _blockbusters(items, sets.count())
-        self._masks = 2 ** len(blockbusters)
-        owners = materialize(_owners(sets, blockbusters, max_quota + 1))
+        self._blockbusters = _blockbusters(items, sets.count())
+        owners = materialize(_owners(sets, self._blockbusters, max_quota + 1))
         self.stand_ins = owners.select("id", "stand_in")
         self._searched = owners.where("id = stand_in").drop("stand_in")
-        self._cells = _cells(sets, items.where(~F.col("item").isin(blockbusters)), self._searched)
-        self._close = _both_ways(materialize(_cycle_pairs(self._cells)))
+        ordinary = items.where(~F.col("item").isin(self._blockbusters))
+        self._cells = _cells(sets, ordinary, self._searched)
+        self._close = _both_ways(materialize(sets_on_cycles(self._cells)))
 
-    def nearest(self, wanted: DataFrame | None = None) -> DataFrame:
+    def nearest(self, wanted: DataFrame | None = None, larger_first: bool = False) -> DataFrame:
         """The first `quota` other sets."""
-        plan = self._plan(wanted, self._close.selectExpr("id", "similarity", "1L AS gain"))
-        lookups = self._lookups(plan, self._heads(self._max_quota))
-        return self._ranked(self._candidates(plan, lookups)).where("rank <= quota")
-
-    def contributors(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The first other sets that add items, until `quota` are added; with `added_before`.
-
-        A set's own subsets add nothing, so it reads further down each list by their number.
-        """
-        adds = F.col("other_size") - F.col("similarity")
-        listings = self._listings()
-        subsets = listings.where("size = similarity").groupBy("list").count()
-        evidence = self._close.select("id", "similarity", adds.alias("gain")).unionByName(
-            lookup(listings, subsets, "list").selectExpr("id", "similarity", "0L AS gain", "count"),
-            allowMissingColumns=True,
-        )
-        plan = self._plan(wanted, evidence, F.expr("if(gain = 0, coalesce(count, 1), 0)"))
-
-        in_reach = plan.where(f"floor <= {self._masks.bit_length()}")
-        heads = self._heads(largest(in_reach, "depth"))
+        ties = _tie_order(larger_first)
+        gains = self._close.selectExpr("id", "similarity", "1L AS gain", "0L AS idle")
+        limits = self._limits(wanted, gains)
+        listed = self._read_lists(limits, self._list_heads(ties, self._max_quota))
+        return self._ranked(self._candidates(limits, listed), ties).where("rank <= quota")
+
+    def contributors(
+        self, wanted: DataFrame | None = None, larger_first: bool = False
+    ) -> DataFrame:
+        """The first other sets that add items, until `quota` are added; with `added_before`."""
+        ties, adds = _tie_order(larger_first), F.col("other_size") - F.col("similarity")
+        gains = self._close.select("id", "similarity", adds.alias("gain"))
+        gains = gains.withColumn("idle", (F.col("gain") == 0).cast("long"))
+        limits = self._limits(wanted, gains.unionByName(self._idle_in_lists()))
+
+        reading_lists = limits.where(F.col("floor") <= len(self._blockbusters) + 1)
+        heads = self._list_heads(ties, largest(reading_lists, "depth"))
         heads = heads.withColumn("sizes_before", _sum_before(F.col("other_size"), "list"))
         # Whatever they hold, the sets ahead in a list add at least their excess in size.
-        lookups = self._lookups(plan, heads).where("sizes_before - (rank - 1) * size < quota")
-        ranked = self._ranked(self._candidates(plan, lookups).where(adds > 0))
-        return ranked.withColumn("added_before", _sum_before(adds, "stand_in")).where(
-            "added_before < quota"
-        )
+        listed = self._read_lists(limits, heads).where("sizes_before - (rank - 1) * size < quota")
 
-    def _plan(
-        self, wanted: DataFrame | None, evidence: DataFrame, extra_depth: Column | int = 0
-    ) -> DataFrame:
-        """Per stand-in: its `quota`, its list `depth` and the `floor` that close sets guarantee."""
+        ranked = self._ranked(self._candidates(limits, listed).where(adds > 0), ties)
+        walked = ranked.withColumn("added_before", _sum_before(adds, "stand_in"))
+        return walked.where("added_before < quota")
+
+    def _limits(self, wanted: DataFrame | None, gains: DataFrame) -> DataFrame:
+        """`(id, quota, floor, depth)` of the stand-ins to search for.
+
+        `gains` has what other sets of a known `similarity` add to the quota, and how many are
+        `idle` and add nothing. Nothing below the `floor` at which they meet the quota can matter.
+        A list is read to the `depth` that still meets the quota if all the idle sets are in it.
+        """
         if wanted is None:
             quotas = self._searched.select("id", F.lit(self._max_quota).alias("quota"))
         else:
             quotas = wanted.join(self.stand_ins, "id").selectExpr("stand_in AS id", "quota")
+        # The quota rides along as a row without a similarity, which sorts first.
         levels = (
-            evidence.withColumn("extra", F.lit(extra_depth))
-            .unionByName(quotas, allowMissingColumns=True)
+            gains.unionByName(quotas, allowMissingColumns=True)
             .groupBy("id", "similarity")
-            .agg(*(F.sum(c).alias(c) for c in ("gain", "extra")), F.max("quota").alias("quota"))
+            .agg(*(F.sum(c).alias(c) for c in ("gain", "idle")), F.max("quota").alias("quota"))
         )
         best_first = Window.partitionBy("id").orderBy(F.desc_nulls_first("similarity"))
         met = F.sum("gain").over(best_first) >= F.max("quota").over(best_first)
-        plan = (
+        limits = (
             levels.withColumn("met", met)
             .groupBy("id")
             .agg(
                 F.max("quota").alias("quota"),
-                F.expr("max(quota) + coalesce(sum(extra), 0) AS depth"),
                 F.expr("max(if(met, similarity, 0)) AS floor"),
+                F.expr("max(quota) + coalesce(sum(idle), 0) AS depth"),
             )
         )
-        return materialize(plan.where("quota IS NOT NULL"))
+        return materialize(limits.where("quota IS NOT NULL"))
 
     def _listings(self) -> DataFrame:
         """List each set under one or none of its ordinary items plus any of its blockbusters.
 
         All sets of a list share at least `similarity` items.
         """
+        subsets = 2 ** len(self._blockbusters)
         rows = self._cells.drop("holders").unionByName(self._searched.withColumn("item", F.lit(-1)))
         return (
-            rows.withColumn("subset", each_of(F.lit(self._masks)))
+            rows.withColumn("subset", each_of(F.lit(subsets)))
             .where("subset & mask = subset")
             .selectExpr(
                 "id",
                 "size",
-                f"item * {self._masks} + subset AS list",
+                f"item * {subsets} + subset AS list",
                 "bit_count(subset) + cast(item >= 0 AS long) AS similarity",
             )
         )
 
-    def _heads(self, max_depth: int) -> DataFrame:
+    def _idle_in_lists(self) -> DataFrame:
+        """Per set and list: the sets that hold just the list's items, and so add nothing to it."""
+        listings = self._listings()
+        bare = listings.where("size = similarity").groupBy("list").agg(F.count("*").alias("idle"))
+        return lookup(listings, bare, "list").selectExpr("id", "similarity", "0L AS gain", "idle")
+
+    def _list_heads(self, ties: Order, max_depth: int) -> DataFrame:
         """The first sets of each list, with one to spare for the asking set itself."""
         members = self._listings().selectExpr("list", "id AS other", "size AS other_size")
-        return first_n(members, ["list"], self._tie_order, max_depth + 1)
+        return first_n(members, ["list"], ties, max_depth + 1)
 
-    def _lookups(self, plan: DataFrame, heads: DataFrame) -> DataFrame:
-        lists = self._listings().join(plan, "id").where("similarity >= floor")
+    def _read_lists(self, limits: DataFrame, heads: DataFrame) -> DataFrame:
+        lists = self._listings().join(limits, "id").where("similarity >= floor")
         return join_prefix(lists, heads, ["list"], F.col("depth") + 1).where("id != other")
 
-    def _candidates(self, plan: DataFrame, lookups: DataFrame) -> DataFrame:
+    def _candidates(self, limits: DataFrame, listed: DataFrame) -> DataFrame:
+        """A list may understate a similarity, but every set that matters is also found exactly."""
         keys = ["id", "quota", "other", "other_size"]
-        close = self._close.join(plan, "id").where("similarity >= floor")
-        both = close.select(*keys, "similarity").union(lookups.select(*keys, "similarity"))
+        close = self._close.join(limits, "id").where("similarity >= floor")
+        both = close.select(*keys, "similarity").union(listed.select(*keys, "similarity"))
         best = both.groupBy(*keys).agg(F.max("similarity").alias("similarity"))
         return best.withColumnRenamed("id", "stand_in")
 
-    def _ranked(self, candidates: DataFrame) -> DataFrame:
-        order = [F.desc("similarity"), *self._tie_order]
-        return first_n(candidates, ["stand_in"], order, self._max_quota)
+    def _ranked(self, candidates: DataFrame, ties: Order) -> DataFrame:
+        return first_n(candidates, ["stand_in"], [F.desc("similarity"), *ties], self._max_quota)
+
+
+def _tie_order(larger_first: bool) -> Order:
+    return [F.desc("other_size"), "other"] if larger_first else ["other"]
 
 
 def _sum_before(amount: Column, key: str) -> Column:
@@ -166,17 +168,11 @@ def _sum_before(amount: Column, key: str) -> Column:
 
 
 def _shared_items(sets: DataFrame) -> DataFrame:
-    """The items with several `holders`, each with a number that is cheaper to sort than its id."""
+    """The items with several `holders`, each with a `code` that is cheaper to sort than its id."""
     items = sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
     return materialize(items.withColumn("code", F.monotonically_increasing_id()))
 
 
-def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
-    cells = lookup(sets.join(items, "item"), owners, "id")
-    cells = cells.selectExpr("id", "size", "mask", "code AS item", "holders")
-    return materialize(spread(cells, "id", "item"))
-
-
 def _blockbusters(items: DataFrame, rows: int) -> list:
     costly = items.where(F.col("holders") > (BLOCKBUSTER_COST * rows) ** 0.5)
     return [row.item for row in costly.orderBy(F.desc("holders"), "item").take(MAX_BLOCKBUSTERS)]
@@ -201,81 +197,10 @@ def _owners(sets: DataFrame, blockbusters: list, kept_copies: int) -> DataFrame:
     )
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"id": "other", "size": "other_size", "mask": "other_mask"})
-
-
-def _cycle_pairs(cells: DataFrame) -> DataFrame:
-    """`(id, size, other, other_size, similarity)`, once for two sets on a common four-cycle.
-
-    Sets that share s items lie on s(s - 1)/2 cycles, so counting cycles gives s back.
-    """
-    pair = ["id", "size", "mask", "other", "other_size", "other_mask"]
-    evidence = (
-        _paths_from_sets(cells)
-        .selectExpr(*pair, "1 AS paths", "0 AS cycles")
-        .union(_cycles_from_items(cells).selectExpr(*pair, "0", "1"))
-    )
-    cycles = F.expr("sum(cycles) + sum(paths) * (sum(paths) - 1) div 2").alias("cycles")
-    shared = "cast(rint((1 + sqrt(1 + 8D * cycles)) / 2) AS long) + bit_count(mask & other_mask)"
-    return (
-        spread(evidence, "id", "other")
-        .groupBy(*pair)
-        .agg(cycles)
-        .where("cycles > 0")
-        .selectExpr("id", "size", "other", "other_size", f"{shared} AS similarity")
-    )
-
-
-def _paths_from_sets(cells: DataFrame) -> DataFrame:
-    """Paths from a set over a smaller item to a smaller set. Two with equal ends are a cycle."""
-    starts = cells.where("holders <= size")
-    paths = salted_join(starts, _as_other(cells), "item", "holders", "other")
-    return paths.where(_smaller("other_size", "other", than=("size", "id")))
-
-
-def _cycles_from_items(cells: DataFrame) -> DataFrame:
-    """One row per cycle whose largest corner is an item: two sets that hold it and another."""
-    second = cells.selectExpr("id", "size", "item AS second", "holders AS second_holders")
-    paths = salted_join(cells.where("holders > size"), second, "id", "size", "second").where(
-        _smaller("second_holders", "second", than=("holders", "item"))
-    )
-    ends = ["item", "second"]
-    crowded = (
-        paths.where(F.col("second_holders") > ROWS_PER_SALT)
-        .groupBy(*ends)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts"))
-        .where("parts > 1")
-    )
-    # The sets that hold two items are cut into parts, and every two parts meet in their own tile.
-    parts = F.coalesce("parts", F.lit(1))
-    tiled = (
-        paths.join(materialize(crowded), ends, "left")
-        .withColumn("part", one_of(parts, "id"))
-        .withColumn("met", each_of(parts))
-        .selectExpr(
-            *ends,
-            "least(part, met) AS low",
-            "greatest(part, met) AS high",
-            "met - part AS side",
-            "id",
-            "size",
-            "mask",
-        )
-    )
-    # Leading the key with its hash lets the sort decide nearly every comparison by one number.
-    tile = [*ends, "low", "high"]
-    tiled = spread(tiled.withColumn("hash", F.xxhash64(*tile)), "hash", *tile)
-    opposite = _as_other(tiled).withColumnRenamed("side", "other_side")
-    return tiled.join(opposite.hint("merge"), ["hash", *tile]).where(
-        (F.col("side") + F.col("other_side") == 0)
-        & _smaller("other_size", "other", than=("size", "id"))
-    )
-
-
-def _smaller(degree: str, name: str, than: tuple[str, str]) -> Column:
-    its_degree, its_name = than
-    return F.expr(f"if({degree} = {its_degree}, {name} < {its_name}, {degree} < {its_degree})")
+def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
+    cells = lookup(sets.join(items, "item"), owners, "id")
+    cells = cells.selectExpr("id", "size", "mask", "code AS item", "holders")
+    return materialize(spread(cells, "id", "item"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -1,58 +1,52 @@
 """Truncated SVD of the uncentred user-article matrix X, with both sides distributed.
 
-MLlib's `computeSVD` keeps all article factors in one process. Here users and articles are hashed
-into blocks, and a product with X or its transpose is one shuffle between the two kinds of block.
-Only small square matrices, whose size depends on the rank alone, are ever collected.
+MLlib's `computeSVD` keeps all article factors in one process. Here they stay in the blocks of a
+`BlockMatrix`, and only small square matrices, whose size depends on the rank alone, are collected.
 
 The method is subspace iteration (Halko, Martinsson and Tropp, 2011) with Chebyshev filters (Zhou
-and Saad, 2007), repeated until the residual of every wanted component is small.
+and Saad, 2007). A cycle multiplies a basis by a polynomial of XᵀX and then extracts the best
+eigenvectors that the basis holds. Cycles repeat until every wanted component has a small residual.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import SparseRows, flat, to_lists
 from shelfwise.functions.ordering import DEFAULT_SEED
-from shelfwise.operators.matrix import pair_counts
-from shelfwise.plans.joins import one_of, shuffle_partitions
-from shelfwise.plans.lineage import materialize, materialize_all
+from shelfwise.operators.block_matrix import Basis, BlockMatrix
 from shelfwise.plans.ranking import require_positive
 
 logger = logging.getLogger(__name__)
 
-MIN_BLOCK_PAIRS = 5_000
-MAX_BLOCK_PAIRS = 250_000
 SPARE_COMPONENTS = 50
 # A component has converged when its residual is below this share of its eigenvalue.
 TOLERANCE = 1e-2
 MAX_CYCLES = 20
 MAX_DEGREE = 6
-# A filter may stretch the basis this far, and directions thinner than RANK_CUTOFF are dropped.
-MAX_STRETCH = 1e6
+# Directions of a basis that are thinner than this, in squared length, lie beyond the rank of X.
 RANK_CUTOFF = 1e-13
-
-# A parcel holds the matrix rows that one block sends to another. An article block also posts its
-# own rows to itself, under this sender, to have them at hand when the product comes back.
-_PARCELS = "block int, sender int, payload binary"
-_SELF = -1
-_WIRING = "rows array<int>, links array<int>, peers array<int>, peer_links array<int>"
-_STATE = "block int, basis binary, image binary, products array<double>"
+# A filter is planned to stretch the basis at most this far, and redone if it leaves it too thin.
+MAX_STRETCH = 1e6
+MIN_THICKNESS = 1e-7
+# Single precision halves the traffic between blocks. It is used while the eigenvalues of the basis
+# lie within this ratio, where its errors stay far below the tolerance.
+SINGLE_PRECISION_RANGE = 1e4
 
 
 @dataclass(frozen=True)
 class _Estimate:
     """Eigenvalues of XᵀX within a basis, the mix of it that gives their vectors, and residuals."""
 
+    basis: Basis
     values: np.ndarray
     mix: np.ndarray
     residuals: np.ndarray
+    thickness: float
+
+    def error(self, rank: int) -> float:
+        return (self.residuals / self.values)[:rank].max()
 
 
 def truncated_svd(
@@ -64,43 +58,39 @@ def truncated_svd(
     if the matrix has fewer non-zero singular values.
     """
     require_positive(rank=rank)
-    matrix = _BlockMatrix(pairs, blocks)
-    width = rank + SPARE_COMPONENTS
-    parcels, shifts = matrix.random_start(width, seed), [0.0]
+    matrix, width = BlockMatrix(pairs, blocks), rank + SPARE_COMPONENTS
+    best, max_degree = _rayleigh_ritz(matrix.random_basis(width, seed)), MAX_DEGREE
     for _ in range(MAX_CYCLES):
-        state = materialize(matrix.filter(parcels, shifts, width))
-        estimate = _rayleigh_ritz(_sum_products(state, width))
-        error = (estimate.residuals / estimate.values)[:rank].max()
-        logger.debug("an SVD cycle left a relative residual of %.2g", error)
-        if error <= TOLERANCE:
+        logger.debug("the SVD has a relative residual of %.2g", best.error(rank))
+        if best.error(rank) <= TOLERANCE:
             break
-        first, *shifts = _filter_roots(estimate, rank, error)
-        parcels, width = matrix.restart(state, estimate.mix, first), len(estimate.values)
+        roots = _filter_roots(best, rank, max_degree)
+        narrow = len(best.values) == width and best.values[0] < SINGLE_PRECISION_RANGE * roots[0]
+        precision = np.float32 if narrow else np.float64
+        estimate = _rayleigh_ritz(matrix.filtered(best.basis, best.mix, roots, precision))
+        if estimate.thickness >= MIN_THICKNESS or len(roots) == 1:
+            best = estimate
+        else:
+            max_degree = len(roots) - 1
     else:
-        logger.warning("the SVD stopped with a relative residual of %.2g", error)
-    values = estimate.values[:rank]
-    return np.sqrt(values), matrix.factors(state, estimate.mix[:, :rank], values)
-
-
-def _sum_products(state: DataFrame, width: int) -> np.ndarray:
-    entries = state.select(F.posexplode("products")).groupBy("pos").agg(F.sum("col").alias("total"))
-    return entries.toArrow().sort_by("pos")["total"].to_numpy().reshape(3, width, width)
+        logger.warning("the SVD stopped with a relative residual of %.2g", best.error(rank))
+    values = best.values[:rank]
+    return np.sqrt(values), matrix.eigenvectors(best.basis, best.mix[:, :rank], values)
 
 
-def _rayleigh_ritz(products: np.ndarray) -> _Estimate:
-    """From VᵀV, VᵀZ and ZᵀZ, where Z = XᵀXV."""
-    gram, cross, image_gram = products
+def _rayleigh_ritz(basis: Basis) -> _Estimate:
+    gram, cross, image_gram = basis.products
     scale = 1 / np.sqrt(gram.diagonal())
-    spread, axes = np.linalg.eigh(gram * np.outer(scale, scale))
-    kept = spread > RANK_CUTOFF * spread[-1]
-    orthonormal = scale[:, None] * axes[:, kept] / np.sqrt(spread[kept])
-    values, rotation = np.linalg.eigh(orthonormal.T @ cross @ orthonormal)
+    extents, axes = np.linalg.eigh(gram * np.outer(scale, scale))
+    kept = extents > RANK_CUTOFF * extents[-1]
+    orthonormal = scale[:, None] * axes[:, kept] / np.sqrt(extents[kept])
+    values, rotation = np.linalg.eigh(orthonormal.T @ (cross + cross.T) @ orthonormal / 2)
     values, mix = values[::-1], orthonormal @ rotation[:, ::-1]
-    squared_residuals = np.einsum("ij,ij->j", mix, image_gram @ mix) - values**2
-    return _Estimate(values, mix, np.sqrt(squared_residuals.clip(0)))
+    residuals = np.sqrt((np.einsum("ij,ij->j", mix, image_gram @ mix) - values**2).clip(0))
+    return _Estimate(basis, values, mix, residuals, extents[0] / extents[-1])
 
 
-def _filter_roots(estimate: _Estimate, rank: int, error: float) -> list[float]:
+def _filter_roots(estimate: _Estimate, rank: int, max_degree: int) -> list[float]:
     """Roots of a Chebyshev polynomial that damps everything below the basis's lowest eigenvalue.
 
     Its degree is what convergence should need, unless the top component would swamp the others.
@@ -110,184 +100,8 @@ def _filter_roots(estimate: _Estimate, rank: int, error: float) -> list[float]:
     def log_gain(value: float) -> float:
         return max(np.arccosh(2 * value / values[-1] - 1), 0.1)
 
-    needed = np.ceil(np.log(4 * error / TOLERANCE) / log_gain(values[:rank][-1]))
+    needed = np.ceil(np.log(4 * estimate.error(rank) / TOLERANCE) / log_gain(values[:rank][-1]))
     leak = estimate.residuals.max() / values[0]
     safe = np.log(2 * MAX_STRETCH / leak) // log_gain(values[0])
-    degree = int(np.clip(min(needed, safe), 1, MAX_DEGREE))
-    return list(values[-1] * (1 + np.cos(np.pi * (np.arange(degree) + 0.5) / degree)) / 2)
-
-
-class _BlockMatrix:
-    """X as user blocks and article blocks that exchange one matrix row per link.
-
-    A link is normally an article and a user block that reads it, so a hot article travels once per
-    block. A user with more articles than a block should hold links to article blocks instead,
-    which then do the summing for that user.
-    """
-
-    def __init__(self, pairs: DataFrame, blocks: int | None):
-        size, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
-        needed, useful = size // MAX_BLOCK_PAIRS + 1, min(size // MIN_BLOCK_PAIRS, cores)
-        self._blocks = blocks or max(needed, useful)
-        self._tasks = min(self._blocks, max(cores, shuffle_partitions(pairs)))
-        heavy = pair_counts(pairs, "user_id", "read").where(F.col("read") > size / self._blocks / 4)
-        cells = pairs.join(materialize(heavy), "user_id", "left").withColumns(
-            {
-                "user_block": one_of(F.lit(self._blocks), "user_id"),
-                "article_block": one_of(F.lit(self._blocks), "article_id"),
-                "link_user": F.when(F.col("read").isNotNull(), F.col("user_id")),
-                "link_article": F.when(F.col("read").isNull(), F.col("article_id")),
-            }
-        )
-        self._users, self._articles = materialize_all(
-            self._wire(cells, "user", "article").drop("members"),
-            self._wire(cells, "article", "user"),
-        )
-
-    def random_start(self, width: int, seed: int) -> DataFrame:
-        """Parcels for the article blocks that add up to Xᵀ times a random matrix."""
-
-        def start(block: int, wiring: _Wiring, _: pa.Table) -> pa.Table:
-            random = np.random.default_rng([seed, block])
-            return wiring.send(block, random.standard_normal((wiring.height, width)))
-
-        return self._at(self._users, self._users.selectExpr("block + 0 AS block"), start)
-
-    def restart(self, state: DataFrame, mix: np.ndarray, shift: float) -> DataFrame:
-        """Parcels for the article blocks that carry V = (XᵀX - shift) · basis · mix and XᵀXV."""
-
-        def launch(block: int, wiring: _Wiring, held: pa.Table) -> pa.Table:
-            basis, image = (_unpack(held[name], len(mix)) for name in ("basis", "image"))
-            return wiring.send(block, (image - shift * basis) @ mix, keep=True)
-
-        launched = self._at(self._articles.drop("members"), state.drop("products"), launch)
-        return self._through_users(launched, mix.shape[1])
-
-    def filter(self, parcels: DataFrame, shifts: list[float], width: int) -> DataFrame:
-        """Multiply by (XᵀX - shift) for each shift; the result is a basis V with its image XᵀXV."""
-
-        def step(shift: float) -> Callable:
-            def multiply(block: int, wiring: _Wiring, inbox: pa.Table) -> pa.Table:
-                rows = wiring.receive(inbox, width)
-                if shift:
-                    rows -= shift * _unpack(_kept(inbox)["payload"], width)
-                return wiring.send(block, rows, keep=True)
-
-            return multiply
-
-        def land(block: int, wiring: _Wiring, inbox: pa.Table) -> pa.Table:
-            basis, image = _unpack(_kept(inbox)["payload"], width), wiring.receive(inbox, width)
-            products = np.stack([basis.T @ basis, basis.T @ image, image.T @ image])
-            columns = [np.int32([block]), [basis.tobytes()], [image.tobytes()]]
-            names = ["block", "basis", "image", "products"]
-            return pa.table([*columns, to_lists(products.reshape(1, -1))], names)
-
-        articles = self._articles.drop("members")
-        for shift in shifts:
-            parcels = self._through_users(self._at(articles, parcels, step(shift)), width)
-        return self._at(articles, parcels, land, _STATE)
-
-    def factors(self, state: DataFrame, mix: np.ndarray, values: np.ndarray) -> DataFrame:
-        """`(article_id, factors)` from a converged state."""
-
-        def unpack(wiring: pa.Table, held: pa.Table) -> pa.Table:
-            rows, image = (_unpack(held[name], len(mix)) @ mix for name in ("basis", "image"))
-            # A true row reproduces itself under XᵀX. One that fades belongs to an article outside
-            # all components, and is only what is left of the random start.
-            fading = np.linalg.norm(image / values, axis=1) < np.linalg.norm(rows, axis=1) / 2
-            rows[fading] = 0
-            ids = pc.list_flatten(wiring["members"])
-            return pa.table({"article_id": ids, "factors": to_lists(rows)})
-
-        blocks = self._by_block(self._articles).cogroup(self._by_block(state.drop("products")))
-        return blocks.applyInArrow(unpack, "article_id string, factors array<double>")
-
-    def _through_users(self, parcels: DataFrame, width: int) -> DataFrame:
-        def reflect(block: int, wiring: _Wiring, inbox: pa.Table) -> pa.Table:
-            answers = wiring.send(block, wiring.receive(inbox, width))
-            return pa.concat_tables([answers, _kept(inbox).cast(answers.schema)])
-
-        return self._at(self._users, parcels, reflect)
-
-    def _at(
-        self, side: DataFrame, inbox: DataFrame, work: Callable, schema: str = _PARCELS
-    ) -> DataFrame:
-        def run(key: tuple[pa.Scalar], wiring: pa.Table, received: pa.Table) -> pa.Table:
-            return work(key[0].as_py(), _Wiring(wiring), received)
-
-        return self._by_block(side).cogroup(self._by_block(inbox)).applyInArrow(run, schema)
-
-    def _by_block(self, rows: DataFrame):
-        return rows.repartitionById(self._tasks, "block").groupBy("block")
-
-    def _wire(self, cells: DataFrame, side: str, other_side: str) -> DataFrame:
-        """One row per block of a side: its members, and which of them each link stands for."""
-        link = ["peer", "link_user", "link_article"]
-
-        def wire(block: pa.Table) -> pa.Table:
-            frame = block.sort_by([(name, "ascending") for name in link])
-            codes = [pc.rank(frame[name], tiebreaker="dense").to_numpy() for name in link]
-            begins = np.append(True, np.diff(codes).any(axis=0))
-            peers, peer_links = np.unique(frame["peer"].to_numpy()[begins], return_counts=True)
-            rows = pc.rank(frame["member"], tiebreaker="dense").to_numpy() - 1
-            numbers = (rows, begins.cumsum() - 1, peers, peer_links)
-            members = pc.unique(frame["member"]).sort()
-            return pa.table(
-                [
-                    frame["block"][:1],
-                    *(to_lists(values.astype(np.int32)[None]) for values in numbers),
-                    pa.ListArray.from_arrays([0, len(members)], members),
-                ],
-                ["block", "rows", "links", "peers", "peer_links", "members"],
-            )
-
-        ends = cells.selectExpr(
-            f"{side}_block AS block",
-            f"{side}_id AS member",
-            f"{other_side}_block AS peer",
-            *link[1:],
-        ).distinct()
-        members = f"members array<{ends.schema['member'].dataType.simpleString()}>"
-        return self._by_block(ends).applyInArrow(wire, f"block int, {_WIRING}, {members}")
-
-
-class _Wiring:
-    """Inside a task: the 0/1 matrix between a block's members and its links, ordered by peer."""
-
-    def __init__(self, wiring: pa.Table):
-        self._rows, self._links, self._peers, self._peer_links = (
-            flat(wiring[name]) for name in ("rows", "links", "peers", "peer_links")
-        )
-        self.height = self._rows.max(initial=-1) + 1
-
-    def receive(self, inbox: pa.Table, width: int) -> np.ndarray:
-        """Sum the rows that arrived over each member's links."""
-        parcels = inbox.filter(pc.not_equal(inbox["sender"], _SELF)).sort_by("sender")
-        return _incidence(self._rows, self._links) @ _unpack(parcels["payload"], width)
-
-    def send(self, block: int, rows: np.ndarray, keep: bool = False) -> pa.Table:
-        """Sum the members' rows per link, and parcel the links by peer."""
-        by_link = _incidence(self._links, self._rows) @ rows
-        ends = self._peer_links.cumsum()
-        parcels = [(peer, block, part) for peer, part in zip(self._peers, np.split(by_link, ends))]
-        if keep:
-            parcels.append((block, _SELF, rows))
-        return pa.table(
-            {
-                "block": pa.array([parcel[0] for parcel in parcels], pa.int32()),
-                "sender": pa.array([parcel[1] for parcel in parcels], pa.int32()),
-                "payload": pa.array([parcel[2].tobytes() for parcel in parcels], pa.binary()),
-            }
-        )
-
-
-def _incidence(rows: np.ndarray, columns: np.ndarray) -> SparseRows:
-    return SparseRows(np.bincount(rows), columns[rows.argsort(kind="stable")], np.ones(len(rows)))
-
-
-def _kept(inbox: pa.Table) -> pa.Table:
-    return inbox.filter(pc.equal(inbox["sender"], _SELF))
-
-
-def _unpack(payloads: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(part.as_buffer() for part in payloads)).reshape(-1, width)
+    degree = int(np.clip(min(needed, safe), 1, max_degree))
+    return (values[-1] * (1 + np.cos(np.pi * (np.arange(degree) + 0.5) / degree)) / 2).tolist()

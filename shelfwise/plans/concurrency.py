@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,3 +30,14 @@ def for_each_key(
     """`task(key)` for all keys, computed `concurrently`."""
     keys = list(keys)
     return dict(zip(keys, concurrently(spark, *(partial(task, key) for key in keys))))
+
+
+def once(task: Callable[[], Result]) -> Callable[[], Result]:
+    """`task` for sharing between concurrent callers: the first runs it, the others wait for it."""
+    cached, lock = cache(task), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwise.plans.lineage import materialize
-
 ROWS_PER_SALT = 512
 # Ranks up to 2 ** FIRST_PAGE_BITS share a page; every later page is twice as long as the last.
 FIRST_PAGE_BITS = 5
@@ -32,8 +31,15 @@ def lookup(
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, or its number of cores if none was chosen."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
+def salts_for(rows: Column) -> Column:
+    """The number of parts to cut a group of this many rows into."""
+    return F.ceil(rows / ROWS_PER_SALT)
 
 
 def one_of(parts: Column, by: str) -> Column:
@@ -51,7 +57,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, size: str, salt_by:
 
     Both sides carry `size`, the key's number of right rows or an upper bound of it.
     """
-    salts = F.ceil(F.col(size) / ROWS_PER_SALT)
+    salts = salts_for(F.col(size))
     left = spread(left.withColumn("_salt", each_of(salts)), key, "_salt")
     right = spread(right.withColumn("_salt", one_of(salts, salt_by)).drop(size), key, "_salt")
     return left.join(right, [key, "_salt"]).drop("_salt")
@@ -81,27 +87,29 @@ class Tiles:
     """A grid per `cell` that lets blocks of query rows meet blocks of target rows.
 
     A tile holds about `height` queries and `width` targets, so a task can multiply them as two
-    matrices and emit a summary instead of the pairs. There may be a few thousand cells at most.
+    matrices and emit a summary instead of the pairs. Cells are numbered from 0 to a few thousand.
     """
 
     KEYS = ("cell", "tile_row", "tile_column")
 
     def __init__(self, queries: DataFrame, targets: DataFrame, height: int, width: int):
-        down = queries.groupBy("cell").agg(F.ceil(F.count("*") / height).alias("_down"))
-        across = targets.groupBy("cell").agg(F.ceil(F.count("*") / width).alias("_across"))
-        self._grid = materialize(down.join(across, "cell"))
+        sides = queries.selectExpr("cell", "1 AS queries", "0 AS targets").union(
+            targets.selectExpr("cell", "0", "1")
+        )
+        sizes = sides.groupBy("cell").sum("queries", "targets").collect()
+        parts = np.ones((2, max((row.cell for row in sizes), default=0) + 1), np.int64)
+        for cell, asking, offered in sizes:
+            parts[:, cell] = asking // height + 1, offered // width + 1
+        self._down, self._across = (F.get(F.lit(axis), "cell") for axis in parts)
 
     def place(
         self, rows: DataFrame, row_by: str | None = None, column_by: str | None = None
     ) -> DataFrame:
         """Send rows to their tiles, repeating them along an axis that no column fixes."""
-        placed = rows.join(F.broadcast(self._grid), "cell")
-        for axis, parts, by in (
-            ("tile_row", F.col("_down"), row_by),
-            ("tile_column", F.col("_across"), column_by),
-        ):
-            placed = placed.withColumn(axis, one_of(parts, by) if by else each_of(parts))
-        return placed.drop("_down", "_across")
+        axes = (("tile_row", self._down, row_by), ("tile_column", self._across, column_by))
+        for axis, parts, by in axes:
+            rows = rows.withColumn(axis, one_of(parts, by) if by else each_of(parts))
+        return rows
 
     def group(self, placed: DataFrame) -> GroupedData:
         """Group placed rows by tile. Fresh columns let a table be cogrouped with itself."""

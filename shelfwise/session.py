@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Iterative jobs cycle through more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every step ends in a written table, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Recording a call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late, so their state outgrows the heap.

@@ -22,11 +22,10 @@ MAX_PENDING_WRITES = 16
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one writer. With a `key`, later rows replace earlier rows of that key."""
+    """A table with one writer, who changes it either by appends or by upserts."""
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -39,17 +38,18 @@ class StoredTable:
             if schema is None:
                 raise FileNotFoundError(f"no finished write under {self.path}")
             return self.spark.createDataFrame([], schema)
-        changes = [name for name in writes if not _is_whole(name)]
-        if not (self.key and changes):
-            return self._scan(writes)
-
-        dated = self._scan(changes).withColumn("_file", F.col("_metadata.file_path"))
-        newest = first_n(dated, self.key, [F.desc("_file")], 1, "_age")
+        whole = self._scan(writes[:1]) if _is_whole(writes[0]) else None
+        if _is_whole(writes[-1]):
+            return whole
+        changes = self._scan([name for name in writes if not _is_whole(name)])
+        if DELETED not in changes.columns:
+            return changes if whole is None else whole.unionByName(changes)
+
+        key = changes.schema[DELETED].metadata["key"]
+        dated = changes.withColumn("_file", F.col("_metadata.file_path"))
+        newest = first_n(dated, key, [F.desc("_file")], 1, "_age")
         rows = newest.where(~F.col(DELETED)).drop("_file", "_age", DELETED)
-        if _is_whole(writes[0]):
-            untouched = self._scan(writes[:1]).join(dated, list(self.key), "left_anti")
-            rows = rows.unionByName(untouched)
-        return rows
+        return rows if whole is None else rows.unionByName(whole.join(changes, key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents and return them as read back."""
@@ -61,13 +61,11 @@ class StoredTable:
         if not self._holds(batch):
             self._write(rows, "change" if batch is None else f"batch{batch}")
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace one row per key. A true `DELETED` column removes the key instead."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        self.append(rows, batch)
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+        """Insert or replace one row per non-null key. A true `DELETED` column removes the key."""
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        marked = rows.withColumn(DELETED, deleted).withMetadata(DELETED, {"key": list(key)})
+        self.append(marked, batch)
         self.compact()
 
     def compact(self) -> None:
@@ -130,6 +128,6 @@ class Store:
         """The location of `name` inside the store."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str) -> StoredTable:
         """The table called `name`, written or not."""
-        return StoredTable(self.spark, self.path(name), key)
+        return StoredTable(self.spark, self.path(name))

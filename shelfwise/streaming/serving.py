@@ -8,10 +8,10 @@ from shelfwise.operators import collaborative
 from shelfwise.operators.matrix import PAIR, known_users
 from shelfwise.operators.popularity import top_article_ids
 from shelfwise.operators.requests import check_requests
-from shelfwise.plans.joins import join_prefix
+from shelfwise.plans.joins import join_prefix, lookup
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import running_totals
-from shelfwise.sources.store import Store, StoredTable
+from shelfwise.sources.store import Store
 from shelfwise.streaming.sinks import batch_writer
 
 # A view follows a request if it comes within the next hour.
@@ -87,7 +87,7 @@ def track_hits(
 
         affected = materialize(_near(stored_watches.read(), events, hours=(-1, 0)))
         views = _near(stored_views.read(), affected, hours=(0, 1))
-        _outcomes(store).upsert(match_views(affected, views), number)
+        store.table("request_outcomes").upsert(match_views(affected, views), ["request_id"], number)
         stored_watches.compact()
         stored_views.compact()
 
@@ -98,7 +98,7 @@ def track_hits(
 def request_outcomes(store: Store) -> DataFrame:
     """`(request_id, following_views, best_rank, hit)`."""
     schema = "request_id bigint, following_views bigint, best_rank int, hit boolean"
-    return _outcomes(store).read(schema)
+    return store.table("request_outcomes").read(schema)
 
 
 def match_views(watches: DataFrame, views: DataFrame) -> DataFrame:
@@ -139,12 +139,11 @@ def _near(rows: DataFrame, anchors: DataFrame, hours: tuple[int, int]) -> DataFr
     )
     nearby = F.explode(F.sequence(hour + hours[0], hour + hours[1])).alias("hour")
     slots = anchors.select("user_id", nearby).distinct()
-    return rows.where(in_range).withColumn("hour", hour).join(slots, slots.columns).drop("hour")
+    return lookup(rows.where(in_range).withColumn("hour", hour), slots, slots.columns).drop("hour")
 
 
 def _microseconds(clock_time: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {clock_time}) AS at")
-
-
-def _outcomes(store: Store) -> StoredTable:
-    return store.table("request_outcomes", ["request_id"])
+    """A zoneless time as `at`, by arithmetic that the session's time zone cannot touch."""
+    hours = F.unix_date(F.col(clock_time).cast("date")).cast("long") * 24 + F.hour(clock_time)
+    in_minute = (F.extract(F.lit("SECOND"), clock_time) * 1_000_000).cast("long")
+    return ((hours * 60 + F.minute(clock_time)) * 60_000_000 + in_minute).alias("at")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize, temporary_steps
-from shelfwise.sources.store import Store, StoredTable
+from shelfwise.sources.store import Store
 
 
 def batch_writer(
@@ -41,19 +41,20 @@ def rollup_writer(
     name: str,
     tally_key: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
-    summary: StoredTable,
+    summary_key: Sequence[str],
 ) -> DataStreamWriter:
-    """Keep a summary of a streaming aggregate current, per the first column of `tally_key`.
+    """Keep the table `name` a summary of a streaming aggregate per the first `tally_key`.
 
     Spark's state holds small tallies under a fine key, so no state entry grows with a hot user or
     article. Each batch stores the tallies that changed and sums up only the groups they touch.
     """
-    stored = store.table(f"{name}_tallies", tally_key)
+    stored = store.table(f"{name}_tallies")
 
     def handle(changed: DataFrame, number: int) -> None:
-        stored.upsert(changed, number)
+        stored.upsert(changed, tally_key, number)
         touched = changed.select(tally_key[0]).distinct()
-        summary.upsert(summarize(lookup(stored.read(), touched, tally_key[0])), number)
+        summary = summarize(lookup(stored.read(), touched, tally_key[0]))
+        store.table(name).upsert(summary, summary_key, number)
 
     return batch_writer(tallies, store, name, handle, "update")
 

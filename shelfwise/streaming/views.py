@@ -14,7 +14,7 @@ from shelfwise.operators.catalog import settle_titles, title_tallies
 from shelfwise.operators.matrix import PAIR, distinct_pairs
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.ranking import first_n, numbered
-from shelfwise.sources.store import Store, StoredTable
+from shelfwise.sources.store import Store
 from shelfwise.streaming.sinks import batch_writer, rollup_writer
 
 
@@ -29,12 +29,13 @@ def keep_article_ranking(feed: DataFrame, store: Store) -> DataStreamWriter:
     # The null title has a tally too, and a struct can be a key even when its field is null.
     keyed = tallies.withColumn("variant", F.struct(F.sha2("title", 256).alias("digest")))
     key = ["article_id", "variant"]
-    return rollup_writer(keyed, store, "article_ranking", key, summarize, _popularity(store))
+    return rollup_writer(keyed, store, "article_popularity", key, summarize, ["article_id"])
 
 
 def article_ranking(store: Store) -> DataFrame:
     """`(article_id, title, views, rank)`. One view can shift many ranks, so they are not stored."""
-    articles = _popularity(store).read("article_id string, title string, views bigint")
+    schema = "article_id string, title string, views bigint"
+    articles = store.table("article_popularity").read(schema)
     return numbered(articles, [], most_viewed_first(), "rank")
 
 
@@ -58,14 +59,14 @@ def keep_trending_articles(
         .count()
         .selectExpr("window.start AS window_start", "article_id", "count AS views")
     )
-    key = ["window_start", "article_id"]
-    return rollup_writer(tallies, store, "trending_articles", key, summarize, _trending(store))
+    key, place = ["window_start", "article_id"], ["window_start", "rank"]
+    return rollup_writer(tallies, store, "trending_articles", key, summarize, place)
 
 
 def trending_articles(store: Store) -> DataFrame:
     """`(window_start, rank, article_id, views)`."""
     schema = "window_start timestamp_ntz, rank int, article_id string, views bigint"
-    return _trending(store).read(schema)
+    return store.table("trending_articles").read(schema)
 
 
 def keep_user_activity(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -87,12 +88,12 @@ def keep_user_activity(feed: DataFrame, store: Store) -> DataStreamWriter:
         .agg(F.count("*").alias("views"), latest)
     )
     key = ["user_id", "article"]
-    return rollup_writer(tallies, store, "user_activity", key, summarize, _profiles(store))
+    return rollup_writer(tallies, store, "user_profiles", key, summarize, ["user_id"])
 
 
 def user_activity(store: Store) -> DataFrame:
     """`(user_id, views, articles, last_article_id, last_viewed_at)`."""
-    return _profiles(store).read(
+    return store.table("user_profiles").read(
         "user_id bigint, views bigint, articles bigint, "
         "last_article_id string, last_viewed_at timestamp_ntz"
     )
@@ -124,15 +125,3 @@ def matrix(store: Store) -> DataFrame:
 
 def _once_each(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("seq", *columns).dropDuplicates(["seq"])
-
-
-def _popularity(store: Store) -> StoredTable:
-    return store.table("article_popularity", ["article_id"])
-
-
-def _trending(store: Store) -> StoredTable:
-    return store.table("trending_articles", ["window_start", "rank"])
-
-
-def _profiles(store: Store) -> StoredTable:
-    return store.table("user_profiles", ["user_id"])

@@ -35,8 +35,7 @@ def exhaustive(read: dict, user: int, larger_first: bool) -> list[tuple]:
 def low_thresholds(monkeypatch):
     """Make small logs take the paths that are meant for hot keys."""
     monkeypatch.setattr(overlap, "BLOCKBUSTER_COST", 1)
-    for module in (overlap, joins):
-        monkeypatch.setattr(module, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
 
 
 @pytest.mark.parametrize("larger_first", [False, True])
@@ -54,10 +53,10 @@ def test_searches_equal_the_exhaustive_order(spark, make_log, larger_first):
             added += len(read[other] - read[user])
 
     sets = neighbors.histories_as_sets(pairs_table(spark, pairs))
-    search = overlap.OverlapSearch(sets, quota, larger_first)
-    found = search.stand_ins.join(search.nearest(), "stand_in")
+    search = overlap.OverlapSearch(sets, quota)
+    found = search.stand_ins.join(search.nearest(larger_first=larger_first), "stand_in")
     assert rows_of(found, "id", "rank", "other", "similarity") == sorted(nearest)
-    found = search.stand_ins.join(search.contributors(), "stand_in")
+    found = search.stand_ins.join(search.contributors(larger_first=larger_first), "stand_in")
     assert rows_of(found, "id", "added_before", "other", "similarity") == sorted(contributors)
 
 

@@ -97,5 +97,5 @@ def test_refreshed_lists_equal_fresh_ones_and_then_stay(spark, folder, store):
     assert rows_of(updates.refresh_user_recs(spark, str(folder), store.folder))
     assert rows_of(updates.refresh_user_recs(spark, str(folder), store.folder)) == []
     fresh = run_sql(folder, ten_best(WELL_READ_FIRST, 30, f"({updates_sql.MERGE_FEED_INTO_LOG})"))
-    stored = store.table("user_lists", ["user_id", "article_id"]).read()
+    stored = store.table("user_lists").read()
     assert rows_of(stored) == rows_of(fresh, *stored.columns)

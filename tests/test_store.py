@@ -42,12 +42,13 @@ def test_a_batch_counts_once_and_only_when_finished(spark, store):
 
 def test_upserts_and_deletes_hold_through_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
-    table = store.table("t", ["key"])
+    table = store.table("t")
     table.replace(values(spark, (1, "a"), (2, "b"), (3, "c")))
-    table.upsert(values(spark, (1, "x"), (4, "d")))
-    table.upsert(values(spark, (1, None), (2, "b")).withColumn(DELETED, F.col("key") == 2))
+    table.upsert(values(spark, (1, "x"), (4, "d")), ["key"])
+    changes = values(spark, (1, None), (2, "b")).withColumn(DELETED, F.col("key") == 2)
+    table.upsert(changes, ["key"])
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d")]
     assert table.superseded() == []
-    table.upsert(values(spark, (5, "e")))
+    table.upsert(values(spark, (5, "e")), ["key"])
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d"), (5, "e")]
     assert len(table.superseded()) == 3
