@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.matrix import PAIR, known_users, pair_counts, with_pair_count
 from shelfwise.plans.joins import lookup
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import materialize, release
 
 # Peeling usually settles within a few passes; if it has not after this many, chains are the cause.
 PASSES_PER_CHAIN_CUT = 6
@@ -29,13 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         nearby = nearby.groupBy("neighbor").agg(lowest)
         merge = materialize(lookup(ends, nearby, "neighbor").groupBy("node").agg(lowest))
         merges.append(merge)
-        links = materialize(
+        contracted = materialize(
             links.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
+        release(links)
+        links = contracted
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -74,9 +76,11 @@ def dense_core(pairs: DataFrame) -> DataFrame:
     for passes in count(1):
         if counted.where(loose_end).isEmpty():
             return counted
+        kept = counted.where(~loose_end).select(*PAIR)
         if passes % PASSES_PER_CHAIN_CUT == 0:
-            counted = materialize(counted.join(_dangling_chains(counted), PAIR, "left_anti"))
-        counted = _counted(counted.where(~loose_end).select(*PAIR))
+            kept = kept.join(materialize(_dangling_chains(counted)), PAIR, "left_anti")
+        previous, counted = counted, _counted(kept)
+        release(previous)
 
 
 def _counted(pairs: DataFrame) -> DataFrame:

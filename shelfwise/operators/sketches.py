@@ -1,14 +1,8 @@
-"""Approximate answers for logs on which the exact ones cost too much."""
+"""Counts from sketches of bounded size, for logs on which exact counts cost too much."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.matrix import PAIR, known_users, with_pair_count
-from shelfwise.operators.popularity import LIST_SIZE
-from shelfwise.plans.joins import spread
-from shelfwise.plans.lineage import materialize
-from shelfwise.plans.ranking import first_n
-
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%, in at most 16 KB.
 REGISTER_BITS = 14
 # Quantiles are off by at most one place in this many.
@@ -17,10 +11,6 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_ARTICLES = 12_000
 HEAVY_SHARE = 0.0015
 
-FIRST_PANEL = 32
-TRIAL_USERS = 1024
-TRIAL_PANEL_FACTOR = 15
-
 
 def _distinct_sketch(*columns: str) -> Column:
     """A sketch of the rows where no column is null. Hashing first lets empty text count too."""
@@ -77,60 +67,3 @@ def heavy_articles(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .selectExpr("inline(top) AS (article_id, estimated_views)", "total_views")
         .where(F.col("estimated_views") > share * F.col("total_views"))
     )
-
-
-def approximate_similar_users(
-    pairs: DataFrame, n: int = LIST_SIZE, quality: float = 0.94
-) -> DataFrame:
-    """`(user_id, rank, neighbor_id, similarity)`: good neighbours with their true similarity.
-
-    Each article introduces its readers to a panel of its most active readers, so the work is
-    linear in the pairs. The panel doubles until, on trial for some users, its neighbours reach the
-    share `quality` of the summed similarity that a far larger panel finds.
-    """
-    cells = materialize(spread(with_pair_count(pairs, "user_id", "read"), *PAIR))
-    chosen = known_users(cells).orderBy(F.xxhash64("user_id")).limit(TRIAL_USERS)
-    trial = materialize(cells.join(F.broadcast(chosen), "user_id"))
-
-    def neighbors(readers: DataFrame, panel: int) -> DataFrame:
-        panels = first_n(cells, ["article_id"], [F.desc("read"), "user_id"], panel)
-        return _with_true_similarity(_most_met(readers, panels, n), cells)
-
-    def on_trial(panel: int) -> int:
-        return neighbors(trial, panel).agg(F.sum("similarity")).first()[0] or 0
-
-    size = max(FIRST_PANEL, n + 1)
-    while on_trial(size) < min(quality, 1) * on_trial(size * TRIAL_PANEL_FACTOR):
-        size *= 2
-    ranked = first_n(neighbors(cells, size), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
-    return ranked.select("user_id", "rank", "neighbor_id", "similarity")
-
-
-def _most_met(readers: DataFrame, panels: DataFrame, n: int) -> DataFrame:
-    """The `n` panel members that each reader meets under most articles."""
-    members = panels.selectExpr("article_id", "user_id AS neighbor_id", "read AS neighbor_read")
-    meetings = (
-        readers.join(spread(members, "article_id", "neighbor_id"), "article_id")
-        .where("user_id != neighbor_id")
-        .groupBy("user_id", "read", "neighbor_id", "neighbor_read")
-        .agg(F.count("*").alias("similarity"))
-    )
-    order = [F.desc("similarity"), F.desc("neighbor_read"), "neighbor_id"]
-    return first_n(meetings, ["user_id"], order, n)
-
-
-def _with_true_similarity(couples: DataFrame, cells: DataFrame) -> DataFrame:
-    """Count shared articles by looking the shorter of two histories up in the longer."""
-    return (
-        spread(couples, "user_id")
-        .selectExpr(
-            "user_id",
-            "neighbor_id",
-            "if(read <= neighbor_read, user_id, neighbor_id) AS shorter",
-            "if(read <= neighbor_read, neighbor_id, user_id) AS longer",
-        )
-        .join(cells.selectExpr("user_id AS shorter", "article_id"), "shorter")
-        .join(cells.selectExpr("user_id AS longer", "article_id"), ["longer", "article_id"])
-        .groupBy("user_id", "neighbor_id")
-        .agg(F.count("*").alias("similarity"))
-    )

@@ -106,7 +106,10 @@ def _subsets(vectors: DataFrame, key: str) -> DataFrame:
 
 
 def _by_subsets(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataFrame:
-    """Lower bounds of cosines, among which are the exact cosines of each query's best targets."""
+    """Lower bounds of cosines, among which are the exact cosines of each query's best targets.
+
+    Spark's size estimates miss how the subsets multiply the rows, so hints rule out broadcasts.
+    """
 
     def cut_after(place: str) -> Column:
         """Files are read to one of a few depths only, so that few places need a check for ties."""
@@ -120,11 +123,12 @@ def _by_subsets(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataF
 
     # A title that is only a hair longer than the last one read may tie with it and have a lower id.
     cuts = heads.where(F.col("rank") == cut_after("rank"))
-    tied = filed.join(cuts.selectExpr(*file, "rank", "other_length AS cut"), file).where(
+    cuts = cuts.selectExpr(*file, "rank", "other_length AS cut")
+    tied = filed.join(cuts.hint("merge"), file).where(
         f"other_length > cut AND other_length < cut * (1 + {LENGTH_TOLERANCE})"
     )
     tied = first_n(tied, [*file, "rank", "other_length"], ["other"], max_depth, "place")
-    offered = heads.union(tied.select(*heads.columns))
+    offered = heads.union(tied.select(*heads.columns)).hint("merge")
 
     matches = join_prefix(_subsets(queries, "id"), offered, file[:-1], cut_after("depth"))
     dot = " + ".join(

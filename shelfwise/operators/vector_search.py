@@ -28,14 +28,20 @@ ZERO_LENGTH = 1e-9
 # Scores this close to the worst on a list may still tie with it.
 TIE_MARGIN = 2 / SCORE_SCALE
 
+# A task gets a tile of queries by targets, and multiplies it in strips that fit the cache.
 TILE_HEIGHT = 2048
 TILE_WIDTH = 8192
 ROWS_PER_PRODUCT = 64
+
+# Exact searches. Under MIN_CELLS, cells are too wide for their ceilings to rule any of them out.
 CELL_SIZE = 2048
-# Fewer cells than this are too wide for their ceilings to rule any of them out.
 MIN_CELLS = 16
 MAX_CELLS = 4096
 BAND_GROWTH = 4
+
+# The approximate search gains from finer cells.
+PROBED_CELL_SIZE = 512
+MIN_PROBED_CELLS = 32
 CALIBRATION_QUERIES = 256
 
 
@@ -80,7 +86,9 @@ def nearest_by_cosine_approx(
     """
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        axes = _cell_axes(targets, int(targets.count() ** 0.5))
+        size = targets.count()
+        fewest = min(int(size**0.5), MIN_PROBED_CELLS)
+        axes = _cell_axes(targets, max(size // PROBED_CELL_SIZE, fewest))
         targets = materialize(targets.withColumn("cell", _closest_cells(axes, 1)[0]))
         trial = queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
         trial = materialize(trial.withColumn("cells", _closest_cells(axes, len(axes))))

@@ -60,7 +60,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, size: str, salt_by:
     salts = salts_for(F.col(size))
     left = spread(left.withColumn("_salt", each_of(salts)), key, "_salt")
     right = spread(right.withColumn("_salt", one_of(salts, salt_by)).drop(size), key, "_salt")
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def join_prefix(

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from shelfwise.plans.concurrency import concurrently
 from shelfwise.sources.files import hadoop_path
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _written_steps: ContextVar[list[str] | None] = ContextVar("written_steps", default=None)
 
 
@@ -51,7 +53,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     file_system.deleteOnExit(path)
     if (steps := _written_steps.get()) is not None:
         steps.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    _remove_step(table.sparkSession, _step_folders.pop(table))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -69,9 +78,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_steps.reset(token)
         for folder in steps:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            _remove_step(spark, folder)
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -79,3 +86,9 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)

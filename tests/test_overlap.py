@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfwise.operators import collaborative, neighbors, overlap
+from shelfwise.operators import collaborative, neighbors, overlap, panels
 from shelfwise.plans import joins
 from tests.brute_force import grouped
 from tests.support import pairs_table, rows_of, small_table
@@ -77,6 +77,17 @@ def test_one_user_can_have_everyone_else_ranked(spark):
     assert rows_of(found.drop("num_interactions")) == [(41, rank, *row) for rank, row in everyone]
 
 
+def test_panels_grow_until_they_find_good_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(panels, "MASKED_ARTICLES", 1)
+    monkeypatch.setattr(panels, "FIRST_PANEL", 4)
+    rng = random.Random(8)
+    pairs = [(user, f"a{article}") for user in range(150) for article in rng.sample(range(30), 5)]
+    read = grouped(pairs)
+    best = sum(shared for user in read for _, shared in exhaustive(read, user, False)[:3])
+    found = rows_of(panels.approximate_similar_users(pairs_table(spark, pairs), n=3))
+    assert sum(shared for *_, shared in found) >= 0.9 * best
+
+
 def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, monkeypatch):
     monkeypatch.undo()
     users = 20_000

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import joins, ranking
 from shelfwise.plans.concurrency import concurrently
-from shelfwise.plans.lineage import materialize, materialize_all, shared_folder, temporary_steps
+from shelfwise.plans.lineage import (
+    materialize,
+    materialize_all,
+    release,
+    shared_folder,
+    temporary_steps,
+)
 from tests.support import rows_of, small_table
 
 
@@ -97,6 +103,8 @@ def test_steps_are_written_to_the_shared_folder_and_removed_after_their_block(sp
         passing = [folder_of(table) for table in materialize_all(spark.range(3), spark.range(4))]
         assert all(folder.exists() for folder in passing)
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    passing.append(folder_of(spent := materialize(spark.range(3))))
+    release(spent)
     assert lasting.exists() and not any(folder.exists() for folder in passing)
 
 
