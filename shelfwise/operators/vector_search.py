@@ -82,7 +82,8 @@ def nearest_by_cosine_approx(
     """`nearest_by_cosine` from each query's closest cells only. The scores are true cosines.
 
     How many cells it takes to find the share `recall` of the true neighbours depends on the data,
-    so it is measured on a few queries that are answered exactly.
+    so it is measured on a few queries that are answered exactly. Their answers also show which
+    cosines are too low to be worth sending back from any cell but a query's own.
     """
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -92,16 +93,18 @@ def nearest_by_cosine_approx(
         targets = materialize(targets.withColumn("cell", _closest_cells(axes, 1)[0]))
         trial = queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
         trial = materialize(trial.withColumn("cells", _closest_cells(axes, len(axes))))
-        needed = (
+        probes, floor = (
             _search_cells(trial, targets, n + 1)
             .where("id != other")
             .join(trial.select("id", "cells"), "id")
             .join(targets.select("other", "cell"), "other")
-            .agg(F.percentile_approx(F.expr("array_position(cells, cell)"), recall))
-            .first()[0]
+            .agg(F.percentile_approx(F.expr("array_position(cells, cell)"), recall), F.min("score"))
+            .first()
         )
-        queries = materialize(queries.withColumn("cells", _closest_cells(axes, needed or 1)))
-        return _search_cells(queries, targets, n + 1)
+        queries = materialize(queries.withColumn("cells", _closest_cells(axes, probes or 1)))
+        away = F.when(F.col("cell") != F.col("cells")[0], F.lit(floor))
+        visits = _visits(queries).withColumn("floor", F.coalesce(away, F.lit(-np.inf)))
+        return _best(_match(visits, targets), n + 1)
 
     return _among_unit_vectors(vectors, n, search)
 
@@ -203,26 +206,31 @@ def _search_cells(
 
     A query gets its `depth` best targets, and no depth exceeds `n`.
     """
+    no_floor = F.lit(-np.inf)
+    found = _best(_match(_visits(queries).withColumn("floor", no_floor), targets, excluded), n)
+    if reach is not None:
+        found = materialize(found)
+        further = materialize(
+            queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
+            .withColumn("floor", F.coalesce("score", no_floor))
+            .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
+        )
+        more = _match(_visits(further), targets, excluded)
+        found = _best(found.drop("rank").unionByName(more), n)
+    return found.drop("depth")
 
-    def best(matches: DataFrame) -> DataFrame:
-        ranked = first_n(matches, ["id"], best_score_first("score", "other"), n)
-        return ranked.where("rank <= depth")
 
-    no_floor = F.lit(-np.inf)
-    found = best(_match(queries.withColumn("floor", no_floor), targets, excluded))
-    if reach is None:
-        return found.drop("depth")
-    found = materialize(found)
-    further = materialize(
-        queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
-        .withColumn("floor", F.coalesce("score", no_floor))
-        .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
-    )
-    return best(found.drop("rank").unionByName(_match(further, targets, excluded))).drop("depth")
+def _visits(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("cell", F.explode("cells"))
+
+
+def _best(matches: DataFrame, n: int) -> DataFrame:
+    return first_n(matches, ["id"], best_score_first("score", "other"), n).where("rank <= depth")
 
 
-def _match(queries: DataFrame, targets: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    visits = queries.select("id", "depth", "vector", "floor", F.explode("cells").alias("cell"))
+def _match(visits: DataFrame, targets: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+    """`(id, depth, other, score)`: per tile, each visit's best targets that reach its `floor`."""
+    visits = visits.select("id", "depth", "vector", "floor", "cell")
     tiles = Tiles(visits, targets, TILE_HEIGHT, TILE_WIDTH)
     offered = tiles.place(targets, column_by="other")
     if excluded is not None:

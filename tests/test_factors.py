@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfwise.operators import latent, vector_search
-from shelfwise.operators.svd import truncated_svd
+from shelfwise.operators import latent, svd, vector_search
 from tests import brute_force
 from tests.support import pairs_table, rows_of, small_table
 
@@ -36,13 +35,22 @@ def test_svd_across_blocks_with_a_hot_article_a_crawler_and_an_island(spark):
     pairs += [(u, "pinned") for u in range(600)] + [(-1, f"a{a}") for a in range(1500)]
     pairs += [(900, "island"), (901, "island")]
     exact = brute_force.DenseMatrix(pairs)
-    sigma, factors = truncated_svd(pairs_table(spark, pairs), 6, blocks=4)
+    sigma, factors = svd.truncated_svd(pairs_table(spark, pairs), 6, blocks=4)
     v = np.array([row[1] for row in rows_of(factors)])
     np.testing.assert_allclose(sigma, exact.sigma[:6], rtol=1e-4)
     np.testing.assert_allclose(v @ v.T, exact.v[:, :6] @ exact.v[:, :6].T, atol=1e-3)
     assert not v[exact.articles["island"]].any()
 
 
+def test_a_filter_that_stretches_too_far_is_redone(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_STRETCH", 1e30)
+    random = np.random.default_rng(3)
+    pairs = [(u, f"a{a}") for u in range(200) for a in random.integers(150, size=4)]
+    pairs += [(u, "pinned") for u in range(100, 3000)]
+    sigma, _ = svd.truncated_svd(pairs_table(spark, pairs), 5)
+    np.testing.assert_allclose(sigma, brute_force.DenseMatrix(pairs).sigma[:5], rtol=1e-3)
+
+
 def test_components_beyond_the_rank_explain_nothing(spark, store):
     pairs = [(u, a) for u in (1, 2, 3) for a in "abc"] + [(4, "d"), (4, "e")]
     latent.fit_factors(pairs_table(spark, pairs)).save(store)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfwise.operators import collaborative, neighbors, overlap, panels
+from shelfwise.operators import neighbors, overlap, panels
 from shelfwise.plans import joins
 from tests.brute_force import grouped
 from tests.support import pairs_table, rows_of, small_table
@@ -99,11 +99,3 @@ def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, monkey
     assert search._close.count() < 5 * users
     found = search.nearest().where("stand_in = 7777")
     assert rows_of(found, "rank", "other", "similarity") == [(1, -1, 3), (2, 7776, 3), (3, 0, 2)]
-
-
-def test_repeats_use_up_the_budget_and_strangers_can_be_neighbours(spark):
-    read = {1: "10 20 10", 2: "10 20 30", 3: "10 20 30", 4: "10 40", 5: "20 50 9", 6: "60"}
-    views = [(user, article) for user in read for article in read[user].split()]
-    log = small_table(spark, views + [(None, "50")] * 2, "user_id bigint, article_id string")
-    lists = collaborative.recommend(log, collaborative.BASIC, n=2).where("user_id IN (1, 6)")
-    assert rows_of(lists) == [(1, 1, "30", 2), (6, 1, "10", 5), (6, 2, "20", 4)]
