@@ -42,7 +42,6 @@ class SparseRows:
         self.rows = np.repeat(np.arange(len(lengths)), lengths)
         self._starts = lengths.cumsum() - lengths
         self.squared_norms = np.bincount(self.rows, values**2, len(lengths))
-        self._by_column = None
         # Rows of one length form a dense stack, which numpy multiplies in a single call.
         self._stacks = []
         by_length = lengths.argsort(kind="stable")
@@ -63,26 +62,31 @@ class SparseRows:
             product[rows] = np.einsum("sr,srk->rk", values.astype(dense.dtype, copy=False), taken)
         return product
 
-    def products_with(self, row: int) -> np.ndarray:
-        """The dot product of every row with one of them, visiting only that row's columns."""
-        if self._by_column is None:
-            self._by_column = self.columns.argsort(kind="stable")
-        own = self._cells_of(row)
-        first, end = (
-            np.searchsorted(self.columns, self.columns[own], side, self._by_column)
-            for side in ("left", "right")
-        )
-        counts = end - first
-        cells = self._by_column[np.repeat(end - counts.cumsum(), counts) + np.arange(counts.sum())]
-        products = self.values[cells] * np.repeat(self.values[own], counts)
-        return np.bincount(self.rows[cells], products, len(self))
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of one row."""
+        cells = slice(self._starts[number], self._starts[number] + self.lengths[number])
+        return self.columns[cells], self.values[cells]
 
     def as_columns(self, rows: Sequence[int], width: int) -> np.ndarray:
         """The chosen rows as the columns of a dense matrix with `width` rows."""
         dense = np.zeros((width, len(rows)))
-        for position, cells in enumerate(map(self._cells_of, rows)):
-            dense[self.columns[cells], position] = self.values[cells]
+        for position, (columns, values) in enumerate(map(self.row, rows)):
+            dense[columns, position] = values
         return dense
 
-    def _cells_of(self, row: int) -> slice:
-        return slice(self._starts[row], self._starts[row] + self.lengths[row])
+
+class SparseColumns:
+    """The cells of some `SparseRows` by column, so that a product visits only matching cells."""
+
+    def __init__(self, matrix: SparseRows):
+        order = matrix.columns.argsort(kind="stable")
+        self._height, self._columns = len(matrix), matrix.columns[order]
+        self._rows, self._values = matrix.rows[order], matrix.values[order]
+
+    def dot(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The dot product of every row with one sparse vector."""
+        ends = self._columns.searchsorted(columns, "right")
+        counts = ends - self._columns.searchsorted(columns)
+        cells = (ends - counts.cumsum()).repeat(counts) + np.arange(counts.sum())
+        products = self._values[cells] * values.repeat(counts)
+        return np.bincount(self._rows[cells], products, self._height)

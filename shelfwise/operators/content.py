@@ -34,7 +34,8 @@ def recommend(vectors: DataFrame, pairs: DataFrame, n: int = LIST_SIZE) -> DataF
     Every article is related to its `n` closest titles. A candidate scores the sum of its cosines
     with the user's articles that it is related to.
     """
-    related = materialize(closest_titles(vectors, vectors, n))
+    read = vectors.join(pairs.select("article_id").distinct(), "article_id")
+    related = materialize(closest_titles(read, vectors, n))
     candidates = (
         spread(pairs, *PAIR)
         .join(related, "article_id")

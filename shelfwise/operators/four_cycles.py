@@ -53,10 +53,10 @@ def _cycles_from_items(cells: DataFrame) -> DataFrame:
     paths = salted_join(cells.where("holders > size"), second, "id", "size", "second")
     tiled = _in_tiles(paths.where(_smaller("second_holders", "second", than=("holders", "item"))))
     opposite = _as_other(tiled).withColumnRenamed("side", "other_side")
-    return tiled.join(opposite.hint("merge"), ["tile", *_ITEMS, "low", "high"]).where(
-        (F.col("side") == -F.col("other_side"))
-        & _smaller("other_size", "other", than=("size", "id"))
-    )
+    # Written as a sum, the test stays out of the join key, and both sides share one shuffle.
+    facing = F.col("side") + F.col("other_side") == 0
+    cycles = tiled.join(opposite.hint("merge"), ["tile", *_ITEMS, "low", "high"])
+    return cycles.where(facing & _smaller("other_size", "other", than=("size", "id")))
 
 
 def _in_tiles(paths: DataFrame) -> DataFrame:

@@ -11,7 +11,12 @@ from shelfwise.operators.matrix import known_users, new_users, pair_counts
 from shelfwise.operators.popularity import LIST_SIZE, first_unread, same_list_for
 from shelfwise.operators.svd import truncated_svd
 from shelfwise.operators.title_search import SIMILAR_NAMES
-from shelfwise.operators.vector_search import largest_products, nearest_by_cosine, vector_length
+from shelfwise.operators.vector_search import (
+    largest_products,
+    nearest_by_cosine,
+    nearest_by_cosine_approx,
+    vector_length,
+)
 from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.joins import join_prefix
 from shelfwise.plans.lineage import materialize, small_table
@@ -52,16 +57,16 @@ class FactorModel:
 
     def save(self, store: Store) -> None:
         """Write the model for `load`."""
-        store.table("article_factors").replace(self.factors)
-        spectrum = [(self.users, self.articles, list(self.sigma))]
         schema = "users bigint, articles bigint, sigma array<double>"
-        store.table("singular_values").replace(small_table(store.spark, spectrum, schema))
+        spectrum = small_table(store.spark, [(self.users, self.articles, list(self.sigma))], schema)
+        store.replace_together(article_factors=self.factors, singular_values=spectrum)
 
     @classmethod
     def load(cls, store: Store) -> "FactorModel":
         """The model that `save` wrote."""
-        users, articles, sigma = store.table("singular_values").read().first()
-        return cls(users, articles, tuple(sigma), store.table("article_factors").read())
+        factors, spectrum = store.read_together("article_factors", "singular_values")
+        users, articles, sigma = spectrum.first()
+        return cls(users, articles, tuple(sigma), factors)
 
 
 @dataclass(frozen=True)
@@ -126,10 +131,17 @@ def user_factors(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return pairs.join(model.factors, "article_id").groupBy("user_id").agg(summed)
 
 
-def similar_articles(model: FactorModel, n: int = LIST_SIZE) -> DataFrame:
-    """`(article_id, rank, similar_id, cosine)`: each article's `n` nearest in latent space."""
+def similar_articles(
+    model: FactorModel, n: int = LIST_SIZE, recall: float | None = None
+) -> DataFrame:
+    """`(article_id, rank, similar_id, cosine)`: each article's `n` nearest in latent space.
+
+    The search is exact unless a `recall` is given, which makes millions of articles far cheaper.
+    """
     vectors = model.factors.selectExpr("article_id AS id", "factors AS vector")
-    return nearest_by_cosine(vectors, n).withColumnsRenamed(SIMILAR_NAMES)
+    if recall is None:
+        return nearest_by_cosine(vectors, n).withColumnsRenamed(SIMILAR_NAMES)
+    return nearest_by_cosine_approx(vectors, n, recall).withColumnsRenamed(SIMILAR_NAMES)
 
 
 def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:

@@ -21,16 +21,19 @@ def search_once_per_value(
     one query per value, and of each value only the targets that a list can reach. It returns the
     same four columns but may list a query as its own match.
     """
+    # Values are arrays. With their hash in front, sorts rarely have to compare them.
+    queries, targets = (side.withColumn("_hash", F.xxhash64(*value)) for side in (queries, targets))
+    value = ["_hash", *value]
     distinct = queries.groupBy(*value).agg(
         F.min("id").alias("id"), (F.max("depth").cast("long") + 1).alias("depth")
     )
-    reachable = first_n(targets, value, ["other"], max_depth + 1).drop("rank")
+    reachable = first_n(targets, value, ["other"], max_depth + 1).drop("rank", "_hash")
     distinct, reachable = materialize_all(distinct, reachable)
-    found = search(distinct, reachable).selectExpr(
+    found = search(distinct.drop("_hash"), reachable).selectExpr(
         "id AS stand_in", "rank AS place", "other", "score"
     )
 
-    askers = queries.join(distinct.selectExpr(*value, "id AS stand_in"), list(value))
+    askers = queries.join(distinct.selectExpr(*value, "id AS stand_in"), value)
     one_spare = F.col("depth").cast("long") + 1
     lists = join_prefix(askers.drop(*value), found, ["stand_in"], one_spare, "place")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("place"))

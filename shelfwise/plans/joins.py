@@ -86,21 +86,26 @@ def join_prefix(
 class Tiles:
     """A grid per `cell` that lets blocks of query rows meet blocks of target rows.
 
-    A tile holds about `height` queries and `width` targets, so a task can multiply them as two
-    matrices and emit a summary instead of the pairs. Cells are numbered from 0 to a few thousand.
+    A tile holds up to about `height` queries and `width` targets, so a task can multiply them as
+    two matrices and emit a summary instead of the pairs. Cells count from 0 to a few thousand.
     """
 
-    KEYS = ("cell", "tile_row", "tile_column")
-
     def __init__(self, queries: DataFrame, targets: DataFrame, height: int, width: int):
         sides = queries.selectExpr("cell", "1 AS queries", "0 AS targets").union(
             targets.selectExpr("cell", "0", "1")
         )
-        sizes = sides.groupBy("cell").sum("queries", "targets").collect()
-        parts = np.ones((2, max((row.cell for row in sizes), default=0) + 1), np.int64)
-        for cell, asking, offered in sizes:
-            parts[:, cell] = asking // height + 1, offered // width + 1
-        self._down, self._across = (F.get(F.lit(axis), "cell") for axis in parts)
+        counted = sides.groupBy("cell").sum("queries", "targets").collect()
+        asking, offered = np.zeros((2, max((row.cell for row in counted), default=0) + 1), np.int64)
+        for cell, *sizes in counted:
+            asking[cell], offered[cell] = sizes
+        self._tasks = shuffle_partitions(queries)
+        # With few queries, lower tiles keep all tasks busy.
+        height = min(height, max(height // 8, asking.sum() // self._tasks) + 1)
+        down, across = asking // height + 1, offered // width + 1
+        first = (down * across).cumsum() - down * across
+        self._down, self._across, self._first = (
+            F.get(F.lit(per_cell), "cell") for per_cell in (down, across, first)
+        )
 
     def place(
         self, rows: DataFrame, row_by: str | None = None, column_by: str | None = None
@@ -109,8 +114,10 @@ class Tiles:
         axes = (("tile_row", self._down, row_by), ("tile_column", self._across, column_by))
         for axis, parts, by in axes:
             rows = rows.withColumn(axis, one_of(parts, by) if by else each_of(parts))
-        return rows
+        tile = self._first + F.col("tile_row") * self._across + F.col("tile_column")
+        return rows.withColumns({"tile": tile, "task": (tile % self._tasks).cast("int")})
 
     def group(self, placed: DataFrame) -> GroupedData:
-        """Group placed rows by tile. Fresh columns let a table be cogrouped with itself."""
-        return spread(placed.toDF(*placed.columns), *self.KEYS).groupBy(*self.KEYS)
+        """Deal the tiles out evenly. Fresh columns let a table be cogrouped with itself."""
+        dealt = placed.toDF(*placed.columns).repartitionById(self._tasks, "task")
+        return dealt.groupBy("tile", "task")

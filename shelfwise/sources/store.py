@@ -131,3 +131,16 @@ class Store:
     def table(self, name: str) -> StoredTable:
         """The table called `name`, written or not."""
         return StoredTable(self.spark, self.path(name))
+
+    def replace_together(self, **tables: DataFrame) -> None:
+        """Replace tables that only make sense as a set, such as the parts of a model."""
+        stamp = {"written_with": uuid.uuid4().hex}
+        for name, rows in tables.items():
+            self.table(name).replace(rows.withMetadata(rows.columns[0], stamp))
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Tables from one `replace_together`; raises `ValueError` if the last was cut short."""
+        tables = [self.table(name).read() for name in names]
+        if len({table.schema[0].metadata.get("written_with") for table in tables}) > 1:
+            raise ValueError(f"the tables {names} in {self.folder} are from different writes")
+        return tables

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from shelfwise.functions.arrays import SparseRows, true_positions
+from shelfwise.functions.arrays import SparseColumns, SparseRows, true_positions
 
 MATRICES = arrays(
     float, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([0.0, 0.0, 1.0, -2.5])
@@ -20,6 +20,7 @@ def test_sparse_rows_behave_like_the_dense_matrix(dense):
     products = dense @ dense.T
     assert np.array_equal(rows.as_columns(range(len(dense)), dense.shape[1]), dense.T)
     assert np.array_equal(rows @ dense.T, products)
-    assert np.array_equal([rows.products_with(row) for row in range(len(dense))], products)
+    by_column = SparseColumns(rows)
+    assert np.array_equal([by_column.dot(*rows.row(i)) for i in range(len(dense))], products)
     assert np.array_equal(rows.squared_norms, products.diagonal())
     assert true_positions(filled).to_pylist() == [np.flatnonzero(row).tolist() for row in filled]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources import store as store_module
 from shelfwise.sources.store import DELETED
-from tests.support import rows_of, small_table
+from tests.support import rows_of, small_table, stop_before_writing
 
 
 def values(spark, *rows):
@@ -52,3 +52,12 @@ def test_upserts_and_deletes_hold_through_compaction(spark, store, monkeypatch):
     table.upsert(values(spark, (5, "e")), ["key"])
     assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d"), (5, "e")]
     assert len(table.superseded()) == 3
+
+
+def test_half_of_a_new_model_is_not_read_with_half_of_the_old(spark, store):
+    store.replace_together(a=values(spark, (1, "old")), b=values(spark, (2, "old")))
+    assert list(map(rows_of, store.read_together("a", "b"))) == [[(1, "old")], [(2, "old")]]
+    with stop_before_writing("b"):
+        store.replace_together(a=values(spark, (1, "new")), b=values(spark, (2, "new")))
+    with pytest.raises(ValueError, match="different writes"):
+        store.read_together("a", "b")

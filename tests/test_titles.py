@@ -99,7 +99,7 @@ def test_an_empty_cluster_is_refilled(points, dense):
     start = kmeans.Fit.from_means(means, np.ones(2))
     (stepped,) = kmeans._lloyd_step(points, [start], 400)
     assert stepped.sizes[1] == 0
-    (settled,) = kmeans._settle(points, [(start, stepped)], 400)
+    (settled,) = kmeans._settle(points, [start], 400)
     assert settled.sizes.all()
 
 

@@ -79,9 +79,10 @@ def test_latent_factors(log):
     np.testing.assert_allclose([row[2] for row in rows_of(curve)], shares, atol=1e-6)
     assert latent.choose_rank(curve).k == 4
 
-    similar = latent.similar_articles(model.leading(2), 5).where("article_id = '10'")
     expected = [("30", 0.975164), ("40", 0.793095), ("20", 0.440201), ("60", 0), ("50", -0.399284)]
-    assert ranked(similar, "similar_id", "cosine") == expected
+    for recall in (None, 1.0):
+        similar = latent.similar_articles(model.leading(2), 5, recall).where("article_id = '10'")
+        assert ranked(similar, "similar_id", "cosine") == expected
     lists = latent.recommend(model.leading(2), pairs.where("user_id = 'u1'"))
     expected = [("30", 0.513343), ("40", 0.121266), ("50", 0.099382), ("9", 0.099382), ("60", 0)]
     assert ranked(lists, "article_id", "score") == expected
