@@ -38,7 +38,7 @@ class StoredLists:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add `rank`, `article_id` and `source` to valid requests."""
-        personal = self._personal.read()
+        personal = self._personal.read().join(known_users(requests), "user_id", "left_semi")
         known = requests.join(personal, "user_id").where("rank <= top_n")
         strangers = requests.join(personal, "user_id", "left_anti")
         unknown = join_prefix(strangers, self._popular.read(), [], F.col("top_n"))
