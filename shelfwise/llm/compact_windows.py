@@ -19,9 +19,9 @@ LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def compact_windows(texts: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
-    """`(id, digest, signature, left, centre, right)` for rows `(id, digest, text)`.
+    """`(id, digest, function, signature, left, centre, right)` for rows `(id, digest, text)`.
 
-    `signature` is the min-hash under one of `hashes` functions. Places count shingles from 0, and
+    `signature` is the min-hash under `function`, one of `hashes`. Places count shingles from 0, and
     only windows of at least `width` shingles are listed.
     """
     seeds = mix(np.arange(1, hashes + 1, dtype=np.uint64))
@@ -31,7 +31,7 @@ def compact_windows(texts: DataFrame, shingle_words: int, width: int, hashes: in
             words = Words(chunk["text"])
             shingles = words.windows(shingle_words)
             firsts, lasts = words.bounds[:-1], words.bounds[1:] - shingle_words
-            for seed in seeds:
+            for function, seed in enumerate(seeds):
                 values = mix(shingles ^ seed)
                 left, centre, right = cartesian_windows(values, firsts, lasts, width)
                 text = words.text_of(centre)
@@ -40,12 +40,13 @@ def compact_windows(texts: DataFrame, shingle_words: int, width: int, hashes: in
                     {
                         "id": chunk["id"].take(text),
                         "digest": chunk["digest"].take(text),
+                        "function": np.full(len(text), function, np.int32),
                         "signature": values[centre].view(np.int64),
                         **{name: np.int32(at - firsts[text]) for name, at in places.items()},
                     }
                 )
 
-    schema = "id long, digest long, signature long, left int, centre int, right int"
+    schema = "id long, digest long, function int, signature long, left int, centre int, right int"
     return texts.mapInArrow(windows, schema)
 
 

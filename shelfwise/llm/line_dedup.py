@@ -43,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     rows = rows.join(step(merged_spans(spans)), KEY, "left")
 
     cut = let(F.split("row.text", "\n"), lambda lines: _cut(lines, F.col("spans")))
-    rows = rows.withColumn("cut", F.explode(F.array(F.when(F.col("spans").isNotNull(), cut))))
+    rows = rows.withColumn("cut", F.when(F.col("spans").isNotNull(), cut))
     runs = F.coalesce("cut.runs", F.array())
     return unwrapped(
         rows, text=F.coalesce("cut.text", "row.text"), n_removed_lines=total_length(runs), runs=runs

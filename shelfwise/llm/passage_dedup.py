@@ -111,7 +111,7 @@ def _colliding_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _links(colliding: DataFrame, width: int) -> DataFrame:
-    """`(*KEY, first, last, *SOURCE, shift)` for every window but the first of its signature.
+    """`(*KEY, function, first, last, *SOURCE, shift)` for all but a signature's first window.
 
     The window holds the passages that start from `first` to `last`. Their counterparts in the
     source start `shift` shingles later.
@@ -124,6 +124,7 @@ def _links(colliding: DataFrame, width: int) -> DataFrame:
     later = lookup(colliding, holders, "signature").where("holder != (id, digest, centre)")
     return later.select(
         *KEY,
+        "function",
         F.greatest("left", F.col("centre") - width + 1).alias("first"),
         F.least("centre", F.col("right") - width + 1).alias("last"),
         "source",
