@@ -20,6 +20,8 @@ from shelfwise.plans.ranking import first_n
 
 VOCABULARY_SIZE = 5000
 VECTOR = ["terms", "raw", "length"]
+# Weights on this grid add up exactly in any order, so a fit does not depend on partitioning.
+WEIGHT_GRID = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -103,3 +105,8 @@ def unit_rows(batch: pa.Table | pa.RecordBatch, grid: float | None = None) -> Sp
     if grid:
         weights = np.rint(weights / grid) * grid
     return SparseRows(lengths, flat(batch["terms"]), weights)
+
+
+def snapped_rows(batch: pa.Table | pa.RecordBatch) -> SparseRows:
+    """`unit_rows` on the `WEIGHT_GRID`."""
+    return unit_rows(batch, WEIGHT_GRID)
