@@ -41,7 +41,7 @@ headers AS (
     FROM picked
 ),
 classified AS (
-    SELECT file_name, record_no, user_column,
+    SELECT file_name, record_no, user_column, cells,
            CASE WHEN status != 'ok' THEN 'rejected' WHEN csv_text = '' THEN 'skipped'
                 WHEN NOT closed OR len(fields) > len(names) THEN 'quarantined'
                 ELSE 'loaded' END AS outcome,

@@ -5,7 +5,6 @@ Run again with the same `output_dir`, a job resumes from its checkpoint and read
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.csv_files import LINE_BREAK
 from shelfwise.sources.exports import ExportLog
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, stream_table
@@ -15,11 +14,11 @@ from shelfwise.streaming.sinks import catch_up
 
 
 def watch_export_folder(
-    spark: SparkSession, folder: str, output_dir: str | None = None, separator: str = LINE_BREAK
+    spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the valid records of newly arrived CSV files to the stored views, exactly once."""
     store = Store(spark, output_dir)
-    catch_up(ingest_exports(folder, store, separator))
+    catch_up(ingest_exports(folder, store))
     return ExportLog(store).views()
 
 

@@ -6,10 +6,10 @@ the true size of a step, so Spark broadcasts it only when it is really small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -81,6 +81,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _remove_step(spark, folder)
 
 
+def frees_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job inside `temporary_steps`. Its result must be stored, or else a `small_table`."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_steps(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of model parameters as a table whose size the planner knows."""
     struct = StructType.fromDDL(schema)

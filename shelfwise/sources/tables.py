@@ -54,7 +54,8 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     """A view log from a CSV file or a folder of them, with `seq` numbering the views.
 
     User ids become numbers if all of them are whole numbers. Malformed records are left out with
-    a warning, and an unusable header raises `ValueError`.
+    a warning, and an unusable header raises `ValueError`. Further columns follow as text, null for
+    the files that lack them; one called `seq` is renamed to `original_seq`.
     """
     records = assemble_records(read_lines(spark, path))
     headers = materialize(check_headers(records))
@@ -70,6 +71,8 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     ).first()
     if malformed:
         logger.warning("left out %d malformed records of %s", malformed, path)
+    further = headers.selectExpr("explode(array_remove(names, article_column))").dropna().distinct()
+    further = {name for (name,) in further.collect()} - {"user_id", "email", "title", "viewed_at"}
     return numbered(loaded_views(classified), [], ["file_name", "record_no"], "seq").select(
         "seq",
         (F.col("user_id") if named_users else user_number).alias("user_id"),
@@ -77,4 +80,8 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
         "article_id",
         "title",
         F.col("viewed_at").try_cast("timestamp_ntz"),
+        *(
+            F.col("extra_columns")[name].alias("original_seq" if name == "seq" else name)
+            for name in sorted(further)
+        ),
     )

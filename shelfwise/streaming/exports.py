@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.sources.csv_files import LINE_BREAK, assemble_records, read_lines
+from shelfwise.sources.csv_files import assemble_records, read_lines
 from shelfwise.sources.exports import ExportLog
 from shelfwise.sources.store import Store
 from shelfwise.streaming.sinks import batch_writer
 
 
-def ingest_exports(
-    folder: str, store: Store, separator: str = LINE_BREAK, **options
-) -> DataStreamWriter:
+def ingest_exports(folder: str, store: Store, **options) -> DataStreamWriter:
     """Add each arriving file to the store's `ExportLog` once. Files must appear whole.
 
     `options` go to the file source, for example `maxFilesPerTrigger`.
     """
 
     def handle(lines: DataFrame, number: int) -> None:
-        ExportLog(store).add(assemble_records(lines, separator), number)
+        ExportLog(store).add(assemble_records(lines), number)
 
-    lines = read_lines(store.spark, folder, separator, streaming=True, **options)
+    lines = read_lines(store.spark, folder, streaming=True, **options)
     return batch_writer(lines, store, "exports", handle, stateful=False)

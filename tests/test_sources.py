@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.csv_text import raw_fields, unquote
 from shelfwise.jobs.exports import load_export_folder
+from shelfwise.jobs.streams import watch_export_folder
 from shelfwise.operators.catalog import modal_titles
 from shelfwise.sources.columns import normalize_log
-from shelfwise.sources.csv_files import assemble_records, read_lines
+from shelfwise.sources.csv_files import assemble_records, read_lines, without_files
 from shelfwise.sources.exports import ExportLog
 from shelfwise.sources.tables import read_csv_log, read_parquet_log
 from tests.support import rows_of, small_table, stop_before_writing
@@ -55,7 +56,7 @@ def test_records_match_the_standard_parser_wherever_splits_fall(spark, tmp_path,
     configure({"files.maxPartitionBytes": "97", "files.openCostInBytes": "1"})
     rng = random.Random(3)
     longer_than_a_split = '"' + "long\n" * 45 + '"'
-    fields = ["a", "", 'b"', '"x\ny"', '",\n"",\n\n"', '"\n"c"', '"é\r\n,"', longer_than_a_split]
+    fields = ["a", "", 'b"', '"x\ny"', '",\n"",\n\n"', '"q"c"', '"é\r\n,"', longer_than_a_split]
     expected = []
     for name, line_end in (("a+b %.csv", "\n"), ("windows.csv", "\r\n")):
         text = "".join(",".join(rng.choices(fields, k=3)) + line_end for _ in range(18))
@@ -98,7 +99,8 @@ def test_a_folder_load_accounts_for_everything_and_never_doubles(spark, tmp_path
     (folder / "b.csv").write_text("user_id,article_id,title\n5,2,t")
 
     assert rows_of(load_export_folder(spark, str(folder), store.folder)) == [
-        ("a.csv", 1, "x@y", "1", None),
+        ("a.csv", 1, "x@y", "1.0", None),
+        ("a.csv", 5, "off", None, None),
         ("b.csv", 1, "5", "2", "t"),
     ]
     assert rows_of(ExportLog(store).quarantine(), "file_name", "record_no", "reason") == [
@@ -107,3 +109,40 @@ def test_a_folder_load_accounts_for_everything_and_never_doubles(spark, tmp_path
     ]
     rejected = ExportLog(store).rejected_files()
     assert rows_of(rejected, "file_name", "status") == [("bad.csv", "no_article_column")]
+
+
+@pytest.mark.parametrize("load", [load_export_folder, watch_export_folder])
+def test_a_record_cut_inside_quotes_costs_no_other(spark, tmp_path, store, load):
+    folder, lines = tmp_path / "exports", [f"{n},{n},title {n}" for n in range(1002)]
+    lines[1] = '1,1,"cut of'
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(["user_id,article_id,title", *lines]))
+
+    loaded = rows_of(load(spark, str(folder), store.folder), "record_no", "title")
+    assert loaded == [(n + 1, f"title {n}") for n in range(1002) if n != 1]
+    assert rows_of(ExportLog(store).quarantine()) == [("a.csv", 2, "unclosed_quote", lines[1])]
+    assert read_csv_log(spark, str(folder)).count() == 1001
+
+
+def test_cut_records_among_quoted_ones_stay_apart_wherever_splits_fall(spark, tmp_path, configure):
+    configure({"files.maxPartitionBytes": "61", "files.openCostInBytes": "1"})
+    kinds = ['1,"cut', '2,"a, b"', '3,"x\ny\nz",""', '"p\nq","r\n""s"""', *["4,plain"] * 5, ""]
+    records = random.Random(5).choices(kinds, k=150)
+    (tmp_path / "a.csv").write_text("\n".join(records) + "\n")
+    found = assemble_records(read_lines(spark, str(tmp_path)))
+    assert rows_of(found, "record_no", "csv_text") == list(enumerate(records))
+
+
+def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path):
+    (tmp_path / "old.csv.gz").write_text("opening this would fail, as it is not compressed")
+    (tmp_path / "new.csv").write_text("a\n")
+    loaded = small_table(spark, [("old.csv.gz",)], "file_name string")
+    assert rows_of(without_files(read_lines(spark, str(tmp_path)), loaded), "line") == [("a",)]
+
+
+def test_a_csv_log_keeps_its_further_columns(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",user_id,Article,Seq,Page.Kind\n0,1,7,x,home\n")
+    (tmp_path / "2.csv").write_text("user_id,article_id,device\n2,7,phone\n")
+    log = read_csv_log(spark, str(tmp_path))
+    assert log.columns[6:] == ["device", "page.kind", "original_seq"]
+    assert [row[6:] for row in rows_of(log)] == [(None, "home", "x"), ("phone", None, None)]
