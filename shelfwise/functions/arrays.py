@@ -1,6 +1,6 @@
 """Between Arrow columns and numpy matrices, for the code that runs inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,18 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 # Stacks this small keep the temporaries of a product in the processor's cache.
 CELLS_PER_STACK = 2048
+PRODUCTS_PER_BLOCK = 1 << 15
+
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers one to one."""
+    values = (values ^ (values >> 30)) * MULTIPLIERS[0]
+    values = (values ^ (values >> 27)) * MULTIPLIERS[1]
+    return values ^ (values >> 31)
 
 
 def flat(lists: ArrowColumn) -> np.ndarray:
@@ -83,10 +95,20 @@ class SparseColumns:
         self._height, self._columns = len(matrix), matrix.columns[order]
         self._rows, self._values = matrix.rows[order], matrix.values[order]
 
-    def dot(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The dot product of every row with one sparse vector."""
-        ends = self._columns.searchsorted(columns, "right")
-        counts = ends - self._columns.searchsorted(columns)
-        cells = (ends - counts.cumsum()).repeat(counts) + np.arange(counts.sum())
-        products = self._values[cells] * values.repeat(counts)
-        return np.bincount(self._rows[cells], products, self._height)
+    def products(self, asking: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`(asking row, own row, dot product)` of the pairs that share a column, and no others.
+
+        The pairs come sorted, in blocks of whole asking rows.
+        """
+        ends = self._columns.searchsorted(asking.columns, "right")
+        counts = ends - self._columns.searchsorted(asking.columns)
+        block = np.bincount(asking.rows, counts).cumsum() // PRODUCTS_PER_BLOCK
+        matched = np.flatnonzero(counts)
+        for cells in np.split(matched, np.flatnonzero(np.diff(block[asking.rows[matched]])) + 1):
+            met = counts[cells]
+            own = (ends[cells] - met.cumsum()).repeat(met) + np.arange(met.sum())
+            pairs = asking.rows[cells].repeat(met) * self._height + self._rows[own]
+            pairs, which = np.unique_inverse(pairs)
+            dots = np.bincount(which, asking.values[cells].repeat(met) * self._values[own])
+            if len(pairs):
+                yield *np.divmod(pairs, self._height), dots

@@ -6,7 +6,7 @@ from shelfwise.jobs.matrix import read_pairs
 from shelfwise.operators import collaborative, content, silhouette, tfidf
 from shelfwise.operators.catalog import article_catalog, uncatalogued
 from shelfwise.operators.requests import check_requests
-from shelfwise.operators.title_search import closest_titles, closest_titles_approx
+from shelfwise.operators.title_search import closest_titles
 from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.lineage import materialize
 from shelfwise.sources.tables import read_log, read_table
@@ -42,8 +42,8 @@ def category_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of `category_silhouette` whose cost is linear in the catalogue."""
-    return silhouette.silhouette_by_label(_categorized(spark, data_dir), "category", peers=512)
+    """An estimate of `category_silhouette` to 0.003, whose cost is linear in the catalogue."""
+    return silhouette.silhouette_by_label(_categorized(spark, data_dir), "category", error=0.003)
 
 
 def similar_articles_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def new_article_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close titles from the whole catalogue, with bounded work even for very long titles."""
-    return closest_titles_approx(read_title_space(spark, data_dir).vectors)
+    """Close titles from the whole catalogue, skipping only those that cannot make a list."""
+    vectors = read_title_space(spark, data_dir).vectors
+    return closest_titles(vectors, vectors)
 
 
 def content_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from shelfwise.functions.ordering import best_score_first, most_viewed_first
 from shelfwise.operators.matrix import PAIR, known_users
 from shelfwise.operators.popularity import LIST_SIZE, article_views, first_unread
 from shelfwise.operators.title_search import closest_titles, positive_cosines
+from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import join_prefix, spread
 from shelfwise.plans.lineage import materialize
-from shelfwise.plans.ranking import first_n, largest
+from shelfwise.plans.ranking import first_n
 
 
 def with_categories(vectors: DataFrame, listed: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def answer_requests(vectors: DataFrame, requests: DataFrame, within: str) -> Dat
     """
     sizes = materialize(requests.groupBy("article_id").agg(F.max("top_n").alias("top_n")))
     asked = vectors.join(sizes, "article_id")
-    lists = closest_titles(asked, vectors, largest(sizes, "top_n"), within)
+    lists = by_depth(asked, "top_n", lambda some, n: closest_titles(some, vectors, n, within))
     return join_prefix(requests, lists, ["article_id"], F.col("top_n"))
 
 

@@ -18,9 +18,10 @@ from shelfwise.operators.vector_search import (
     vector_length,
 )
 from shelfwise.plans.concurrency import concurrently
+from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import join_prefix
 from shelfwise.plans.lineage import materialize, small_table
-from shelfwise.plans.ranking import first_n, largest, require_positive
+from shelfwise.plans.ranking import first_n, require_positive
 from shelfwise.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -151,7 +152,7 @@ def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
     """
     vectors = model.factors.selectExpr("article_id AS id", "factors AS vector")
     wanted = materialize(requests.groupBy("article_id").max("top_n").toDF("id", "depth"))
-    lists = nearest_by_cosine(vectors, largest(wanted, "depth"), wanted)
+    lists = by_depth(wanted, "depth", lambda some, n: nearest_by_cosine(vectors, n, some))
     lists = lists.withColumnsRenamed(SIMILAR_NAMES)
     return join_prefix(requests, lists, ["article_id"], F.col("top_n"))
 

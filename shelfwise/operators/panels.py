@@ -7,46 +7,42 @@ panel members they meet most often, and only those get their shared articles cou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.sampling import sample_size
 from shelfwise.operators.matrix import PAIR, known_users, pair_counts
+from shelfwise.operators.neighbors import similar_users
 from shelfwise.operators.popularity import LIST_SIZE
-from shelfwise.plans.concurrency import for_each_key
 from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n
 
 # Panels miss most readers of the largest articles, so those are compared as bits of one number.
 MASKED_ARTICLES = 63
-FIRST_PANEL = 16
-TRIAL_USERS = 1024
-TRIAL_PANEL_FACTOR = 15
 
 
 def approximate_similar_users(
-    pairs: DataFrame, n: int = LIST_SIZE, quality: float = 0.93
+    pairs: DataFrame, n: int = LIST_SIZE, quality: float = 0.9
 ) -> DataFrame:
     """`(user_id, rank, neighbor_id, similarity)`: good neighbours with their true similarity.
 
-    The panel doubles until, on trial for some users, its neighbours reach the share `quality` of
-    the summed similarity that a far larger panel finds.
+    They reach the share `quality` of the exact neighbours' summed similarity. The panel doubles
+    until it beats that share by a margin for random users, who are as many as the margin needs.
     """
-    cells = _cells(pairs)
-    chosen = known_users(cells).orderBy(F.xxhash64("user_id")).limit(TRIAL_USERS)
-    trial = materialize(cells.join(F.broadcast(chosen), "user_id"))
+    if not 0 < quality < 1:
+        raise ValueError(f"quality must lie between 0 and 1, not {quality}")
+    margin, cells = (1 - quality) / 3, _cells(pairs)
+    shuffled = known_users(cells).orderBy(F.xxhash64("user_id"))
+    chosen = materialize(shuffled.limit(sample_size(margin)))
+    trial = materialize(cells.join(chosen, "user_id"))
 
     def neighbors(readers: DataFrame, size: int) -> DataFrame:
         panels = first_n(cells, ["article_id"], [F.desc("read"), "user_id"], size)
         return _with_true_similarity(_shortlists(readers, panels, n), cells)
 
-    def on_trial(size: int) -> int:
-        return neighbors(trial, size).agg(F.sum("similarity")).first()[0] or 0
+    def total(found: DataFrame) -> int:
+        return found.agg(F.sum("similarity")).first()[0] or 0
 
-    def good_enough(size: int) -> bool:
-        sizes = [size, size * TRIAL_PANEL_FACTOR]
-        found, possible = for_each_key(pairs.sparkSession, sizes, on_trial).values()
-        return found >= min(quality, 1) * possible
-
-    size = max(FIRST_PANEL, n + 1)
-    while not good_enough(size):
+    size, needed = 2 * n, (quality + margin) * total(similar_users(pairs, n, users=chosen))
+    while total(neighbors(trial, size)) < needed:
         size *= 2
     ranked = first_n(neighbors(cells, size), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity")

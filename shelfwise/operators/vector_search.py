@@ -6,6 +6,8 @@ worst score on its list. Inside a cell, queries meet targets in tiles of bounded
 nothing but each query's best few.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.arrays import to_lists, to_matrix, true_positions
-from shelfwise.functions.ordering import DEFAULT_SEED, SCORE_SCALE, best_score_first
+from shelfwise.functions.ordering import DEFAULT_SEED, SCORE_SCALE, TIE_MARGIN, best_score_first
+from shelfwise.functions.sampling import sample_size
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.copies import Search, search_once_per_value
 from shelfwise.plans.joins import Tiles
@@ -25,25 +28,15 @@ from shelfwise.plans.ranking import first_n, require_positive
 
 # A shorter vector counts as zero, and has cosine 0 with everything.
 ZERO_LENGTH = 1e-9
-# Scores this close to the worst on a list may still tie with it.
-TIE_MARGIN = 2 / SCORE_SCALE
 
 # A task gets a tile of queries by targets, and multiplies it in strips that fit the cache.
 TILE_HEIGHT = 2048
 TILE_WIDTH = 8192
 ROWS_PER_PRODUCT = 64
 
-# Exact searches. Under MIN_CELLS, cells are too wide for their ceilings to rule any of them out.
-CELL_SIZE = 2048
-MIN_CELLS = 16
-MAX_CELLS = 4096
+# Each band of lengths holds this many times as many vectors as the band before it.
 BAND_GROWTH = 4
 
-# The approximate search gains from finer cells.
-PROBED_CELL_SIZE = 512
-MIN_PROBED_CELLS = 32
-CALIBRATION_QUERIES = 256
-
 
 def vector_length(vector: str) -> Column:
     """The Euclidean length of an array of doubles."""
@@ -66,45 +59,43 @@ def nearest_by_cosine(
     """
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        cells = targets.count() // CELL_SIZE
-        axes = _cell_axes(targets, cells if cells >= MIN_CELLS else 1)
-        targets = targets.withColumn("cell", _closest_cells(axes, 1)[0])
-        queries = queries.withColumn("cells", _closest_cells(axes, 1))
-        reach = _cells_in_reach(axes) if len(axes) > 1 else None
-        return _search_cells(queries, targets, n + 1, reach)
+        axes = _cell_axes(targets, math.isqrt(targets.count()) // 4)
+        targets = _in_cells(targets, axes)
+        queries = materialize(queries.withColumn("cells", _closest_cells(axes, 1)))
+        return _search_cells(queries, targets, n + 1, _cells_in_reach(axes, targets))
 
     return _among_unit_vectors(vectors, n, search, wanted)
 
 
 def nearest_by_cosine_approx(
-    vectors: DataFrame, n: int = LIST_SIZE, recall: float = 0.88
+    vectors: DataFrame, n: int = LIST_SIZE, recall: float = 0.85
 ) -> DataFrame:
     """`nearest_by_cosine` from each query's closest cells only. The scores are true cosines.
 
     How many cells it takes to find the share `recall` of the true neighbours depends on the data,
-    so it is measured on a few queries that are answered exactly. Their answers also show which
-    cosines are too low to be worth sending back from any cell but a query's own.
+    so it is measured on random queries that are answered exactly. They must do better than `recall`
+    by a margin, and are as many as that margin needs.
     """
+    if recall == 1:
+        return nearest_by_cosine(vectors, n)
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, not {recall}")
+    margin = (1 - recall) / 3
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        size = targets.count()
-        fewest = min(int(size**0.5), MIN_PROBED_CELLS)
-        axes = _cell_axes(targets, max(size // PROBED_CELL_SIZE, fewest))
-        targets = materialize(targets.withColumn("cell", _closest_cells(axes, 1)[0]))
-        trial = queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
-        trial = materialize(trial.withColumn("cells", _closest_cells(axes, len(axes))))
-        probes, floor = (
-            _search_cells(trial, targets, n + 1)
+        axes = _cell_axes(targets, math.isqrt(targets.count()))
+        targets = _in_cells(targets, axes)
+        queries = materialize(queries.withColumn("cells", _closest_cells(axes, 1)))
+        trial = materialize(queries.orderBy(F.xxhash64("id")).limit(sample_size(margin)))
+        (probes,) = (
+            _search_cells(trial, targets, n + 1, _cells_in_reach(axes, targets))
             .where("id != other")
-            .join(trial.select("id", "cells"), "id")
+            .join(trial.select("id", _closest_cells(axes, len(axes)).alias("cells")), "id")
             .join(targets.select("other", "cell"), "other")
-            .agg(F.percentile_approx(F.expr("array_position(cells, cell)"), recall), F.min("score"))
+            .agg(F.ceil(F.percentile(F.expr("array_position(cells, cell)"), recall + margin)))
             .first()
         )
-        queries = materialize(queries.withColumn("cells", _closest_cells(axes, probes or 1)))
-        away = F.when(F.col("cell") != F.col("cells")[0], F.lit(floor))
-        visits = _visits(queries).withColumn("floor", F.coalesce(away, F.lit(-np.inf)))
-        return _best(_match(visits, targets), n + 1)
+        return _search_cells(queries, targets, n + 1, _closest_cells(axes, probes or 1))
 
     return _among_unit_vectors(vectors, n, search)
 
@@ -118,14 +109,13 @@ def largest_products(
     are bands of length, because a product is at most the product of the two lengths.
     """
     require_positive(n=n)
-    size, band, shares = targets.count(), CELL_SIZE, []
-    while band * BAND_GROWTH < size:
+    # The first band is just wide enough to give most queries a floor that rules out the others.
+    size, band, shares = targets.count(), n * BAND_GROWTH**2, []
+    while band < size:
         shares.append(1 - band / size)
         band *= BAND_GROWTH
-    targets, ceilings = targets.withColumn("length", vector_length("vector")), []
-    if shares:
-        targets = materialize(targets)
-        ceilings = targets.approxQuantile("length", shares, 1e-5)
+    targets = materialize(targets.withColumn("length", vector_length("vector")))
+    ceilings = targets.approxQuantile("length", shares, 1e-5) if shares else []
 
     def bands_above(length: Column, scale: Column) -> Column:
         return sum(((ceiling * scale >= length).cast("int") for ceiling in ceilings), F.lit(0))
@@ -135,7 +125,7 @@ def largest_products(
     queries = queries.withColumns(
         {"depth": F.lit(n), "cells": F.array(F.lit(0)), "length": vector_length("vector")}
     )
-    return _search_cells(queries, targets, n, reach if ceilings else None, excluded)
+    return _search_cells(queries, targets, n, reach, excluded)
 
 
 def _among_unit_vectors(
@@ -156,50 +146,74 @@ def _among_unit_vectors(
 
 def _cell_axes(targets: DataFrame, cells: int) -> np.ndarray:
     """Unit directions, one per cell. A vector belongs to the cell whose axis is closest."""
-    if cells < 2:
+    if targets.isEmpty():
         return np.zeros((1, 0))
     features = targets.select(array_to_vector("vector").alias("features"))
-    kmeans = KMeans(k=min(cells, MAX_CELLS), maxIter=5, initMode="random", seed=DEFAULT_SEED)
+    kmeans = KMeans(k=max(cells, 2), maxIter=5, initMode="random", seed=DEFAULT_SEED)
     centres = np.array(kmeans.fit(features).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(ZERO_LENGTH)
 
 
 def _closest_cells(axes: np.ndarray, count: int) -> Column:
-    if len(axes) == 1:
-        return F.array(F.lit(0))
-
     @F.arrow_udf("array<int>")
     def closest(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(-to_matrix(vectors) @ axes.T, axis=1, kind="stable")
-        return to_lists(order[:, :count].astype(np.int32))
+        orders = [
+            np.argsort(-strip @ axes.T, axis=1, kind="stable")[:, :count].astype(np.int32)
+            for strip in _strips(to_matrix(vectors))
+        ]
+        return to_lists(np.vstack(orders))
 
     return closest("vector")
 
 
-def _cells_in_reach(axes: np.ndarray) -> Column:
-    """The cells that may hold a cosine of `floor` or more with a unit `vector`.
+def _in_cells(targets: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Add each target's `cell`, and as `along` its cosine with that cell's axis."""
+
+    @F.arrow_udf("cell int, along double")
+    def home(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        cells = np.concatenate([(strip @ axes.T).argmax(axis=1) for strip in _strips(matrix)])
+        fields = [cells.astype(np.int32), np.einsum("ij,ij->i", matrix, axes[cells])]
+        return pa.StructArray.from_arrays(fields, ["cell", "along"])
+
+    placed = targets.withColumn("home", home("vector"))
+    return materialize(placed.select(*targets.columns, "home.*"))
+
+
+def _cells_in_reach(axes: np.ndarray, targets: DataFrame) -> Column:
+    """The cells of `targets` that may hold a cosine of `floor` or more with a unit `vector`.
 
-    Another cell lies wholly beyond the plane halfway between its axis and that of the vector's own
-    cell, so the angle to that plane bounds the cosine.
+    Two angles bound that cosine: the angle to the plane halfway between the cell's axis and that of
+    the vector's own cell, and the angle to the cell's axis less the cell's radius.
     """
+    radii, squares = np.zeros(len(axes)), (axes**2).sum(axis=1)
+    for cell, along in targets.groupBy("cell").min("along").collect():
+        radii[cell] = np.arccos(max(along - TIE_MARGIN, -1))
+
+    def ceilings(vectors: np.ndarray) -> np.ndarray:
+        along = (vectors @ axes.T).clip(-1, 1)
+        home = along.argmax(axis=1)
+        gaps = np.sqrt((squares[home, None] + squares - 2 * axes[home] @ axes.T).clip(1e-6))
+        to_plane = np.arcsin(((along.max(axis=1, keepdims=True) - along) / gaps).clip(0, 1))
+        return np.cos(np.maximum(to_plane, np.arccos(along) - radii))
 
     @F.arrow_udf("array<int>")
     def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        along = to_matrix(vectors) @ axes.T
-        home, squares = along.argmax(axis=1), (axes**2).sum(axis=1)
-        gaps = np.sqrt((squares[home, None] + squares - 2 * axes[home] @ axes.T).clip(1e-6))
-        sines = (along.max(axis=1, keepdims=True) - along) / gaps
-        ceilings = np.sqrt((1 - sines**2).clip(0))
-        return true_positions(ceilings >= floors.to_numpy()[:, None] - TIE_MARGIN)
+        strips = zip(_strips(to_matrix(vectors)), _strips(floors.to_numpy()[:, None] - TIE_MARGIN))
+        return true_positions(np.vstack([ceilings(strip) >= floor for strip, floor in strips]))
 
     return in_reach("vector", "floor")
 
 
+def _strips(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1)
+
+
 def _search_cells(
     queries: DataFrame,
     targets: DataFrame,
     n: int,
-    reach: Column | None = None,
+    reach: Column,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Search each query's `cells`, then those that `reach` names given the `floor` found there.
@@ -207,17 +221,15 @@ def _search_cells(
     A query gets its `depth` best targets, and no depth exceeds `n`.
     """
     no_floor = F.lit(-np.inf)
-    found = _best(_match(_visits(queries).withColumn("floor", no_floor), targets, excluded), n)
-    if reach is not None:
-        found = materialize(found)
-        further = materialize(
-            queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
-            .withColumn("floor", F.coalesce("score", no_floor))
-            .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
-        )
-        more = _match(_visits(further), targets, excluded)
-        found = _best(found.drop("rank").unionByName(more), n)
-    return found.drop("depth")
+    first = _match(_visits(queries).withColumn("floor", no_floor), targets, excluded)
+    found = materialize(_best(first, n))
+    further = materialize(
+        queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
+        .withColumn("floor", F.coalesce("score", no_floor))
+        .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
+    )
+    more = _match(_visits(further), targets, excluded)
+    return _best(found.drop("rank").unionByName(more), n).drop("depth")
 
 
 def _visits(queries: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 512
 # Ranks up to 2 ** FIRST_PAGE_BITS share a page; every later page is twice as long as the last.
 FIRST_PAGE_BITS = 5
+# Of a list that all requests read, this many entries are broadcast.
+BROADCAST_RANKS = 1024
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -68,19 +70,27 @@ def join_prefix(
 ) -> DataFrame:
     """Give each request the first `length` rows of the ranked list under its keys.
 
-    Lists are joined by page, so a request costs what it takes and not what the list holds.
+    Lists are joined by page, so a request costs what it takes and not what the list holds. Without
+    keys all requests would crowd on the first pages, so those are sent to the requests instead.
     """
 
     def page(place: Column) -> Column:
         bits = F.ceil(F.log2(F.greatest(place, F.lit(1))))
         return F.greatest(bits - FIRST_PAGE_BITS, F.lit(0)).cast("int")
 
-    return (
-        requests.withColumn("_page", each_of(page(length) + 1))
-        .join(ranked.withColumn("_page", page(F.col(rank))), [*keys, "_page"])
-        .where(F.col(rank) <= length)
-        .drop("_page")
-    )
+    def joined(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        return (
+            asking.withColumn("_page", each_of(page(length) + 1))
+            .join(offered.withColumn("_page", page(F.col(rank))), [*keys, "_page"])
+            .where(F.col(rank) <= length)
+            .drop("_page")
+        )
+
+    if keys:
+        return joined(requests, ranked)
+    early = F.col(rank) <= BROADCAST_RANKS
+    deep = joined(requests.where(length > BROADCAST_RANKS), ranked.where(~early))
+    return joined(requests, F.broadcast(ranked.where(early))).union(deep)
 
 
 class Tiles:

@@ -20,7 +20,7 @@ def test_sparse_rows_behave_like_the_dense_matrix(dense):
     products = dense @ dense.T
     assert np.array_equal(rows.as_columns(range(len(dense)), dense.shape[1]), dense.T)
     assert np.array_equal(rows @ dense.T, products)
-    by_column = SparseColumns(rows)
-    assert np.array_equal([by_column.dot(*rows.row(i)) for i in range(len(dense))], products)
+    found = [pair for block in SparseColumns(rows).products(rows) for pair in zip(*block)]
+    assert found == [(i, j, products[i, j]) for i, j in np.argwhere(filled @ filled.T)]
     assert np.array_equal(rows.squared_norms, products.diagonal())
     assert true_positions(filled).to_pylist() == [np.flatnonzero(row).tolist() for row in filled]

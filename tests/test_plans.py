@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import joins, ranking
 from shelfwise.plans.concurrency import concurrently
+from shelfwise.plans.depths import by_depth
 from shelfwise.plans.lineage import (
     materialize,
     materialize_all,
@@ -87,11 +88,17 @@ def test_salted_join_equals_the_plain_join(spark, monkeypatch):
 
 
 def test_join_prefix_takes_exactly_the_asked_length_across_pages(spark):
-    lengths = [0, 1, 32, 33, 64, 65, 2**31 - 1]
+    lengths = [0, 1, 32, 33, 64, 65, 1024, 1025, 2**31 - 1]
     requests = small_table(spark, [(n,) for n in lengths], "n int")
-    ranked = spark.range(1, 101).toDF("rank")
+    ranked = spark.range(1, 1101).toDF("rank")
     joined = joins.join_prefix(requests, ranked, [], F.col("n"))
-    assert rows_of(joined) == [(n, rank + 1) for n in lengths for rank in range(min(n, 100))]
+    assert rows_of(joined) == [(n, rank + 1) for n in lengths for rank in range(min(n, 1100))]
+
+
+def test_one_very_long_request_does_not_deepen_the_others(spark):
+    requests = small_table(spark, [(1,), (10,), (50,), (10**6,)], "n int")
+    served = by_depth(requests, "n", lambda some, depth: some.withColumn("depth", F.lit(depth)))
+    assert rows_of(served) == [(1, 50), (10, 50), (50, 50), (10**6, 10**6)]
 
 
 def test_steps_are_written_to_the_shared_folder_and_removed_after_their_block(spark):

@@ -29,8 +29,19 @@ def space(spark):
     return title_space(spark, [*titles, "the", ""])
 
 
+@pytest.fixture(scope="module")
+def large_space(spark):
+    rng = random.Random(3)
+    topics = [[f"t{topic}w{word}" for word in range(30)] for topic in range(6)]
+    return title_space(spark, [" ".join(rng.sample(topics[i % 6], 5)) for i in range(9000)])
+
+
 @pytest.fixture(scope="module")
 def dense(space) -> np.ndarray:
+    return dense_vectors(space)
+
+
+def dense_vectors(space: tfidf.TitleSpace) -> np.ndarray:
     vectors = np.zeros((space.articles, space.vocabulary.count()))
     for row, (_, terms, raw, length) in zip(vectors, rows_of(space.vectors)):
         row[terms] = np.array(raw) / length
@@ -67,6 +78,29 @@ def test_short_and_long_titles_find_each_other(space, dense, monkeypatch):
     assert rows_of(found, "article_id", "rank", "similar_id") == expected
 
 
+@pytest.mark.parametrize("words", [12, 30])
+def test_long_titles_are_found_exactly_without_scoring_all_pairs(spark, monkeypatch, words):
+    rng, scored, cosines_of = random.Random(words), [], title_search._cosines
+
+    def counting(couples, *cells):
+        scored.append(couples.count())
+        return cosines_of(couples, *cells)
+
+    def title(topic: int) -> str:
+        own = rng.sample([f"t{topic}w{word}" for word in range(words)], words * 2 // 3)
+        return " ".join(own + rng.sample([f"common{word}" for word in range(12)], words // 3))
+
+    monkeypatch.setattr(title_search, "_cosines", counting)
+    space = title_space(spark, [title(i % 25) for i in range(600)])
+    cosines, expected = dense_vectors(space) @ dense_vectors(space).T, []
+    for i, row in enumerate(cosines):
+        closest = [j for j in brute_force.best_first(row) if j != i][:10]
+        expected += [(f"a{i:03}", rank, f"a{j:03}") for rank, j in enumerate(closest, 1)]
+    found = title_search.closest_titles(space.vectors, space.vectors)
+    assert rows_of(found, "article_id", "rank", "similar_id") == expected
+    assert sum(scored) < 0.1 * np.count_nonzero(cosines)
+
+
 def test_a_title_that_is_a_hair_longer_still_wins_the_tie_by_id(spark):
     schema = "article_id string, terms array<int>, raw array<double>, length double"
     query = small_table(spark, [("q", [0], [1.0], 1.0)], schema)
@@ -75,10 +109,8 @@ def test_a_title_that_is_a_hair_longer_still_wins_the_tie_by_id(spark):
     assert rows_of(title_search.closest_titles(query, targets, 1), "similar_id") == [("a",)]
 
 
-def test_fits_from_a_small_sample_settle_on_all_points_in_any_partitioning(
-    points, dense, monkeypatch
-):
-    fits = kmeans.fit_kmeans(points, [PLANTED, 9], starts=4, start_sample=60)
+def test_fits_settle_alike_in_any_partitioning(points, dense, monkeypatch):
+    fits = kmeans.fit_kmeans(points, [PLANTED, 9], starts=4)
     for fit in fits:
         labels = labels_of(fit, dense)
         np.testing.assert_allclose(
@@ -90,10 +122,34 @@ def test_fits_from_a_small_sample_settle_on_all_points_in_any_partitioning(
     assert (planted == planted[0]).all() and len(set(planted[0])) == PLANTED
 
     monkeypatch.setattr(kmeans, "MERGE_FAN_IN", 1)
-    (again,) = kmeans.fit_kmeans(points.coalesce(2), [9], starts=4, start_sample=60)
+    (again,) = kmeans.fit_kmeans(points.coalesce(2), [9], starts=4)
     assert np.array_equal(again.means(), fits[1].means())
 
 
+def test_all_starts_come_to_rest_on_a_large_catalogue(large_space, monkeypatch):
+    settled, settle = [], kmeans._settle
+    monkeypatch.setattr(kmeans, "_settle", lambda *given: settled.extend(settle(*given)) or settled)
+    points = materialize(tfidf.distinct_vectors(large_space.vectors).repartition(3))
+    (best,) = kmeans.fit_kmeans(points, [6])
+
+    dense = dense_vectors(large_space)
+    assert points.count() > 8192 and len(settled) == 10
+    for fit in settled:
+        means = brute_force.cluster_means(dense, labels_of(fit, dense))
+        np.testing.assert_allclose(fit.means().T, means, atol=1e-3)
+    assert best.inertia == min(fit.inertia for fit in settled)
+    assert best.sizes.tolist() == [1500] * 6
+
+
+def test_an_estimated_silhouette_keeps_its_error(large_space):
+    labelled = large_space.vectors.selectExpr("*", "int(substr(article_id, 2)) % 3 AS label")
+    points = materialize(tfidf.distinct_vectors(labelled, "label"))
+    exact = rows_of(silhouette.silhouette_by_label(labelled, "label"))
+    estimate = rows_of(silhouette._estimate(points, 0.003))
+    assert estimate != exact
+    np.testing.assert_allclose(estimate, exact, atol=0.003)
+
+
 def test_an_empty_cluster_is_refilled(points, dense):
     means = np.column_stack([dense.mean(axis=0), np.full(dense.shape[1], 9.0)])
     start = kmeans.Fit.from_means(means, np.ones(2))
@@ -115,9 +171,8 @@ def test_silhouettes_are_exact_across_tiles_and_close_with_few_peers(
     assert silhouette.silhouettes_of_fits(points, fits, 200) == pytest.approx(exact, abs=0.01)
 
     labelled = space.vectors.withColumn("slot", kmeans.nearest_mean(fits[1])["slot"])
-    for peers, error in ((None, 1e-9), (30, 0.01)):
-        scores = silhouette.silhouette_by_label(labelled, "slot", peers)
-        assert scores.first().overall_silhouette == pytest.approx(exact[1], abs=error)
+    scores = silhouette.silhouette_by_label(labelled, "slot")
+    assert scores.first().overall_silhouette == pytest.approx(exact[1], abs=1e-9)
 
 
 @pytest.mark.parametrize("titles", [["aa bb", "aa aa aa bb bb bb"] * 5, ["the"] * 10])
