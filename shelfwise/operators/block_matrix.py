@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import SparseRows, flat, to_lists
+from shelfwise.functions.arrays import GOLDEN, SparseRows, flat, scramble, to_lists
 from shelfwise.operators.matrix import pair_counts
 from shelfwise.plans.joins import one_of, shuffle_partitions
 from shelfwise.plans.lineage import materialize, materialize_all
@@ -36,9 +36,14 @@ _BASIS = "block int, basis binary, image binary, products array<double>"
 class Basis:
     """A matrix V with a row per article and its image Z = XᵀXV, with VᵀV, VᵀZ and ZᵀZ."""
 
-    blocks: DataFrame
+    table: DataFrame
     products: np.ndarray
 
+    @property
+    def blocks(self) -> DataFrame:
+        """V and Z, block by block."""
+        return self.table.drop("products")
+
 
 class BlockMatrix:
     """X, from its distinct pairs. By default the number of `blocks` follows their number."""
@@ -56,16 +61,21 @@ class BlockMatrix:
                 "link_article": F.when(F.col("read").isNull(), F.col("article_id")),
             }
         )
-        self._users, self._named_articles = materialize_all(
-            self._wire(cells, "user", "article").drop("members"),
-            self._wire(cells, "article", "user"),
+        self._named_users, self._named_articles = materialize_all(
+            self._wire(cells, "user", "article"), self._wire(cells, "article", "user")
         )
+        self._users = self._named_users.drop("members")
         self._articles = self._named_articles.drop("members")
 
     def random_basis(self, width: int, seed: int) -> Basis:
-        """Xᵀ times a random matrix, which spans no more than the rows of X do."""
+        """Xᵀ times a random matrix, which spans no more than the rows of X do.
+
+        A user's random row is a hash of their id, so it is the same in any layout of blocks.
+        """
+        hashes = F.transform("members", lambda user: F.xxhash64(user, F.lit(seed)))
+        users = self._named_users.withColumn("members", hashes)
         empty_inbox = self._users.select("block").toDF("block")
-        parcels = self._at(self._users, empty_inbox, partial(_send_random, width, seed))
+        parcels = self._at(users, empty_inbox, partial(_send_random, width))
         return self._land(self._step(parcels, width, None), width)
 
     def filtered(
@@ -80,9 +90,12 @@ class BlockMatrix:
         return self._land(parcels, width)
 
     def eigenvectors(self, basis: Basis, mix: np.ndarray, values: np.ndarray) -> DataFrame:
-        """`(article_id, factors)`: the rows of V times a `mix` that gives eigenvectors of XᵀX."""
+        """`(article_id, factors, fades)`: the rows of V times a `mix` that gives eigenvectors.
+
+        An exact row would reproduce itself under XᵀX; one that `fades` loses half of its length.
+        """
         name_rows = partial(_name_rows, mix, values)
-        schema = "article_id string, factors array<double>"
+        schema = "article_id string, factors array<double>, fades boolean"
         return self._at(self._named_articles, basis.blocks, name_rows, schema)
 
     def _step(self, parcels: DataFrame, width: int, root: float | None) -> DataFrame:
@@ -93,7 +106,7 @@ class BlockMatrix:
         blocks = materialize(self._at(self._articles, parcels, partial(_keep, width), _BASIS))
         totals = blocks.select(F.posexplode("products")).groupBy("pos").sum("col").toArrow()
         products = totals.sort_by("pos")["sum(col)"].to_numpy().reshape(3, width, width)
-        return Basis(blocks.drop("products"), products)
+        return Basis(blocks, products)
 
     def _at(
         self, side: DataFrame, inbox: DataFrame, work: Callable, schema: str = _PARCELS
@@ -173,9 +186,10 @@ def _number_links(ends: pa.Table) -> pa.Table:
     return pa.table({"block": ends["block"][:1], **lists, "members": members})
 
 
-def _send_random(width: int, seed: int, block: _Block, _: pa.Table) -> pa.Table:
-    random = np.random.default_rng([seed, block.number])
-    return block.send(random.standard_normal((block.height, width)))
+def _send_random(width: int, block: _Block, _: pa.Table) -> pa.Table:
+    users = flat(block.wiring["members"]).view(np.uint64)
+    draws = scramble(users[:, None] + GOLDEN * np.arange(width, dtype=np.uint64))
+    return block.send(draws.view(np.int64) / 2**63)
 
 
 def _send_mixed(
@@ -215,11 +229,9 @@ def _keep(width: int, block: _Block, inbox: pa.Table) -> pa.Table:
 
 def _name_rows(mix: np.ndarray, values: np.ndarray, block: _Block, held: pa.Table) -> pa.Table:
     rows, image = (block.own_rows(held[name], len(mix)) @ mix for name in ("basis", "image"))
-    # A true row reproduces itself under XᵀX. One that fades belongs to an article outside all
-    # components, and is only what is left of the random start.
-    rows[np.linalg.norm(image / values, axis=1) < np.linalg.norm(rows, axis=1) / 2] = 0
+    fades = np.linalg.norm(image / values, axis=1) < np.linalg.norm(rows, axis=1) / 2
     ids = pc.list_flatten(block.wiring["members"])
-    return pa.table({"article_id": ids, "factors": to_lists(rows)})
+    return pa.table({"article_id": ids, "factors": to_lists(rows), "fades": fades})
 
 
 def _incidence(rows: np.ndarray, columns: np.ndarray) -> SparseRows:

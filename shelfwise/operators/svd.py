@@ -13,9 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import DEFAULT_SEED
 from shelfwise.operators.block_matrix import Basis, BlockMatrix
+from shelfwise.operators.graph import connected_components
+from shelfwise.plans.joins import lookup
+from shelfwise.plans.lineage import materialize, release
 from shelfwise.plans.ranking import require_positive
 
 logger = logging.getLogger(__name__)
@@ -23,7 +27,7 @@ logger = logging.getLogger(__name__)
 SPARE_COMPONENTS = 50
 # A component has converged when its residual is below this share of its eigenvalue.
 TOLERANCE = 1e-2
-MAX_CYCLES = 20
+MAX_CYCLES = 100
 MAX_DEGREE = 6
 # Directions of a basis that are thinner than this, in squared length, lie beyond the rank of X.
 RANK_CUTOFF = 1e-13
@@ -55,7 +59,7 @@ def truncated_svd(
     """The leading singular values of non-empty pairs, and `(article_id, factors)`.
 
     Factors are the entries of the right singular vectors, unscaled. There are fewer than `rank`
-    if the matrix has fewer non-zero singular values.
+    if the matrix has fewer non-zero singular values. Failure to converge raises `RuntimeError`.
     """
     require_positive(rank=rank)
     matrix, width = BlockMatrix(pairs, blocks), rank + SPARE_COMPONENTS
@@ -69,13 +73,34 @@ def truncated_svd(
         precision = np.float32 if narrow else np.float64
         estimate = _rayleigh_ritz(matrix.filtered(best.basis, best.mix, roots, precision))
         if estimate.thickness >= MIN_THICKNESS or len(roots) == 1:
-            best = estimate
+            best, estimate = estimate, best
         else:
             max_degree = len(roots) - 1
-    else:
-        logger.warning("the SVD stopped with a relative residual of %.2g", best.error(rank))
+        release(estimate.basis.table)
+    if best.error(rank) > TOLERANCE:
+        raise RuntimeError(f"the SVD did not converge: its residual is {best.error(rank):.2g}")
     values = best.values[:rank]
-    return np.sqrt(values), matrix.eigenvectors(best.basis, best.mix[:, :rank], values)
+    factors = materialize(matrix.eigenvectors(best.basis, best.mix[:, :rank], values))
+    release(best.basis.table)
+    return np.sqrt(values), _without_islands(factors, pairs).select("article_id", "factors")
+
+
+def _without_islands(factors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Zero the factors of each separate audience in which all rows fade.
+
+    No leading component lives there, so they are only what is left of the random start. A row that
+    fades but is connected to any that does not, however weakly, is kept.
+    """
+    faded = factors.where("fades").select("article_id")
+    if faded.isEmpty():
+        return factors
+    readers = pairs.join(faded, "article_id").groupBy("user_id").agg(F.min("article_id").alias("a"))
+    links = lookup(pairs, readers, "user_id").selectExpr("a", "article_id AS b")
+    groups = connected_components(links).withColumnRenamed("node", "article_id")
+    kept = groups.join(faded, "article_id", "left_anti").selectExpr("component", "true AS kept")
+    zeros = F.expr("if(fades AND kept IS NULL, array_repeat(0D, size(factors)), factors)")
+    marks = groups.join(kept.distinct(), "component")
+    return factors.join(marks, "article_id", "left").withColumn("factors", zeros)
 
 
 def _rayleigh_ritz(basis: Basis) -> _Estimate:

@@ -23,10 +23,23 @@ def best_five(scores: np.ndarray) -> list[tuple]:
 
 @pytest.fixture
 def small_cells(monkeypatch):
-    for name, size in dict(CELL_SIZE=25, MIN_CELLS=2, TILE_HEIGHT=60, TILE_WIDTH=40).items():
+    for name, size in dict(TILE_HEIGHT=60, TILE_WIDTH=40).items():
         monkeypatch.setattr(vector_search, name, size)
 
 
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """How many query-target products each pass of a search computes."""
+    counts, match = [], vector_search._match
+
+    def counting(visits, targets, excluded):
+        counts.append(visits.select("cell").join(targets.select("cell"), "cell").count())
+        return match(visits, targets, excluded)
+
+    monkeypatch.setattr(vector_search, "_match", counting)
+    return counts
+
+
 def test_svd_across_blocks_with_a_hot_article_a_crawler_and_an_island(spark):
     random = np.random.default_rng(0)
     pairs = [
@@ -42,6 +55,30 @@ def test_svd_across_blocks_with_a_hot_article_a_crawler_and_an_island(spark):
     assert not v[exact.articles["island"]].any()
 
 
+def test_weakly_linked_articles_keep_their_vectors_in_any_layout_of_blocks(spark):
+    random = np.random.default_rng(1)
+    pairs = [(u, f"a{u % 4 * 30 + a}") for u in range(400) for a in random.integers(30, size=5)]
+    pairs += [(500, "a0"), (500, "far1"), (501, "far1"), (501, "far2")]
+    exact = brute_force.DenseMatrix(pairs)
+    expected = brute_force.unit(exact.v[:, :4]) @ brute_force.unit(exact.v[:, :4]).T
+    cosines = []
+    for blocks in (1, 3):
+        _, factors = svd.truncated_svd(pairs_table(spark, pairs), 4, blocks=blocks)
+        unit = brute_force.unit(np.array([row[1] for row in rows_of(factors)]))
+        cosines.append(unit @ unit.T)
+    assert cosines[0].diagonal() == pytest.approx(1)
+    assert abs(cosines[0] - expected).mean() < 0.02
+    np.testing.assert_allclose(*cosines, atol=1e-4)
+
+
+def test_an_svd_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_CYCLES", 0)
+    cells = np.random.default_rng(0).integers(200, size=(900, 2)).tolist()
+    pairs = [(u, f"a{a}") for u, a in cells]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        svd.truncated_svd(pairs_table(spark, pairs), 5)
+
+
 def test_a_filter_that_stretches_too_far_is_redone(spark, monkeypatch):
     monkeypatch.setattr(svd, "MAX_STRETCH", 1e30)
     random = np.random.default_rng(3)
@@ -62,7 +99,7 @@ def test_components_beyond_the_rank_explain_nothing(spark, store):
     assert latent.choose_rank(curve) == latent.RankChoice(4, 2, pytest.approx(1), True)
 
 
-def test_cosine_search_skips_cells_without_missing_a_neighbour(spark, small_cells):
+def test_cosine_search_skips_cells_without_missing_a_neighbour(spark, small_cells, scored):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(12, 5)).repeat(25, axis=0) + random.normal(0, 0.4, (300, 5))
     vectors[:20], vectors[20:23] = vectors[0], 0
@@ -70,6 +107,17 @@ def test_cosine_search_skips_cells_without_missing_a_neighbour(spark, small_cell
     np.fill_diagonal(cosines, -np.inf)
     found = vector_search.nearest_by_cosine(vector_table(spark, vectors, "id"), 5)
     assert rows_of(found, "id", "rank", "other") == best_five(cosines)
+    assert sum(scored) < 0.7 * len(vectors) ** 2
+
+
+def test_approximate_search_keeps_its_recall_on_a_part_of_the_pairs(spark, scored):
+    vectors = np.random.default_rng(4).normal(size=(4000, 8))
+    cosines = brute_force.unit(vectors) @ brute_force.unit(vectors).T
+    np.fill_diagonal(cosines, -np.inf)
+    found = vector_search.nearest_by_cosine_approx(vector_table(spark, vectors, "id"), 5)
+    exact = {(i, j) for i, _, j in best_five(cosines)}
+    assert 0.85 <= len(exact & set(rows_of(found, "id", "other"))) / len(exact) < 1
+    assert sum(scored[2:]) < 0.1 * len(vectors) ** 2
 
 
 def test_product_search_skips_short_vectors_and_excluded_ones(spark, small_cells):
