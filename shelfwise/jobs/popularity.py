@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog, cold_start, popularity, sketches
-from shelfwise.operators.matrix import new_users
+from shelfwise.operators.matrix import PAIR, new_users
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, read_table
 
@@ -27,11 +27,16 @@ def approx_article_readers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated readers per article in the log, and with the feed merged into stored sketches."""
-    stored = Store(spark, output_dir).table("reader_sketches")
-    if not stored.exists():
-        stored.replace(sketches.reader_sketches(read_log(spark, data_dir)))
-    fresh = sketches.reader_sketches(read_table(spark, data_dir, "view_feed"))
-    return sketches.merge_reader_sketches(stored.read(), fresh)
+    store, log = Store(spark, output_dir), read_log(spark, data_dir).select(*PAIR)
+    stored = store.table("reader_sketches")
+    store.build_once("sketches", [log], lambda: stored.replace(sketches.reader_sketches(log)))
+    return readers_with_feed(store, read_table(spark, data_dir, "view_feed"))
+
+
+def readers_with_feed(store: Store, feed: DataFrame) -> DataFrame:
+    """Merge a feed into the sketches that `approx_article_readers` stored. Needs no log."""
+    stored = store.table("reader_sketches").read()
+    return sketches.merge_reader_sketches(stored, sketches.reader_sketches(feed))
 
 
 def modal_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Answering live requests from stored lists, and tracking what their users read next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from shelfwise.functions.times import MICROSECONDS, microseconds, time_slot
 from shelfwise.operators import collaborative
 from shelfwise.operators.matrix import PAIR, known_users
 from shelfwise.operators.popularity import top_article_ids
@@ -11,11 +13,11 @@ from shelfwise.operators.requests import check_requests
 from shelfwise.plans.joins import join_prefix, lookup
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import running_totals
-from shelfwise.sources.store import Store
+from shelfwise.sources.store import PartedTable, Store
 from shelfwise.streaming.sinks import batch_writer
 
 # A view follows a request if it comes within the next hour.
-FOLLOW_MICROSECONDS = 3_600_000_000
+FOLLOW_MICROSECONDS = MICROSECONDS["hour"]
 
 
 class StoredLists:
@@ -29,23 +31,26 @@ class StoredLists:
         """Whether `refresh` has ever finished."""
         return self._personal.exists()
 
-    def refresh(self, log: DataFrame) -> None:
-        """Compute and store the lists. Running streams pick them up with their next batch."""
+    def refresh(self, log: DataFrame, users: DataFrame | None = None) -> None:
+        """Store the lists of `users`, or of all. Streams pick them up with their next batch."""
         self._popular.replace(top_article_ids(log))
         # A known user without candidates keeps one null row, and so does not count as unknown.
         readers = known_users(log.where("article_id IS NOT NULL"))
-        self._personal.replace(readers.join(collaborative.recommend(log), "user_id", "left"))
+        lists = collaborative.recommend(log, users=users)
+        self._personal.replace(readers.join(lists, "user_id", "left"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add `rank`, `article_id` and `source` to valid requests."""
         personal = self._personal.read().join(known_users(requests), "user_id", "left_semi")
         known = requests.join(personal, "user_id").where("rank <= top_n")
+        columns = [*requests.columns, "rank", "article_id", F.lit("neighbors").alias("source")]
         strangers = requests.join(personal, "user_id", "left_anti")
-        unknown = join_prefix(strangers, self._popular.read(), [], F.col("top_n"))
-        columns = [*requests.columns, "rank", "article_id"]
-        return known.select(*columns, F.lit("neighbors").alias("source")).union(
-            unknown.select(*columns, F.lit("popular"))
-        )
+        return known.select(*columns).unionByName(self.popular(strangers))
+
+    def popular(self, requests: DataFrame) -> DataFrame:
+        """`answer` as if every user were unknown."""
+        listed = join_prefix(requests, self._popular.read(), [], F.col("top_n"))
+        return listed.selectExpr(*requests.columns, "rank", "article_id", "'popular' AS source")
 
 
 def serve_requests(requests: DataFrame, lists: StoredLists, store: Store) -> DataStreamWriter:
@@ -75,19 +80,25 @@ def track_hits(
     Both are stored instead: a request as one watch on any article and one on each listed article.
     """
     valid, _ = check_requests(requests.where("user_id IS NOT NULL AND requested_at IS NOT NULL"))
-    asked = valid.select("request_id", "user_id", "top_n", _microseconds("requested_at"))
-    seen = feed.select("seq", *PAIR, _microseconds("viewed_at")).dropna().dropDuplicates(["seq"])
-    stored_watches, stored_views = store.table("request_watches"), store.table("request_views")
+    asked = valid.select("request_id", "user_id", "top_n", microseconds("requested_at").alias("at"))
+    seen = feed.select("seq", *PAIR, microseconds("viewed_at").alias("at"))
+    seen = seen.dropna().dropDuplicates(["seq"])
+    stored_watches, stored_views = (
+        store.parted_table(name, time_slot("at", "day"))
+        for name in ("request_watches", "request_views")
+    )
 
     def handle(events: DataFrame, number: int) -> None:
         new = events.where("request_id IS NOT NULL").select(*asked.columns)
         watches = lists.answer(new).unionByName(new, allowMissingColumns=True)
-        stored_watches.append(watches.drop("top_n", "source"), number)
-        stored_views.append(events.where("seq IS NOT NULL").select(*PAIR, "at"), number)
-
-        affected = materialize(_near(stored_watches.read(), events, hours=(-1, 0)))
-        views = _near(stored_views.read(), affected, hours=(0, 1))
-        store.table("request_outcomes").upsert(match_views(affected, views), ["request_id"], number)
+        watches = watches.drop("top_n", "source")
+        views = events.where("seq IS NOT NULL").select(*PAIR, "at")
+        stored_watches.append(watches, number)
+        stored_views.append(views, number)
+
+        affected = materialize(_near(stored_watches, watches.schema, events, hours=(-1, 0)))
+        outcomes = match_views(affected, _near(stored_views, views.schema, affected, hours=(0, 1)))
+        _outcome_table(store).upsert(outcomes, ["request_id"], number)
         stored_watches.compact()
         stored_views.compact()
 
@@ -98,7 +109,7 @@ def track_hits(
 def request_outcomes(store: Store) -> DataFrame:
     """`(request_id, following_views, best_rank, hit)`."""
     schema = "request_id bigint, following_views bigint, best_rank int, hit boolean"
-    return store.table("request_outcomes").read(schema)
+    return _outcome_table(store).read(schema)
 
 
 def match_views(watches: DataFrame, views: DataFrame) -> DataFrame:
@@ -129,21 +140,17 @@ def match_views(watches: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def _near(rows: DataFrame, anchors: DataFrame, hours: tuple[int, int]) -> DataFrame:
+def _outcome_table(store: Store) -> PartedTable:
+    return store.bucketed_table("request_outcomes", "request_id")
+
+
+def _near(
+    table: PartedTable, schema: StructType, anchors: DataFrame, hours: tuple[int, int]
+) -> DataFrame:
     """The rows of an anchor's user whose clock hour is within `hours` of the anchor's."""
-    hour = F.expr(f"(at - pmod(at, {FOLLOW_MICROSECONDS})) div {FOLLOW_MICROSECONDS}")
-    first, last = anchors.agg(F.min(hour), F.max(hour)).fillna(0).first()
-    # The literal range reaches the scan, which then skips the files of other times.
-    in_range = F.col("at").between(
-        (first + hours[0]) * FOLLOW_MICROSECONDS, (last + hours[1] + 1) * FOLLOW_MICROSECONDS
-    )
+    hour = time_slot("at", "hour")
     nearby = F.explode(F.sequence(hour + hours[0], hour + hours[1])).alias("hour")
     slots = anchors.select("user_id", nearby).distinct()
-    return lookup(rows.where(in_range).withColumn("hour", hour), slots, slots.columns).drop("hour")
-
-
-def _microseconds(clock_time: str) -> Column:
-    """A zoneless time as `at`, by arithmetic that the session's time zone cannot touch."""
-    hours = F.unix_date(F.col(clock_time).cast("date")).cast("long") * 24 + F.hour(clock_time)
-    in_minute = (F.extract(F.lit("SECOND"), clock_time) * 1_000_000).cast("long")
-    return ((hours * 60 + F.minute(clock_time)) * 60_000_000 + in_minute).alias("at")
+    moments = slots.select((F.col("hour") * MICROSECONDS["hour"]).alias("at"))
+    rows = table.read_parts_of(moments, schema)
+    return lookup(rows.withColumn("hour", hour), slots, slots.columns).drop("hour")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize, temporary_steps
-from shelfwise.sources.store import Store
+from shelfwise.sources.store import PartedTable, Store
 
 
 def batch_writer(
@@ -42,19 +42,21 @@ def rollup_writer(
     tally_key: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     summary_key: Sequence[str],
+    open_table: Callable[[Store, str], PartedTable],
 ) -> DataStreamWriter:
     """Keep the table `name` a summary of a streaming aggregate per the first `tally_key`.
 
     Spark's state holds small tallies under a fine key, so no state entry grows with a hot user or
     article. Each batch stores the tallies that changed and sums up only the groups they touch.
+    `open_table` must part a table by that first key, so that other parts are not even read.
     """
-    stored = store.table(f"{name}_tallies")
+    stored = open_table(store, f"{name}_tallies")
 
     def handle(changed: DataFrame, number: int) -> None:
         stored.upsert(changed, tally_key, number)
         touched = changed.select(tally_key[0]).distinct()
-        summary = summarize(lookup(stored.read(), touched, tally_key[0]))
-        store.table(name).upsert(summary, summary_key, number)
+        current = lookup(stored.read_parts_of(touched, changed.schema), touched, tally_key[0])
+        open_table(store, name).upsert(summarize(current), summary_key, number)
 
     return batch_writer(tallies, store, name, handle, "update")
 

@@ -14,9 +14,11 @@ from shelfwise.operators.catalog import settle_titles, title_tallies
 from shelfwise.operators.matrix import PAIR, distinct_pairs
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.ranking import first_n, numbered
-from shelfwise.sources.store import Store
+from shelfwise.sources.store import PartedTable, Store
 from shelfwise.streaming.sinks import batch_writer, rollup_writer
 
+PAIR_SCHEMA = "user_id bigint, article_id string"
+
 
 def keep_article_ranking(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert each article's views and settled title as its views arrive."""
@@ -29,13 +31,13 @@ def keep_article_ranking(feed: DataFrame, store: Store) -> DataStreamWriter:
     # The null title has a tally too, and a struct can be a key even when its field is null.
     keyed = tallies.withColumn("variant", F.struct(F.sha2("title", 256).alias("digest")))
     key = ["article_id", "variant"]
-    return rollup_writer(keyed, store, "article_popularity", key, summarize, ["article_id"])
+    return rollup_writer(keyed, store, "article_popularity", key, summarize, key[:1], _by_article)
 
 
 def article_ranking(store: Store) -> DataFrame:
     """`(article_id, title, views, rank)`. One view can shift many ranks, so they are not stored."""
     schema = "article_id string, title string, views bigint"
-    articles = store.table("article_popularity").read(schema)
+    articles = _by_article(store, "article_popularity").read(schema)
     return numbered(articles, [], most_viewed_first(), "rank")
 
 
@@ -60,13 +62,13 @@ def keep_trending_articles(
         .selectExpr("window.start AS window_start", "article_id", "count AS views")
     )
     key, place = ["window_start", "article_id"], ["window_start", "rank"]
-    return rollup_writer(tallies, store, "trending_articles", key, summarize, place)
+    return rollup_writer(tallies, store, "trending_articles", key, summarize, place, _by_day)
 
 
 def trending_articles(store: Store) -> DataFrame:
     """`(window_start, rank, article_id, views)`."""
     schema = "window_start timestamp_ntz, rank int, article_id string, views bigint"
-    return store.table("trending_articles").read(schema)
+    return _by_day(store, "trending_articles").read(schema)
 
 
 def keep_user_activity(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -88,12 +90,12 @@ def keep_user_activity(feed: DataFrame, store: Store) -> DataStreamWriter:
         .agg(F.count("*").alias("views"), latest)
     )
     key = ["user_id", "article"]
-    return rollup_writer(tallies, store, "user_profiles", key, summarize, ["user_id"])
+    return rollup_writer(tallies, store, "user_profiles", key, summarize, key[:1], _by_user)
 
 
 def user_activity(store: Store) -> DataFrame:
     """`(user_id, views, articles, last_article_id, last_viewed_at)`."""
-    return store.table("user_profiles").read(
+    return _by_user(store, "user_profiles").read(
         "user_id bigint, views bigint, articles bigint, "
         "last_article_id string, last_viewed_at timestamp_ntz"
     )
@@ -101,13 +103,12 @@ def user_activity(store: Store) -> DataFrame:
 
 def keep_matrix(feed: DataFrame, log: DataFrame, store: Store) -> DataStreamWriter:
     """Store the log's pairs once, then append every pair that the feed shows for the first time."""
-    initial = store.table("matrix_initial_cells")
-    if not initial.exists():
-        initial.replace(distinct_pairs(log))
+    initial = _by_user(store, "matrix_initial_cells")
+    store.build_once("initial_matrix", [], lambda: initial.replace(distinct_pairs(log)))
 
     def handle(first_seen: DataFrame, number: int) -> None:
         # Narrowing the matrix to the batch first keeps the large side out of the anti join.
-        known = initial.read().join(first_seen, PAIR, "left_semi")
+        known = initial.read_parts_of(first_seen, PAIR_SCHEMA).join(first_seen, PAIR, "left_semi")
         store.table("matrix_new_cells").append(first_seen.join(known, PAIR, "left_anti"), number)
 
     return batch_writer(distinct_pairs(feed), store, "matrix", handle)
@@ -115,13 +116,25 @@ def keep_matrix(feed: DataFrame, log: DataFrame, store: Store) -> DataStreamWrit
 
 def new_cells(store: Store) -> DataFrame:
     """The pairs that the feed has added to the matrix."""
-    return store.table("matrix_new_cells").read("user_id bigint, article_id string")
+    return store.table("matrix_new_cells").read(PAIR_SCHEMA)
 
 
 def matrix(store: Store) -> DataFrame:
     """All pairs of the stored matrix."""
-    return store.table("matrix_initial_cells").read().unionByName(new_cells(store))
+    return _by_user(store, "matrix_initial_cells").read(PAIR_SCHEMA).unionByName(new_cells(store))
 
 
 def _once_each(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("seq", *columns).dropDuplicates(["seq"])
+
+
+def _by_article(store: Store, name: str) -> PartedTable:
+    return store.bucketed_table(name, "article_id")
+
+
+def _by_user(store: Store, name: str) -> PartedTable:
+    return store.bucketed_table(name, "user_id")
+
+
+def _by_day(store: Store, name: str) -> PartedTable:
+    return store.parted_table(name, F.to_date("window_start"))

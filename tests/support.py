@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -71,14 +72,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 @contextmanager
 def stop_before_writing(name: str) -> Iterator[None]:
     """Expect the block to break off at its first write to the stored table `name`."""
-    write = StoredTable._write
+    next_folder = StoredTable._next_folder
 
-    def write_or_stop(table: StoredTable, rows: DataFrame, kind: str) -> str:
-        if table.path.endswith(f"/{name}"):
+    def go_on_or_stop(table: StoredTable, kind: str) -> str:
+        if re.search(rf"/{name}((/[0-9]+)?/parts/[^/]+)?$", table.path):
             raise RuntimeError("stopped for the test")
-        return write(table, rows, kind)
+        return next_folder(table, kind)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_or_stop)
+        patch.setattr(StoredTable, "_next_folder", go_on_or_stop)
         with pytest.raises(Exception, match="stopped for the test"):
             yield

@@ -61,3 +61,39 @@ def test_half_of_a_new_model_is_not_read_with_half_of_the_old(spark, store):
         store.replace_together(a=values(spark, (1, "new")), b=values(spark, (2, "new")))
     with pytest.raises(ValueError, match="different writes"):
         store.read_together("a", "b")
+
+
+def test_batches_neither_read_nor_rewrite_the_parts_they_do_not_touch(spark, store):
+    table = store.parted_table("t", F.col("key") % 2)
+    table.replace(values(spark, (0, "cold"), (1, "first"), (3, "kept")))
+    cold = set(Path(table.path).glob("parts/0/**/*"))
+    for batch in range(store_module.MAX_PENDING_WRITES + 2):
+        change = values(spark, (1, str(batch)))
+        table.upsert(change, ["key"], batch)
+    table.upsert(values(spark, (1, "repeat")), ["key"], batch)
+
+    touched = table.read_parts_of(change, change.schema)
+    assert rows_of(touched) == [(1, str(batch)), (3, "kept")]
+    assert len(touched.inputFiles()) < 5 and all("/parts/1/" in f for f in touched.inputFiles())
+    assert set(Path(table.path).glob("parts/0/**/*")) == cold
+    assert rows_of(table.read()) == [(0, "cold"), *rows_of(touched)]
+    assert rows_of(table.replace(values(spark, (2, "only")))) == [(2, "only")]
+
+
+def test_a_table_keeps_its_buckets_when_the_session_changes(spark, store, configure):
+    store.bucketed_table("t", "key").replace(values(spark, *((n, "old") for n in range(9))))
+    configure({"shuffle.partitions": "5"})
+    new = [(n, "new") for n in range(9)]
+    store.bucketed_table("t", "key").upsert(values(spark, *new), ["key"])
+    assert rows_of(store.bucketed_table("t", "key").read()) == new
+
+
+def test_a_build_is_repeated_only_for_other_rows_or_after_a_stop(spark, store):
+    def built(*rows) -> bool:
+        return store.build_once("b", [small_table(spark, list(rows), "a int, b int"), 5], list)
+
+    assert built((1, None), (2, 2)) and not built((2, 2), (1, None))
+    assert built((None, 1), (2, 2)) and built((3, 3), (3, 3)) and built((4, 4), (4, 4))
+    with pytest.raises(ZeroDivisionError):
+        store.build_once("b", ["other"], lambda: 1 / 0)
+    assert built((4, 4), (4, 4))
