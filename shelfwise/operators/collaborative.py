@@ -14,7 +14,8 @@ from shelfwise.functions.ordering import most_viewed_first
 from shelfwise.operators.matrix import PAIR, distinct_pairs, known_users
 from shelfwise.operators.neighbors import histories_as_sets
 from shelfwise.operators.overlap import OverlapSearch
-from shelfwise.operators.popularity import LIST_SIZE, article_views, top_article_ids
+from shelfwise.operators.popularity import LIST_SIZE, article_views
+from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import join_prefix, lookup, spread
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, largest, require_positive, running_totals
@@ -33,26 +34,44 @@ IMPROVED = Strategy(well_read_first=True, budget_per_entry=3)
 
 
 class CollaborativeModel:
-    """The neighbourhoods of a log's users, for lists of up to `n` by either strategy.
+    """The neighbourhoods of the users of `pairs`, for lists of up to `n` by either strategy.
 
-    Building it does most of the work, so share one model between the questions about a log.
+    `views` is `article_views`. Given `sizes`, distinct `(user_id, top_n)` with `top_n` up to `n`,
+    only those users are searched for; a longer list also takes a longer walk. A user whose `id`
+    makes `guest` true is nobody's neighbour.
+
+    Building the model does most of the work, so share one between the questions about a log.
     """
 
-    def __init__(self, log: DataFrame, n: int = LIST_SIZE):
+    def __init__(
+        self,
+        pairs: DataFrame,
+        views: DataFrame,
+        n: int = LIST_SIZE,
+        sizes: DataFrame | None = None,
+        guest: Column | None = None,
+    ):
         require_positive(n=n)
-        self.n = n
-        self.pairs = materialize(distinct_pairs(log))
-        self._views = article_views(log)
-        self._search = OverlapSearch(histories_as_sets(self.pairs), n * IMPROVED.budget_per_entry)
-
-    def recommend(self, strategy: Strategy = IMPROVED, users: DataFrame | None = None) -> DataFrame:
-        """`(user_id, rank, article_id, views)`: up to `n` unread articles for `users`, or all."""
-        sizes = None if users is None else known_users(users).withColumn("top_n", F.lit(self.n))
-        return self.lists_of_sizes(sizes, strategy).drop("top_n")
-
-    def lists_of_sizes(self, sizes: DataFrame | None, strategy: Strategy = IMPROVED) -> DataFrame:
-        """`recommend` for distinct `(user_id, top_n)`. A longer list also takes a longer walk."""
-        order, walks = most_viewed_first(), self.walks(strategy, sizes)
+        self.n, self.pairs, self._views, self._sizes = n, pairs, views, sizes
+        wanted = sizes and sizes.select("user_id", _budget(IMPROVED)).toDF("id", "quota")
+        most = n * IMPROVED.budget_per_entry
+        self._search = OverlapSearch(histories_as_sets(pairs), most, wanted, guest)
+
+    @classmethod
+    def of_log(
+        cls, log: DataFrame, n: int = LIST_SIZE, users: DataFrame | None = None
+    ) -> "CollaborativeModel":
+        """The model for some `users` of a log, or for all."""
+        sizes = users and known_users(users).withColumn("top_n", F.lit(n))
+        return cls(materialize(distinct_pairs(log)), article_views(log), n, sizes)
+
+    def recommend(self, strategy: Strategy = IMPROVED) -> DataFrame:
+        """`(user_id, rank, article_id, views)`: the unread articles for each user."""
+        return self.sized_lists(strategy).drop("top_n")
+
+    def sized_lists(self, strategy: Strategy = IMPROVED) -> DataFrame:
+        """`recommend`, with the `top_n` that each list was made for."""
+        order, walks = most_viewed_first(), self.walks(strategy)
         offers = self._offers(walks, self._views)
         offers = first_n(offers, ["neighbor_id"], order, largest(walks, _offer_depth()), "place")
         rank = F.row_number().over(Window.partitionBy("user_id", "top_n").orderBy(*order))
@@ -97,24 +116,20 @@ class CollaborativeModel:
             )
         )
 
-    def walks(self, strategy: Strategy, sizes: DataFrame | None = None) -> DataFrame:
-        """`(user_id, top_n, step, neighbor_id, similarity)` of the neighbours who add something.
-
-        `sizes` limits the walks to some distinct `(user_id, top_n)`, with `top_n` at most `n`.
-        """
+    def walks(self, strategy: Strategy) -> DataFrame:
+        """`(user_id, top_n, step, neighbor_id, similarity)` of the neighbours who add something."""
         if not 1 <= strategy.budget_per_entry <= IMPROVED.budget_per_entry:
             raise ValueError(f"the model is not built for the budget of {strategy}")
         walkers = self._search.stand_ins.withColumnRenamed("id", "user_id")
-        budget = F.col("top_n").cast("long") * strategy.budget_per_entry
-        if sizes is None:
-            walkers, wanted = walkers.withColumn("top_n", F.lit(self.n)), None
+        if self._sizes is None:
+            walkers = walkers.withColumn("top_n", F.lit(self.n))
         else:
-            walkers = walkers.join(sizes, "user_id")
-            wanted = sizes.select(F.col("user_id").alias("id"), budget.alias("quota"))
-        contributors = self._search.contributors(wanted, strategy.well_read_first)
+            walkers = walkers.join(self._sizes, "user_id")
+        share = strategy.budget_per_entry / IMPROVED.budget_per_entry
+        contributors = self._search.contributors(strategy.well_read_first, share)
         return materialize(
             lookup(walkers, contributors, "stand_in")
-            .where(F.col("added_before") < budget)
+            .where(F.col("added_before") < _budget(strategy))
             .selectExpr("user_id", "top_n", "rank AS step", "other AS neighbor_id", "similarity")
         )
 
@@ -142,30 +157,39 @@ def recommend(
     users: DataFrame | None = None,
 ) -> DataFrame:
     """`CollaborativeModel.recommend` in one call."""
-    return CollaborativeModel(log, n).recommend(strategy, users)
+    return CollaborativeModel.of_log(log, n, users).recommend(strategy)
 
 
 def answer_requests(
-    log: DataFrame, requests: DataFrame, strategy: Strategy = IMPROVED
+    pairs: DataFrame,
+    views: DataFrame,
+    requests: DataFrame,
+    strategy: Strategy = IMPROVED,
+    guest: Column | None = None,
 ) -> DataFrame:
     """Add `rank`, `article_id` and `source` to valid requests with `user_id` and `top_n`.
 
     Users who have read something get their neighbours' articles, or nothing if those add none.
-    Everyone else gets the most viewed articles.
+    Everyone else gets the most viewed articles. The other arguments are the model's.
     """
-    model = CollaborativeModel(log, largest(requests, "top_n"))
-    readers = known_users(model.pairs).withColumn("_known", F.lit(True))
-    routed = materialize(lookup(requests, readers, "user_id", "left"))
-
-    sizes = routed.where("_known").select("user_id", "top_n").distinct()
-    personal = routed.join(model.lists_of_sizes(sizes, strategy), ["user_id", "top_n"])
-    most_viewed = materialize(top_article_ids(log, model.n))
-    cold = join_prefix(routed.where("_known IS NULL"), most_viewed, [], F.col("top_n"))
-
-    answer = [*requests.columns, "rank", "article_id"]
-    return personal.select(*answer, F.lit("neighbors").alias("source")).union(
-        cold.select(*answer, F.lit("popular"))
-    )
+    readers = known_users(pairs).withColumn("_known", F.lit(True))
+    columns = [*requests.columns, "rank", "article_id"]
+
+    def answer(routed: DataFrame, n: int) -> DataFrame:
+        sizes = materialize(routed.where("_known").select("user_id", "top_n").distinct())
+        lists = CollaborativeModel(pairs, views, n, sizes, guest).sized_lists(strategy)
+        personal = routed.join(lists, ["user_id", "top_n"])
+        most_viewed = materialize(first_n(views, [], most_viewed_first(), n))
+        cold = join_prefix(routed.where("_known IS NULL"), most_viewed, [], F.col("top_n"))
+        return personal.select(*columns, F.lit("neighbors").alias("source")).union(
+            cold.select(*columns, F.lit("popular"))
+        )
+
+    return by_depth(materialize(lookup(requests, readers, "user_id", "left")), "top_n", answer)
+
+
+def _budget(strategy: Strategy) -> Column:
+    return F.col("top_n").cast("long") * strategy.budget_per_entry
 
 
 def _offer_depth() -> Column:

@@ -5,8 +5,8 @@ its corner of highest degree (Chiba and Nishizeki, 1985). A step away from that
 on something smaller, so a row costs the smaller of its set's size and its item's audience, and
 neither a blockbuster nor a crawler is ever squared.
 
-The input is one row per set and item: `(id, size, mask, item, holders)`. `size` and `holders` are
-the degrees, and `mask` has a bit for each further item that is kept out of the rows.
+The input is one row per set and item: `(id, size, asks, offered, item, holders)`. `size` and
+`holders` are the degrees. Two sets are paired only if one `asks` and the other is `offered`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfwise.plans.joins import each_of, one_of, salted_join, salts_for, spread
 from shelfwise.plans.lineage import materialize
 
-_PAIR = ["id", "size", "mask", "other", "other_size", "other_mask"]
+SET = ["id", "size", "asks", "offered"]
+_PAIR = ["id", "size", "other", "other_size"]
 _ITEMS = ["item", "second"]
 
 
@@ -30,7 +31,7 @@ def sets_on_cycles(cells: DataFrame) -> DataFrame:
         .union(_cycles_from_items(cells).selectExpr(*_PAIR, "0", "1"))
     )
     cycles = F.expr("sum(cycles) + sum(paths) * (sum(paths) - 1) div 2").alias("cycles")
-    shared = "cast(rint((1 + sqrt(1 + 8D * cycles)) / 2) AS long) + bit_count(mask & other_mask)"
+    shared = "cast(rint((1 + sqrt(1 + 8D * cycles)) / 2) AS long)"
     return (
         spread(evidence, "id", "other")
         .groupBy(*_PAIR)
@@ -40,10 +41,18 @@ def sets_on_cycles(cells: DataFrame) -> DataFrame:
     )
 
 
+def meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair two selections of the rows by item, where one set asks and the other is offered."""
+    forward, backward = (
+        salted_join(left.where(own), _as_other(right.where(other)), "item", "holders", "other")
+        for own, other in (("asks", "offered"), ("offered", "asks"))
+    )
+    return forward.union(backward.where("NOT (asks AND other_offered)"))
+
+
 def _paths_from_sets(cells: DataFrame) -> DataFrame:
     """Paths from a set over a smaller item to a smaller set. Two with equal ends are a cycle."""
-    starts = cells.where("holders <= size")
-    paths = salted_join(starts, _as_other(cells), "item", "holders", "other")
+    paths = meetings(cells.where("holders <= size"), cells)
     return paths.where(_smaller("other_size", "other", than=("size", "id")))
 
 
@@ -52,11 +61,17 @@ def _cycles_from_items(cells: DataFrame) -> DataFrame:
     second = cells.selectExpr("id", "size", "item AS second", "holders AS second_holders")
     paths = salted_join(cells.where("holders > size"), second, "id", "size", "second")
     tiled = _in_tiles(paths.where(_smaller("second_holders", "second", than=("holders", "item"))))
-    opposite = _as_other(tiled).withColumnRenamed("side", "other_side")
+    opposite = _as_other(tiled.where("offered")).withColumnRenamed("side", "other_side")
     # Written as a sum, the test stays out of the join key, and both sides share one shuffle.
     facing = F.col("side") + F.col("other_side") == 0
-    cycles = tiled.join(opposite.hint("merge"), ["tile", *_ITEMS, "low", "high"])
-    return cycles.where(facing & _smaller("other_size", "other", than=("size", "id")))
+    cycles = tiled.where("asks").join(opposite.hint("merge"), ["tile", *_ITEMS, "low", "high"])
+    # A cycle that is met from both of its sets counts from the larger, and all name that one first.
+    from_larger = _smaller("other_size", "other", than=("size", "id"))
+    met_once = ~(F.col("other_asks") & F.col("offered"))
+    turned = zip(_PAIR, _PAIR[2:] + _PAIR[:2])
+    return cycles.where(facing & (from_larger | met_once)).withColumns(
+        {a: F.when(met_once & ~from_larger, F.col(b)).otherwise(F.col(a)) for a, b in turned}
+    )
 
 
 def _in_tiles(paths: DataFrame) -> DataFrame:
@@ -77,14 +92,14 @@ def _in_tiles(paths: DataFrame) -> DataFrame:
         .withColumn("part", one_of(parts, "id"))
         .withColumn("met", each_of(parts))
         .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-        .selectExpr("id", "size", "mask", *_ITEMS, "low", "high", "met - part AS side")
+        .selectExpr(*SET, *_ITEMS, "low", "high", "met - part AS side")
         .withColumn("tile", F.xxhash64(*_ITEMS, "low", "high"))
     )
     return spread(tiled, "tile", *_ITEMS, "low", "high")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"id": "other", "size": "other_size", "mask": "other_mask"})
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in SET} | {"id": "other"})
 
 
 def _smaller(degree: str, name: str, than: tuple[str, str]) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.matrix import known_users
 from shelfwise.operators.overlap import OverlapSearch, overlapping_pairs
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import lookup
-from shelfwise.plans.ranking import largest
 
 NEIGHBOR_NAMES = {"id": "user_id", "other": "neighbor_id", "other_size": "num_interactions"}
 
@@ -33,13 +33,11 @@ def similar_users(
     Returns `(user_id, rank, neighbor_id, similarity, num_interactions)`, the last being the
     neighbour's number of pairs. Ties go to more of those if `well_read_first`, then to lower ids.
     """
-    search = OverlapSearch(histories_as_sets(pairs), n)
-    askers, wanted = search.stand_ins, None
-    if users is not None:
-        wanted = known_users(users).select(F.col("user_id").alias("id"), F.lit(n).alias("quota"))
-        askers = askers.join(wanted, "id", "left_semi")
+    wanted = users and known_users(users).select("user_id", F.lit(n)).toDF("id", "quota")
+    search = OverlapSearch(histories_as_sets(pairs), n, wanted)
+    askers = search.stand_ins.join(wanted, "id", "left_semi") if wanted else search.stand_ins
     return (
-        lookup(askers, search.nearest(wanted, well_read_first), "stand_in")
+        lookup(askers, search.nearest(well_read_first), "stand_in")
         .withColumnsRenamed(NEIGHBOR_NAMES)
         .select("user_id", "rank", "neighbor_id", "similarity", "num_interactions")
     )
@@ -47,15 +45,16 @@ def similar_users(
 
 def nth_similar_user(pairs: DataFrame, probes: DataFrame) -> DataFrame:
     """Add `neighbor_id` and `similarity` to `(user_id, nth)`; null where there is no such user."""
+
+    def answer(some: DataFrame, deepest: int) -> DataFrame:
+        wanted = some.selectExpr("user_id AS id", "nth AS quota")
+        search = OverlapSearch(histories_as_sets(pairs), deepest, wanted)
+        asked = some.join(search.stand_ins.withColumnRenamed("id", "user_id"), "user_id")
+        return asked.join(search.nearest().withColumnRenamed("rank", "nth"), ["stand_in", "nth"])
+
     answerable = probes.where(F.col("nth") < known_users(pairs).count())
-    search = OverlapSearch(histories_as_sets(pairs), largest(answerable, "nth"))
-    found = search.nearest(answerable.selectExpr("user_id AS id", "nth AS quota")).selectExpr(
-        "stand_in", "rank AS nth", "other AS neighbor_id", "similarity"
-    )
-    return (
-        probes.join(search.stand_ins.withColumnRenamed("id", "user_id"), "user_id", "left")
-        .join(found, ["stand_in", "nth"], "left")
-        .select("user_id", "nth", "neighbor_id", "similarity")
+    return probes.join(by_depth(answerable, "nth", answer), ["user_id", "nth"], "left").selectExpr(
+        "user_id", "nth", "other AS neighbor_id", "similarity"
     )
 
 

@@ -9,29 +9,33 @@ sets that share one item and nothing else. Two smaller searches replace the join
   each item keeps a *list* of its holders in that order, one more list holds everyone, and a set
   reads only the first few entries of its lists.
 
-Two things would still make the close sets quadratic. Several *blockbusters* would, so they are
-kept out of the cycles, tracked as a bit mask per set, and given lists for their combinations.
-Masses of equal sets would, so all but the first few copies take the answer of a *stand-in*.
+Two things would still make the close sets quadratic. *Blockbusters* would, so they are kept out of
+the cycles, and each combination of them gets lists of its own. A set with more combinations than a
+list has members is compared with those members instead. Masses of equal sets would, so all but the
+first few copies take the answer of a *stand-in*.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.four_cycles import sets_on_cycles
+from shelfwise.operators.four_cycles import meetings, sets_on_cycles
 from shelfwise.plans.joins import each_of, join_prefix, lookup, spread
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import materialize, materialize_all
 from shelfwise.plans.ranking import Order, first_n, largest, require_positive
 
 # An item is a blockbuster if pairing its holders would cost this many times the input.
 BLOCKBUSTER_COST = 16
-# A set is listed under every subset of its blockbusters, so only the largest few are masked.
-MAX_BLOCKBUSTERS = 6
+# The item under which every set is listed.
+EVERYONE = -1
+# A 128-bit digest of a list's item and blockbusters.
+LIST = ["list_high", "list_low"]
 
 
 def overlapping_pairs(sets: DataFrame) -> DataFrame:
     """`(id, other, similarity)` of every two sets that share at least two items, lower id first."""
-    owners = sets.groupBy("id").agg(F.count("*").alias("size"), F.lit(0).alias("mask"))
-    return sets_on_cycles(_cells(sets, _shared_items(sets), owners)).selectExpr(
+    owners = sets.groupBy("id").agg(F.count("*").alias("size"))
+    cells = _cells(sets, _shared_items(sets), owners)
+    return sets_on_cycles(cells.selectExpr("*", "true AS asks", "true AS offered")).selectExpr(
         "least(id, other) AS id", "greatest(id, other) AS other", "similarity"
     )
 
@@ -39,44 +43,67 @@ def overlapping_pairs(sets: DataFrame) -> DataFrame:
 class OverlapSearch:
     """Ranks all other sets by shared items, zero included, until a quota is met.
 
-    A search answers for `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, or
-    else for all sets at that quota. Ties go to the larger set if `larger_first`, then to the lower
-    id. It returns `(stand_in, rank, other, other_size, similarity)`, and `stand_ins` says which
-    `id` takes which stand-in's rows.
+    The search answers for `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, and
+    never compares two others. Without them it answers for all sets at that quota. The sets whose
+    `id` makes `guest` true may ask, but are not listed.
+
+    Ties go to the larger set if `larger_first`, then to the lower id. Answers are `(stand_in, rank,
+    other, other_size, similarity)`, and `stand_ins` says which `id` takes which stand-in's rows.
     """
 
-    def __init__(self, sets: DataFrame, max_quota: int):
+    def __init__(
+        self,
+        sets: DataFrame,
+        max_quota: int,
+        wanted: DataFrame | None = None,
+        guest: Column | None = None,
+    ):
         require_positive(quota=max_quota)
         self._max_quota = max_quota
-        items = _shared_items(sets)
-        self._blockbusters = _blockbusters(items, sets.count())
-        owners = materialize(_owners(sets, self._blockbusters, max_quota + 1))
+        roles = {"offered": F.lit(True) if guest is None else ~guest}
+        items = _shared_items(sets, wanted)
+        costly = F.col("holders") > (BLOCKBUSTER_COST * sets.count()) ** 0.5
+        owners = materialize(_owners(sets, items.where(costly), roles["offered"], max_quota + 1))
         self.stand_ins = owners.select("id", "stand_in")
-        self._searched = owners.where("id = stand_in").drop("stand_in")
-        ordinary = items.where(~F.col("item").isin(self._blockbusters))
-        self._cells = _cells(sets, ordinary, self._searched)
-        self._close = _both_ways(materialize(sets_on_cycles(self._cells)))
+        searched = owners.where("id = stand_in").drop("stand_in")
+        count, self._most_hot = searched.selectExpr("count(*)", "nvl(max(size(hot)), 0)").first()
 
-    def nearest(self, wanted: DataFrame | None = None, larger_first: bool = False) -> DataFrame:
+        if wanted is None:
+            self._quotas = searched.select("id", F.lit(max_quota).alias("quota"))
+            roles["asks"] = F.lit(True)
+        else:
+            self._quotas = wanted.join(self.stand_ins, "id").selectExpr("stand_in AS id", "quota")
+            asking = self._quotas.selectExpr("id", "true AS asks").distinct()
+            searched = materialize(searched.join(asking, "id", "left").fillna({"asks": False}))
+        cells = _cells(sets, items.where(~costly), searched.drop("hot")).withColumns(roles)
+        self._hot = searched.where("size(hot) > 0").select("id", "hot")
+        everyone = {**roles, "item": F.lit(EVERYONE), "holders": F.lit(count)}
+        self._members = cells.unionByName(searched.drop("hot").withColumns(everyone))
+        close, self._listings = materialize_all(self._close_pairs(cells), self._list_members())
+        self._close = _both_ways(close)
+        if guest is not None:
+            guests = searched.where(guest).selectExpr("id AS other")
+            self._close = self._close.join(guests, "other", "left_anti")
+
+    def nearest(self, larger_first: bool = False) -> DataFrame:
         """The first `quota` other sets."""
         ties = _tie_order(larger_first)
         gains = self._close.selectExpr("id", "similarity", "1L AS gain", "0L AS idle")
-        limits = self._limits(wanted, gains)
+        limits = self._limits(self._quotas, gains)
         listed = self._read_lists(limits, self._list_heads(ties, self._max_quota))
         return self._ranked(self._candidates(limits, listed), ties).where("rank <= quota")
 
-    def contributors(
-        self, wanted: DataFrame | None = None, larger_first: bool = False
-    ) -> DataFrame:
-        """The first other sets that add items, until `quota` are added; with `added_before`."""
+    def contributors(self, larger_first: bool = False, share: float = 1.0) -> DataFrame:
+        """The first sets that add items, until a `share` of `quota` is; with `added_before`."""
         ties, adds = _tie_order(larger_first), F.col("other_size") - F.col("similarity")
         gains = self._close.select("id", "similarity", adds.alias("gain"))
         gains = gains.withColumn("idle", (F.col("gain") == 0).cast("long"))
-        limits = self._limits(wanted, gains.unionByName(self._idle_in_lists()))
+        quotas = self._quotas.withColumn("quota", F.round(F.col("quota") * share).cast("long"))
+        limits = self._limits(quotas, gains.unionByName(self._idle_in_lists()))
 
-        reading_lists = limits.where(F.col("floor") <= len(self._blockbusters) + 1)
+        reading_lists = limits.where(F.col("floor") <= self._most_hot + 1)
         heads = self._list_heads(ties, largest(reading_lists, "depth"))
-        heads = heads.withColumn("sizes_before", _sum_before(F.col("other_size"), "list"))
+        heads = heads.withColumn("sizes_before", _sum_before(F.col("other_size"), *LIST))
         # Whatever they hold, the sets ahead in a list add at least their excess in size.
         listed = self._read_lists(limits, heads).where("sizes_before - (rank - 1) * size < quota")
 
@@ -84,17 +111,36 @@ class OverlapSearch:
         walked = ranked.withColumn("added_before", _sum_before(adds, "stand_in"))
         return walked.where("added_before < quota")
 
-    def _limits(self, wanted: DataFrame | None, gains: DataFrame) -> DataFrame:
+    def _close_pairs(self, cells: DataFrame) -> DataFrame:
+        """`(id, size, other, other_size, similarity)` of the pairs that lists cannot rank."""
+        pairs = sets_on_cycles(cells)
+        if self._most_hot > 1:
+            unlisted = self._members.join(self._hot, "id").where(~_is_listed()).drop("hot")
+            direct = meetings(unlisted, self._members).where("id != other")
+            direct = direct.withColumn("similarity", (F.col("item") != EVERYONE).cast("long"))
+            ends = "struct(id, size), struct(other AS id, other_size AS size)"
+            pairs = (
+                pairs.union(direct.select(pairs.columns))
+                .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", "similarity")
+                .groupBy("a.id", "a.size", "b.id", "b.size")
+                .max("similarity")
+                .toDF(*pairs.columns)
+            )
+        shared = F.expr("similarity + nvl(array_size(array_intersect(hot, other_hot)), 0)")
+        return (
+            pairs.join(self._hot, "id", "left")
+            .join(self._hot.toDF("other", "other_hot"), "other", "left")
+            .withColumn("similarity", shared)
+            .select(pairs.columns)
+        )
+
+    def _limits(self, quotas: DataFrame, gains: DataFrame) -> DataFrame:
         """`(id, quota, floor, depth)` of the stand-ins to search for.
 
         `gains` has what other sets of a known `similarity` add to the quota, and how many are
         `idle` and add nothing. Nothing below the `floor` at which they meet the quota can matter.
         A list is read to the `depth` that still meets the quota if all the idle sets are in it.
         """
-        if wanted is None:
-            quotas = self._searched.select("id", F.lit(self._max_quota).alias("quota"))
-        else:
-            quotas = wanted.join(self.stand_ins, "id").selectExpr("stand_in AS id", "quota")
         # The quota rides along as a row without a similarity, which sorts first.
         levels = (
             gains.unionByName(quotas, allowMissingColumns=True)
@@ -114,38 +160,45 @@ class OverlapSearch:
         )
         return materialize(limits.where("quota IS NOT NULL"))
 
-    def _listings(self) -> DataFrame:
+    def _list_members(self) -> DataFrame:
         """List each set under one or none of its ordinary items plus any of its blockbusters.
 
         All sets of a list share at least `similarity` items.
         """
-        subsets = 2 ** len(self._blockbusters)
-        rows = self._cells.drop("holders").unionByName(self._searched.withColumn("item", F.lit(-1)))
+        members = self._members.join(self._hot, "id", "left")
+        members = members.withColumn("hot", F.coalesce("hot", F.array())).where(_is_listed())
+        # Subsets are counted off in two digits, so that no row holds an array of all of them.
+        subset = F.expr("filter(hot, (item, place) -> bit_get(upper * 4096L + lower, place) = 1)")
         return (
-            rows.withColumn("subset", each_of(F.lit(subsets)))
-            .where("subset & mask = subset")
-            .selectExpr(
+            members.withColumn("upper", each_of(F.expr("pow(2, greatest(size(hot) - 12, 0))")))
+            .withColumn("lower", each_of(F.expr("pow(2, least(size(hot), 12))")))
+            .withColumn("subset", subset)
+            .select(
                 "id",
                 "size",
-                f"item * {subsets} + subset AS list",
-                "bit_count(subset) + cast(item >= 0 AS long) AS similarity",
+                "asks",
+                "offered",
+                *(F.xxhash64(F.lit(half), "item", "subset").alias(half) for half in LIST),
+                (F.size("subset") + (F.col("item") != EVERYONE).cast("long")).alias("similarity"),
             )
         )
 
     def _idle_in_lists(self) -> DataFrame:
         """Per set and list: the sets that hold just the list's items, and so add nothing to it."""
-        listings = self._listings()
-        bare = listings.where("size = similarity").groupBy("list").agg(F.count("*").alias("idle"))
-        return lookup(listings, bare, "list").selectExpr("id", "similarity", "0L AS gain", "idle")
+        bare = self._listings.where("offered AND size = similarity")
+        bare = bare.groupBy(*LIST).agg(F.count("*").alias("idle"))
+        own = lookup(self._listings.where("asks"), bare, LIST)
+        return own.selectExpr("id", "similarity", "0L AS gain", "idle")
 
     def _list_heads(self, ties: Order, max_depth: int) -> DataFrame:
         """The first sets of each list, with one to spare for the asking set itself."""
-        members = self._listings().selectExpr("list", "id AS other", "size AS other_size")
-        return first_n(members, ["list"], ties, max_depth + 1)
+        members = self._listings.where("offered")
+        members = members.selectExpr(*LIST, "id AS other", "size AS other_size")
+        return first_n(members, LIST, ties, max_depth + 1)
 
     def _read_lists(self, limits: DataFrame, heads: DataFrame) -> DataFrame:
-        lists = self._listings().join(limits, "id").where("similarity >= floor")
-        return join_prefix(lists, heads, ["list"], F.col("depth") + 1).where("id != other")
+        lists = self._listings.where("asks").join(limits, "id").where("similarity >= floor")
+        return join_prefix(lists, heads, LIST, F.col("depth") + 1).where("id != other")
 
     def _candidates(self, limits: DataFrame, listed: DataFrame) -> DataFrame:
         """A list may understate a similarity, but every set that matters is also found exactly."""
@@ -163,43 +216,50 @@ def _tie_order(larger_first: bool) -> Order:
     return [F.desc("other_size"), "other"] if larger_first else ["other"]
 
 
-def _sum_before(amount: Column, key: str) -> Column:
-    return F.sum(amount).over(Window.partitionBy(key).orderBy("rank")) - amount
+def _is_listed() -> Column:
+    """Whether filing a set under all subsets of its blockbusters beats meeting all `holders`."""
+    return F.expr("pow(2, size(hot)) <= holders")
+
+
+def _sum_before(amount: Column, *keys: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*keys).orderBy("rank")) - amount
+
 
+def _shared_items(sets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The items with several `holders`, each with a `code` that is cheaper to sort than its id.
 
-def _shared_items(sets: DataFrame) -> DataFrame:
-    """The items with several `holders`, each with a `code` that is cheaper to sort than its id."""
+    Given `wanted` sets, only their items can be shared with them.
+    """
     items = sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    if wanted is not None:
+        items = items.join(sets.join(wanted, "id", "left_semi").select("item").distinct(), "item")
     return materialize(items.withColumn("code", F.monotonically_increasing_id()))
 
 
-def _blockbusters(items: DataFrame, rows: int) -> list:
-    costly = items.where(F.col("holders") > (BLOCKBUSTER_COST * rows) ** 0.5)
-    return [row.item for row in costly.orderBy(F.desc("holders"), "item").take(MAX_BLOCKBUSTERS)]
-
+def _owners(sets: DataFrame, blockbusters: DataFrame, offered: Column, copies: int) -> DataFrame:
+    """`(id, size, hot, stand_in)`; the last of a set's first `copies` stands in for later ones.
 
-def _owners(sets: DataFrame, blockbusters: list, kept_copies: int) -> DataFrame:
-    """`(id, size, mask, stand_in)`; the last kept copy of a set stands in for the later ones."""
-    bit = F.lit(0)
-    for position, item in enumerate(blockbusters):
-        bit = F.when(F.col("item") == item, 1 << position).otherwise(bit)
+    `hot` lists the set's blockbusters, of which there are fewer than the root of the input's size.
+    """
     # A 128-bit digest identifies a set without gathering its items in one row.
-    content = ["size", "digest_high", "digest_low"]
+    content = ["size", "digest_high", "digest_low", "offered"]
     owners = sets.groupBy("id").agg(
         F.count("*").alias("size"),
-        F.bit_or(bit).alias("mask"),
         F.bit_xor(F.xxhash64("item")).alias("digest_high"),
         F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("digest_low"),
     )
-    last_kept = first_n(owners, content, ["id"], kept_copies).where(F.col("rank") == kept_copies)
+    hot = sets.join(blockbusters, "item").groupBy("id").agg(F.sort_array(F.collect_list("code")))
+    owners = owners.withColumn("offered", offered)
+    last_kept = first_n(owners, content, ["id"], copies).where(F.col("rank") == copies)
+    owners = owners.join(hot.toDF("id", "hot"), "id", "left")
     return lookup(owners, last_kept.selectExpr(*content, "id AS last"), content, "left").selectExpr(
-        "id", "size", "mask", "least(id, last) AS stand_in"
+        "id", "size", "nvl(hot, array()) AS hot", "least(id, last) AS stand_in"
     )
 
 
 def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
     cells = lookup(sets.join(items, "item"), owners, "id")
-    cells = cells.selectExpr("id", "size", "mask", "code AS item", "holders")
+    cells = cells.selectExpr(*owners.columns, "code AS item", "holders")
     return materialize(spread(cells, "id", "item"))
 
 

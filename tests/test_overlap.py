@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import neighbors, overlap, panels
 from shelfwise.plans import joins
@@ -79,7 +80,6 @@ def test_one_user_can_have_everyone_else_ranked(spark):
 
 def test_panels_grow_until_they_find_good_neighbours(spark, monkeypatch):
     monkeypatch.setattr(panels, "MASKED_ARTICLES", 1)
-    monkeypatch.setattr(panels, "FIRST_PANEL", 4)
     rng = random.Random(8)
     pairs = [(user, f"a{article}") for user in range(150) for article in rng.sample(range(30), 5)]
     read = grouped(pairs)
@@ -99,3 +99,39 @@ def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, monkey
     assert search._close.count() < 5 * users
     found = search.nearest().where("stand_in = 7777")
     assert rows_of(found, "rank", "other", "similarity") == [(1, -1, 3), (2, 7776, 3), (3, 0, 2)]
+
+
+@pytest.mark.parametrize("make_log", [blockbusters, copies_and_subsets, crawlers])
+def test_wanted_sets_and_guests_get_their_exact_order(spark, make_log):
+    pairs = make_log(random.Random(9))
+    read, expected = grouped(pairs), []
+    quotas = {user: 1 + user % 5 for user in read if user % 4 < 2}
+    for user, quota in quotas.items():
+        hosts = [row for row in exhaustive(read, user, False) if row[0] % 3]
+        expected += [(user, rank, *row) for rank, row in enumerate(hosts[:quota], 1)]
+
+    wanted = small_table(spark, list(quotas.items()), "id bigint, quota int")
+    sets = neighbors.histories_as_sets(pairs_table(spark, pairs))
+    search = overlap.OverlapSearch(sets, 5, wanted, guest=F.col("id") % 3 == 0)
+    found = wanted.join(search.stand_ins, "id").join(search.nearest().drop("quota"), "stand_in")
+    found = found.where("rank <= quota")
+    assert rows_of(found, "id", "rank", "other", "similarity") == sorted(expected)
+
+
+def test_work_grows_with_the_users_however_many_articles_are_popular(spark, monkeypatch):
+    monkeypatch.undo()
+
+    def intermediate_rows(users: int) -> int:
+        sets = spark.range(users).selectExpr("id", "explode(sequence(1, 30)) AS item")
+        search = overlap.OverlapSearch(sets.where("pmod(xxhash64(id, item), 10) = 0"), 3)
+        return search._close.count() + search._listings.count()
+
+    fewer, more = intermediate_rows(8000), intermediate_rows(16_000)
+    assert more < 2.3 * fewer < 60 * 8000
+
+
+def test_sets_that_nobody_asks_about_are_not_compared(spark, monkeypatch):
+    monkeypatch.undo()
+    sets = spark.range(2000).selectExpr("id", "explode(array(id % 20, 20 + id % 20, -id)) AS item")
+    wanted = small_table(spark, [(7, 3)], "id bigint, quota int")
+    assert overlap.OverlapSearch(sets.distinct(), 3, wanted)._close.count() == 2 * 99

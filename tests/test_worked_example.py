@@ -59,7 +59,7 @@ def test_counts_and_titles(log):
 
 
 def test_repeats_use_up_the_budget_and_strangers_can_be_neighbours(log):
-    model = CollaborativeModel(log, n=2)
+    model = CollaborativeModel.of_log(log, n=2)
     for strategy, expected in (
         (BASIC, ["30", "50 40", "50 40", "20 30", "10 30", "10 20"]),
         (IMPROVED, ["50 30", "50 40", "50 40", "20 50", "10 30", "10 20"]),
