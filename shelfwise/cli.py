@@ -1,4 +1,4 @@
-"""Command line: run the whole recommender on a log, or one job on a data folder."""
+"""Command line: run or retrain the recommender on a log, or run one job on a data folder."""
 
 import argparse
 import importlib
@@ -13,6 +13,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.full_run import run_all
+from shelfwise.jobs.retraining import Settings, retrain
+from shelfwise.jobs.serving import answer_from_saved_models
 from shelfwise.plans.lineage import small_table
 from shelfwise.session import build_session
 from shelfwise.sources.files import exists
@@ -29,6 +31,9 @@ JOB_MODULES = (
     "topics",
     "latent",
     "evaluation",
+    "engagement",
+    "serving",
+    "retraining",
     "updates",
     "streams",
     "full_run",
@@ -79,18 +84,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _read_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not exists(spark, options.log):
         raise ValueError(f"there is no log at {options.log}")
     log_format = options.format or ("csv" if options.log.lower().endswith(".csv") else "parquet")
-    log = (read_csv_log if log_format == "csv" else read_parquet_log)(spark, options.log)
+    return (read_csv_log if log_format == "csv" else read_parquet_log)(spark, options.log)
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(options.list_length, options.max_components, options.target_variance)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings, log = _settings(options), _read_log(spark, options)
     if options.stop_words:
         stop_words = spark.read.parquet(options.stop_words)
     else:
         english = StopWordsRemover.loadDefaultStopWords("english")
         stop_words = small_table(spark, [(word,) for word in english], "word string")
     listed = spark.read.parquet(options.articles) if options.articles else None
-    return run_all(log, stop_words, Store(spark, options.output), listed)
+    return run_all(log, stop_words, Store(spark, options.output), listed, settings)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings, log = _settings(options), _read_log(spark, options)
+    return retrain(log, settings, Store(spark, options.output))
+
+
+def _related(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    requests = spark.read.parquet(options.requests)
+    return answer_from_saved_models(Store(spark, options.models), requests)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -111,16 +134,34 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run every stage, resuming if stopped")
-    run.add_argument("log", help="view log: a Parquet table, a CSV file or a folder of CSV files")
-    run.add_argument("output", help="folder for the tables and models")
-    run.add_argument("--format", choices=["csv", "parquet"], help="by default, by file ending")
+    on_log = argparse.ArgumentParser(add_help=False, parents=[common])
+    on_log.add_argument("log", help="view log: a Parquet table, a CSV file or a folder of them")
+    on_log.add_argument("output", help="folder for the tables and models")
+    on_log.add_argument("--format", choices=["csv", "parquet"], help="by default, by file ending")
+    for name, default, text in (
+        ("--list-length", Settings.list_length, "entries per list"),
+        ("--max-components", Settings.max_components, "most latent components"),
+        ("--target-variance", Settings.target_variance, "share that the components should explain"),
+    ):
+        text = f"{text} (default: {default})"
+        on_log.add_argument(name, type=type(default), default=default, help=text)
+
+    run = commands.add_parser("run", parents=[on_log], help="run every stage, resuming if stopped")
     run.add_argument(
         "--stop-words", help="Parquet table of `word`; by default Spark's English list"
     )
     run.add_argument("--articles", help="Parquet table of the articles listed on the platform")
     run.set_defaults(action=_run)
 
+    text = "publish new lists and factors if the log or the settings have changed"
+    commands.add_parser("retrain", parents=[on_log], help=text).set_defaults(action=_retrain)
+
+    text = "answer requests for related articles from saved models"
+    related = commands.add_parser("related", parents=[common], help=text)
+    related.add_argument("requests", help="Parquet table of request_id, article_id and top_n")
+    related.add_argument("models", help="output folder of the job serve_related_articles")
+    related.set_defaults(action=_related)
+
     job = commands.add_parser("job", parents=[common], help="run one job")
     job.add_argument("name", choices=list(available_jobs()), metavar="name", help="see `list`")
     job.add_argument("data", help="folder that holds the input tables")

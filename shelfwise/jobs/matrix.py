@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import graph, matrix
 from shelfwise.operators.catalog import with_titles
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import frees_steps, materialize
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log
 
@@ -29,6 +29,7 @@ def user_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_titles(matrix.reading_histories(matrix.distinct_pairs(log)), log)
 
 
+@frees_steps
 def user_item_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

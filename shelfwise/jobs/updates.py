@@ -6,6 +6,7 @@ from shelfwise.operators import collaborative, updates
 from shelfwise.operators.matrix import PAIR
 from shelfwise.operators.popularity import article_views
 from shelfwise.plans.concurrency import concurrently
+from shelfwise.plans.lineage import frees_steps
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, read_table
 
@@ -22,6 +23,7 @@ def merge_feed_into_log(
     return stored.read()
 
 
+@frees_steps
 def upsert_article_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def upsert_article_stats(
     return compared.select("article_id", "views_before", "views", "readers", "title")
 
 
+@frees_steps
 def refresh_user_recs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

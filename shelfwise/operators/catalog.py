@@ -38,9 +38,13 @@ def modal_titles(log: DataFrame) -> DataFrame:
 
 def with_titles(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add each `article_id`'s title, or a placeholder for untitled and unknown articles."""
-    titles = modal_titles(log).select("article_id", "title")
-    titled = lookup(rows, titles, "article_id", "left")
-    return titled.select(*rows.columns, F.coalesce("title", placeholder_title()).alias("title"))
+    return titled_by(rows, modal_titles(log))
+
+
+def titled_by(rows: DataFrame, titles: DataFrame, key: str = "article_id") -> DataFrame:
+    """`with_titles` from settled `(article_id, title)`, for the articles in the column `key`."""
+    titled = lookup(rows, titles.select(F.col("article_id").alias(key), "title"), key, "left")
+    return titled.select(*rows.columns, F.coalesce("title", placeholder_title(key)).alias("title"))
 
 
 def article_catalog(log: DataFrame) -> DataFrame:

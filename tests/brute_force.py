@@ -139,3 +139,28 @@ def dense_core(pairs) -> list[tuple]:
         if len(kept) == len(pairs):
             return sorted((u, a, users[u], articles[a]) for u, a in kept)
         pairs = kept
+
+
+def implicit_loss(views: np.ndarray, users: np.ndarray, articles: np.ndarray) -> float:
+    """The weighted squared error of all scores, plus a penalty per pair on the factors."""
+    read = views > 0
+    lengths = (read.T @ users**2).sum() + (read @ articles**2).sum()
+    return ((1 + 10 * views) * (read - users @ articles.T) ** 2).sum() + 0.1 * lengths
+
+
+def implicit_factors(views: np.ndarray, sweeps: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """Fifty factors per user and article that minimise `implicit_loss`, one side at a time."""
+
+    def solved(counts: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        gram, rows = fixed.T @ fixed, []
+        for row in counts:
+            own = fixed[row > 0]
+            system = gram + own.T * 10 * row[row > 0] @ own + 0.1 * len(own) * np.eye(50)
+            rows.append(np.linalg.solve(system, (1 + 10 * row[row > 0]) @ own))
+        return np.array(rows)
+
+    articles = np.random.default_rng(0).normal(0, 0.1, (views.shape[1], 50))
+    for _ in range(sweeps):
+        users = solved(views, articles)
+        articles = solved(views.T, users)
+    return users, articles

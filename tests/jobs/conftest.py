@@ -4,6 +4,7 @@ A test names its job with the parameter `job` and receives the job's rows as `re
 inputs mostly wait, so all that the selected tests need are started together.
 """
 
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from pathlib import Path
@@ -16,6 +17,7 @@ from shelfwise.cli import available_jobs
 from shelfwise.jobs.content_sql import TITLE_TFIDF, TITLE_VOCABULARY
 from shelfwise.jobs.matrix_sql import PAIRS
 from shelfwise.jobs.popularity_sql import ARTICLE_CATALOG
+from shelfwise.sources.store import Store
 from tests import brute_force, datasets
 from tests.support import given_tables, rows_of, run_sql
 
@@ -25,10 +27,13 @@ BUILT_FOLDERS = {"odd": datasets.odd_tables, "scant": datasets.scant_tables, "em
 class Folder:
     """A data folder, the jobs running on it, and exact models to hold them against."""
 
-    def __init__(self, path: Path):
-        self.path = path
+    def __init__(self, path: Path, outputs: Store):
+        self.path, self._outputs = path, outputs
         self.running: dict[str, Future] = {}
 
+    def store(self, job: str) -> Store:
+        return Store(self._outputs.spark, self._outputs.path(job))
+
     def sql(self, query: str) -> pa.Table:
         return run_sql(self.path, query)
 
@@ -82,12 +87,15 @@ def folder(request, spark, tmp_path_factory):
         path = datasets.write_folder(tmp_path_factory.mktemp(request.param), tables)
 
     def run(job: str) -> pa.Table:
-        return available_jobs()[job](spark, str(path)).toArrow()
+        function = available_jobs()[job]
+        stores = "output_dir" in inspect.signature(function).parameters
+        return function(spark, str(path), *[folder.store(job).folder] * stores).toArrow()
 
-    folder = Folder(path)
+    folder = Folder(path, Store(spark, str(tmp_path_factory.mktemp("outputs"))))
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    jobs = [p["job"] for p in selected if "job" in p and p.get("folder") == request.param]
     with ThreadPoolExecutor(6) as pool:
-        for job in dict.fromkeys(p["job"] for p in selected if p.get("folder") == request.param):
+        for job in dict.fromkeys(jobs):
             folder.running[job] = pool.submit(run, job)
     return folder
 
