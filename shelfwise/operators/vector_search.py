@@ -11,19 +11,17 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.arrays import to_lists, to_matrix, true_positions
-from shelfwise.functions.ordering import DEFAULT_SEED, SCORE_SCALE, TIE_MARGIN, best_score_first
+from shelfwise.functions.ordering import SCORE_SCALE, TIE_MARGIN, best_score_first
 from shelfwise.functions.sampling import sample_size
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.copies import Search, search_once_per_value
 from shelfwise.plans.joins import Tiles
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import materialize, materialize_all
 from shelfwise.plans.ranking import first_n, require_positive
 
 # A shorter vector counts as zero, and has cosine 0 with everything.
@@ -60,8 +58,7 @@ def nearest_by_cosine(
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
         axes = _cell_axes(targets, math.isqrt(targets.count()) // 4)
-        targets = _in_cells(targets, axes)
-        queries = materialize(queries.withColumn("cells", _closest_cells(axes, 1)))
+        queries, targets = _in_cells(queries, targets, axes)
         return _search_cells(queries, targets, n + 1, _cells_in_reach(axes, targets))
 
     return _among_unit_vectors(vectors, n, search, wanted)
@@ -84,8 +81,7 @@ def nearest_by_cosine_approx(
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
         axes = _cell_axes(targets, math.isqrt(targets.count()))
-        targets = _in_cells(targets, axes)
-        queries = materialize(queries.withColumn("cells", _closest_cells(axes, 1)))
+        queries, targets = _in_cells(queries, targets, axes)
         trial = materialize(queries.orderBy(F.xxhash64("id")).limit(sample_size(margin)))
         (probes,) = (
             _search_cells(trial, targets, n + 1, _cells_in_reach(axes, targets))
@@ -145,13 +141,12 @@ def _among_unit_vectors(
 
 
 def _cell_axes(targets: DataFrame, cells: int) -> np.ndarray:
-    """Unit directions, one per cell. A vector belongs to the cell whose axis is closest."""
-    if targets.isEmpty():
-        return np.zeros((1, 0))
-    features = targets.select(array_to_vector("vector").alias("features"))
-    kmeans = KMeans(k=max(cells, 2), maxIter=5, initMode="random", seed=DEFAULT_SEED)
-    centres = np.array(kmeans.fit(features).clusterCenters())
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(ZERO_LENGTH)
+    """Random targets as axes, so that cells are finest where vectors crowd.
+
+    A vector belongs to the cell whose axis is closest.
+    """
+    drawn = targets.orderBy(F.xxhash64("other")).limit(max(cells, 2)).select("vector").toArrow()
+    return to_matrix(drawn["vector"]) if len(drawn) else np.zeros((1, 0))
 
 
 def _closest_cells(axes: np.ndarray, count: int) -> Column:
@@ -166,8 +161,8 @@ def _closest_cells(axes: np.ndarray, count: int) -> Column:
     return closest("vector")
 
 
-def _in_cells(targets: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Add each target's `cell`, and as `along` its cosine with that cell's axis."""
+def _in_cells(queries: DataFrame, targets: DataFrame, axes: np.ndarray) -> list[DataFrame]:
+    """Give queries their own cell as `cells`, and targets their `cell` and cosine `along` it."""
 
     @F.arrow_udf("cell int, along double")
     def home(vectors: pa.Array) -> pa.Array:
@@ -176,8 +171,10 @@ def _in_cells(targets: DataFrame, axes: np.ndarray) -> DataFrame:
         fields = [cells.astype(np.int32), np.einsum("ij,ij->i", matrix, axes[cells])]
         return pa.StructArray.from_arrays(fields, ["cell", "along"])
 
-    placed = targets.withColumn("home", home("vector"))
-    return materialize(placed.select(*targets.columns, "home.*"))
+    return materialize_all(
+        queries.withColumn("cells", F.array(home("vector")["cell"])),
+        targets.withColumn("home", home("vector")).select(*targets.columns, "home.*"),
+    )
 
 
 def _cells_in_reach(axes: np.ndarray, targets: DataFrame) -> Column:

@@ -20,6 +20,8 @@ from shelfwise.sources.fingerprints import fingerprint
 
 DELETED = "_deleted"
 MAX_PENDING_WRITES = 16
+# A table gets a bucket per shuffle partition, but each bucket costs a write a few file operations.
+MAX_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -220,10 +222,11 @@ class Store:
         return PartedTable(self.spark, self.path(name), part)
 
     def bucketed_table(self, name: str, key: str) -> PartedTable:
-        """A table parted by the hash of `key`, into the shuffle partitions of its first write."""
-        born = [child for child in child_names(self.spark, self.path(name)) if child.isdigit()]
+        """A table parted by the hash of `key`. It keeps the buckets of its first write."""
+        born = [int(n) for n in child_names(self.spark, self.path(name)) if n.isdigit()]
         chosen = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        buckets = int(born[0] if born else chosen or self.spark.sparkContext.defaultParallelism)
+        tasks = int(chosen or self.spark.sparkContext.defaultParallelism)
+        buckets = born[0] if born else min(tasks, MAX_BUCKETS)
         bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
         return self.parted_table(f"{name}/{buckets}", bucket)
 
