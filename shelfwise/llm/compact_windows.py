@@ -1,53 +1,71 @@
-"""Compact windows: the min-hashes of all long subsequences of a text, in a few rows.
+"""Compact windows: the min-hashes of all long subsequences of a text, in a few records.
 
 In the Cartesian tree of a text's shingle hashes, a node `centre` whose subtree covers `left` to
 `right` is the min-hash of every subsequence inside that stretch that contains it (Peng, Wang and
 Deng, 2023). Subtrees narrower than the shortest wanted subsequence are never built, which leaves
-about `2 / width` rows per shingle and hash function.
+about `2 / width` windows per shingle and hash function.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from shelfwise.llm.vectors import chunks, mix
+from shelfwise.functions.arrays import scramble
+from shelfwise.llm.vectors import chunks
 from shelfwise.llm.words import Words
+from shelfwise.plans.ranking import require_positive
 
 LOW_HALF = np.uint64(0xFFFFFFFF)
+# A window's min-hash, its text and centre, and how far a passage can reach on either side of that.
+WINDOW = np.dtype(
+    [("signature", "<u8"), ("text", "<i4"), ("centre", "<i4"), ("before", "<i2"), ("after", "<i2")]
+)
 
 
-def compact_windows(texts: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
-    """`(id, digest, function, signature, left, centre, right)` for rows `(id, digest, text)`.
+@dataclass(frozen=True)
+class PassageRule:
+    """Two passages of `min_words` words match if their shingle sets reach `similarity`.
 
-    `signature` is the min-hash under `function`, one of `hashes`. Places count shingles from 0, and
-    only windows of at least `width` shingles are listed.
+    A passage is examined if `min_collisions` of its `hashes` min-hashes occurred before. With the
+    defaults that is so for 99% of the passages at the very threshold, and for more above it.
     """
-    seeds = mix(np.arange(1, hashes + 1, dtype=np.uint64))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            words = Words(chunk["text"])
-            shingles = words.windows(shingle_words)
-            firsts, lasts = words.bounds[:-1], words.bounds[1:] - shingle_words
-            for function, seed in enumerate(seeds):
-                values = mix(shingles ^ seed)
-                left, centre, right = cartesian_windows(values, firsts, lasts, width)
-                text = words.text_of(centre)
-                places = {"left": left, "centre": centre, "right": right}
-                yield pa.record_batch(
-                    {
-                        "id": chunk["id"].take(text),
-                        "digest": chunk["digest"].take(text),
-                        "function": np.full(len(text), function, np.int32),
-                        "signature": values[centre].view(np.int64),
-                        **{name: np.int32(at - firsts[text]) for name, at in places.items()},
-                    }
-                )
-
-    schema = "id long, digest long, function int, signature long, left int, centre int, right int"
-    return texts.mapInArrow(windows, schema)
+
+    min_words: int = 50
+    similarity: float = 0.8
+    shingle_words: int = 5
+    hashes: int = 8
+    min_collisions: int = 4
+
+    def __post_init__(self):
+        require_positive(shingle_words=self.shingle_words, min_collisions=self.min_collisions)
+        if not 0 < self.width < 2**15:
+            raise ValueError(f"a passage must have from 1 to 32,767 shingles, not {self.width}")
+        if self.min_collisions > self.hashes or not 0 < self.similarity <= 1:
+            raise ValueError(f"no passage can match under {self}")
+
+    @property
+    def width(self) -> int:
+        """The number of shingles in a passage."""
+        return self.min_words - self.shingle_words + 1
+
+
+def compact_windows(texts: pa.Array, rule: PassageRule) -> np.ndarray:
+    """The `WINDOW` records of a non-empty column of texts under each of the hash functions."""
+    found = []
+    for rows in chunks(texts):
+        words = Words(texts[rows])
+        shingles = scramble(words.windows(rule.shingle_words))
+        firsts, lasts = words.bounds[:-1], words.bounds[1:] - rule.shingle_words
+        for multiplier in scramble(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | 1:
+            values = shingles * multiplier
+            left, centre, right = cartesian_windows(values, firsts, lasts, rule.width)
+            text = words.text_of(centre)
+            reach = (np.minimum(side, rule.width - 1) for side in (centre - left, right - centre))
+            # Minima are small numbers; scrambled again, they spread evenly.
+            fields = [scramble(values[centre]), rows.start + text, centre - firsts[text], *reach]
+            found.append(np.rec.fromarrays(fields, WINDOW).tobytes())
+    return np.frombuffer(b"".join(found), WINDOW)
 
 
 def cartesian_windows(

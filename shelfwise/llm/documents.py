@@ -24,6 +24,17 @@ def keyed(docs: DataFrame, **working: Column) -> DataFrame:
     return wrapped(docs, id=doc_id, digest=F.xxhash64("text"), **working)
 
 
+def attached(
+    rows: DataFrame, findings: DataFrame, how: str = "inner", on: list[str] = KEY
+) -> DataFrame:
+    """Join `keyed` rows to what was found for them, with the same plan at every size.
+
+    Findings grow with the corpus, and compress so well that Spark would take them for small enough
+    to broadcast long after they have ceased to be.
+    """
+    return rows.join(findings.hint("merge"), on, how)
+
+
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `row` again, with `results` replacing or following them."""
     row = F.col("row")

@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import GOLDEN, scramble
 from shelfwise.llm.tokens import Encoding, cut_into_sequences
-from shelfwise.llm.vectors import GOLDEN, chunks, mix
+from shelfwise.llm.vectors import chunks
 from shelfwise.llm.words import Words
 
 FEATURE_BITS = 32
@@ -70,7 +71,7 @@ def _project(words: Words, axes: np.ndarray) -> np.ndarray:
     cells, counts = np.unique_counts(texts << FEATURE_BITS | words.hashes() >> (64 - FEATURE_BITS))
     texts, features = (cells >> FEATURE_BITS).view(np.int64), cells % 2**FEATURE_BITS * GOLDEN
     weights = np.sqrt(3 * counts / words.counts[texts]) / 2**63
-    entries = (mix(features + axis).view(np.int64) for axis in axes)
+    entries = (scramble(features + axis).view(np.int64) for axis in axes)
     return np.stack([np.bincount(texts, weights * row, len(words.counts)) for row in entries])
 
 

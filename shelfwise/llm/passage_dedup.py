@@ -6,58 +6,30 @@
 3. An interval join keeps the passages whose windows are linked under enough hash functions.
 4. Each of them is compared with the passage at the other end of its links, by exact Jaccard
    similarity.
-5. A passage may fail there because unrelated text happens to hold its signatures first. Those that
-   fail are therefore matched with each other by digest, and no verbatim repeat is ever missed.
+5. A passage may fail there because unrelated text happens to hold all its signatures first. Such
+   passages are therefore matched with each other by digest, and no verbatim repeat is ever missed.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import flat
-from shelfwise.llm.compact_windows import compact_windows
-from shelfwise.llm.documents import KEY, keyed, merged_spans, total_length, unwrapped
+from shelfwise.functions.arrays import flat, scramble
+from shelfwise.llm.compact_windows import PassageRule
+from shelfwise.llm.documents import KEY, attached, keyed, merged_spans, total_length, unwrapped
 from shelfwise.llm.storage import step
-from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, mix, ranges
+from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
+from shelfwise.llm.window_collisions import TAG_SHIFT, TILE, candidate_passages
 from shelfwise.llm.words import Words, without_words
 from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import release
-from shelfwise.plans.ranking import require_positive
 
-SOURCE = ["source", "source_digest"]
-# Passages are compared in tiles of this many starts, so no row grows with its document.
-TILE = 256
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """Two passages of `min_words` words match if their shingle sets reach `similarity`.
-
-    A passage is examined if `min_collisions` of its `hashes` min-hashes occurred before. With the
-    defaults that is so for 99% of the passages at the very threshold, and for more above it.
-    """
-
-    min_words: int = 50
-    similarity: float = 0.8
-    shingle_words: int = 5
-    hashes: int = 8
-    min_collisions: int = 4
-
-    def __post_init__(self):
-        require_positive(shingle_words=self.shingle_words, min_collisions=self.min_collisions)
-        if self.width < 1 or self.min_collisions > self.hashes or not 0 < self.similarity <= 1:
-            raise ValueError(f"no passage can match under {self}")
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in a passage."""
-        return self.min_words - self.shingle_words + 1
+_TAG = f"shiftright(digest, {TAG_SHIFT})"
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -75,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     found = _repeated_passages(rows.select(*KEY, "row.text"), rule)
     spans = F.coalesce("spans", F.array())
     return unwrapped(
-        rows.join(found, KEY, "left"),
+        attached(rows, found, "left"),
         text=without_words(F.col("row.text"), spans),
         n_removed_words=total_length(spans),
         passages=spans,
@@ -83,9 +55,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    colliding = _colliding_windows(texts, rule)
-    candidates = step(_candidates(_links(colliding, rule.width), rule.min_collisions))
-    release(colliding)
+    aligned = candidate_passages(texts, rule)
+    candidates = _in_source_tiles(aligned)
     tiles = step(_shingle_tiles(texts, candidates, rule))
     judged = step(_judged(candidates, tiles, rule))
 
@@ -94,88 +65,29 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     verbatim = lookup(failed, firsts, "passage")
     matches = judged.where("passage IS NULL").unionByName(verbatim).where("source < id")
     found = step(merged_spans(matches, rule.min_words))
-    for table in (candidates, tiles, judged):
+    for table in (aligned, tiles, judged):
         release(table)
     return found
 
 
-def _colliding_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose signature occurs under several ids, with the lowest as `source`."""
-    windows = step(compact_windows(texts, rule.shingle_words, rule.width, rule.hashes))
-    ids = windows.groupBy("signature").agg(F.min("id").alias("source"), F.max("id").alias("last"))
-    shared = step(ids.where("source < last").drop("last"))
-    colliding = step(windows.join(shared, "signature"))
-    release(windows)
-    release(shared)
-    return colliding
-
-
-def _links(colliding: DataFrame, width: int) -> DataFrame:
-    """`(*KEY, function, first, last, *SOURCE, shift)` for all but a signature's first window.
-
-    The window holds the passages that start from `first` to `last`. Their counterparts in the
-    source start `shift` shingles later.
-    """
-    holders = (
-        colliding.where("id = source")
-        .groupBy("signature")
-        .agg(F.min(F.struct("id", "digest", "centre")).alias("holder"))
-    )
-    later = lookup(colliding, holders, "signature").where("holder != (id, digest, centre)")
-    return later.select(
-        *KEY,
-        "function",
-        F.greatest("left", F.col("centre") - width + 1).alias("first"),
-        F.least("centre", F.col("right") - width + 1).alias("last"),
-        "source",
-        F.col("holder.digest").alias("source_digest"),
-        (F.col("holder.centre") - F.col("centre")).alias("shift"),
-    )
-
-
-def _candidates(links: DataFrame, min_collisions: int) -> DataFrame:
-    """The parts of the links that at least `min_collisions` links cover, cut at tile borders."""
-    links = links.repartition(*KEY).distinct()
-    # One hash function's intervals never overlap, so the depth of the cover counts functions.
-    in_order = Window.partitionBy(*KEY).orderBy("first")
-    covered = (
-        links.selectExpr(*KEY, "stack(2, first, 1, last + 1, -1) AS (first, change)")
-        .groupBy(*KEY, "first")
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .withColumn("spare", F.sum("change").over(in_order) - min_collisions)
-        .where("(spare >= 0) != (spare - change >= 0)")
-        .withColumn("last", F.lead("first").over(in_order) - 1)
-        .where("spare >= 0")
-    )
-    covered = _tiled(covered, "tile").selectExpr(*KEY, "tile", "first AS low", "last AS high")
-    alignments = (
-        _tiled(links, "tile")
-        .groupBy(*KEY, "tile", *SOURCE, "shift")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    overlaps = (
-        alignments.join(covered, [*KEY, "tile"])
-        .where("first <= high AND low <= last")
-        .withColumns({"first": F.greatest("first", "low"), "last": F.least("last", "high")})
-    )
-    return _tiled(overlaps.drop("low", "high"), "source_tile", F.col("shift"))
-
-
-def _tiled(intervals: DataFrame, tile: str, shift: Column | int = 0) -> DataFrame:
-    """Cut intervals `(first, last)` so that each, moved by `shift`, lies in one tile."""
-    ends = (F.floor((F.col(end) + shift) / TILE).cast("int") for end in ("first", "last"))
-    border = F.col(tile) * TILE - shift
-    return intervals.withColumn(tile, F.explode(F.sequence(*ends))).withColumns(
-        {"first": F.greatest("first", border), "last": F.least("last", border + TILE - 1)}
+def _in_source_tiles(candidates: DataFrame) -> DataFrame:
+    """Add `tile`, and cut the candidates so that their counterparts lie in one `source_tile`."""
+    ends = (F.floor((F.col(end) + F.col("shift")) / TILE) for end in ("first", "last"))
+    border = F.col("source_tile") * TILE - F.col("shift")
+    return candidates.withColumn("source_tile", F.explode(F.sequence(*ends))).withColumns(
+        {
+            "tile": F.floor(F.col("first") / TILE),
+            "first": F.greatest("first", border),
+            "last": F.least("last", border + TILE - 1),
+        }
     )
 
 
 def _shingle_tiles(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """`(*KEY, tile, shingles)`: 32-bit hashes for the passages of each tile that is needed."""
-    both_ends = "stack(2, id, digest, tile, source, source_digest, source_tile)"
-    needed = candidates.selectExpr(f"{both_ends} AS (id, digest, tile)").distinct()
-    needed = needed.groupBy(*KEY).agg(F.collect_list("tile").alias("tiles"))
+    both_ends = f"stack(2, id, {_TAG}, tile, source, tag, source_tile) AS (id, tag, tile)"
+    needed = candidates.selectExpr(both_ends).distinct()
+    needed = needed.groupBy("id", "tag").agg(F.collect_list("tile").alias("tiles"))
     steps = np.arange(TILE + rule.width - 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,13 +101,14 @@ def _shingle_tiles(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -
             places += words.bounds[text, None]
             values[real] = words.windows(rule.shingle_words)[places[real]]
             bounds = np.arange(len(tiles) + 1) * len(steps)
-            shingles = binary_column(mix(values).astype(np.uint32).ravel(), bounds)
+            shingles = binary_column(scramble(values).astype(np.uint32).ravel(), bounds)
             yield pa.record_batch(
                 [*chunk.select(KEY).take(text).columns, tiles, shingles], [*KEY, "tile", "shingles"]
             )
 
-    wanted = texts.join(needed, KEY).dropDuplicates(KEY)
-    return wanted.mapInArrow(cut, "id long, digest long, tile int, shingles binary")
+    wanted = attached(texts.withColumn("tag", F.expr(_TAG)), needed, on=["id", "tag"])
+    wanted = wanted.dropDuplicates([*KEY, "tag"])
+    return wanted.mapInArrow(cut, "id long, digest long, tile long, shingles binary")
 
 
 def _judged(candidates: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
@@ -207,51 +120,60 @@ def _judged(candidates: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataF
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["own"], 1 << 17):
+            for rows in chunks(batch["own"], 1 << 19):
                 yield from _compare(batch[rows], rule)
 
+    sources = tiles.selectExpr("id AS source", f"{_TAG} AS tag", "tile AS source_tile", "shingles")
     return (
         candidates.join(tiles, [*KEY, "tile"])
         .withColumn("own", shingles_from(F.col("first")))
         .drop("shingles")
-        .join(tiles.toDF(*SOURCE, "source_tile", "shingles"), [*SOURCE, "source_tile"])
+        .join(sources, ["source", "tag", "source_tile"])
         .withColumn("other", shingles_from(F.col("first") + F.col("shift")))
-        .select(*KEY, "source", "first", "own", "other")
+        .select(*KEY, "source", "first", "whole", "own", "other")
         .mapInArrow(judge, "id long, digest long, source long, start long, end long, passage long")
     )
 
 
 def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Compare the passages that start at the same place of `own` and `other`."""
+    """Hold each passage of `own` against `other`, and report on them as `_judged` describes."""
     (own, bounds), (other, _) = (contents(pairs[side], np.uint32) for side in ("own", "other"))
     row_of = np.repeat(np.arange(len(pairs)), np.diff(bounds))
     starts = ranges(bounds[:-1], np.diff(bounds) - rule.width + 1)
+    offsets = pairs["first"].to_numpy() - bounds[:-1]
+    found_at, novel = _locate(row_of << 32 | own, row_of << 32 | other)
+    shared = found_at < len(other)
+    mine, theirs, places = (sliding_window_view(a, rule.width) for a in (own, other, found_at))
 
     def spans(first: np.ndarray, last: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        rows = row_of[first]
-        offset = pairs["first"].to_numpy()[rows] - bounds[rows]
-        names = [*KEY, "source"]
-        ends = [first + offset, last + offset + rule.shingle_words]
+        rows, names = row_of[first], [*KEY, "source"]
+        ends = [first + offsets[rows], last + offsets[rows] + rule.shingle_words]
         return pa.record_batch(
             [*pairs.select(names).take(rows).columns, *ends, digests],
             [*names, "start", "end", "passage"],
         )
 
-    shared = own == other
-    differing = bounds_of(~shared)
-    changed = starts[differing[starts + rule.width] > differing[starts]]
-    mine, theirs = (sliding_window_view(side, rule.width)[changed] for side in (own, other))
-    union = _distinct_per_row(np.hstack([mine, theirs]))
-    common = _distinct_per_row(mine) + _distinct_per_row(theirs) - union
-    too_far = common / union < rule.similarity
-    failed = changed[too_far]
-    digests = mine[too_far] @ mix(np.arange(1, rule.width + 1, dtype=np.uint64))
+    def count(flags: np.ndarray) -> np.ndarray:
+        so_far = bounds_of(flags)
+        return so_far[starts + rule.width] - so_far[starts]
+
+    # Only the passages that differ, but share enough to stand a chance, are compared as sets.
+    matches, at_most = count(own != other) == 0, count(shared)
+    hopeful = ~matches & (at_most >= rule.similarity * (at_most + count(novel)) - 1e-9)
+    matches[hopeful] = _jaccard(mine[starts[hopeful]], theirs[starts[hopeful]]) >= rule.similarity
+
+    whole, failed = np.unpackbits(contents(pairs["whole"])[0]).reshape(-1, TILE), starts[~matches]
+    failed = failed[whole[row_of[failed], (failed + offsets[row_of[failed]]) % TILE] == 1]
+    digests = mine[failed] @ scramble(np.arange(1, rule.width + 1, dtype=np.uint64))
     yield spans(failed, failed + rule.width - 1, pa.array(digests.view(np.int64)))
 
-    moved = np.flatnonzero(~shared)
-    shared[moved] = np.isin(*(row_of[moved] << 32 | side[moved] for side in (own, other)))
-    shared_at = np.flatnonzero(shared)
-    matched = np.delete(starts, starts.searchsorted(failed))
+    # Where words were inserted or moved, the counterpart begins at the first shared shingle.
+    hopeful &= ~matches
+    moved = starts[hopeful]
+    opposite = np.minimum(places[moved].min(axis=1), bounds[row_of[moved] + 1] - rule.width)
+    matches[hopeful] = _jaccard(mine[moved], theirs[opposite]) >= rule.similarity
+
+    matched, shared_at = starts[matches], np.flatnonzero(shared)
     opens_run = np.diff(matched + row_of[matched], prepend=-2) > 1
     run_ends = matched[np.roll(opens_run, -1)] + rule.width
     first = shared_at[shared_at.searchsorted(matched[opens_run])]
@@ -259,6 +181,23 @@ def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
     yield spans(first, last, pa.nulls(len(first), pa.int64()))
 
 
-def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
-    ordered = np.sort(matrix, axis=1)
-    return np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1) + 1
+def _locate(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place in `other`, or its length; and a flag on the first of each absent one."""
+    found_at, novel = np.arange(len(own)), np.zeros(len(own), bool)
+    sought, order = np.flatnonzero(own != other), other.argsort()
+    nearest = order.take(other[order].searchsorted(own[sought]), mode="clip")
+    absent = sought[other[nearest] != own[sought]]
+    found_at[sought], found_at[absent] = nearest, len(other)
+    novel[absent[np.unique(own[absent], return_index=True)[1]]] = True
+    return found_at, novel
+
+
+def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity of the sets of values in corresponding rows."""
+
+    def distinct(rows: np.ndarray) -> np.ndarray:
+        ordered = np.sort(rows, axis=1)
+        return np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1) + 1
+
+    union = distinct(np.hstack([a, b]))
+    return (distinct(a) + distinct(b) - union) / union

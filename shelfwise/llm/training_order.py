@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import scramble
 from shelfwise.llm.storage import (
     new_file,
     open_file,
@@ -24,7 +25,7 @@ from shelfwise.llm.storage import (
     step,
     write_manifest,
 )
-from shelfwise.llm.vectors import binary_column, contents, mix
+from shelfwise.llm.vectors import binary_column, contents
 from shelfwise.plans.joins import shuffle_partitions
 from shelfwise.plans.lineage import release
 from shelfwise.plans.ranking import require_positive
@@ -49,7 +50,7 @@ def permute(numbers: np.ndarray, size: int, key: str, inverse: bool = False) ->
     while len(walking):
         left, right = results[walking] >> half, results[walking] & mask
         for round_key in keys[::-1] if inverse else keys:
-            left, right = right, left ^ mix(right ^ round_key) & mask
+            left, right = right, left ^ scramble(right ^ round_key) & mask
         results[walking] = right << half | left
         walking = walking[results[walking] >= size]
     return results.view(np.int64)

@@ -7,17 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one."""
-    values = (values ^ (values >> 30)) * MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths begin, and where the last one ends."""
@@ -42,7 +31,7 @@ def contents(column: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray,
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of `contents`."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    buffers = [None, offsets, pa.py_buffer(values)]
+    buffers = [None, offsets, pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

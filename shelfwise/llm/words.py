@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.llm.vectors import GOLDEN, bounds_of, chunks, contents, mix, ranges
+from shelfwise.functions.arrays import GOLDEN, scramble
+from shelfwise.llm.vectors import bounds_of, chunks, contents
 
 SPACE = 0x20
 
@@ -52,7 +53,7 @@ class Words:
         to_end = (np.repeat(self.ends, limbs) - at).view(np.uint64)
         eight_from = np.ndarray(len(self.folded), "<u8", self.folded + bytes(8), strides=1)
         inside = eight_from[at] << (8 * (8 - np.minimum(to_end, 8)))
-        totals = np.append(np.uint64(0), mix(inside + to_end * GOLDEN).cumsum())
+        totals = np.append(np.uint64(0), scramble(inside + to_end * GOLDEN).cumsum())
         return np.diff(totals[bounds])
 
     def growing_windows(self, longest: int) -> Iterator[np.ndarray]:

@@ -4,13 +4,16 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfwise.llm.compact_windows import cartesian_windows
+from shelfwise.llm import window_collisions
+from shelfwise.llm.compact_windows import cartesian_windows, compact_windows
 from shelfwise.llm.passage_dedup import PassageRule, remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, assert_keeps_extras, documents, lowered, prose, words_of
+from tests.support import rows_of
 
 PASSAGE = prose(1, 80)
 LONG = prose(2, 30_000, per_line=40)
@@ -51,6 +54,12 @@ def test_windows_partition_all_long_subsequences_by_their_leftmost_minimum(texts
     assert all(right - left + 1 >= width for left, _, right in windows)
 
 
+def test_signatures_are_few_and_spread_evenly():
+    signatures = compact_windows(pa.array([LONG]), PassageRule())["signature"]
+    per_quarter = np.bincount((signatures >> 62).astype(int))
+    assert per_quarter == pytest.approx([30_000 * 8 * 2 / 47 / 4] * 4, rel=0.1)
+
+
 @pytest.fixture(scope="module")
 def cases(spark):
     rows = [
@@ -136,6 +145,16 @@ def test_patchwork_against_exhaustive_search(spark):
     assert reached >= 0.9 * possible > 0
 
 
+def test_blocks_and_buckets_do_not_change_the_result(spark, monkeypatch):
+    draw, scraps = random.Random(8), [prose(seed, 20 + seed) for seed in range(12)]
+    docs = documents(spark, [(n // 2, " ".join(draw.choices(scraps, k=15))) for n in range(80)])
+    expected = rows_of(remove_repeated_passages(docs.coalesce(1)), "doc_id", "text")
+    monkeypatch.setattr(window_collisions, "BLOCK_BYTES", 9000)
+    monkeypatch.setattr(window_collisions, "WINDOWS_PER_BUCKET", 2000)
+    assert rows_of(remove_repeated_passages(docs), "doc_id", "text") == expected
+    assert expected != rows_of(docs, "doc_id", "text")
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).select("passages").collect() == []
 

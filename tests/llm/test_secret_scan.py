@@ -13,7 +13,11 @@ from shelfwise.plans.lineage import small_table
 from tests.llm.corpora import ODD_ROWS, assert_keeps_extras, documents, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 SCRAPS = "token Secret API_KEY passwd = : ' AKIA AKIA0123456789 0123456789ab 😀 é . Zz".split()
 
 

@@ -88,8 +88,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, parts):
 def test_groups_of_documents_and_odd_rows(spark):
     rows = [(n, f"{prose(n % 10, 400)} {prose(n, n % 7)}") for n in range(120)]
     rows += [(200 + n, "A Crowd of COPIES") for n in range(100)]
-    rows += [(400, "a\tcrowd  of\ncopies"), (401, prose(401, 30_000)), (None, rows[3][1]), *ODD_ROWS]
-    rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
+    rows += [(400, "a\tcrowd  of\ncopies"), (401, prose(401, 30_000)), (None, rows[3][1])]
+    rows = sorted(rows + ODD_ROWS, key=lambda row: (row[0] is None, row[0] or 0))
     prints = [plain_fingerprint(text) for _, text in rows]
     lowest = components_by_all_pairs(np.array(prints, np.uint64), 3)
 

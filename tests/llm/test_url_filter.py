@@ -25,14 +25,14 @@ def pages(spark, urls):
 def test_parsing_and_precedence(spark, tmp_path):
     deep = "a." * 50_000 + "net"
     cases = [
-        ("https://WWW.Example.NET/en/x?a=/b", "www.example.net", "/en/x", "example.net/en/", "allow"),
+        ("http://WW.Example.NET/en/x?a=/b", "ww.example.net", "/en/x", "example.net/en/", "allow"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("https://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://example.com/de#/", "example.com", "/de", None, "allow"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),
         ("http://É.internet/", "É.internet", "/", None, "allow"),
-        ("x://org/fr/http://example.com/de/", "org", "/fr/http://example.com/de/", "org/fr/", "allow"),
+        ("x://org/fr/y://example.com/de/", "org", "/fr/y://example.com/de/", "org/fr/", "allow"),
         (f"http://{deep}/\n", deep, "/\n", "net/", "block"),
         ("example.net/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
