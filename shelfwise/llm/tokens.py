@@ -1,29 +1,22 @@
 """Documents as one stream of token ids, cut into sequences of a fixed length."""
 
-import json
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfwise.llm.documents import let
 from shelfwise.llm.storage import step
-from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
-from shelfwise.llm.words import SPACE
+from shelfwise.llm.tokenizing import load_vocabulary, tokenize
+from shelfwise.llm.vectors import binary_column, chunks
 from shelfwise.plans.ranking import require_positive
 
 # Equal words within this many bytes of text are tokenised once.
 CHUNK_BYTES = 8 << 20
-WORDS_PER_CALL = 256
-# The bytes that no white-space character begins with in UTF-8.
-OPENS_A_WORD = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def _default_vocabulary() -> str:
@@ -80,21 +73,17 @@ def cut_into_sequences(
 
 def _token_stream(docs: DataFrame, encoding: Encoding, order: Sequence[Column]) -> DataFrame:
     """`(doc_id, ids, doc_tokens, position)`. Texts are shuffled once, by range, and ids never."""
-    definition = Path(encoding.path).read_text("utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if max(*tokenizer.get_vocab().values(), encoding.end_id) > np.iinfo(encoding.dtype).max:
+    vocabulary = load_vocabulary(encoding.path)
+    if max(vocabulary.highest_id, encoding.end_id) > np.iinfo(encoding.dtype).max:
         raise ValueError(f"the ids of {encoding.path} do not fit in {encoding.id_bytes} bytes")
-    sizes = _bytes_per_token(tokenizer, json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, sizes))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         so_far = 0
         for batch in batches:
             for rows in chunks(batch["text"], CHUNK_BYTES):
-                ids, bounds = _encode(batch["text"][rows], *shared.value)
+                ids, bounds = tokenize(batch["text"][rows], shared.value)
                 ids = np.insert(ids.astype(encoding.dtype), bounds[1:], encoding.end_id)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.record_batch(
@@ -118,59 +107,3 @@ def _token_stream(docs: DataFrame, encoding: Encoding, order: Sequence[Column])
     before = F.sum("total").over(Window.orderBy("slice")) - F.col("total")
     carries = F.broadcast(totals.select("slice", before.alias("before")))
     return sliced.join(carries, "slice").withColumn("position", F.col("position") + F.col("before"))
-
-
-def _bytes_per_token(tokenizer: Tokenizer, definition: dict) -> np.ndarray | None:
-    """The bytes that each id stands for, if the tokenizer always splits before a spaced word."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not byte_level or splitter["add_prefix_space"] or definition["normalizer"]:
-        return None
-    if any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
-        return None
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
-
-
-def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, and the bounds of each text in it.
-
-    Given the `sizes` of the tokens, texts are split into words, the distinct words are tokenised
-    as running text, and their ids are copied to wherever they occur.
-    """
-    if sizes is None:
-        return _encode_each(texts, tokenizer)
-    data, text_bounds = contents(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[text_bounds] = is_cut[_spaced_words(data)] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_column(data, cuts).dictionary_encode()
-
-    distinct, word_bounds = contents(words.dictionary)
-    # Only a spaced word may follow any other without changing the ids of either.
-    follows = np.isin(word_bounds[:-1], _spaced_words(distinct)) & (np.diff(word_bounds) > 1)
-    follows[::WORDS_PER_CALL] = False
-    runs = binary_column(distinct, word_bounds[np.append(~follows, True)])
-    ids, _ = _encode_each(runs, tokenizer)
-    id_bounds = bounds_of(sizes[ids]).searchsorted(word_bounds)
-
-    ids, id_bounds = contents(binary_column(ids, id_bounds).take(words.indices), ids.dtype)
-    return ids, id_bounds[cuts.searchsorted(text_bounds)]
-
-
-def _spaced_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that are surely followed by something other than white space."""
-    spaces = np.flatnonzero(data[:-1] == SPACE)
-    return spaces[OPENS_A_WORD[data[spaces + 1]]]
-
-
-def _encode_each(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    each = []
-    for text in pc.fill_null(texts.cast(pa.binary()), b"").to_pylist():
-        batch = [text.decode(errors="replace")]
-        (encoded,) = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        each.append(np.array(encoded.ids, np.uint32))
-    return np.concatenate([np.empty(0, np.uint32), *each]), bounds_of(list(map(len, each)))
