@@ -59,7 +59,8 @@ def spanning_links(values: DataFrame, distance: int, parts: int | None = None) -
         .groupBy("bucket", one_of(F.coalesce("salts", F.lit(1)), "bits"))
         .agg(F.min("bits").alias("lowest"), F.collect_list("bits").alias("members"))
     )
-    met = lookup(_by_bucket(values, probes), blocks, "bucket").where("lowest < bits")
+    # Spark's estimates miss how probing multiplies the rows, so a hint rules out a broadcast.
+    met = lookup(_by_bucket(values, probes).hint("merge"), blocks, "bucket").where("lowest < bits")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
