@@ -13,6 +13,7 @@ from shelfwise.llm.documents import (
     KEY,
     MISSING_ID,
     NOT_BLANK,
+    attached,
     keyed,
     let,
     merged_spans,
@@ -40,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     rows = keyed(docs)
     later = _occurrences(rows, min_lines).where(F.struct(*POSITION) != F.col("first"))
     spans = later.selectExpr(*KEY, "place AS start", "place + lines AS end", "first.id AS source")
-    rows = rows.join(step(merged_spans(spans)), KEY, "left")
+    rows = attached(rows, step(merged_spans(spans)), "left")
 
     cut = let(F.split("row.text", "\n"), lambda lines: _cut(lines, F.col("spans")))
     rows = rows.withColumn("cut", F.when(F.col("spans").isNotNull(), cut))

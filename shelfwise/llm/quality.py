@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.binomial import lower_tail, upper_bound
-from shelfwise.llm.documents import KEY, MISSING_ID, NOT_BLANK, keyed, let, unwrapped
+from shelfwise.llm.documents import KEY, MISSING_ID, NOT_BLANK, attached, keyed, let, unwrapped
 from shelfwise.llm.storage import step
 from shelfwise.plans.ranking import first_n
 
@@ -56,7 +56,8 @@ def judge_quality(
         .withColumn("stratum", F.struct("stratum"))
     )
     identity = [*KEY, "stratum"]
-    rows = keyed(docs, stratum=F.struct(F.col(stratum).alias("stratum"))).join(verdicts, identity)
+    rows = keyed(docs, stratum=F.struct(F.col(stratum).alias("stratum")))
+    rows = attached(rows, verdicts, on=identity)
     return unwrapped(rows, **{name: F.col(name) for name in verdicts.drop(*identity).columns})
 
 

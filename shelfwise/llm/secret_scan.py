@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import KEY, keyed, unwrapped
+from shelfwise.llm.documents import KEY, attached, keyed, unwrapped
 from shelfwise.llm.storage import step
 from shelfwise.plans.joins import lookup
 from shelfwise.plans.ranking import require_positive
@@ -93,7 +93,7 @@ def scan_secrets(
         .where("long_enough")
     )
     found = _reported(lookup(candidates, reach, "secret").withColumn("status", status))
-    return unwrapped(rows.join(step(found), KEY, "left"), secrets=F.coalesce("secrets", F.array()))
+    return unwrapped(attached(rows, step(found), "left"), secrets=F.coalesce("secrets", F.array()))
 
 
 def _matches(text: Column, number: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfwise.llm.documents import KEY, MISSING_ID, keyed, unwrapped
+from shelfwise.llm.documents import KEY, MISSING_ID, attached, keyed, unwrapped
 from shelfwise.llm.hamming_search import spanning_links
 from shelfwise.llm.storage import step
 from shelfwise.llm.vectors import bounds_of, chunks, ranges
@@ -30,7 +30,7 @@ def near_duplicate_groups(
     """
     rows = keyed(docs)
     return unwrapped(
-        rows.join(_grouped(rows, shingle_words, max_distance), KEY),
+        attached(rows, _grouped(rows, shingle_words, max_distance)),
         fingerprint=F.col("bits"),
         component_id=F.nullif("keeper.id", F.lit(MISSING_ID)),
     )
@@ -42,7 +42,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`: one with the lowest `doc_id`."""
     rows = keyed(docs)
     keepers = _grouped(rows, shingle_words, max_distance).where(F.col("keeper") == F.struct(*KEY))
-    return unwrapped(rows.join(keepers, KEY, "left_semi").dropDuplicates(KEY))
+    return unwrapped(attached(rows, keepers, "left_semi").dropDuplicates(KEY))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
