@@ -150,6 +150,15 @@ def test_an_estimated_silhouette_keeps_its_error(large_space):
     np.testing.assert_allclose(estimate, exact, atol=0.003)
 
 
+def test_titles_without_terms_add_to_a_size_but_not_to_a_mean(points):
+    blank = points.limit(1).selectExpr(
+        "slice(terms, 1, 0) AS terms", "slice(raw, 1, 0) AS raw", "0D AS length", "7L AS copies"
+    )
+    start = kmeans.Fit.from_means(np.array([[1.0, 0.5], [0.0, 0.5]]), np.ones(2))
+    (stepped,) = kmeans._lloyd_step(blank, [start], 0)
+    assert stepped.sizes.tolist() == [0, 7] and not stepped.means().any()
+
+
 def test_an_empty_cluster_is_refilled(points, dense):
     means = np.column_stack([dense.mean(axis=0), np.full(dense.shape[1], 9.0)])
     start = kmeans.Fit.from_means(means, np.ones(2))
