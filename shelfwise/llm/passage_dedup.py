@@ -6,8 +6,9 @@
 3. An interval join keeps the passages whose windows are linked under enough hash functions.
 4. Each of them is compared with the passage at the other end of its links, by exact Jaccard
    similarity.
-5. A passage may fail there because unrelated text happens to hold all its signatures first. Such
-   passages are therefore matched with each other by digest, and no verbatim repeat is ever missed.
+5. A passage may fail there, or match only in part, because other text holds its signatures first.
+   Whatever is not yet cut whole is therefore searched for, exactly, among all passages with enough
+   shared signatures. No pair that collides under enough hash functions is missed.
 """
 
 from collections.abc import Iterator
@@ -19,9 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import flat, scramble
+from shelfwise.functions.arrays import flat, scramble, to_lists
 from shelfwise.llm.compact_windows import PassageRule
-from shelfwise.llm.documents import KEY, attached, keyed, merged_spans, total_length, unwrapped
+from shelfwise.llm.documents import KEY, attached, keyed, total_length, unwrapped
+from shelfwise.llm.passage_search import completed_spans
 from shelfwise.llm.storage import step
 from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
 from shelfwise.llm.window_collisions import TAG_SHIFT, TILE, candidate_passages
@@ -56,16 +58,17 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     aligned = candidate_passages(texts, rule)
-    candidates = _in_source_tiles(aligned)
-    tiles = step(_shingle_tiles(texts, candidates, rule))
+    candidates = _in_source_tiles(aligned.where("source < id"))
+    shared = aligned.where("source IS NULL").withColumn("tile", F.floor(F.col("first") / TILE))
+    tiles = step(_shingle_tiles(texts, candidates, shared, rule))
     judged = step(_judged(candidates, tiles, rule))
 
-    failed = judged.where("passage IS NOT NULL").drop("source")
-    firsts = failed.groupBy("passage").agg(F.min("id").alias("source"))
-    verbatim = lookup(failed, firsts, "passage")
-    matches = judged.where("passage IS NULL").unionByName(verbatim).where("source < id")
-    found = step(merged_spans(matches, rule.min_words))
-    for table in (aligned, tiles, judged):
+    shingles = f"slice(full_shingles, first % {TILE} + 1, last - first + {rule.width}) AS shingles"
+    stretches = step(attached(shared, tiles, on=[*KEY, "tile"]).selectExpr(*KEY, "first", shingles))
+    for table in (aligned, tiles):
+        release(table)
+    found = completed_spans(stretches, judged, rule)
+    for table in (stretches, judged):
         release(table)
     return found
 
@@ -83,11 +86,13 @@ def _in_source_tiles(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_tiles(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """`(*KEY, tile, shingles)`: 32-bit hashes for the passages of each tile that is needed."""
+def _shingle_tiles(
+    texts: DataFrame, candidates: DataFrame, shared: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """`(*KEY, tile, shingles, full_shingles)`: 32- and 64-bit hashes of each needed tile."""
     both_ends = f"stack(2, id, {_TAG}, tile, source, tag, source_tile) AS (id, tag, tile)"
-    needed = candidates.selectExpr(both_ends).distinct()
-    needed = needed.groupBy("id", "tag").agg(F.collect_list("tile").alias("tiles"))
+    needed = candidates.selectExpr(both_ends).union(shared.selectExpr("id", _TAG, "tile"))
+    needed = needed.distinct().groupBy("id", "tag").agg(F.collect_list("tile").alias("tiles"))
     steps = np.arange(TILE + rule.width - 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,18 +106,23 @@ def _shingle_tiles(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -
             places += words.bounds[text, None]
             values[real] = words.windows(rule.shingle_words)[places[real]]
             bounds = np.arange(len(tiles) + 1) * len(steps)
-            shingles = binary_column(scramble(values).astype(np.uint32).ravel(), bounds)
+            values = scramble(values)
+            shingles = binary_column(values.astype(np.uint32).ravel(), bounds)
+            full = to_lists(values.view(np.int64))
             yield pa.record_batch(
-                [*chunk.select(KEY).take(text).columns, tiles, shingles], [*KEY, "tile", "shingles"]
+                [*chunk.select(KEY).take(text).columns, tiles, shingles, full],
+                [*KEY, "tile", "shingles", "full_shingles"],
             )
 
     wanted = attached(texts.withColumn("tag", F.expr(_TAG)), needed, on=["id", "tag"])
     wanted = wanted.dropDuplicates([*KEY, "tag"])
-    return wanted.mapInArrow(cut, "id long, digest long, tile long, shingles binary")
+    return wanted.mapInArrow(
+        cut, "id long, digest long, tile long, shingles binary, full_shingles array<long>"
+    )
 
 
 def _judged(candidates: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
-    """`(*KEY, source, start, end, passage)`: matched spans, and failed passages with a digest."""
+    """`(*KEY, source, start, end)`: the spans that match the first holders of their signatures."""
 
     def shingles_from(start: Column) -> Column:
         count = F.col("last") - F.col("first") + rule.width
@@ -121,7 +131,7 @@ def _judged(candidates: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataF
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["own"], 1 << 19):
-                yield from _compare(batch[rows], rule)
+                yield _compare(batch[rows], rule)
 
     sources = tiles.selectExpr("id AS source", f"{_TAG} AS tag", "tile AS source_tile", "shingles")
     return (
@@ -130,12 +140,12 @@ def _judged(candidates: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataF
         .drop("shingles")
         .join(sources, ["source", "tag", "source_tile"])
         .withColumn("other", shingles_from(F.col("first") + F.col("shift")))
-        .select(*KEY, "source", "first", "whole", "own", "other")
-        .mapInArrow(judge, "id long, digest long, source long, start long, end long, passage long")
+        .select(*KEY, "source", "first", "own", "other")
+        .mapInArrow(judge, "id long, digest long, source long, start long, end long")
     )
 
 
-def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """Hold each passage of `own` against `other`, and report on them as `_judged` describes."""
     (own, bounds), (other, _) = (contents(pairs[side], np.uint32) for side in ("own", "other"))
     row_of = np.repeat(np.arange(len(pairs)), np.diff(bounds))
@@ -145,14 +155,6 @@ def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
     shared = found_at < len(other)
     mine, theirs, places = (sliding_window_view(a, rule.width) for a in (own, other, found_at))
 
-    def spans(first: np.ndarray, last: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        rows, names = row_of[first], [*KEY, "source"]
-        ends = [first + offsets[rows], last + offsets[rows] + rule.shingle_words]
-        return pa.record_batch(
-            [*pairs.select(names).take(rows).columns, *ends, digests],
-            [*names, "start", "end", "passage"],
-        )
-
     def count(flags: np.ndarray) -> np.ndarray:
         so_far = bounds_of(flags)
         return so_far[starts + rule.width] - so_far[starts]
@@ -162,11 +164,6 @@ def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
     hopeful = ~matches & (at_most >= rule.similarity * (at_most + count(novel)) - 1e-9)
     matches[hopeful] = _jaccard(mine[starts[hopeful]], theirs[starts[hopeful]]) >= rule.similarity
 
-    whole, failed = np.unpackbits(contents(pairs["whole"])[0]).reshape(-1, TILE), starts[~matches]
-    failed = failed[whole[row_of[failed], (failed + offsets[row_of[failed]]) % TILE] == 1]
-    digests = mine[failed] @ scramble(np.arange(1, rule.width + 1, dtype=np.uint64))
-    yield spans(failed, failed + rule.width - 1, pa.array(digests.view(np.int64)))
-
     # Where words were inserted or moved, the counterpart begins at the first shared shingle.
     hopeful &= ~matches
     moved = starts[hopeful]
@@ -178,7 +175,10 @@ def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
     run_ends = matched[np.roll(opens_run, -1)] + rule.width
     first = shared_at[shared_at.searchsorted(matched[opens_run])]
     last = shared_at[shared_at.searchsorted(run_ends) - 1]
-    yield spans(first, last, pa.nulls(len(first), pa.int64()))
+    rows, names = row_of[first], [*KEY, "source"]
+    ends = [first + offsets[rows], last + offsets[rows] + rule.shingle_words]
+    columns = [*pairs.select(names).take(rows).columns, *ends]
+    return pa.record_batch(columns, [*names, "start", "end"])
 
 
 def _locate(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

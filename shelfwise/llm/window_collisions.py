@@ -36,17 +36,16 @@ TAG_SHIFT = 48
 # The signature's first window lies under the id `source`; `holder` is its tag above its centre.
 ANSWER = np.dtype([*WINDOW.descr, ("source", "<i8"), ("holder", "<i8")])
 _PARCELS = "block long, bucket long, windows binary, id array<long>, digest array<long>"
-_CANDIDATES = (
-    "id long, digest long, source long, tag long, shift long, first long, last long, whole binary"
-)
+_CANDIDATES = "id long, digest long, source long, tag long, shift long, first long, last long"
 
 
 def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """`(*KEY, source, tag, shift, first, last, whole)` for rows `(*KEY, text)`.
+    """`(*KEY, source, tag, shift, first, last)` for rows `(*KEY, text)`.
 
     The passages that start at the shingles from `first` to `last`, all in one tile, are to be held
-    against those `shift` shingles later in the texts with the id `source` and that `tag`. `whole`
-    has a bit for each start in the tile, set if all of that passage's min-hashes occurred earlier.
+    against those `shift` shingles later in the texts with the id `source` and that `tag`. Rows
+    without a `source` cover every passage with enough min-hashes that also occur under other ids,
+    and so both sides of every colliding pair.
     """
     # A word takes at least two bytes, and gives about 2 / width windows per function.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -130,7 +129,7 @@ def _interval_join(home: pa.Table, answered: pa.Table, rule: PassageRule) -> pa.
     ids, digests = (flat(home[name]) for name in KEY)
     links = _links(home, answered)
     places = digests[links["text"]] >> TAG_SHIFT << 32 | links["centre"]
-    links = links.compress((ids[links["text"]] != links["source"]) | (places != links["holder"]))
+    later = (ids[links["text"]] != links["source"]) | (places != links["holder"])
 
     # The texts are laid end to end, each from the start of a tile.
     tiles = np.zeros(len(ids), np.int32)
@@ -138,10 +137,9 @@ def _interval_join(home: pa.Table, answered: pa.Table, rule: PassageRule) -> pa.
     origins = bounds_of(tiles) * TILE
     centres = origins[links["text"]] + links["centre"]
     earliest, latest = centres - links["before"], centres + links["after"] - rule.width + 1
-    # The passages of one function's windows never overlap, so the depth counts functions.
-    opened, closed = (np.bincount(at, minlength=origins[-1] + 1) for at in (earliest, latest + 1))
-    collisions = (opened - closed).cumsum()[:-1]
-    starts = np.flatnonzero(collisions >= rule.min_collisions)
+    shared = _stretches(_colliding(earliest, latest, rule), origins, ids, digests, rule)
+    links, centres, earliest, latest = (part[later] for part in (links, centres, earliest, latest))
+    starts = _colliding(earliest, latest, rule)
 
     # A shingle that a text has once aligns all passages that contain it, whatever their min-hash.
     _, _, which, count = np.unique_all(links["signature"] + links["text"].astype(np.uint64))
@@ -161,8 +159,7 @@ def _interval_join(home: pa.Table, answered: pa.Table, rule: PassageRule) -> pa.
     first, last = np.minimum.reduceat(low[order], groups), np.maximum.reduceat(high[order], groups)
     one = order[groups]
     text = links["text"][link[one]]
-    whole = np.packbits(collisions == rule.hashes).reshape(-1, TILE // 8)[tile[one]]
-    return pa.table(
+    aligned = pa.table(
         {
             "id": ids[text],
             "digest": digests[text],
@@ -171,9 +168,27 @@ def _interval_join(home: pa.Table, answered: pa.Table, rule: PassageRule) -> pa.
             "shift": shift[one],
             "first": starts[first] - origins[text],
             "last": starts[last] - origins[text],
-            "whole": binary_column(whole.ravel(), np.arange(len(one) + 1) * TILE // 8),
         }
     )
+    return pa.concat_tables([aligned, shared], promote_options="default")
+
+
+def _colliding(earliest: np.ndarray, latest: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The starts that lie in enough of these windows."""
+    # The passages of one function's windows never overlap, so the depth counts functions.
+    size = latest.max(initial=0) + 2
+    opened, closed = (np.bincount(at, minlength=size) for at in (earliest, latest + 1))
+    return np.flatnonzero((opened - closed).cumsum() >= rule.min_collisions)
+
+
+def _stretches(
+    starts: np.ndarray, origins: np.ndarray, ids: np.ndarray, digests: np.ndarray, rule: PassageRule
+) -> pa.Table:
+    """`(*KEY, first, last)`: the starts of overlapping passages, joined within each tile."""
+    groups, sizes = _runs(starts // TILE, (np.diff(starts, prepend=0) > rule.width).cumsum())
+    text = origins.searchsorted(starts[groups], "right") - 1
+    first, last = (starts[at] - origins[text] for at in (groups, groups + sizes - 1))
+    return pa.table({"id": ids[text], "digest": digests[text], "first": first, "last": last})
 
 
 def _links(home: pa.Table, answered: pa.Table) -> np.ndarray:

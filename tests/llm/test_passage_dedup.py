@@ -145,6 +145,25 @@ def test_patchwork_against_exhaustive_search(spark):
     assert reached >= 0.9 * possible > 0
 
 
+def test_edited_copies_are_found_behind_earlier_excerpts(spark):
+    """Texts with short quotes are the first holders of a passage's signatures."""
+    rows = []
+    for case in range(30):
+        passage = prose(5000 + case, 60)
+        quotes = [" ".join(passage.split()[at : at + 20]) for at in range(0, 41, 10)]
+        quotes = [around(6000 + 10 * case + 2 * n, quote) for n, quote in enumerate(quotes)]
+        texts = [*quotes, passage, edited(passage, (15 + case, "changed"))]
+        rows += enumerate(texts, 10 * case)
+    found = rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "n_removed_words")
+    assert found == [(doc_id, 60 if doc_id % 10 == 6 else 0) for doc_id, _ in rows]
+
+
+def test_a_partial_match_does_not_hide_the_whole_one(spark):
+    texts = [around(10, prose(3, 49)), around(20, prose(3, 50)), around(30, prose(3, 50))]
+    found = remove_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert rows_of(found, "doc_id", "n_removed_words") == [(0, 0), (1, 0), (2, 50)]
+
+
 def test_blocks_and_buckets_do_not_change_the_result(spark, monkeypatch):
     draw, scraps = random.Random(8), [prose(seed, 20 + seed) for seed in range(12)]
     docs = documents(spark, [(n // 2, " ".join(draw.choices(scraps, k=15))) for n in range(80)])
