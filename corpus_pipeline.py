@@ -27,13 +27,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that consist of nothing else.
+    """Delete every later copy of a line, and the documents that consist of nothing else.
 
     `n_chars` follows the new text. All other rows stay as they are, also null and empty texts.
     """
     changed = F.col("n_removed_lines") > 0
     return (
-        remove_repeated_lines(docs)
+        remove_repeated_lines(docs, min_lines=1)
         .where(~changed | F.col("text").rlike(NOT_BLANK))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)

@@ -56,6 +56,19 @@ def test_the_shard_job_lists_every_slot_and_document(spark):
     assert listed == rows_of(run_sql(folder, "SELECT doc_id FROM documents"))
 
 
+def test_the_line_job_and_stage_delete_single_repeated_lines(spark, tmp_path):
+    # The notice and the pages are made up for the test.
+    notice, paragraph = "Subscribe to our newsletter", prose(2000, 60)
+    texts = [f"top\n{notice}", paragraph, f"a\n{notice}\nb", f"c\n{paragraph}\nd", paragraph]
+    docs = described(spark, list(enumerate(texts)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = list(enumerate([*texts[:2], "a\nb", "c\nd"]))
+    cut = jobs.deduplicated_lines(spark, str(tmp_path))
+    assert rows_of(cut, "doc_id", "text") == [*kept, (4, "")]
+    staged = corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))
+    assert rows_of(staged, "doc_id", "text") == kept
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     left = [*range(107), 106]
