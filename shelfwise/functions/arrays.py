@@ -46,6 +46,16 @@ def true_positions(mask: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts, np.nonzero(mask)[1].astype(np.int32))
 
 
+def run_starts(keys: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The rows that differ from the one before in any column, and row 0. Nulls are equal."""
+    begins = np.arange(len(keys)) == 0
+    for column in keys.columns:
+        later, earlier = column[1:], column[:-1]
+        one_null = pc.xor(later.is_null(), earlier.is_null())
+        begins[1:] |= np.asarray(pc.coalesce(pc.not_equal(later, earlier), one_null), bool)
+    return np.flatnonzero(begins)
+
+
 class SparseRows:
     """A sparse matrix given by the length of each row and its cells, row after row."""
 
