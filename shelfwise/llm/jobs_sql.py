@@ -44,3 +44,42 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (id)
 WHERE NOT is_item
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+used AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+vocabulary AS (SELECT lang, term FROM used GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS own,
+           sum(count(doc)) OVER (PARTITION BY lang, term) AS everywhere
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN used USING (lang, source, term)
+    GROUP BY lang, source, term),
+shares AS (
+    SELECT lang, source, term, own,
+           1 + 1000000000 * (own + 2) // sum(own + 2) OVER terms AS p,
+           1 + 1000000000 * (everywhere + 2) // sum(everywhere + 2) OVER terms AS q
+    FROM counts WINDOW terms AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE own > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""

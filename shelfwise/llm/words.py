@@ -22,6 +22,7 @@ def _folding(separators: Iterable[int]) -> bytes:
 # Translation tables that lower-case A-Z and turn every separator into a space.
 AT_BLANKS = _folding(b" \t\n\v\f\r")
 AT_PUNCTUATION = _folding(byte for byte in range(0x80) if not chr(byte).isalnum())
+AT_NON_LETTERS = _folding(byte for byte in range(0x80) if not chr(byte).isalpha())
 
 
 class Words:

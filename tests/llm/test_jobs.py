@@ -41,7 +41,7 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "contamination_report"])
+@pytest.mark.parametrize("name", ["url_verdicts", "contamination_report", "source_divergences"])
 def test_job_equals_its_sql(spark, name):
     folder = given_tables("sf0.01")
     expected = run_sql(folder, getattr(jobs_sql, name.upper()))
