@@ -2,15 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.value_types import as_type
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import numbered
 from shelfwise.sources.columns import normalize_log
 from shelfwise.sources.csv_files import assemble_records, read_lines
-from shelfwise.sources.exports import check_headers, classify_records, loaded_views
+from shelfwise.sources.exports import (
+    ambiguous_records,
+    check_headers,
+    classify_records,
+    loaded_views,
+)
 from shelfwise.sources.files import hadoop_path
+from shelfwise.sources.typed_exports import DeclaredTypes, types_across_files
 
 logger = logging.getLogger(__name__)
 
@@ -50,12 +57,14 @@ def read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
     return normalize_log(table)
 
 
-def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, types: DeclaredTypes | None = None) -> DataFrame:
     """A view log from a CSV file or a folder of them, with `seq` numbering the views.
 
     User ids become numbers if all of them are whole numbers. Malformed records are left out with
-    a warning, and an unusable header raises `ValueError`. Further columns follow as text, null for
-    the files that lack them; one called `seq` is renamed to `original_seq`.
+    a warning, ambiguous ones get a warning too, and an unusable header raises `ValueError`.
+
+    Further columns follow, null for the files that lack them; one called `seq` is renamed to
+    `original_seq`. Each has the type that all its values fit, or the SQL type given in `types`.
     """
     records = assemble_records(read_lines(spark, path))
     headers = materialize(check_headers(records))
@@ -63,25 +72,34 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} holds no CSV header")
     if rejected := headers.where("status != 'ok'").first():
         raise ValueError(f"cannot load {rejected.file_name}: {rejected.status.replace('_', ' ')}")
+    ambiguous = ambiguous_records(records)
+    if doubts := ambiguous.count():
+        logger.warning("%d records of %s are ambiguous, like %s", doubts, path, ambiguous.first())
 
     classified = materialize(classify_records(records, headers))
     user_number = F.regexp_extract("user_id", r"\A(-?[0-9]+)(\.0)?\z", 1).try_cast("long")
-    malformed, named_users = classified.agg(
-        F.count_if(F.col("outcome") == "quarantined"), F.count("user_id") - F.count(user_number)
+    loaded, malformed, named_users = classified.agg(
+        *(F.count_if(F.col("outcome") == outcome) for outcome in ("loaded", "quarantined")),
+        F.count("user_id") - F.count(user_number),
     ).first()
     if malformed:
         logger.warning("left out %d malformed records of %s", malformed, path)
+
+    views = loaded_views(classified)
+    kinds = dict(types_across_files(views, loaded, types or {}).collect())
     further = headers.selectExpr("explode(array_remove(names, article_column))").dropna().distinct()
     further = {name for (name,) in further.collect()} - {"user_id", "email", "title", "viewed_at"}
-    return numbered(loaded_views(classified), [], ["file_name", "record_no"], "seq").select(
+
+    def typed(name: str) -> Column:
+        value = as_type(F.col("extra_columns")[name], kinds.get(name, "string"), F.lit(name))
+        return value.alias("original_seq" if name == "seq" else name)
+
+    return numbered(views, [], ["file_name", "record_no"], "seq").select(
         "seq",
         (F.col("user_id") if named_users else user_number).alias("user_id"),
         "email",
         "article_id",
         "title",
         F.col("viewed_at").try_cast("timestamp_ntz"),
-        *(
-            F.col("extra_columns")[name].alias("original_seq" if name == "seq" else name)
-            for name in sorted(further)
-        ),
+        *map(typed, sorted(further)),
     )

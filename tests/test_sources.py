@@ -11,8 +11,9 @@ from shelfwise.functions.csv_text import raw_fields, unquote
 from shelfwise.jobs.exports import load_export_folder
 from shelfwise.jobs.streams import watch_export_folder
 from shelfwise.operators.catalog import modal_titles
+from shelfwise.sources import csv_files
 from shelfwise.sources.columns import normalize_log
-from shelfwise.sources.csv_files import assemble_records, read_lines, without_files
+from shelfwise.sources.csv_files import assemble_records, read_lines, read_new_lines
 from shelfwise.sources.exports import ExportLog
 from shelfwise.sources.tables import read_csv_log, read_parquet_log
 from tests.support import rows_of, small_table, stop_before_writing
@@ -65,7 +66,7 @@ def test_records_match_the_standard_parser_wherever_splits_fall(spark, tmp_path,
 
     records = assemble_records(read_lines(spark, str(tmp_path)))
     parsed = records.withColumn("csv_text", F.transform(raw_fields(F.col("csv_text")), unquote))
-    assert rows_of(parsed) == expected
+    assert rows_of(parsed, "file_name", "record_no", "csv_text") == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -133,11 +134,16 @@ def test_cut_records_among_quoted_ones_stay_apart_wherever_splits_fall(spark, tm
     assert rows_of(found, "record_no", "csv_text") == list(enumerate(records))
 
 
-def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path):
+def test_files_that_are_already_loaded_are_not_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_PORTION", 2)
     (tmp_path / "old.csv.gz").write_text("opening this would fail, as it is not compressed")
-    (tmp_path / "new.csv").write_text("a\n")
+    names = ["a [1].csv", "b+%.csv", "c'.csv"]
+    for name in names:
+        (tmp_path / name).write_text("a\n")
     loaded = small_table(spark, [("old.csv.gz",)], "file_name string")
-    assert rows_of(without_files(read_lines(spark, str(tmp_path)), loaded), "line") == [("a",)]
+    portions = [rows_of(new, "file_name") for new in read_new_lines(spark, str(tmp_path), loaded)]
+    assert list(map(len, portions)) == [2, 1]
+    assert sorted(name for portion in portions for (name,) in portion) == names
 
 
 def test_a_csv_log_keeps_its_further_columns(spark, tmp_path):
