@@ -1,6 +1,7 @@
 """Between Arrow columns and numpy matrices, for the code that runs inside tasks."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,17 @@ def true_positions(mask: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts, np.nonzero(mask)[1].astype(np.int32))
 
 
+def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start to just before `start + length`, one stretch after the other."""
+    return (starts + lengths - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+
+
+def slices_of_work(work: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut rows with these amounts of work into consecutive slices of about `size` each."""
+    firsts = np.flatnonzero(np.diff((work.cumsum() - work) // size, prepend=-1)).tolist()
+    return (slice(*ends) for ends in pairwise([*firsts, len(work)]))
+
+
 def run_starts(keys: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The rows that differ from the one before in any column, and row 0. Nulls are equal."""
     begins = np.arange(len(keys)) == 0

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import most_viewed_first
 from shelfwise.operators.matrix import PAIR, distinct_pairs, known_users
-from shelfwise.operators.neighbors import histories_as_sets
+from shelfwise.operators.neighbors import index_histories
 from shelfwise.operators.overlap import OverlapSearch
 from shelfwise.operators.popularity import LIST_SIZE, article_views
+from shelfwise.operators.set_index import SetIndex
 from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import join_prefix, lookup, spread
 from shelfwise.plans.lineage import materialize
@@ -38,9 +39,7 @@ class CollaborativeModel:
 
     `views` is `article_views`. Given `sizes`, distinct `(user_id, top_n)` with `top_n` up to `n`,
     only those users are searched for; a longer list also takes a longer walk. A user whose `id`
-    makes `guest` true is nobody's neighbour.
-
-    Building the model does most of the work, so share one between the questions about a log.
+    makes `guest` true is nobody's neighbour. Models of the same pairs can share an `index`.
     """
 
     def __init__(
@@ -50,12 +49,13 @@ class CollaborativeModel:
         n: int = LIST_SIZE,
         sizes: DataFrame | None = None,
         guest: Column | None = None,
+        index: SetIndex | None = None,
     ):
         require_positive(n=n)
         self.n, self.pairs, self._views, self._sizes = n, pairs, views, sizes
         wanted = sizes and sizes.select("user_id", _budget(IMPROVED)).toDF("id", "quota")
         most = n * IMPROVED.budget_per_entry
-        self._search = OverlapSearch(histories_as_sets(pairs), most, wanted, guest)
+        self._search = OverlapSearch(index or index_histories(pairs, sizes), most, wanted, guest)
 
     @classmethod
     def of_log(
@@ -173,11 +173,11 @@ def answer_requests(
     Everyone else gets the most viewed articles. The other arguments are the model's.
     """
     readers = known_users(pairs).withColumn("_known", F.lit(True))
-    columns = [*requests.columns, "rank", "article_id"]
+    columns, index = [*requests.columns, "rank", "article_id"], index_histories(pairs, requests)
 
     def answer(routed: DataFrame, n: int) -> DataFrame:
         sizes = materialize(routed.where("_known").select("user_id", "top_n").distinct())
-        lists = CollaborativeModel(pairs, views, n, sizes, guest).sized_lists(strategy)
+        lists = CollaborativeModel(pairs, views, n, sizes, guest, index).sized_lists(strategy)
         personal = routed.join(lists, ["user_id", "top_n"])
         most_viewed = materialize(first_n(views, [], most_viewed_first(), n))
         cold = join_prefix(routed.where("_known IS NULL"), most_viewed, [], F.col("top_n"))

@@ -12,7 +12,7 @@ The input is one row per set and item: `(id, size, asks, offered, item, holders)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.plans.joins import each_of, one_of, salted_join, salts_for, spread
+from shelfwise.plans.joins import each_of, lookup, one_of, salted_join, salts_for, spread
 from shelfwise.plans.lineage import materialize
 
 SET = ["id", "size", "asks", "offered"]
@@ -20,7 +20,20 @@ _PAIR = ["id", "size", "other", "other_size"]
 _ITEMS = ["item", "second"]
 
 
-def sets_on_cycles(cells: DataFrame) -> DataFrame:
+def overlapping_pairs(sets: DataFrame) -> DataFrame:
+    """`(id, other, similarity)` of every two sets of `(id, item)` on a cycle, lower id first."""
+    items = sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Numbers are cheaper to sort than the items' own ids.
+    items = materialize(items.withColumn("code", F.monotonically_increasing_id()))
+    cells = lookup(sets.join(items, "item"), sets.groupBy("id").count(), "id").selectExpr(
+        "id", "count AS size", "true AS asks", "true AS offered", "code AS item", "holders"
+    )
+    return _sets_on_cycles(materialize(spread(cells, "id", "item"))).selectExpr(
+        "least(id, other) AS id", "greatest(id, other) AS other", "similarity"
+    )
+
+
+def _sets_on_cycles(cells: DataFrame) -> DataFrame:
     """`(id, size, other, other_size, similarity)`, once for two sets on a common cycle.
 
     Sets that share s items lie on s(s - 1)/2 cycles, so counting their cycles gives s back.

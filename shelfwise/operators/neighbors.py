@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.four_cycles import overlapping_pairs
 from shelfwise.operators.matrix import known_users
-from shelfwise.operators.overlap import OverlapSearch, overlapping_pairs
+from shelfwise.operators.overlap import OverlapSearch
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.operators.set_index import SetIndex
 from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import lookup
 
@@ -17,6 +19,11 @@ def histories_as_sets(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("user_id AS id", "article_id AS item")
 
 
+def index_histories(pairs: DataFrame, users: DataFrame | None = None) -> SetIndex:
+    """The index for searching the neighbours of some `users`, or of anyone."""
+    return SetIndex(histories_as_sets(pairs), users and users.selectExpr("user_id AS id"))
+
+
 def user_overlap(pairs: DataFrame) -> DataFrame:
     """`(user_id, neighbor_id, similarity)` of every two users with two or more shared articles."""
     return overlapping_pairs(histories_as_sets(pairs)).withColumnsRenamed(NEIGHBOR_NAMES)
@@ -34,7 +41,7 @@ def similar_users(
     neighbour's number of pairs. Ties go to more of those if `well_read_first`, then to lower ids.
     """
     wanted = users and known_users(users).select("user_id", F.lit(n)).toDF("id", "quota")
-    search = OverlapSearch(histories_as_sets(pairs), n, wanted)
+    search = OverlapSearch(index_histories(pairs, users), n, wanted)
     askers = search.stand_ins.join(wanted, "id", "left_semi") if wanted else search.stand_ins
     return (
         lookup(askers, search.nearest(well_read_first), "stand_in")
@@ -45,10 +52,11 @@ def similar_users(
 
 def nth_similar_user(pairs: DataFrame, probes: DataFrame) -> DataFrame:
     """Add `neighbor_id` and `similarity` to `(user_id, nth)`; null where there is no such user."""
+    index = index_histories(pairs, probes)
 
     def answer(some: DataFrame, deepest: int) -> DataFrame:
         wanted = some.selectExpr("user_id AS id", "nth AS quota")
-        search = OverlapSearch(histories_as_sets(pairs), deepest, wanted)
+        search = OverlapSearch(index, deepest, wanted)
         asked = some.join(search.stand_ins.withColumnRenamed("id", "user_id"), "user_id")
         return asked.join(search.nearest().withColumnRenamed("rank", "nth"), ["stand_in", "nth"])
 
@@ -60,7 +68,7 @@ def nth_similar_user(pairs: DataFrame, probes: DataFrame) -> DataFrame:
 
 def co_read_articles(pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     """`(article_id, rank, similar_id, shared_readers)`: up to `n` articles with common readers."""
-    search = OverlapSearch(pairs.selectExpr("article_id AS id", "user_id AS item"), n)
+    search = OverlapSearch(SetIndex(pairs.selectExpr("article_id AS id", "user_id AS item")), n)
     co_read = search.nearest().where("similarity > 0")
     return lookup(search.stand_ins, co_read, "stand_in").selectExpr(
         "id AS article_id", "rank", "other AS similar_id", "similarity AS shared_readers"

@@ -1,47 +1,47 @@
-"""Exact nearest sets by number of shared items, without pairing up the holders of an item.
+"""Exact nearest sets by number of shared items: a top-k similarity join that makes no row per pair.
 
-Sets come as distinct `(id, item)` rows: users and their articles, or articles and their readers.
-Joining that table with itself would emit the square of every item's audience, nearly all of it
-sets that share one item and nothing else. Two smaller searches replace the join:
+Two sets meet in the *group* of the rarest item they share. There a task compares whole arrays, and
+emits only each query's best few. The search has two parts:
 
-* *Close* sets, which share two or more items, come from `four_cycles`.
-* Among sets that share just one given item with a set, or none, only the tie order decides. So
-  each item keeps a *list* of its holders in that order, one more list holds everyone, and a set
-  reads only the first few entries of its lists.
+1. Groups of rare items meet in full, and every query meets the largest holders of one popular item.
+   The last set on its list so far gives the query a *floor*.
+2. A query then visits a popular item's group only if that item and its commoner ones can reach the
+   floor, and looks only at the sets for which the same holds. These are the prefix and positional
+   length filters of Xiao, Wang, Lin and Shang (2009). They keep most queries out of the largest
+   groups.
 
-Two things would still make the close sets quadratic. *Blockbusters* would, so they are kept out of
-the cycles, and each combination of them gets lists of its own. A set with more combinations than a
-list has members is compared with those members instead. Masses of equal sets would, so all but the
-first few copies take the answer of a *stand-in*.
+Three things keep the large groups from being quadratic. Of the sets with the same commoner items,
+only the first few in tie order stay in a group. A group that is crowded even so is split by the
+next shared item, where that pays. And masses of equal sets take the answer of one *stand-in*.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.four_cycles import meetings, sets_on_cycles
-from shelfwise.plans.joins import each_of, join_prefix, lookup, spread
+from shelfwise.operators.overlap_tiles import Goal, best_overlaps
+from shelfwise.operators.set_index import SetIndex, first_code_above, most_holders
+from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import materialize, materialize_all
-from shelfwise.plans.ranking import Order, first_n, largest, require_positive
-
-# An item is a blockbuster if pairing its holders would cost this many times the input.
-BLOCKBUSTER_COST = 16
-# The item under which every set is listed.
-EVERYONE = -1
-# A 128-bit digest of a list's item and blockbusters.
-LIST = ["list_high", "list_low"]
-
-
-def overlapping_pairs(sets: DataFrame) -> DataFrame:
-    """`(id, other, similarity)` of every two sets that share at least two items, lower id first."""
-    owners = sets.groupBy("id").agg(F.count("*").alias("size"))
-    cells = _cells(sets, _shared_items(sets), owners)
-    return sets_on_cycles(cells.selectExpr("*", "true AS asks", "true AS offered")).selectExpr(
-        "least(id, other) AS id", "greatest(id, other) AS other", "similarity"
-    )
+from shelfwise.plans.meetings import groups_to_split, in_tiles, map_tiles, side_counts
+from shelfwise.plans.ranking import MAP_SIDE_LIMIT, Order, first_n, require_positive
+
+# An item with more holders is popular.
+RARE_HOLDERS = 128
+# The number of a popular item's largest holders that set floors.
+PANEL_SETS = 64
+# A walk may pass this many sets that add nothing before it needs a search without shortcuts.
+IDLE_ALLOWANCE = 128
+
+_SET = ["id", "size", "items", "hidden"]
+_MATCH = ["id", "quota", "other", "other_size", "similarity"]
+_DIGEST = ["digest_high", "digest_low"]
 
 
 class OverlapSearch:
-    """Ranks all other sets by shared items, zero included, until a quota is met.
+    """Ranks all other sets of an index by shared items, zero included, until a quota is met.
 
     The search answers for `wanted` sets, given as `(id, quota)` with quotas up to `max_quota`, and
     never compares two others. Without them it answers for all sets at that quota. The sets whose
@@ -53,217 +53,208 @@ class OverlapSearch:
 
     def __init__(
         self,
-        sets: DataFrame,
+        index: SetIndex,
         max_quota: int,
         wanted: DataFrame | None = None,
         guest: Column | None = None,
     ):
         require_positive(quota=max_quota)
         self._max_quota = max_quota
-        roles = {"offered": F.lit(True) if guest is None else ~guest}
-        items = _shared_items(sets, wanted)
-        costly = F.col("holders") > (BLOCKBUSTER_COST * sets.count()) ** 0.5
-        owners = materialize(_owners(sets, items.where(costly), roles["offered"], max_quota + 1))
-        self.stand_ins = owners.select("id", "stand_in")
-        searched = owners.where("id = stand_in").drop("stand_in")
-        count, self._most_hot = searched.selectExpr("count(*)", "nvl(max(size(hot)), 0)").first()
-
+        sets = index.rows.withColumn("offered", F.lit(True) if guest is None else ~guest)
         if wanted is None:
-            self._quotas = searched.select("id", F.lit(max_quota).alias("quota"))
-            roles["asks"] = F.lit(True)
+            sets = sets.withColumn("quota", F.lit(max_quota).cast("long"))
         else:
-            self._quotas = wanted.join(self.stand_ins, "id").selectExpr("stand_in AS id", "quota")
-            asking = self._quotas.selectExpr("id", "true AS asks").distinct()
-            searched = materialize(searched.join(asking, "id", "left").fillna({"asks": False}))
-        cells = _cells(sets, items.where(~costly), searched.drop("hot")).withColumns(roles)
-        self._hot = searched.where("size(hot) > 0").select("id", "hot")
-        everyone = {**roles, "item": F.lit(EVERYONE), "holders": F.lit(count)}
-        self._members = cells.unionByName(searched.drop("hot").withColumns(everyone))
-        close, self._listings = materialize_all(self._close_pairs(cells), self._list_members())
-        self._close = _both_ways(close)
-        if guest is not None:
-            guests = searched.where(guest).selectExpr("id AS other")
-            self._close = self._close.join(guests, "other", "left_anti")
+            quotas = wanted.groupBy("id").agg(F.max("quota").cast("long").alias("quota"))
+            sets = sets.join(quotas, "id", "left")
+        sets = materialize(spread(_with_stand_ins(sets, max_quota + 1), "id"))
+        self.stand_ins = sets.select("id", "stand_in")
+        self._members = sets.where("id = stand_in").drop("stand_in")
+        self._hidden_overlaps = index.hidden_overlaps(self._members)
 
     def nearest(self, larger_first: bool = False) -> DataFrame:
         """The first `quota` other sets."""
-        ties = _tie_order(larger_first)
-        gains = self._close.selectExpr("id", "similarity", "1L AS gain", "0L AS idle")
-        limits = self._limits(self._quotas, gains)
-        listed = self._read_lists(limits, self._list_heads(ties, self._max_quota))
-        return self._ranked(self._candidates(limits, listed), ties).where("rank <= quota")
+        goal = Goal(larger_first, by_additions=False, depth=self._max_quota)
+        found = _search(goal, self._members, self._hidden_overlaps)
+        return found.withColumnRenamed("id", "stand_in")
 
     def contributors(self, larger_first: bool = False, share: float = 1.0) -> DataFrame:
-        """The first sets that add items, until a `share` of `quota` is; with `added_before`."""
-        ties, adds = _tie_order(larger_first), F.col("other_size") - F.col("similarity")
-        gains = self._close.select("id", "similarity", adds.alias("gain"))
-        gains = gains.withColumn("idle", (F.col("gain") == 0).cast("long"))
-        quotas = self._quotas.withColumn("quota", F.round(F.col("quota") * share).cast("long"))
-        limits = self._limits(quotas, gains.unionByName(self._idle_in_lists()))
-
-        reading_lists = limits.where(F.col("floor") <= self._most_hot + 1)
-        heads = self._list_heads(ties, largest(reading_lists, "depth"))
-        heads = heads.withColumn("sizes_before", _sum_before(F.col("other_size"), *LIST))
-        # Whatever they hold, the sets ahead in a list add at least their excess in size.
-        listed = self._read_lists(limits, heads).where("sizes_before - (rank - 1) * size < quota")
-
-        ranked = self._ranked(self._candidates(limits, listed).where(adds > 0), ties)
-        walked = ranked.withColumn("added_before", _sum_before(adds, "stand_in"))
-        return walked.where("added_before < quota")
-
-    def _close_pairs(self, cells: DataFrame) -> DataFrame:
-        """`(id, size, other, other_size, similarity)` of the pairs that lists cannot rank."""
-        pairs = sets_on_cycles(cells)
-        if self._most_hot > 1:
-            unlisted = self._members.join(self._hot, "id").where(~_is_listed()).drop("hot")
-            direct = meetings(unlisted, self._members).where("id != other")
-            direct = direct.withColumn("similarity", (F.col("item") != EVERYONE).cast("long"))
-            ends = "struct(id, size), struct(other AS id, other_size AS size)"
-            pairs = (
-                pairs.union(direct.select(pairs.columns))
-                .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", "similarity")
-                .groupBy("a.id", "a.size", "b.id", "b.size")
-                .max("similarity")
-                .toDF(*pairs.columns)
-            )
-        shared = F.expr("similarity + nvl(array_size(array_intersect(hot, other_hot)), 0)")
-        return (
-            pairs.join(self._hot, "id", "left")
-            .join(self._hot.toDF("other", "other_hot"), "other", "left")
-            .withColumn("similarity", shared)
-            .select(pairs.columns)
-        )
-
-    def _limits(self, quotas: DataFrame, gains: DataFrame) -> DataFrame:
-        """`(id, quota, floor, depth)` of the stand-ins to search for.
-
-        `gains` has what other sets of a known `similarity` add to the quota, and how many are
-        `idle` and add nothing. Nothing below the `floor` at which they meet the quota can matter.
-        A list is read to the `depth` that still meets the quota if all the idle sets are in it.
-        """
-        # The quota rides along as a row without a similarity, which sorts first.
-        levels = (
-            gains.unionByName(quotas, allowMissingColumns=True)
-            .groupBy("id", "similarity")
-            .agg(*(F.sum(c).alias(c) for c in ("gain", "idle")), F.max("quota").alias("quota"))
-        )
-        best_first = Window.partitionBy("id").orderBy(F.desc_nulls_first("similarity"))
-        met = F.sum("gain").over(best_first) >= F.max("quota").over(best_first)
-        limits = (
-            levels.withColumn("met", met)
-            .groupBy("id")
-            .agg(
-                F.max("quota").alias("quota"),
-                F.expr("max(if(met, similarity, 0)) AS floor"),
-                F.expr("max(quota) + coalesce(sum(idle), 0) AS depth"),
-            )
-        )
-        return materialize(limits.where("quota IS NOT NULL"))
-
-    def _list_members(self) -> DataFrame:
-        """List each set under one or none of its ordinary items plus any of its blockbusters.
-
-        All sets of a list share at least `similarity` items.
+        """The first sets that add items, until a `share` of `quota` is; with `added_before`.
+
+        Ranks rise, but skip the sets that add nothing.
         """
-        members = self._members.join(self._hot, "id", "left")
-        members = members.withColumn("hot", F.coalesce("hot", F.array())).where(_is_listed())
-        # Subsets are counted off in two digits, so that no row holds an array of all of them.
-        subset = F.expr("filter(hot, (item, place) -> bit_get(upper * 4096L + lower, place) = 1)")
-        return (
-            members.withColumn("upper", each_of(F.expr("pow(2, greatest(size(hot) - 12, 0))")))
-            .withColumn("lower", each_of(F.expr("pow(2, least(size(hot), 12))")))
-            .withColumn("subset", subset)
-            .select(
-                "id",
-                "size",
-                "asks",
-                "offered",
-                *(F.xxhash64(F.lit(half), "item", "subset").alias(half) for half in LIST),
-                (F.size("subset") + (F.col("item") != EVERYONE).cast("long")).alias("similarity"),
-            )
-        )
-
-    def _idle_in_lists(self) -> DataFrame:
-        """Per set and list: the sets that hold just the list's items, and so add nothing to it."""
-        bare = self._listings.where("offered AND size = similarity")
-        bare = bare.groupBy(*LIST).agg(F.count("*").alias("idle"))
-        own = lookup(self._listings.where("asks"), bare, LIST)
-        return own.selectExpr("id", "similarity", "0L AS gain", "idle")
-
-    def _list_heads(self, ties: Order, max_depth: int) -> DataFrame:
-        """The first sets of each list, with one to spare for the asking set itself."""
-        members = self._listings.where("offered")
-        members = members.selectExpr(*LIST, "id AS other", "size AS other_size")
-        return first_n(members, LIST, ties, max_depth + 1)
-
-    def _read_lists(self, limits: DataFrame, heads: DataFrame) -> DataFrame:
-        lists = self._listings.where("asks").join(limits, "id").where("similarity >= floor")
-        return join_prefix(lists, heads, LIST, F.col("depth") + 1).where("id != other")
-
-    def _candidates(self, limits: DataFrame, listed: DataFrame) -> DataFrame:
-        """A list may understate a similarity, but every set that matters is also found exactly."""
-        keys = ["id", "quota", "other", "other_size"]
-        close = self._close.join(limits, "id").where("similarity >= floor")
-        both = close.select(*keys, "similarity").union(listed.select(*keys, "similarity"))
-        best = both.groupBy(*keys).agg(F.max("similarity").alias("similarity"))
-        return best.withColumnRenamed("id", "stand_in")
-
-    def _ranked(self, candidates: DataFrame, ties: Order) -> DataFrame:
-        return first_n(candidates, ["stand_in"], [F.desc("similarity"), *ties], self._max_quota)
-
-
-def _tie_order(larger_first: bool) -> Order:
-    return [F.desc("other_size"), "other"] if larger_first else ["other"]
-
-
-def _is_listed() -> Column:
-    """Whether filing a set under all subsets of its blockbusters beats meeting all `holders`."""
-    return F.expr("pow(2, size(hot)) <= holders")
-
-
-def _sum_before(amount: Column, *keys: str) -> Column:
-    return F.sum(amount).over(Window.partitionBy(*keys).orderBy("rank")) - amount
-
-
-def _shared_items(sets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The items with several `holders`, each with a `code` that is cheaper to sort than its id.
-
-    Given `wanted` sets, only their items can be shared with them.
+        quota = F.round(F.col("quota") * share).cast("long")
+        members = self._members.withColumn("quota", quota)
+        known = self._hidden_overlaps and self._hidden_overlaps.withColumn("quota", quota)
+        goal = Goal(larger_first, by_additions=True, depth=self._max_quota + IDLE_ALLOWANCE)
+        found = materialize(_search(goal, members, known))
+
+        unfilled = found.where((F.col("rank") == goal.depth) & F.expr("gained < quota"))
+        if not unfilled.isEmpty():
+            asking = members.join(unfilled, "id", "left_semi")
+            again = _search_everyone(goal, members, asking, known)
+            found = found.join(unfilled, "id", "left_anti").union(again)
+        walked = found.where("gain > 0").withColumn("added_before", F.expr("gained - gain"))
+        return walked.withColumnRenamed("id", "stand_in")
+
+
+def _search(goal: Goal, members: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The `_lists` of all members with a quota. `known` matches count along with those found."""
+    item = F.get("group", 0)
+    popular = item >= first_code_above(RARE_HOLDERS)
+    asking, offered = members.where("quota IS NOT NULL"), members.where("offered")
+    # All sets form the group of no item, in which only the tie order counts.
+    probes, postings = (
+        _extended(_at_start(side)).where(popular).union(_at_end(_at_start(side)))
+        for side in (asking, offered)
+    )
+    rare = _extended(_at_start(members)).where(~popular).withColumn("tile", item)
+    first = rare.unionByName(_panel_tiles(asking, offered, goal), allowMissingColumns=True)
+    matches = _matches(goal, first.withColumn("floor", F.lit(0)))
+    if known:
+        matches = matches.union(first_n(known, ["id"], _best_first(goal), goal.depth).drop("rank"))
+
+    while probes:
+        found, postings = materialize_all(_lists(goal, matches), _list_heads(goal, postings))
+        full = found.where((F.col("rank") == goal.depth) | F.expr("gained >= quota"))
+        probes = probes.join(full.selectExpr("id", "similarity AS floor"), "id", "left")
+        tiles, probes, postings = _group_tiles(goal, probes.fillna({"floor": 0}), postings)
+        matches = found.select(_MATCH).union(_matches(goal, tiles))
+    return _lists(goal, matches)
+
+
+def _search_everyone(
+    goal: Goal, members: DataFrame, asking: DataFrame, known: DataFrame | None
+) -> DataFrame:
+    """`_lists` without the sets that add nothing, by comparing a few queries with all sets.
+
+    They are few because sets with the same many subsets would fill each other's lists first.
     """
-    items = sets.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
-    if wanted is not None:
-        items = items.join(sets.join(wanted, "id", "left_semi").select("item").distinct(), "item")
-    return materialize(items.withColumn("code", F.monotonically_increasing_id()))
+    probes = _at_start(asking).withColumn("floor", F.lit(0))
+    visits = _visits(probes, _at_start(members.where("offered")))
+    tiles = in_tiles(visits.join(materialize(side_counts(visits, "group")), "group"), "group", "id")
+    matches = _matches(replace(goal, depth=None), tiles)
+    if known:
+        matches = matches.union(known.join(asking, "id", "left_semi"))
+    return _lists(goal, _merged(matches).where("similarity < other_size"))
 
 
-def _owners(sets: DataFrame, blockbusters: DataFrame, offered: Column, copies: int) -> DataFrame:
-    """`(id, size, hot, stand_in)`; the last of a set's first `copies` stands in for later ones.
+def _panel_tiles(asking: DataFrame, offered: DataFrame, goal: Goal) -> DataFrame:
+    """Tiles in which each query meets the largest holders of its rarest popular item."""
+    least = first_code_above(RARE_HOLDERS)
+    holders = offered.withColumn("item", F.explode(F.filter("items", lambda code: code >= least)))
+    size = max(PANEL_SETS, goal.depth + 1 - IDLE_ALLOWANCE * goal.by_additions)
+    panels = first_n(holders, ["item"], [F.desc("size"), "id"], size)
+    probes = asking.withColumn("item", F.array_min(F.filter("items", lambda code: code >= least)))
+    visits = _visits(_at_start(probes.where("item IS NOT NULL")), _at_start(panels))
+    visits = visits.withColumn("queries", most_holders("item"))
+    return in_tiles(visits.withColumn("targets", F.least("queries", F.lit(size))), "item", "id")
 
-    `hot` lists the set's blockbusters, of which there are fewer than the root of the input's size.
-    """
-    # A 128-bit digest identifies a set without gathering its items in one row.
-    content = ["size", "digest_high", "digest_low", "offered"]
-    owners = sets.groupBy("id").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("item")).alias("digest_high"),
-        F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("digest_low"),
-    )
-    hot = sets.join(blockbusters, "item").groupBy("id").agg(F.sort_array(F.collect_list("code")))
-    owners = owners.withColumn("offered", offered)
-    last_kept = first_n(owners, content, ["id"], copies).where(F.col("rank") == copies)
-    owners = owners.join(hot.toDF("id", "hot"), "id", "left")
-    return lookup(owners, last_kept.selectExpr(*content, "id AS last"), content, "left").selectExpr(
-        "id", "size", "nvl(hot, array()) AS hot", "least(id, last) AS stand_in"
-    )
+
+def _group_tiles(
+    goal: Goal, probes: DataFrame, postings: DataFrame
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Tiles for some groups, and the probes and postings of the subgroups left to search."""
+    in_prefix = _reach() >= F.col("floor")
+    probes = probes.where(in_prefix)
+    lowest_floor = F.expr("min(floor) FILTER (WHERE asks) AS lowest_floor")
+    groups = materialize(side_counts(_visits(probes, postings), "group", lowest_floor))
+
+    def tiles(offered: DataFrame, counts: DataFrame) -> DataFrame:
+        visits = _visits(probes, offered).join(counts, "group")
+        return in_tiles(visits.where(_reach() >= F.col("lowest_floor")), "group", "id")
+
+    def below(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        asking, offered = (side.join(parents, "group", "left_semi") for side in (probes, postings))
+        return _extended(asking).where(in_prefix), _extended(offered)
+
+    split = groups_to_split(groups, lambda parents: _visits(*below(parents)))
+    if split is None:
+        return tiles(postings, groups), None, None
+    # Between the sets that share no further item, only the tie order is left to decide.
+    heads = _list_heads(goal, _at_end(postings.join(split, "group", "left_semi")))
+    at_heads = tiles(heads, split.withColumn("targets", F.least("targets", F.lit(goal.depth + 1))))
+    whole = tiles(postings, groups.join(split, "group", "left_anti"))
+    next_probes, next_postings = below(split)
+    return whole.unionByName(at_heads), materialize(next_probes.drop("floor")), next_postings
+
+
+def _at_start(sets: DataFrame) -> DataFrame:
+    """Put sets in the `group` of no items. They have `passed` none of their own yet."""
+    return sets.withColumns({"group": F.array().cast("array<long>"), "passed": F.lit(0)})
+
+
+def _at_end(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("passed", F.size("items"))
+
+
+def _extended(visits: DataFrame) -> DataFrame:
+    """Move each set on to the subgroup of every item that it has not passed."""
+    onward = {"group": F.array_append("group", F.col("item")), "passed": F.expr("passed + nth + 1")}
+    visits = visits.select("*", F.posexplode(_remaining()).alias("nth", "item"))
+    return visits.withColumns(onward).drop("nth", "item")
+
+
+def _remaining() -> Column:
+    return F.expr("slice(items, passed + 1, size(items))")
+
+
+def _reach() -> Column:
+    """The most that a set can share with one whose rarest shared items are the group's."""
+    return F.expr("size(group) + size(items) - passed")
+
+
+def _list_heads(goal: Goal, postings: DataFrame) -> DataFrame:
+    """Of a group's sets with the same remaining items, those that any list can get to."""
+    listed = postings.withColumns(_digest("group", _remaining(), F.size("group")))
+    ties = [F.desc("size"), "id"] if goal.larger_first else ["id"]
+    return first_n(listed, _DIGEST, ties, goal.depth + 1).select(*_SET, "group", "passed")
+
+
+def _visits(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    offered = postings.withColumns({"asks": F.lit(False), "quota": F.lit(None), "floor": F.lit(0)})
+    visits = probes.withColumn("asks", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+    return visits.withColumn("offered", ~F.col("asks"))
+
+
+def _matches(goal: Goal, tiles: DataFrame) -> DataFrame:
+    """`_MATCH` rows: the best of each tile for each query in it."""
+    tiles = tiles.select("tile", *_SET, "quota", "offered", "floor", _reach().alias("reach"))
+    schema = tiles.selectExpr("id", "quota", "id", "size", "size").toDF(*_MATCH).schema
+    return map_tiles(tiles, partial(best_overlaps, goal), schema)
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """A pair may meet in several groups, and hidden items may add to what it shares there."""
+    return matches.groupBy(_MATCH[:-1]).agg(F.max("similarity").alias("similarity"))
+
+
+def _lists(goal: Goal, matches: DataFrame) -> DataFrame:
+    """The matches that make a list, with their `rank`, their `gain` and all `gained` so far."""
+    if goal.depth <= MAP_SIDE_LIMIT:
+        matches = spread(matches, "id")
+    ranked = first_n(_merged(matches), ["id"], _best_first(goal), goal.depth)
+    gain, gained = F.lit(1), F.col("rank")
+    if goal.by_additions:
+        gain = F.col("other_size") - F.col("similarity")
+        in_order = Window.partitionBy("id").orderBy(*_best_first(goal))
+        gained = F.sum(gain).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return ranked.withColumns({"gain": gain, "gained": gained}).where("gained - gain < quota")
+
+
+def _best_first(goal: Goal) -> Order:
+    return [F.desc("similarity"), *[F.desc("other_size")] * goal.larger_first, "other"]
 
 
-def _cells(sets: DataFrame, items: DataFrame, owners: DataFrame) -> DataFrame:
-    cells = lookup(sets.join(items, "item"), owners, "id")
-    cells = cells.selectExpr(*owners.columns, "code AS item", "holders")
-    return materialize(spread(cells, "id", "item"))
+def _digest(*values: Column | str) -> dict[str, Column]:
+    return {half: F.xxhash64(F.lit(half), *values) for half in _DIGEST}
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        "stack(2, id, other, other_size, other, id, size) AS (id, other, other_size)", "similarity"
+def _with_stand_ins(sets: DataFrame, copies: int) -> DataFrame:
+    """Of sets that no other can tell apart, the last of the first `copies` asks for later ones."""
+    unique = F.expr("if(hidden > 0, id, NULL)")
+    alike = sets.withColumns(_digest("size", "offered", "items", unique))
+    last = first_n(alike.select(*_DIGEST, "id"), _DIGEST, ["id"], copies).where(f"rank = {copies}")
+    last = last.join(alike.groupBy(_DIGEST).agg(F.max("quota").alias("most")), _DIGEST)
+    return lookup(alike, last.withColumnRenamed("id", "last"), _DIGEST, "left").selectExpr(
+        *_SET, "offered", "if(id = last, most, quota) AS quota", "least(id, last) AS stand_in"
     )

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import neighbors, overlap, panels
-from shelfwise.plans import joins
+from shelfwise.operators import neighbors, overlap, overlap_tiles, panels, set_index
+from shelfwise.operators.set_index import SetIndex
+from shelfwise.plans import joins, meetings
 from tests.brute_force import grouped
 from tests.support import pairs_table, rows_of, small_table
 
@@ -35,10 +37,42 @@ def exhaustive(read: dict, user: int, larger_first: bool) -> list[tuple]:
 @pytest.fixture(autouse=True)
 def low_thresholds(monkeypatch):
     """Make small logs take the paths that are meant for hot keys."""
-    monkeypatch.setattr(overlap, "BLOCKBUSTER_COST", 1)
+    for name, value in dict(RARE_HOLDERS=4, PANEL_SETS=2, IDLE_ALLOWANCE=3).items():
+        monkeypatch.setattr(overlap, name, value)
+    monkeypatch.setattr(set_index, "MAX_ITEMS", 12)
+    monkeypatch.setattr(meetings, "TILE_SIDE", 5)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
 
 
+@pytest.fixture
+def work(spark, monkeypatch, low_thresholds):
+    """At the usual settings: a function that gives the rows and comparisons since its last call.
+
+    Rows are those that enter or leave the tiles. Nothing else in a search outgrows its input.
+    """
+    monkeypatch.undo()
+    rows, compared = (spark.sparkContext.accumulator(0) for _ in range(2))
+    best_overlaps, shared_items = overlap.best_overlaps, overlap_tiles._shared_items
+
+    def counting_rows(goal, tiles):
+        found = list(best_overlaps(goal, tiles))
+        rows.add(len(tiles) + sum(map(len, found)))
+        return found
+
+    def counting_pairs(queries, targets):
+        for strip, shared in shared_items(queries, targets):
+            compared.add(shared.size)
+            yield strip, shared
+
+    def since_last_call() -> np.ndarray:
+        counts, rows.value, compared.value = (rows.value, compared.value), 0, 0
+        return np.array(counts)
+
+    monkeypatch.setattr(overlap, "best_overlaps", counting_rows)
+    monkeypatch.setattr(overlap_tiles, "_shared_items", counting_pairs)
+    return since_last_call
+
+
 @pytest.mark.parametrize("larger_first", [False, True])
 @pytest.mark.parametrize("make_log", [blockbusters, copies_and_subsets, crawlers])
 def test_searches_equal_the_exhaustive_order(spark, make_log, larger_first):
@@ -53,8 +87,8 @@ def test_searches_equal_the_exhaustive_order(spark, make_log, larger_first):
                 contributors.append((user, added, other, shared))
             added += len(read[other] - read[user])
 
-    sets = neighbors.histories_as_sets(pairs_table(spark, pairs))
-    search = overlap.OverlapSearch(sets, quota)
+    index = neighbors.index_histories(pairs_table(spark, pairs))
+    search = overlap.OverlapSearch(index, quota)
     found = search.stand_ins.join(search.nearest(larger_first=larger_first), "stand_in")
     assert rows_of(found, "id", "rank", "other", "similarity") == sorted(nearest)
     found = search.stand_ins.join(search.contributors(larger_first=larger_first), "stand_in")
@@ -88,17 +122,16 @@ def test_panels_grow_until_they_find_good_neighbours(spark, monkeypatch):
     assert sum(shared for *_, shared in found) >= 0.9 * best
 
 
-def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, monkeypatch):
-    monkeypatch.undo()
+def test_hot_articles_and_a_crawler_do_not_make_the_work_quadratic(spark, work):
     users = 20_000
     readers = spark.range(users).selectExpr(
         "id AS user_id", "explode(array('pinned', 'featured', string(id div 2))) AS article_id"
     )
     crawler = readers.selectExpr("-1L AS user_id", "article_id").distinct()
-    search = overlap.OverlapSearch(neighbors.histories_as_sets(readers.union(crawler)), 3)
-    assert search._close.count() < 5 * users
+    search = overlap.OverlapSearch(neighbors.index_histories(readers.union(crawler)), 3)
     found = search.nearest().where("stand_in = 7777")
     assert rows_of(found, "rank", "other", "similarity") == [(1, -1, 3), (2, 7776, 3), (3, 0, 2)]
+    assert (work() < (15 * users, 500 * users)).all()
 
 
 @pytest.mark.parametrize("make_log", [blockbusters, copies_and_subsets, crawlers])
@@ -111,27 +144,63 @@ def test_wanted_sets_and_guests_get_their_exact_order(spark, make_log):
         expected += [(user, rank, *row) for rank, row in enumerate(hosts[:quota], 1)]
 
     wanted = small_table(spark, list(quotas.items()), "id bigint, quota int")
-    sets = neighbors.histories_as_sets(pairs_table(spark, pairs))
-    search = overlap.OverlapSearch(sets, 5, wanted, guest=F.col("id") % 3 == 0)
+    index = neighbors.index_histories(pairs_table(spark, pairs))
+    search = overlap.OverlapSearch(index, 5, wanted, guest=F.col("id") % 3 == 0)
     found = wanted.join(search.stand_ins, "id").join(search.nearest().drop("quota"), "stand_in")
     found = found.where("rank <= quota")
     assert rows_of(found, "id", "rank", "other", "similarity") == sorted(expected)
 
 
-def test_work_grows_with_the_users_however_many_articles_are_popular(spark, monkeypatch):
-    monkeypatch.undo()
-
+def test_work_grows_with_the_users_however_many_articles_are_popular(spark, work):
     def intermediate_rows(users: int) -> int:
         sets = spark.range(users).selectExpr("id", "explode(sequence(1, 30)) AS item")
-        search = overlap.OverlapSearch(sets.where("pmod(xxhash64(id, item), 10) = 0"), 3)
-        return search._close.count() + search._listings.count()
+        index = SetIndex(sets.where("pmod(xxhash64(id, item), 10) = 0"))
+        overlap.OverlapSearch(index, 3).nearest().count()
+        return work()[0]
 
     fewer, more = intermediate_rows(8000), intermediate_rows(16_000)
     assert more < 2.3 * fewer < 60 * 8000
 
 
-def test_sets_that_nobody_asks_about_are_not_compared(spark, monkeypatch):
-    monkeypatch.undo()
+def long_tailed_matrix(users: int) -> np.ndarray:
+    """714 articles with weights 1 / (rank + 12), and log-normal activity with a median of 3."""
+    draw, weights = np.random.default_rng(users), 1 / (np.arange(714) + 13)
+    readers = np.arange(users).repeat(np.ceil(draw.lognormal(np.log(2.5), 1.3, users)).astype(int))
+    matrix = np.zeros((users, 714), np.float32)
+    matrix[readers, draw.choice(714, len(readers), p=weights / weights.sum())] = 1
+    return matrix
+
+
+def test_twice_the_users_of_a_long_tailed_log_make_about_twice_the_rows(spark, work):
+    counts = []
+    for users in (5000, 10_000, 20_000):
+        matrix = long_tailed_matrix(users)
+        pairs = pairs_table(spark, [(u, str(a)) for u, a in np.argwhere(matrix).tolist()])
+        found = np.array(rows_of(neighbors.similar_users(pairs), "user_id", "rank", "neighbor_id"))
+        counts.append(work())
+
+        checked = np.arange(0, users, users // 500)
+        shared = matrix[checked] @ matrix.T
+        shared[np.arange(500), checked] = -1
+        expected = (-shared).argsort(axis=1, kind="stable")[:, :10]
+        assert np.array_equal(found[:, 2].reshape(users, 10)[checked], expected)
+    rows, comparisons = np.divide(counts[1:], counts[:-1]).max(axis=0)
+    assert rows < 2.5 and comparisons < 2.5
+
+
+def test_crowded_groups_are_split_instead_of_compared_whole(spark, work, monkeypatch):
+    monkeypatch.setattr(meetings, "TILE_SIDE", 64)
+    sets = spark.range(6000).selectExpr("id", "explode(sequence(1, 24)) AS item")
+    index = SetIndex(sets.where("pmod(xxhash64(id, item), 8) = 0"))
+    found, (rows, _) = rows_of(overlap.OverlapSearch(index, 3).nearest()), work()
+    monkeypatch.setattr(overlap, "groups_to_split", lambda *_: None)
+    assert rows_of(overlap.OverlapSearch(index, 3).nearest()) == found
+    assert rows < 0.7 * work()[0]
+
+
+def test_sets_that_nobody_asks_about_are_not_compared(spark, work):
     sets = spark.range(2000).selectExpr("id", "explode(array(id % 20, 20 + id % 20, -id)) AS item")
     wanted = small_table(spark, [(7, 3)], "id bigint, quota int")
-    assert overlap.OverlapSearch(sets.distinct(), 3, wanted)._close.count() == 2 * 99
+    found = overlap.OverlapSearch(SetIndex(sets.distinct(), wanted), 3, wanted).nearest()
+    assert rows_of(found.where("stand_in = 7"), "other") == [(27,), (47,), (67,)]
+    assert work()[1] < 2 * 99
