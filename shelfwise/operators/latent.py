@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.matrix import known_users, new_users, pair_counts
 from shelfwise.operators.popularity import LIST_SIZE, first_unread, same_list_for
+from shelfwise.operators.product_search import largest_products
 from shelfwise.operators.svd import truncated_svd
 from shelfwise.operators.title_search import SIMILAR_NAMES
-from shelfwise.operators.vector_search import (
-    largest_products,
-    nearest_by_cosine,
-    nearest_by_cosine_approx,
-    vector_length,
-)
+from shelfwise.operators.vector_search import RECALL, nearest_by_cosine_approx, vector_length
 from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.depths import by_depth
 from shelfwise.plans.joins import join_prefix
@@ -132,29 +128,29 @@ def user_factors(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return pairs.join(model.factors, "article_id").groupBy("user_id").agg(summed)
 
 
-def similar_articles(
-    model: FactorModel, n: int = LIST_SIZE, recall: float | None = None
-) -> DataFrame:
+def similar_articles(model: FactorModel, n: int = LIST_SIZE, recall: float = RECALL) -> DataFrame:
     """`(article_id, rank, similar_id, cosine)`: each article's `n` nearest in latent space.
 
-    The search is exact unless a `recall` is given, which makes millions of articles far cheaper.
+    The lists hold at least the share `recall` of the nearest, with their true cosines. A recall of
+    1 is exact, but compares most pairs of articles.
     """
     vectors = model.factors.selectExpr("article_id AS id", "factors AS vector")
-    if recall is None:
-        return nearest_by_cosine(vectors, n).withColumnsRenamed(SIMILAR_NAMES)
     return nearest_by_cosine_approx(vectors, n, recall).withColumnsRenamed(SIMILAR_NAMES)
 
 
-def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
+def answer_requests(model: FactorModel, requests: DataFrame, recall: float = 1) -> DataFrame:
     """Add `rank`, `similar_id` and `cosine` to valid requests with `article_id` and `top_n`.
 
-    Each article is searched once. One that the model does not know gets nothing.
+    Each article is searched once. One that the model does not know gets nothing. Below a `recall`
+    of 1, how far the search goes depends on all the requests together.
     """
+
+    def search(some: DataFrame, n: int) -> DataFrame:
+        return nearest_by_cosine_approx(vectors, n, recall, some).withColumnsRenamed(SIMILAR_NAMES)
+
     vectors = model.factors.selectExpr("article_id AS id", "factors AS vector")
     wanted = materialize(requests.groupBy("article_id").max("top_n").toDF("id", "depth"))
-    lists = by_depth(wanted, "depth", lambda some, n: nearest_by_cosine(vectors, n, some))
-    lists = lists.withColumnsRenamed(SIMILAR_NAMES)
-    return join_prefix(requests, lists, ["article_id"], F.col("top_n"))
+    return join_prefix(requests, by_depth(wanted, "depth", search), ["article_id"], F.col("top_n"))
 
 
 def recommend(model: FactorModel, pairs: DataFrame, n: int = LIST_SIZE) -> DataFrame:

@@ -1,39 +1,34 @@
-"""Best matches among dense vectors.
+"""Nearest dense vectors by cosine, through an inverted file of trained cells.
 
-Targets are sorted into cells, each with a known ceiling on what its vectors can score for a query.
-A query first searches its most promising cell, and then only the cells whose ceiling reaches the
-worst score on its list. Inside a cell, queries meet targets in tiles of bounded size that emit
-nothing but each query's best few.
+The exact search visits a query's own cell, and then every cell whose ceiling reaches the worst
+cosine on its list. In many dimensions that is most of them. The approximate search visits only the
+closest few, and ranks what they hold by the true cosine.
 """
 
+import logging
 import math
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import to_lists, to_matrix, true_positions
-from shelfwise.functions.ordering import SCORE_SCALE, TIE_MARGIN, best_score_first
+from shelfwise.functions.ordering import TIE_MARGIN
 from shelfwise.functions.sampling import sample_size
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.operators.quantizer import Quantizer
+from shelfwise.operators.vector_tiles import best_in_cells
+from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.copies import Search, search_once_per_value
-from shelfwise.plans.joins import Tiles
-from shelfwise.plans.lineage import materialize, materialize_all
-from shelfwise.plans.ranking import first_n, require_positive
+from shelfwise.plans.lineage import materialize
+from shelfwise.plans.ranking import require_positive
+
+logger = logging.getLogger(__name__)
 
 # A shorter vector counts as zero, and has cosine 0 with everything.
 ZERO_LENGTH = 1e-9
-
-# A task gets a tile of queries by targets, and multiplies it in strips that fit the cache.
-TILE_HEIGHT = 2048
-TILE_WIDTH = 8192
-ROWS_PER_PRODUCT = 64
-
-# Each band of lengths holds this many times as many vectors as the band before it.
-BAND_GROWTH = 4
+RECALL = 0.9
+# Of the misses that the recall allows, the trial queries may have only this share.
+TRIAL_MISSES = 0.25
 
 
 def vector_length(vector: str) -> Column:
@@ -57,75 +52,70 @@ def nearest_by_cosine(
     """
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        axes = _cell_axes(targets, math.isqrt(targets.count()) // 4)
-        queries, targets = _in_cells(queries, targets, axes)
-        return _search_cells(queries, targets, n + 1, _cells_in_reach(axes, targets))
+        quantizer = Quantizer.train(targets, math.isqrt(targets.count()) // 4)
+        targets, _, radii = _inverted_file(targets, quantizer)
+        queries = materialize(queries.withColumn("cells", F.array(quantizer.home()["cell"])))
+        return best_in_cells(queries, targets, n + 1, quantizer.cells_in_reach(radii))
 
     return _among_unit_vectors(vectors, n, search, wanted)
 
 
 def nearest_by_cosine_approx(
-    vectors: DataFrame, n: int = LIST_SIZE, recall: float = 0.85
+    vectors: DataFrame, n: int = LIST_SIZE, recall: float = RECALL, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """`nearest_by_cosine` from each query's closest cells only. The scores are true cosines.
+    """`nearest_by_cosine` with full lists that hold at least the share `recall` of the true ones.
 
-    How many cells it takes to find the share `recall` of the true neighbours depends on the data,
-    so it is measured on random queries that are answered exactly. They must do better than `recall`
-    by a margin, and are as many as that margin needs.
+    How many cells that takes depends on the data, so it is measured on random queries that are
+    answered exactly. They must do better than `recall` by a margin, and are as many as that margin
+    needs. There are about 2√N cells for N vectors, so the share that is visited falls as N grows.
     """
     if recall == 1:
-        return nearest_by_cosine(vectors, n)
+        return nearest_by_cosine(vectors, n, wanted)
     if not 0 < recall < 1:
         raise ValueError(f"recall must lie between 0 and 1, not {recall}")
-    margin = (1 - recall) / 3
+    aim = 1 - (1 - recall) * TRIAL_MISSES
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        axes = _cell_axes(targets, math.isqrt(targets.count()))
-        queries, targets = _in_cells(queries, targets, axes)
-        trial = materialize(queries.orderBy(F.xxhash64("id")).limit(sample_size(margin)))
-        (probes,) = (
-            _search_cells(trial, targets, n + 1, _cells_in_reach(axes, targets))
-            .where("id != other")
-            .join(trial.select("id", _closest_cells(axes, len(axes)).alias("cells")), "id")
-            .join(targets.select("other", "cell"), "other")
-            .agg(F.ceil(F.percentile(F.expr("array_position(cells, cell)"), recall + margin)))
-            .first()
+        def build_index() -> tuple:
+            quantizer = Quantizer.train(targets, 2 * math.isqrt(targets.count()))
+            return quantizer, *_inverted_file(targets, quantizer)
+
+        (quantizer, filed, sizes, _), truth = concurrently(
+            targets.sparkSession,
+            build_index,
+            lambda: _trial_answers(queries, targets, n + 1, sample_size(aim - recall)),
         )
-        return _search_cells(queries, targets, n + 1, _closest_cells(axes, probes or 1))
-
-    return _among_unit_vectors(vectors, n, search)
+        truth = truth.join(filed.select("other", "cell"), "other")
+        needed = truth.select(quantizer.closeness_rank("cell").alias("probes"))
+        probes = needed.agg(F.ceil(F.percentile("probes", aim))).first()[0] or 1
+        logger.info("each vector visits its %d closest of %d cells", probes, len(sizes))
+        queries = materialize(queries.withColumn("cells", quantizer.closest_cells(probes, sizes)))
+        return best_in_cells(queries, filed, n + 1)
 
+    return _among_unit_vectors(vectors, n, search, wanted)
 
-def largest_products(
-    queries: DataFrame, targets: DataFrame, excluded: DataFrame, n: int = LIST_SIZE
-) -> DataFrame:
-    """`(id, rank, other, score)`: the exact `n` largest dot products of each `(id, vector)`.
 
-    Targets are `(other, vector)`, and the `(id, other)` of `excluded` are never listed. The cells
-    are bands of length, because a product is at most the product of the two lengths.
-    """
-    require_positive(n=n)
-    # The first band is just wide enough to give most queries a floor that rules out the others.
-    size, band, shares = targets.count(), n * BAND_GROWTH**2, []
-    while band < size:
-        shares.append(1 - band / size)
-        band *= BAND_GROWTH
-    targets = materialize(targets.withColumn("length", vector_length("vector")))
-    ceilings = targets.approxQuantile("length", shares, 1e-5) if shares else []
+def _inverted_file(
+    targets: DataFrame, quantizer: Quantizer
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The targets with their `cell`, and the sizes and angular radii of all cells."""
+    filed = materialize(targets.select("*", F.inline(F.array(quantizer.home()))))
+    sizes, radii = np.zeros((2, len(quantizer.axes)))
+    for cell, size, along in filed.groupBy("cell").agg(F.count("*"), F.min("along")).collect():
+        sizes[cell], radii[cell] = size, np.arccos(max(along - TIE_MARGIN, -1))
+    return filed.drop("along"), sizes, radii
 
-    def bands_above(length: Column, scale: Column) -> Column:
-        return sum(((ceiling * scale >= length).cast("int") for ceiling in ceilings), F.lit(0))
 
-    targets = targets.withColumn("cell", bands_above(F.col("length"), F.lit(1))).drop("length")
-    reach = F.sequence(F.lit(0), bands_above(F.col("floor") - TIE_MARGIN, F.col("length")))
-    queries = queries.withColumns(
-        {"depth": F.lit(n), "cells": F.array(F.lit(0)), "length": vector_length("vector")}
-    )
-    return _search_cells(queries, targets, n, reach, excluded)
+def _trial_answers(queries: DataFrame, targets: DataFrame, n: int, trials: int) -> DataFrame:
+    """`(vector, other)`: the true neighbours of some random queries, found among all targets."""
+    drawn = queries.where(vector_length("vector") > 0).orderBy(F.xxhash64("id")).limit(trials)
+    drawn = materialize(drawn.withColumn("cells", F.array(F.lit(0))))
+    nearest = best_in_cells(drawn, targets.withColumn("cell", F.lit(0)), n).where("id != other")
+    return materialize(nearest.join(drawn, "id").select("vector", "other"))
 
 
 def _among_unit_vectors(
-    vectors: DataFrame, n: int, search: Search, wanted: DataFrame | None = None
+    vectors: DataFrame, n: int, search: Search, wanted: DataFrame | None
 ) -> DataFrame:
     require_positive(n=n)
     unit = materialize(
@@ -138,157 +128,3 @@ def _among_unit_vectors(
     queries = unit.withColumn("depth", F.lit(n)) if wanted is None else unit.join(wanted, "id")
     targets = unit.withColumnRenamed("id", "other")
     return search_once_per_value(queries, targets, ["vector"], n, search)
-
-
-def _cell_axes(targets: DataFrame, cells: int) -> np.ndarray:
-    """Random targets as axes, so that cells are finest where vectors crowd.
-
-    A vector belongs to the cell whose axis is closest.
-    """
-    drawn = targets.orderBy(F.xxhash64("other")).limit(max(cells, 2)).select("vector").toArrow()
-    return to_matrix(drawn["vector"]) if len(drawn) else np.zeros((1, 0))
-
-
-def _closest_cells(axes: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def closest(vectors: pa.Array) -> pa.Array:
-        orders = [
-            np.argsort(-strip @ axes.T, axis=1, kind="stable")[:, :count].astype(np.int32)
-            for strip in _strips(to_matrix(vectors))
-        ]
-        return to_lists(np.vstack(orders))
-
-    return closest("vector")
-
-
-def _in_cells(queries: DataFrame, targets: DataFrame, axes: np.ndarray) -> list[DataFrame]:
-    """Give queries their own cell as `cells`, and targets their `cell` and cosine `along` it."""
-
-    @F.arrow_udf("cell int, along double")
-    def home(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        cells = np.concatenate([(strip @ axes.T).argmax(axis=1) for strip in _strips(matrix)])
-        fields = [cells.astype(np.int32), np.einsum("ij,ij->i", matrix, axes[cells])]
-        return pa.StructArray.from_arrays(fields, ["cell", "along"])
-
-    return materialize_all(
-        queries.withColumn("cells", F.array(home("vector")["cell"])),
-        targets.withColumn("home", home("vector")).select(*targets.columns, "home.*"),
-    )
-
-
-def _cells_in_reach(axes: np.ndarray, targets: DataFrame) -> Column:
-    """The cells of `targets` that may hold a cosine of `floor` or more with a unit `vector`.
-
-    Two angles bound that cosine: the angle to the plane halfway between the cell's axis and that of
-    the vector's own cell, and the angle to the cell's axis less the cell's radius.
-    """
-    radii, squares = np.zeros(len(axes)), (axes**2).sum(axis=1)
-    for cell, along in targets.groupBy("cell").min("along").collect():
-        radii[cell] = np.arccos(max(along - TIE_MARGIN, -1))
-
-    def ceilings(vectors: np.ndarray) -> np.ndarray:
-        along = (vectors @ axes.T).clip(-1, 1)
-        home = along.argmax(axis=1)
-        gaps = np.sqrt((squares[home, None] + squares - 2 * axes[home] @ axes.T).clip(1e-6))
-        to_plane = np.arcsin(((along.max(axis=1, keepdims=True) - along) / gaps).clip(0, 1))
-        return np.cos(np.maximum(to_plane, np.arccos(along) - radii))
-
-    @F.arrow_udf("array<int>")
-    def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        strips = zip(_strips(to_matrix(vectors)), _strips(floors.to_numpy()[:, None] - TIE_MARGIN))
-        return true_positions(np.vstack([ceilings(strip) >= floor for strip, floor in strips]))
-
-    return in_reach("vector", "floor")
-
-
-def _strips(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1)
-
-
-def _search_cells(
-    queries: DataFrame,
-    targets: DataFrame,
-    n: int,
-    reach: Column,
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """Search each query's `cells`, then those that `reach` names given the `floor` found there.
-
-    A query gets its `depth` best targets, and no depth exceeds `n`.
-    """
-    no_floor = F.lit(-np.inf)
-    first = _match(_visits(queries).withColumn("floor", no_floor), targets, excluded)
-    found = materialize(_best(first, n))
-    further = materialize(
-        queries.join(found.where("rank = depth").select("id", "score"), "id", "left")
-        .withColumn("floor", F.coalesce("score", no_floor))
-        .select("id", "depth", "vector", "floor", F.array_except(reach, "cells").alias("cells"))
-    )
-    more = _match(_visits(further), targets, excluded)
-    return _best(found.drop("rank").unionByName(more), n).drop("depth")
-
-
-def _visits(queries: DataFrame) -> DataFrame:
-    return queries.withColumn("cell", F.explode("cells"))
-
-
-def _best(matches: DataFrame, n: int) -> DataFrame:
-    return first_n(matches, ["id"], best_score_first("score", "other"), n).where("rank <= depth")
-
-
-def _match(visits: DataFrame, targets: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-    """`(id, depth, other, score)`: per tile, each visit's best targets that reach its `floor`."""
-    visits = visits.select("id", "depth", "vector", "floor", "cell")
-    tiles = Tiles(visits, targets, TILE_HEIGHT, TILE_WIDTH)
-    offered = tiles.place(targets, column_by="other")
-    if excluded is not None:
-        barred = tiles.place(excluded.join(targets.drop("vector"), "other"), "id", "other")
-        offered = offered.unionByName(barred, allowMissingColumns=True)
-    keys = [visits.schema["id"], visits.schema["depth"], targets.schema["other"]]
-    paired = tiles.group(tiles.place(visits, row_by="id")).cogroup(tiles.group(offered))
-    return paired.applyInArrow(_best_in_tile, StructType(keys).add("score", "double"))
-
-
-def _best_in_tile(queries: pa.Table, offered: pa.Table) -> pa.Table:
-    """Each query's best targets above its floor. Offered rows without a vector bar a pair."""
-    targets = offered.filter(offered["vector"].is_valid()).sort_by("other")
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    if len(queries) and len(targets):
-        asking, matrix = to_matrix(queries["vector"]), to_matrix(targets["vector"]).T
-        depths, floors = queries["depth"].to_numpy(), queries["floor"].to_numpy()
-        barred = np.zeros((len(queries), len(targets)), bool)
-        if len(targets) < len(offered):
-            barred[_barred_cells(queries, targets, offered)] = True
-        for start in range(0, len(queries), ROWS_PER_PRODUCT):
-            strip = slice(start, start + ROWS_PER_PRODUCT)
-            scores = asking[strip] @ matrix
-            scores[barred[strip]] = -np.inf
-            rows, columns = _best_cells(scores, depths[strip], floors[strip])
-            found.append((rows + start, columns, scores[rows, columns]))
-    rows, columns, scores = map(np.concatenate, zip(*found))
-    matches = queries.select(["id", "depth"]).take(rows)
-    matches = matches.append_column("other", targets["other"].take(columns))
-    return matches.append_column("score", pa.array(scores))
-
-
-def _best_cells(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple:
-    deepest = depths.max()
-    if scores.shape[1] > deepest and np.isinf(floors).any():
-        floors = np.maximum(floors, np.partition(scores, -deepest, axis=1)[:, -deepest])
-    in_reach = np.flatnonzero(scores > floors[:, None] - TIE_MARGIN)
-    rows, columns = np.divmod(in_reach, scores.shape[1])
-    order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depths[rows]]
-    return rows[kept], columns[kept]
-
-
-def _barred_cells(queries: pa.Table, targets: pa.Table, offered: pa.Table) -> tuple:
-    barred = offered.filter(offered["vector"].is_null())
-    places = pa.table(
-        {
-            "row": pc.index_in(barred["id"], queries["id"]),
-            "column": pc.index_in(barred["other"], targets["other"]),
-        }
-    ).drop_null()
-    return places["row"].to_numpy(), places["column"].to_numpy()

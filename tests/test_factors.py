@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
-from shelfwise.operators import latent, svd, vector_search
+from shelfwise.functions.arrays import to_matrix
+from shelfwise.functions.sampling import sample_size
+from shelfwise.jobs.matrix import read_pairs
+from shelfwise.operators import latent, product_search, svd, vector_search, vector_tiles
 from tests import brute_force
-from tests.support import pairs_table, rows_of, small_table
+from tests.support import given_tables, pairs_table, rows_of, small_table
 
 
 def vector_table(spark, vectors: np.ndarray, key: str):
@@ -24,20 +27,36 @@ def best_five(scores: np.ndarray) -> list[tuple]:
 @pytest.fixture
 def small_cells(monkeypatch):
     for name, size in dict(TILE_HEIGHT=60, TILE_WIDTH=40).items():
-        monkeypatch.setattr(vector_search, name, size)
+        monkeypatch.setattr(vector_tiles, name, size)
+    for name, size in dict(FIRST_BAND=30, FIRST_STAGE=8, CONE_QUERIES=6).items():
+        monkeypatch.setattr(product_search, name, size)
 
 
 @pytest.fixture
-def scored(monkeypatch) -> list[int]:
-    """How many query-target products each pass of a search computes."""
-    counts, match = [], vector_search._match
+def scored(spark, monkeypatch):
+    """An accumulator of the query-target products that searches compute."""
+    products, best_among = spark.sparkContext.accumulator(0), vector_tiles.Tile.best_among
 
-    def counting(visits, targets, excluded):
-        counts.append(visits.select("cell").join(targets.select("cell"), "cell").count())
-        return match(visits, targets, excluded)
+    class CountingTile(vector_tiles.Tile):
+        def best_among(self, rows, columns):
+            products.add(len(rows) * len(columns))
+            return best_among(self, rows, columns)
 
-    monkeypatch.setattr(vector_search, "_match", counting)
-    return counts
+    monkeypatch.setattr(vector_tiles, "Tile", CountingTile)
+    return products
+
+
+@pytest.fixture(scope="module")
+def fitted(spark) -> dict[str, tuple]:
+    """For two scales: the given log's pairs, their model of 50 factors, its ids and its matrix."""
+    models = {}
+    for scale in ("sf0.01", "sf0.1"):
+        pairs = read_pairs(spark, str(given_tables(scale)))
+        model = latent.fit_factors(pairs)
+        table = model.factors.toArrow().sort_by("article_id")
+        places = {name: place for place, name in enumerate(table["article_id"].to_pylist())}
+        models[scale] = pairs, model, places, to_matrix(table["factors"])
+    return models
 
 
 def test_svd_across_blocks_with_a_hot_article_a_crawler_and_an_island(spark):
@@ -107,7 +126,7 @@ def test_cosine_search_skips_cells_without_missing_a_neighbour(spark, small_cell
     np.fill_diagonal(cosines, -np.inf)
     found = vector_search.nearest_by_cosine(vector_table(spark, vectors, "id"), 5)
     assert rows_of(found, "id", "rank", "other") == best_five(cosines)
-    assert sum(scored) < 0.7 * len(vectors) ** 2
+    assert scored.value < 0.7 * len(vectors) ** 2
 
 
 def test_approximate_search_keeps_its_recall_on_a_part_of_the_pairs(spark, scored):
@@ -116,8 +135,9 @@ def test_approximate_search_keeps_its_recall_on_a_part_of_the_pairs(spark, score
     np.fill_diagonal(cosines, -np.inf)
     found = vector_search.nearest_by_cosine_approx(vector_table(spark, vectors, "id"), 5)
     exact = {(i, j) for i, _, j in best_five(cosines)}
-    assert 0.85 <= len(exact & set(rows_of(found, "id", "other"))) / len(exact) < 1
-    assert sum(scored[2:]) < 0.1 * len(vectors) ** 2
+    assert 0.9 <= len(exact & set(rows_of(found, "id", "other"))) / len(exact) < 1
+    trial = sample_size(0.075) * len(vectors)
+    assert scored.value - trial < 0.1 * len(vectors) ** 2
 
 
 def test_product_search_skips_short_vectors_and_excluded_ones(spark, small_cells):
@@ -125,7 +145,7 @@ def test_product_search_skips_short_vectors_and_excluded_ones(spark, small_cells
     queries = random.normal(size=(150, 4))
     targets = abs(random.normal(size=(300, 4))) * random.pareto(1.5, (300, 1))
     barred = random.random((150, 300)) < np.linspace(0, 1, 150)[:, None]
-    found = vector_search.largest_products(
+    found = product_search.largest_products(
         vector_table(spark, queries, "id"),
         vector_table(spark, targets, "other"),
         small_table(spark, np.argwhere(barred).tolist(), "id int, other int"),
@@ -133,3 +153,39 @@ def test_product_search_skips_short_vectors_and_excluded_ones(spark, small_cells
     )
     scores = np.where(barred, -np.inf, queries @ targets.T)
     assert rows_of(found, "id", "rank", "other") == best_five(scores)
+
+
+def test_fitted_articles_find_their_neighbours_on_a_falling_share_of_pairs(fitted, scored):
+    shares = []
+    for _, model, places, factors in fitted.values():
+        unit, scored.value = brute_force.unit(factors), 0
+        found = rows_of(latent.similar_articles(model))
+        others = np.array([places[row[2]] for row in found]).reshape(-1, 10)
+        cosines = np.array([row[3] for row in found]).reshape(-1, 10)
+        np.testing.assert_allclose(cosines, np.einsum("ik,ijk->ij", unit, unit[others]), atol=1e-9)
+        tenth = np.partition(unit[::3] @ unit.T, -11, axis=1)[:, -11:-10]
+        assert (cosines[::3] >= tenth - 1e-9).mean() >= 0.9
+        shares.append(scored.value / len(unit) ** 2)
+    assert shares[1] < min(shares[0] / 4, 0.15)
+
+
+def test_fitted_users_get_their_exact_lists_from_a_fifth_of_the_pairs(fitted, scored):
+    pairs, model, places, factors = fitted["sf0.1"]
+    lists = rows_of(latent.recommend(model, pairs), "user_id", "rank", "article_id")
+    assert len(lists) == 10 * model.users and scored.value < 0.2 * model.users * model.articles
+
+    read = brute_force.grouped((user, places[article]) for user, article in rows_of(pairs))
+    for first in range(0, len(lists), 200):
+        own = list(read[lists[first][0]])
+        scores = factors @ factors[own].sum(axis=0)
+        scores[own] = -np.inf
+        listed = [places[article] for *_, article in lists[first : first + 10]]
+        assert listed == brute_force.best_first(scores)[:10].tolist()
+
+
+def test_approximate_lists_are_full_and_zero_vectors_get_the_lowest_ids(spark):
+    vectors = np.random.default_rng(5).normal(size=(200, 3))
+    vectors[[50, 60]] = 0
+    found = vector_search.nearest_by_cosine_approx(vector_table(spark, vectors, "id"), 30, 0.01)
+    lists = np.array(rows_of(found, "id", "rank", "other"))[:, 2].reshape(200, 30)
+    assert lists[50].tolist() == lists[60].tolist() == list(range(30))

@@ -80,7 +80,7 @@ def test_latent_factors(log):
     assert latent.choose_rank(curve).k == 4
 
     expected = [("30", 0.975164), ("40", 0.793095), ("20", 0.440201), ("60", 0), ("50", -0.399284)]
-    for recall in (None, 1.0):
+    for recall in (0.9, 1.0):
         similar = latent.similar_articles(model.leading(2), 5, recall).where("article_id = '10'")
         assert ranked(similar, "similar_id", "cosine") == expected
     lists = latent.recommend(model.leading(2), pairs.where("user_id = 'u1'"))
