@@ -1,11 +1,15 @@
-"""Products of the 0/1 user-article matrix X with tall dense matrices, one shuffle each.
+"""Products of the 0/1 user-article matrix X with tall dense matrices, on a grid of blocks.
 
-Users and articles are hashed into blocks, and two blocks exchange one dense row per *link*. A link
-is normally an article and a user block that reads it, so a hot article travels once per block and
-not once per reader. A user with more articles than a block should hold links to article blocks
-instead, which then do the summing for that user.
+A pair lies in the grid row of its user and the grid column of its article. Every user and article
+also has a home block there, which holds or sums up its dense row. Blocks exchange one dense row per
+*link*, an article or user with a block that has some of its pairs. So an article's row goes only
+down one column of the grid and a user's only along one row, and a block has peers in proportion to
+the root of the number of blocks (Hendrickson, Leland and Plimpton, 1995).
+
+A user or article too large for its line of the grid is spread over all blocks instead.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,12 +27,18 @@ from shelfwise.plans.lineage import materialize, materialize_all
 
 MIN_BLOCK_PAIRS = 10_000
 MAX_BLOCK_PAIRS = 500_000
+# Neither side of the grid is more than this many times as long as that of a square.
+MAX_STRETCH = 4
+# One user or article may fill this share of a block.
+MAX_BLOCK_SHARE = 0.25
 
 # A parcel holds the rows that one block sends to another. An article block also posts its own rows
 # to itself, under the sender _SELF, to have them at hand when the product comes back.
 _PARCELS = "block int, sender int, payload binary"
 _SELF = -1
-_WIRING = "block int, rows array<int>, links array<int>, peers array<int>, peer_links array<int>"
+_ENDS = ("near", "far")
+# For each end of a block: the slot of every entry, the peers, and the number of slots of each.
+_END_LISTS = ("slots", "peers", "links")
 _BASIS = "block int, basis binary, image binary, products array<double>"
 
 
@@ -51,30 +61,28 @@ class BlockMatrix:
     def __init__(self, pairs: DataFrame, blocks: int | None = None):
         size, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
         blocks = blocks or max(size // MAX_BLOCK_PAIRS + 1, min(size // MIN_BLOCK_PAIRS, cores))
-        self._tasks = min(blocks, max(cores, shuffle_partitions(pairs)))
-        heavy = pair_counts(pairs, "user_id", "read").where(F.col("read") > size / blocks / 4)
-        cells = pairs.join(materialize(heavy), "user_id", "left").withColumns(
-            {
-                "user_block": one_of(F.lit(blocks), "user_id"),
-                "article_block": one_of(F.lit(blocks), "article_id"),
-                "link_user": F.when(F.col("read").isNotNull(), F.col("user_id")),
-                "link_article": F.when(F.col("read").isNull(), F.col("article_id")),
-            }
-        )
-        self._named_users, self._named_articles = materialize_all(
-            self._wire(cells, "user", "article"), self._wire(cells, "article", "user")
-        )
-        self._users = self._named_users.drop("members")
-        self._articles = self._named_articles.drop("members")
+        rows, columns = self.shape = _grid_shape(pairs, blocks)
+        self._tasks = min(rows * columns, max(cores, shuffle_partitions(pairs)))
+        cells, self._users_are_whole = _on_grid(pairs, size, rows, columns)
+
+        wirings = [
+            self._wire(cells, "article_home", ("0", "article_id"), ("block", "article_id")),
+            self._wire(cells, "block", ("user_home", "user_id"), ("article_home", "article_id")),
+        ]
+        if not self._users_are_whole:
+            wirings.append(self._wire(cells, "user_home", ("0", "user_id"), ("block", "user_id")))
+        wirings = materialize_all(*wirings)
+        self._named_articles, self._named_pairs = wirings[:2]
+        self._articles, self._pairs, *self._users = (wiring.drop("members") for wiring in wirings)
 
     def random_basis(self, width: int, seed: int) -> Basis:
         """Xᵀ times a random matrix, which spans no more than the rows of X do.
 
-        A user's random row is a hash of their id, so it is the same in any layout of blocks.
+        A user's random row is a hash of their id, so it is the same in any block and any layout.
         """
         hashes = F.transform("members", lambda user: F.xxhash64(user, F.lit(seed)))
-        users = self._named_users.withColumn("members", hashes)
-        empty_inbox = self._users.select("block").toDF("block")
+        users = self._named_pairs.withColumn("members", hashes)
+        empty_inbox = self._pairs.select("block").toDF("block")
         parcels = self._at(users, empty_inbox, partial(_send_random, width))
         return self._land(self._step(parcels, width, None), width)
 
@@ -83,8 +91,7 @@ class BlockMatrix:
     ) -> Basis:
         """V times `mix`, multiplied by (XᵀX / root - 1) for each of the roots."""
         launch, width = partial(_send_mixed, mix, roots[0], precision), mix.shape[1]
-        parcels = self._at(self._articles, basis.blocks, launch)
-        parcels = self._at(self._users, parcels, partial(_reflect, width))
+        parcels = self._through_users(self._at(self._articles, basis.blocks, launch), width)
         for root in roots[1:]:
             parcels = self._step(parcels, width, root)
         return self._land(parcels, width)
@@ -100,7 +107,17 @@ class BlockMatrix:
 
     def _step(self, parcels: DataFrame, width: int, root: float | None) -> DataFrame:
         parcels = self._at(self._articles, parcels, partial(_send_shifted, width, root))
-        return self._at(self._users, parcels, partial(_reflect, width))
+        return self._through_users(parcels, width)
+
+    def _through_users(self, parcels: DataFrame, width: int) -> DataFrame:
+        """Multiply the rows that the articles have sent by XᵀX, and address them back."""
+        if self._users_are_whole:
+            hops = [(self._pairs, _reflect)]
+        else:
+            hops = [(self._pairs, _to_users), (*self._users, _reflect), (self._pairs, _to_articles)]
+        for side, work in hops:
+            parcels = self._at(side, parcels, partial(_relay, work, width))
+        return parcels
 
     def _land(self, parcels: DataFrame, width: int) -> Basis:
         blocks = materialize(self._at(self._articles, parcels, partial(_keep, width), _BASIS))
@@ -121,69 +138,110 @@ class BlockMatrix:
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self._tasks, "block").groupBy("block")
 
-    def _wire(self, cells: DataFrame, side: str, other_side: str) -> DataFrame:
-        """One row per block of a side: its members, and which of them each link stands for."""
-        ends = cells.selectExpr(
-            f"{side}_block AS block",
-            f"{side}_id AS member",
-            f"{other_side}_block AS peer",
-            "link_user",
-            "link_article",
-        ).distinct()
-        members = f"members array<{ends.schema['member'].dataType.simpleString()}>"
-        return self._by_block(ends).applyInArrow(_number_links, f"{_WIRING}, {members}")
+    def _wire(self, cells: DataFrame, block: str, *ends: tuple[str, str]) -> DataFrame:
+        """One row per `block`: the 0/1 matrix between the `(peer, id)` of its near and far end."""
+        named = [f"{block} AS block"]
+        for end, (peer, name) in zip(_ENDS, ends):
+            named += [f"{peer} AS {end}_peer", f"{name} AS {end}_id"]
+        entries = cells.selectExpr(*named)
+        if block != "block":
+            entries = entries.distinct()
+        lists = [f"{end}_{part} array<int>" for end in _ENDS for part in _END_LISTS]
+        members = f"members array<{entries.schema['near_id'].dataType.simpleString()}>"
+        schema = ", ".join(["block int", *lists, members])
+        return self._by_block(entries).applyInArrow(_number_links, schema)
+
+
+def _grid_shape(pairs: DataFrame, blocks: int) -> tuple[int, int]:
+    """The rows and columns with the fewest links. One column, if allowed, halves the shuffles."""
+    longest = MAX_STRETCH * math.sqrt(blocks)
+    widths = [2**k for k in range(blocks.bit_length()) if max(2**k, blocks / 2**k) <= longest]
+    if 1 in widths:
+        return blocks, 1
+    heights = [math.ceil(blocks / width) for width in widths]
+    links = (
+        pairs.groupBy(key).count().selectExpr(*(f"sum(least(count, {n}))" for n in spans)).first()
+        for key, spans in (("article_id", heights), ("user_id", widths))
+    )
+    return min(zip(map(sum, zip(*links)), heights, widths))[1:]
+
+
+def _on_grid(pairs: DataFrame, size: int, rows: int, columns: int) -> tuple[DataFrame, bool]:
+    """The pairs with their `block` and both homes, and whether each user's lie in one block."""
+    blocks, lines, whole = F.lit(rows * columns), [], columns == 1
+    homes = {f"{side}_home": one_of(blocks, f"{side}_id") for side in ("user", "article")}
+    cells = pairs.withColumns(homes)
+    for key, count, usual in (
+        ("user_id", rows, F.expr(f"user_home DIV {columns}")),
+        ("article_id", columns, F.col("article_home") % columns),
+    ):
+        large = pair_counts(pairs, key, f"{key}_pairs")
+        large = large.where(large[1] > MAX_BLOCK_SHARE * size / count)
+        if count > 1 and not (large := materialize(large)).isEmpty():
+            anywhere = F.pmod(F.xxhash64("user_id", "article_id", F.lit(key)), F.lit(count))
+            usual = F.when(F.col(f"{key}_pairs").isNull(), usual).otherwise(anywhere)
+            cells, whole = cells.join(large, key, "left"), False
+        lines.append(usual)
+    return cells.withColumn("block", (lines[0] * columns + lines[1]).cast("int")), whole
+
+
+class _End:
+    """Inside a task: one axis of a block's matrix, whose slots are ordered by peer."""
+
+    def __init__(self, wiring: pa.Table, end: str):
+        self.slots, self._peers, self._links = (flat(wiring[f"{end}_{n}"]) for n in _END_LISTS)
+        self.size = self._links.sum()
+
+    def gather(self, inbox: pa.Table, width: int) -> np.ndarray:
+        """The rows that the peers have sent, one per slot."""
+        parcels = inbox.filter(pc.not_equal(inbox["sender"], _SELF)).sort_by("sender")
+        return _unpack(parcels["payload"], self.size, width)
+
+    def scatter(self, rows: np.ndarray, sender: int) -> pa.Table:
+        """A row per slot as a parcel per peer."""
+        parts = np.split(rows, self._links.cumsum()[:-1])
+        return _parcels(self._peers, sender, parts)
 
 
 class _Block:
-    """Inside a task: the 0/1 matrix between a block's members and its links, ordered by peer."""
+    """Inside a task: a 0/1 matrix between a block's members, at the near end, and its links."""
 
     def __init__(self, wiring: pa.Table):
         self.wiring = wiring
         self.number = pc.max(wiring["block"]).as_py()
-        self._rows, self._links, self._peers, self._peer_links = (
-            flat(wiring[name]) for name in ("rows", "links", "peers", "peer_links")
-        )
-        self.height = self._rows.max(initial=-1) + 1
+        self.near, self.far = (_End(wiring, end) for end in _ENDS)
 
     def own_rows(self, payloads: pa.ChunkedArray, width: int) -> np.ndarray:
         """A packed matrix with one row per member."""
-        return _unpack(payloads, self.height, width)
+        return _unpack(payloads, self.near.size, width)
 
     def receive(self, inbox: pa.Table, width: int) -> np.ndarray:
         """Sum the rows that arrived over each member's links."""
-        parcels = inbox.filter(pc.not_equal(inbox["sender"], _SELF)).sort_by("sender")
-        by_link = _unpack(parcels["payload"], self._peer_links.sum(), width)
-        return _incidence(self._rows, self._links) @ by_link
+        return _incidence(self.near.slots, self.far.slots) @ self.far.gather(inbox, width)
 
     def send(self, rows: np.ndarray, keep: bool = False) -> pa.Table:
         """Sum the members' rows per link, and parcel the links by peer."""
-        by_peer = np.split(_incidence(self._links, self._rows) @ rows, self._peer_links.cumsum())
-        parcels = [(peer, self.number, part.tobytes()) for peer, part in zip(self._peers, by_peer)]
-        if keep:
-            parcels.append((self.number, _SELF, rows.tobytes()))
-        blocks, senders, payloads = zip(*parcels)
-        return pa.table(
-            {"block": np.int32(blocks), "sender": np.int32(senders), "payload": payloads}
-        )
-
-
-def _number_links(ends: pa.Table) -> pa.Table:
-    """Both ends of a link sort it into the same place, so parcels need carry no ids."""
-    link = ["peer", "link_user", "link_article"]
-    ends = ends.sort_by([(name, "ascending") for name in link])
-    codes = [pc.rank(ends[name], tiebreaker="dense").to_numpy() for name in link]
-    begins = np.append(True, np.diff(codes).any(axis=0))
-    peers, peer_links = np.unique(ends["peer"].to_numpy()[begins], return_counts=True)
-    numbers = {
-        "rows": pc.rank(ends["member"], tiebreaker="dense").to_numpy() - 1,
-        "links": begins.cumsum() - 1,
-        "peers": peers,
-        "peer_links": peer_links,
-    }
-    lists = {name: to_lists(values.astype(np.int32)[None]) for name, values in numbers.items()}
-    members = pc.unique(ends["member"]).sort()
-    members = pa.ListArray.from_arrays([0, len(members)], members)
-    return pa.table({"block": ends["block"][:1], **lists, "members": members})
+        sent = self.far.scatter(_incidence(self.far.slots, self.near.slots) @ rows, self.number)
+        return pa.concat_tables([sent, _parcels([self.number], _SELF, [rows])]) if keep else sent
+
+
+def _parcels(blocks: Sequence[int], sender: int, parts: Sequence[np.ndarray]) -> pa.Table:
+    senders, payloads = np.full(len(parts), sender, np.int32), [part.tobytes() for part in parts]
+    return pa.table({"block": np.int32(blocks), "sender": senders, "payload": payloads})
+
+
+def _number_links(entries: pa.Table) -> pa.Table:
+    """Both blocks of a link sort it into the same place, so parcels need carry no ids."""
+    wiring, ids = {"block": entries["block"][:1]}, {}
+    for end in _ENDS:
+        peers = entries[f"{end}_peer"].to_numpy()
+        ranks = pc.rank(entries[f"{end}_id"], tiebreaker="dense").to_numpy().astype(np.int64)
+        _, firsts, slots = np.unique(peers * np.int64(len(entries)) + ranks, True, True)
+        ids[end] = entries[f"{end}_id"].take(firsts).combine_chunks()
+        lists = zip(_END_LISTS, (slots, *np.unique(peers[firsts], return_counts=True)))
+        wiring |= {f"{end}_{part}": to_lists(np.int32([values])) for part, values in lists}
+    members = pa.ListArray.from_arrays([0, len(ids["near"])], ids["near"])
+    return pa.table(wiring | {"members": members})
 
 
 def _send_random(width: int, block: _Block, _: pa.Table) -> pa.Table:
@@ -206,14 +264,26 @@ def _send_shifted(width: int, root: float | None, block: _Block, inbox: pa.Table
     return block.send(rows, keep=True)
 
 
-def _reflect(width: int, block: _Block, inbox: pa.Table) -> pa.Table:
-    """Multiply by a user block's rows of X and at once by their transpose."""
-    if not block.height:
+def _relay(work: Callable, width: int, block: _Block, inbox: pa.Table) -> pa.Table:
+    """The parcels that `work` makes, and those that an article block has posted to itself."""
+    if not block.near.size:
         return inbox
-    answers = block.send(block.receive(inbox, width))
+    answers = work(block, inbox, width)
     return pa.concat_tables([answers, _kept(inbox).cast(answers.schema)])
 
 
+def _to_users(block: _Block, inbox: pa.Table, width: int) -> pa.Table:
+    return block.near.scatter(block.receive(inbox, width), block.number)
+
+
+def _reflect(block: _Block, inbox: pa.Table, width: int) -> pa.Table:
+    return block.send(block.receive(inbox, width))
+
+
+def _to_articles(block: _Block, inbox: pa.Table, width: int) -> pa.Table:
+    return block.send(block.near.gather(inbox, width))
+
+
 def _keep(width: int, block: _Block, inbox: pa.Table) -> pa.Table:
     basis, image = block.own_rows(_kept(inbox)["payload"], width), block.receive(inbox, width)
     v, z = basis.astype(float), image.astype(float)

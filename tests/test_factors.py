@@ -1,12 +1,15 @@
 """The SVD and the dense searches, with many blocks, cells and tiles."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from shelfwise.functions.arrays import to_matrix
 from shelfwise.functions.sampling import sample_size
 from shelfwise.jobs.matrix import read_pairs
 from shelfwise.operators import latent, product_search, svd, vector_search, vector_tiles
+from shelfwise.operators.block_matrix import BlockMatrix
+from shelfwise.plans.lineage import materialize
 from tests import brute_force
 from tests.support import given_tables, pairs_table, rows_of, small_table
 
@@ -81,13 +84,40 @@ def test_weakly_linked_articles_keep_their_vectors_in_any_layout_of_blocks(spark
     exact = brute_force.DenseMatrix(pairs)
     expected = brute_force.unit(exact.v[:, :4]) @ brute_force.unit(exact.v[:, :4]).T
     cosines = []
-    for blocks in (1, 3):
+    for blocks in (1, 3, 24):
         _, factors = svd.truncated_svd(pairs_table(spark, pairs), 4, blocks=blocks)
         unit = brute_force.unit(np.array([row[1] for row in rows_of(factors)]))
         cosines.append(unit @ unit.T)
     assert cosines[0].diagonal() == pytest.approx(1)
     assert abs(cosines[0] - expected).mean() < 0.02
-    np.testing.assert_allclose(*cosines, atol=1e-4)
+    np.testing.assert_allclose(cosines[1:], cosines[:-1], atol=1e-4)
+
+
+def test_a_product_ships_each_row_to_about_the_root_of_the_blocks(spark, monkeypatch):
+    parcels, shipped = (spark.sparkContext.accumulator(0) for _ in range(2))
+    run_at = BlockMatrix._at
+
+    def measured_at(matrix, side, inbox, work, *schema):
+        def measured(block, received):
+            sent = work(block, received)
+            if "payload" in sent.column_names:
+                parcels.add(len(sent))
+                shipped.add(pc.sum(pc.binary_length(sent["payload"])).as_py() or 0)
+            return sent
+
+        return run_at(matrix, side, inbox, measured, *schema)
+
+    monkeypatch.setattr(BlockMatrix, "_at", measured_at)
+    cells = spark.range(700 * 700).where("pmod(xxhash64(id), 2) = 0")
+    pairs = materialize(cells.selectExpr("id DIV 700 AS user_id", "string(id % 700) AS article_id"))
+    products = []
+    for blocks in (4, 64, 256):
+        parcels.value = shipped.value = 0
+        products.append(BlockMatrix(pairs, blocks).random_basis(3, seed=0).products)
+        # One and a half products: five hops at most, each with a row of 24 bytes per link.
+        peers = max(blocks**0.5, 4) + 1
+        assert parcels.value <= 5 * blocks * peers and shipped.value <= 5 * 700 * peers * 24
+    np.testing.assert_allclose(products[1:], products[:-1])
 
 
 def test_an_svd_that_does_not_converge_is_an_error(spark, monkeypatch):
