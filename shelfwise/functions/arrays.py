@@ -76,14 +76,18 @@ class SparseRows:
         self.rows = np.repeat(np.arange(len(lengths)), lengths)
         self._starts = lengths.cumsum() - lengths
         self.squared_norms = np.bincount(self.rows, values**2, len(lengths))
-        # Rows of one length form a dense stack, which numpy multiplies in a single call.
-        self._stacks = []
+        self._stacks = None
+
+    def _stacked(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of one length form a dense stack, which numpy multiplies in a single call."""
+        stacks, lengths = [], self.lengths
         by_length = lengths.argsort(kind="stable")
         for equal in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
             length = lengths[equal].max(initial=0)
             for rows in np.array_split(equal, 1 + len(equal) * int(length) // CELLS_PER_STACK):
                 cells = self._starts[rows] + np.arange(length)[:, None]
-                self._stacks.append((rows, columns[cells], values[cells]))
+                stacks.append((rows, self.columns[cells], self.values[cells]))
+        return stacks
 
     def __len__(self) -> int:
         return len(self.lengths)
@@ -91,6 +95,7 @@ class SparseRows:
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """The product in the precision of `dense`."""
         product = np.empty((len(self), dense.shape[1]), dense.dtype)
+        self._stacks = self._stacks or self._stacked()
         for rows, columns, values in self._stacks:
             taken = dense.take(columns, axis=0)
             product[rows] = np.einsum("sr,srk->rk", values.astype(dense.dtype, copy=False), taken)

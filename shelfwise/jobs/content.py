@@ -42,8 +42,8 @@ def category_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of `category_silhouette` to 0.003, whose cost is linear in the catalogue."""
-    return silhouette.silhouette_by_label(_categorized(spark, data_dir), "category", error=0.003)
+    """An estimate of `category_silhouette` from as many articles as its error bounds need."""
+    return silhouette.estimate_silhouettes(_categorized(spark, data_dir), "category")
 
 
 def similar_articles_on_request(spark: SparkSession, data_dir: str) -> DataFrame:

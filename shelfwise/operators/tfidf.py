@@ -107,6 +107,20 @@ def unit_rows(batch: pa.Table | pa.RecordBatch, grid: float | None = None) -> Sp
     return SparseRows(lengths, flat(batch["terms"]), weights)
 
 
+def cosine_matrix(queries: pa.Table, targets: pa.Table) -> np.ndarray:
+    """The dot products of all `unit_rows` of one table with all those of another."""
+    asking, offered = unit_rows(queries), unit_rows(targets)
+    shared = np.intersect1d(asking.columns, offered.columns)
+
+    def places(terms: np.ndarray) -> np.ndarray:
+        return np.where(np.isin(terms, shared), shared.searchsorted(terms), len(shared))
+
+    by_term = np.zeros((len(shared) + 1, len(offered)))
+    by_term[places(offered.columns), offered.rows] = offered.values
+    by_term[-1] = 0
+    return SparseRows(asking.lengths, places(asking.columns), asking.values) @ by_term
+
+
 def snapped_rows(batch: pa.Table | pa.RecordBatch) -> SparseRows:
     """`unit_rows` on the `WEIGHT_GRID`."""
     return unit_rows(batch, WEIGHT_GRID)

@@ -6,20 +6,20 @@ therefore filed under every subset of its terms, each file keeps only its first
 query reads the files of its own subsets. The work per title is bounded however common its terms
 are.
 
-Long titles have too many subsets. For them, a first look at each term's heaviest titles sets a
-floor under a query's list. Two titles are then compared only if the rarest term they could share,
-together with all their commoner terms, can reach that floor (Bayardo, Ma and Srikant, 2007).
+Long titles have too many subsets, and are searched through `term_postings`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ordering import TIE_MARGIN, best_score_first
+from shelfwise.functions.ordering import best_score_first
 from shelfwise.operators.popularity import LIST_SIZE
+from shelfwise.operators.term_postings import TermPostings
 from shelfwise.operators.tfidf import VECTOR
+from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.copies import search_once_per_value
-from shelfwise.plans.joins import join_prefix, lookup, salted_join, spread
-from shelfwise.plans.lineage import materialize, materialize_all
+from shelfwise.plans.joins import join_prefix, spread
+from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n, require_positive
 
 MAX_SHORT_TERMS = 6
@@ -27,7 +27,6 @@ MAX_SHORT_TERMS = 6
 LENGTH_TOLERANCE = 1e-6
 
 SIMILAR_NAMES = {"id": "article_id", "other": "similar_id", "score": "cosine"}
-_COUPLE = ["id", "depth", "size", "other", "other_size"]
 
 
 def closest_titles(
@@ -50,14 +49,15 @@ def closest_titles(
 
     def search(asked: DataFrame, offered: DataFrame) -> DataFrame:
         short = F.size("terms") <= MAX_SHORT_TERMS
-        probes, postings = materialize_all(_cells(asked, "id", "depth"), _cells(offered, "other"))
-        candidates = _by_subsets(asked.where(short), offered.where(short), n + 1)
-        candidates = candidates.union(_by_heaviest(probes, postings, n + 1))
+        candidates, postings = concurrently(
+            asked.sparkSession,
+            lambda: _by_subsets(asked.where(short), offered.where(short), n + 1),
+            lambda: TermPostings(asked, offered, short, n + 1),
+        )
         if within:
             candidates = candidates.union(_first_of_group(asked, offered, n + 1))
-        found = materialize(best(candidates))
-        rivals = _cosines(_rivals(probes, postings, found), probes, postings)
-        return best(found.drop("rank").union(rivals))
+        found = materialize(best(candidates.union(postings.heaviest())))
+        return best(found.drop("rank").union(postings.rivals(found)))
 
     return search_once_per_value(
         queries.select(F.col("article_id").alias("id"), depth, group, *VECTOR),
@@ -131,79 +131,6 @@ def _by_subsets(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataF
     return matches.selectExpr("id", "depth", "other", f"({dot}) / (length * other_length) AS score")
 
 
-def _cells(vectors: DataFrame, key: str, *kept: str) -> DataFrame:
-    """One row per `term_id` of a title of `size` terms: its `weight`, and the `rest`.
-
-    That is the joint length of the title's commoner terms, which are those with lower ids.
-    """
-    commoner = Window.partitionBy(key).orderBy("term_id").rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.col("raw") / F.col("length")
-    cells = spread(vectors, key).selectExpr(
-        key,
-        *kept,
-        "group",
-        "length",
-        "size(terms) AS size",
-        "inline(arrays_zip(terms, raw)) AS (term_id, raw)",
-    )
-    rest = F.sqrt(F.coalesce(F.sum(weight * weight).over(commoner), F.lit(0)))
-    return cells.withColumns({"weight": weight, "rest": rest}).drop("raw", "length")
-
-
-def _facing(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a key `term` under which titles meet unless both are short."""
-    long = F.col("size") > MAX_SHORT_TERMS
-    probed = F.explode(F.when(long, F.lit([True, False])).otherwise(F.lit([True])))
-    term = ["term_id", "long_target", "group"]
-    probes, postings = (
-        side.withColumn("long_target", kind).withColumn("term", F.struct(*term)).drop(*term)
-        for side, kind in ((probes, probed), (postings, long))
-    )
-    names = {name: f"other_{name}" for name in ("size", "weight", "rest")}
-    return probes, postings.withColumnsRenamed(names)
-
-
-def _by_heaviest(probes: DataFrame, postings: DataFrame, max_depth: int) -> DataFrame:
-    """The cosines of the `depth` targets that do best on the heads of a query's terms."""
-    asking, offered = _facing(probes, postings)
-    heads = first_n(offered, ["term"], [F.desc("other_weight"), "other"], max_depth)
-    met = (
-        join_prefix(asking, heads, ["term"], F.col("depth"))
-        .groupBy(*_COUPLE)
-        .agg(F.expr("sum(weight * other_weight) AS known"))
-    )
-    promising = first_n(met, ["id"], best_score_first("known", "other"), max_depth)
-    return _cosines(promising.where("rank <= depth"), probes, postings)
-
-
-def _rivals(probes: DataFrame, postings: DataFrame, found: DataFrame) -> DataFrame:
-    """The couples, not both short, that might beat the last entry `found` for their query."""
-    floors = found.where("rank = depth").select("id", (F.col("score") - TIE_MARGIN).alias("floor"))
-    probes = probes.join(floors, "id", "left").fillna({"floor": 0})
-    asking, offered = _facing(probes.where("hypot(weight, rest) >= floor"), postings)
-    sizes = offered.groupBy("term").count()
-    asking, offered = (lookup(side, sizes, "term") for side in (asking, offered))
-    met = salted_join(asking, offered, "term", "count", "other")
-    in_reach = met.where("weight * other_weight + rest * other_rest >= floor")
-    return in_reach.select(_COUPLE).distinct()
-
-
-def _cosines(couples: DataFrame, probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """`(id, depth, other, score)`, by looking the shorter title's terms up in the longer."""
-    cells = probes.selectExpr("true AS asks", "id AS title", "term_id", "weight").union(
-        postings.selectExpr("false", "other", "term_id", "weight")
-    )
-    return (
-        couples.selectExpr("*", "size <= other_size AS asks")
-        .withColumn("title", F.expr("if(asks, id, other)"))
-        .join(cells, ["title", "asks"])
-        .withColumns({"title": F.expr("if(asks, other, id)"), "asks": ~F.col("asks")})
-        .join(cells.withColumnRenamed("weight", "other_weight"), ["title", "asks", "term_id"])
-        .groupBy("id", "depth", "other")
-        .agg(F.expr("sum(weight * other_weight) AS score"))
-    )
-
-
 def _first_of_group(queries: DataFrame, targets: DataFrame, max_depth: int) -> DataFrame:
     heads = first_n(targets.select("group", "other"), ["group"], ["other"], max_depth)
     matches = join_prefix(queries, heads, ["group"], F.col("depth"))

@@ -26,28 +26,24 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
-class Tile:
-    """Inside a task: query and target vectors, the targets in order of their ids."""
+class Lists:
+    """Inside a task: how long each query's list is, and the score below which nothing makes it."""
 
-    queries: np.ndarray
-    targets: np.ndarray
     depths: np.ndarray
     floors: np.ndarray
-    barred: np.ndarray | None
 
-    def best_among(self, rows: np.ndarray, columns: np.ndarray) -> Matches:
-        """Multiply some queries by some targets, given in ascending order, and keep the best."""
-        scores = self.queries[rows] @ self.targets[columns].T
-        if self.barred is not None:
-            scores[self.barred[rows][:, columns]] = -np.inf
-        floors, deepest = self.floors[rows], self.depths[rows].max(initial=1)
-        if len(columns) > deepest and (floors <= 0).any():
-            floors = np.maximum(floors, np.partition(scores, -deepest, axis=1)[:, -deepest])
-        row, column = np.nonzero(scores > floors[:, None] - TIE_MARGIN)
+    def best_scored(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Matches:
+        """The best of a matrix of scores for some queries and targets."""
+        floors, deepest = self.floors[rows], int(self.depths[rows].max(initial=1))
+        in_reach = scores > floors[:, None] - TIE_MARGIN
+        if np.count_nonzero(in_reach) > 2 * deepest * len(rows):
+            last = np.partition(scores, -deepest, axis=1)[:, -deepest, None]
+            in_reach &= scores > last - TIE_MARGIN
+        row, column = np.nonzero(in_reach)
         return self.best_of([(rows[row], columns[column], scores[row, column])])
 
     def best_of(self, matches: Iterable[Matches]) -> Matches:
-        """Each query's `depth` best of some matches, in order of query and rank."""
+        """Each query's `depth` best of some matches, by query and rank. Lower columns win ties."""
         rows, columns, scores = map(np.concatenate, zip(*matches))
         order = np.lexsort((columns, -np.rint(scores * SCORE_SCALE), rows))
         ranked = rows[order]
@@ -55,12 +51,36 @@ class Tile:
         return rows[kept], columns[kept], scores[kept]
 
 
+@dataclass
+class Tile(Lists):
+    """Inside a task: query and target vectors, the targets in order of their ids."""
+
+    queries: np.ndarray
+    targets: np.ndarray
+    barred: np.ndarray | None
+
+    def best_among(self, rows: np.ndarray, columns: np.ndarray) -> Matches:
+        """Multiply some queries by some targets, and keep the best."""
+        scores = self.queries[rows] @ self.targets[columns].T
+        if self.barred is not None:
+            scores[self.barred[rows][:, columns]] = -np.inf
+        return self.best_scored(rows, columns, scores)
+
+
 def multiply_all(tile: Tile) -> Matches:
     """The best matches of a tile, from all of its products."""
     rows, columns = np.arange(len(tile.queries)), np.arange(len(tile.targets))
     return tile.best_of(tile.best_among(strip, columns) for strip in strips(rows))
 
 
+def named_matches(queries: pa.Table, targets: pa.Table, matches: Matches) -> pa.Table:
+    """`(id, depth, other, score)` for matches between the rows of two tables."""
+    rows, columns, scores = matches
+    named = queries.select(["id", "depth"]).take(rows)
+    named = named.append_column("other", targets["other"].take(columns))
+    return named.append_column("score", pa.array(scores))
+
+
 def strips(rows: np.ndarray) -> list[np.ndarray]:
     """Rows in portions for one product each."""
     return np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1)
@@ -125,10 +145,8 @@ def _run(search: Callable, queries: pa.Table, offered: pa.Table) -> pa.Table:
         vectors = (to_matrix(side["vector"]) for side in (queries, targets))
         limits = (queries[name].to_numpy() for name in ("depth", "floor"))
         barred = _barred(queries, targets, offered) if len(targets) < len(offered) else None
-        rows, columns, scores = search(Tile(*vectors, *limits, barred))
-    matches = queries.select(["id", "depth"]).take(rows)
-    matches = matches.append_column("other", targets["other"].take(columns))
-    return matches.append_column("score", pa.array(scores))
+        rows, columns, scores = search(Tile(*limits, *vectors, barred))
+    return named_matches(queries, targets, (rows, columns, scores))
 
 
 def _barred(queries: pa.Table, targets: pa.Table, offered: pa.Table) -> np.ndarray:

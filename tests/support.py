@@ -23,6 +23,7 @@ def small_session(shared_folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.codegen.wholeStage": "false",
     }

@@ -1,11 +1,23 @@
 """Title vectors, their search, k-means and silhouettes, on the paths meant for large catalogues."""
 
 import random
+from contextlib import closing
 
 import numpy as np
 import pytest
 
-from shelfwise.operators import kmeans, silhouette, tfidf, title_search, topics
+from shelfwise.operators import (
+    distance_sums,
+    kmeans,
+    lloyd,
+    racing,
+    silhouette,
+    term_postings,
+    tfidf,
+    title_search,
+    topics,
+)
+from shelfwise.plans import meetings
 from shelfwise.plans.lineage import materialize
 from tests import brute_force
 from tests.support import rows_of, small_table
@@ -57,6 +69,31 @@ def labels_of(fit: kmeans.Fit, dense: np.ndarray) -> np.ndarray:
     return brute_force.distances(dense, fit.means().T).argmin(axis=1)
 
 
+def zipf_titles(count: int, words: int, vocabulary: int) -> list[str]:
+    rng, names = random.Random(count), [f"w{word}" for word in range(vocabulary)]
+    weights = np.cumsum(1 / np.arange(3, vocabulary + 3)).tolist()
+    return [" ".join(rng.choices(names, cum_weights=weights, k=words)) for _ in range(count)]
+
+
+def count_tiles(spark, monkeypatch, module) -> tuple:
+    """Accumulators of the rows that enter or leave a module's tiles, and of the pairs in them."""
+    rows, pairs = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def map_counted_tiles(tiles, compare, schema):
+        def counted(bundle):
+            found = list(compare(bundle))
+            rows.add(len(bundle) + sum(map(len, found)))
+            asks = bundle[schema.names[0]].is_valid().to_numpy()
+            tile = np.unique_inverse(bundle["tile"].to_numpy())[1]
+            pairs.add(int(np.bincount(tile, asks) @ np.bincount(tile, ~asks)))
+            return found
+
+        return meetings.map_tiles(tiles, counted, schema)
+
+    monkeypatch.setattr(module, "map_tiles", map_counted_tiles)
+    return rows, pairs
+
+
 def test_weights_are_smoothed_and_the_vocabulary_keeps_the_most_frequent_terms(spark):
     space = title_space(spark, ["Spark SQL, the spark!", "spark zebra x", "the"], size=2)
     spark_weight, sql_weight = 2 * (np.log(4 / 3) + 1), np.log(4 / 2) + 1
@@ -70,6 +107,8 @@ def test_weights_are_smoothed_and_the_vocabulary_keeps_the_most_frequent_terms(s
 
 def test_short_and_long_titles_find_each_other(space, dense, monkeypatch):
     monkeypatch.setattr(title_search, "MAX_SHORT_TERMS", 3)
+    monkeypatch.setattr(term_postings, "HEAVIEST", 1)
+    monkeypatch.setattr(meetings, "TILE_SIDE", 8)
     expected = []
     for i, cosines in enumerate(dense @ dense.T):
         closest = [j for j in brute_force.best_first(cosines) if j != i and cosines[j] > 0][:20]
@@ -80,17 +119,18 @@ def test_short_and_long_titles_find_each_other(space, dense, monkeypatch):
 
 @pytest.mark.parametrize("words", [12, 30])
 def test_long_titles_are_found_exactly_without_scoring_all_pairs(spark, monkeypatch, words):
-    rng, scored, cosines_of = random.Random(words), [], title_search._cosines
+    rng, scored = random.Random(words), []
 
-    def counting(couples, *cells):
-        scored.append(couples.count())
-        return cosines_of(couples, *cells)
+    def counting(tiles, *arguments):
+        asking, offered = (tiles.select("tile", side).dropna() for side in ("id", "other"))
+        scored.append(asking.join(offered, "tile").drop("tile").distinct().count())
+        return meetings.map_tiles(tiles, *arguments)
 
     def title(topic: int) -> str:
         own = rng.sample([f"t{topic}w{word}" for word in range(words)], words * 2 // 3)
         return " ".join(own + rng.sample([f"common{word}" for word in range(12)], words // 3))
 
-    monkeypatch.setattr(title_search, "_cosines", counting)
+    monkeypatch.setattr(term_postings, "map_tiles", counting)
     space = title_space(spark, [title(i % 25) for i in range(600)])
     cosines, expected = dense_vectors(space) @ dense_vectors(space).T, []
     for i, row in enumerate(cosines):
@@ -101,6 +141,22 @@ def test_long_titles_are_found_exactly_without_scoring_all_pairs(spark, monkeypa
     assert sum(scored) < 0.1 * np.count_nonzero(cosines)
 
 
+@pytest.mark.parametrize("words", [12, 30])
+def test_long_titles_without_relatives_make_rows_in_proportion(spark, monkeypatch, words):
+    (rows, pairs), made = count_tiles(spark, monkeypatch, term_postings), []
+    for count in (1500, 3000):
+        space, rows.value = title_space(spark, zipf_titles(count, words, 2000)), 0
+        found = rows_of(title_search.closest_titles(space.vectors, space.vectors))
+        made.append(rows.value)
+    dense, ids = dense_vectors(space), [row[0] for row in rows_of(space.vectors, "article_id")]
+    cosines = dense @ dense.T - 2 * np.eye(count)
+    closest = brute_force.best_first(cosines)[:, :10]
+    assert [row[2] for row in found] == [ids[j] for j in closest.flat]
+    joined_in_full = (np.count_nonzero(dense, axis=0) ** 2).sum()
+    assert made[1] < 2.3 * made[0] and made[1] < 0.05 * joined_in_full
+    assert pairs.value < 0.35 * joined_in_full
+
+
 def test_a_title_that_is_a_hair_longer_still_wins_the_tie_by_id(spark):
     schema = "article_id string, terms array<int>, raw array<double>, length double"
     query = small_table(spark, [("q", [0], [1.0], 1.0)], schema)
@@ -121,7 +177,8 @@ def test_fits_settle_alike_in_any_partitioning(points, dense, monkeypatch):
     planted = labels_of(fits[0], dense)[:400].reshape(-1, PLANTED)
     assert (planted == planted[0]).all() and len(set(planted[0])) == PLANTED
 
-    monkeypatch.setattr(kmeans, "MERGE_FAN_IN", 1)
+    monkeypatch.setattr(lloyd, "MERGE_FAN_IN", 1)
+    monkeypatch.setattr(lloyd, "UNMERGED_BYTES", 0)
     (again,) = kmeans.fit_kmeans(points.coalesce(2), [9], starts=4)
     assert np.array_equal(again.means(), fits[1].means())
 
@@ -141,49 +198,100 @@ def test_all_starts_come_to_rest_on_a_large_catalogue(large_space, monkeypatch):
     assert best.sizes.tolist() == [1500] * 6
 
 
-def test_an_estimated_silhouette_keeps_its_error(large_space):
-    labelled = large_space.vectors.selectExpr("*", "int(substr(article_id, 2)) % 3 AS label")
-    points = materialize(tfidf.distinct_vectors(labelled, "label"))
+def test_later_passes_send_only_what_has_changed(large_space):
+    points = materialize(tfidf.distinct_vectors(large_space.vectors).repartition(3))
+    dense = dense_vectors(large_space)
+    fits = {n: kmeans.Fit.from_means(dense[n : n + 12].T, np.zeros(12)) for n in range(3)}
+    with closing(lloyd.LloydPasses(points, len(dense))) as passes:
+        while not passes.traffic or passes.traffic[-1][1]:
+            fits = passes.step(fits)
+    for fit in fits.values():
+        means = brute_force.cluster_means(dense, labels_of(fit, dense))
+        np.testing.assert_allclose(fit.means().T, means, atol=1e-7)
+    sent, received = np.transpose(passes.traffic)
+    assert sent[-1] < 0.2 * sent.max() and np.median(received) < 0.3 * received[0]
+
+
+def with_copies(space: tfidf.TitleSpace, copies: int):
+    ids = f"explode(transform(sequence(1, {copies}), n -> concat(article_id, '-', n)))"
+    return materialize(space.vectors.selectExpr(f"{ids} AS article_id", *tfidf.VECTOR))
+
+
+def test_an_estimated_silhouette_keeps_its_errors(large_space):
+    label = "int(substring_index(substr(article_id, 2), '-', 1)) % 3 AS label"
+    labelled = with_copies(large_space, 12).selectExpr("*", label)
     exact = rows_of(silhouette.silhouette_by_label(labelled, "label"))
-    estimate = rows_of(silhouette._estimate(points, 0.003))
-    assert estimate != exact
+    estimate = rows_of(silhouette.estimate_silhouettes(labelled, "label"))
+    assert (np.array(estimate) != exact)[:, 2:].all()
     np.testing.assert_allclose(estimate, exact, atol=0.003)
 
 
+def test_a_race_drops_poor_fits_and_ends_before_all_are_drawn(space, dense, monkeypatch):
+    vectors, heats, score_products = with_copies(space, 500), [], racing._score_products
+    points = materialize(tfidf.distinct_vectors(vectors))
+
+    def recorded(askers, points, fits):
+        heats.append((askers.groupBy().sum("copies").first()[0], len(fits)))
+        return score_products(askers, points, fits)
+
+    monkeypatch.setattr(racing, "_score_products", recorded)
+    monkeypatch.setattr(racing, "FIRST_HEAT", 2000)
+    fits, between = kmeans.fit_kmeans(points, range(2, 7), 2), brute_force.distances(dense, dense)
+    exact = [brute_force.silhouettes(between, labels_of(fit, dense)).mean() for fit in fits]
+    raced = racing.race_fits(vectors, points, fits, tolerance=0.002)
+    assert np.argmax(raced) == np.argmax(exact) and raced == pytest.approx(exact, abs=0.02)
+    assert heats[-1][1] < heats[0][1] and sum(drawn for drawn, _ in heats) < 0.2 * vectors.count()
+
+
 def test_titles_without_terms_add_to_a_size_but_not_to_a_mean(points):
     blank = points.limit(1).selectExpr(
         "slice(terms, 1, 0) AS terms", "slice(raw, 1, 0) AS raw", "0D AS length", "7L AS copies"
     )
     start = kmeans.Fit.from_means(np.array([[1.0, 0.5], [0.0, 0.5]]), np.ones(2))
-    (stepped,) = kmeans._lloyd_step(blank, [start], 0)
+    stepped = lloyd.LloydPasses(blank, 0).step({0: start})[0]
     assert stepped.sizes.tolist() == [0, 7] and not stepped.means().any()
 
 
 def test_an_empty_cluster_is_refilled(points, dense):
     means = np.column_stack([dense.mean(axis=0), np.full(dense.shape[1], 9.0)])
     start = kmeans.Fit.from_means(means, np.ones(2))
-    (stepped,) = kmeans._lloyd_step(points, [start], 400)
+    stepped = lloyd.LloydPasses(points, 400).step({0: start})[0]
     assert stepped.sizes[1] == 0
     (settled,) = kmeans._settle(points, [start], 400)
     assert settled.sizes.all()
 
 
-def test_silhouettes_are_exact_across_tiles_and_close_with_few_peers(
-    space, points, dense, monkeypatch
-):
-    monkeypatch.setattr(silhouette, "TILE_HEIGHT", 100)
-    monkeypatch.setattr(silhouette, "TILE_WIDTH", 150)
+def test_silhouettes_are_exact_across_tiles_and_heats(space, points, dense, monkeypatch):
+    for name, value in dict(TILE_HEIGHT=100, TILE_WIDTH=150, FIRST_HEAT=250).items():
+        monkeypatch.setattr(racing, name, value)
     fits = kmeans.fit_kmeans(points, [2, 7], starts=1)
     between = brute_force.distances(dense, dense)
     exact = [brute_force.silhouettes(between, labels_of(fit, dense)).mean() for fit in fits]
-    assert silhouette.silhouettes_of_fits(points, fits) == pytest.approx(exact, abs=1e-9)
-    assert silhouette.silhouettes_of_fits(points, fits, 200) == pytest.approx(exact, abs=0.01)
+    assert racing.race_fits(space.vectors, points, fits) == pytest.approx(exact, abs=1e-9)
 
     labelled = space.vectors.withColumn("slot", kmeans.nearest_mean(fits[1])["slot"])
     scores = silhouette.silhouette_by_label(labelled, "slot")
     assert scores.first().overall_silhouette == pytest.approx(exact[1], abs=1e-9)
 
 
+def test_summaries_keep_silhouettes_exact_and_their_rows_nearly_linear(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "TILE_SIDE", 128)
+    (rows, _), made = count_tiles(spark, monkeypatch, distance_sums), []
+    for count in (6000, 3000):
+        titles = [f"guide {title}" for title in zipf_titles(count, 3, 600)]
+        space, rows.value = title_space(spark, titles + ["guide", "the", "the"]), 0
+        labelled = space.vectors.selectExpr("*", "nvl(array_max(terms), 0) % 2 AS label")
+        found = rows_of(silhouette.silhouette_by_label(labelled, "label"))
+        made.append(rows.value)
+    assert made[0] < 2.6 * made[1]
+
+    dense = dense_vectors(space)
+    labels = np.array([label for _, label in rows_of(labelled, "article_id", "label")])
+    scores = brute_force.silhouettes(brute_force.distances(dense, dense), labels)
+    exact = [(n, sum(labels == n), scores[labels == n].mean(), scores.mean()) for n in (0, 1)]
+    np.testing.assert_allclose(found, exact, rtol=0, atol=1e-11)
+
+
 @pytest.mark.parametrize("titles", [["aa bb", "aa aa aa bb bb bb"] * 5, ["the"] * 10])
 def test_equal_vectors_leave_nothing_to_choose(spark, store, titles):
     space = title_space(spark, titles)
