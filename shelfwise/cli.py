@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.full_run import run_all
 from shelfwise.jobs.retraining import Settings, retrain
-from shelfwise.jobs.serving import answer_from_saved_models
+from shelfwise.jobs.serving import METHODS, answer_from_saved_models, recommend_from_saved_models
 from shelfwise.plans.lineage import small_table
 from shelfwise.session import build_session
 from shelfwise.sources.files import exists
@@ -116,6 +116,17 @@ def _related(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return answer_from_saved_models(Store(spark, options.models), requests)
 
 
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.requests:
+        requests = spark.read.parquet(options.requests)
+    else:
+        asked = [(number, user, None) for number, user in enumerate(options.users, 1)]
+        requests = small_table(spark, asked, "request_id bigint, user_id string, top_n int")
+    requests = requests.fillna({"top_n": options.list_length})
+    answers = recommend_from_saved_models(Store(spark, options.models), requests, options.methods)
+    return answers.sort("request_id", "method", "rank")
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = available_jobs()[options.name]
     takes_output = "output_dir" in inspect.signature(job).parameters
@@ -162,6 +173,17 @@ def _parser() -> argparse.ArgumentParser:
     related.add_argument("models", help="output folder of the job serve_related_articles")
     related.set_defaults(action=_related)
 
+    text = "recommend articles to some users from saved models"
+    recommend = commands.add_parser("recommend", parents=[common], help=text)
+    recommend.add_argument("models", help="output folder of the job serve_user_recs")
+    askers = recommend.add_mutually_exclusive_group(required=True)
+    askers.add_argument("--users", nargs="+", metavar="ID", help="user ids or email addresses")
+    askers.add_argument("--requests", help="Parquet table of request_id, user_id and top_n")
+    recommend.add_argument("--methods", nargs="+", choices=METHODS, default=METHODS)
+    text = f"entries per list unless a request says otherwise (default: {Settings.list_length})"
+    recommend.add_argument("--list-length", type=int, default=Settings.list_length, help=text)
+    recommend.set_defaults(action=_recommend)
+
     job = commands.add_parser("job", parents=[common], help="run one job")
     job.add_argument("name", choices=list(available_jobs()), metavar="name", help="see `list`")
     job.add_argument("data", help="folder that holds the input tables")

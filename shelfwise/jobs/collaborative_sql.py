@@ -58,6 +58,32 @@ def valid_requests(table: str) -> str:
     """
 
 
+def request_answers(ties: str, budget_per_entry: int) -> str:
+    """The titled list of each user request, from neighbours or else from the popular articles."""
+    answers = f"""
+    WITH asked AS (SELECT *, {budget_per_entry} * wanted AS budget
+                   FROM ({valid_requests("user_requests")})),
+    popular AS ({ranked_articles()}),
+    added AS (
+        SELECT DISTINCT request_id, user_id, wanted, article_id
+        FROM asked JOIN ({additions(ties, "(SELECT max(budget) FROM asked)")}) USING (user_id)
+        WHERE added_before < budget
+    )
+    (
+        SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY rank) AS place,
+               user_id, article_id, 'neighbors' AS source
+        FROM added JOIN popular USING (article_id) QUALIFY place <= wanted
+    )
+    UNION ALL
+    SELECT request_id, rank, user_id, article_id, 'popular'
+    FROM asked ANTI JOIN ({PAIRS}) USING (user_id) JOIN popular ON rank <= wanted
+    """
+    return f"""
+    SELECT request_id, place::INT AS rank, user_id, article_id, title, source
+    FROM ({titled(answers)})
+    """
+
+
 USER_OVERLAP = f"""
 SELECT a.user_id, b.user_id AS neighbor_id, count(*) AS similarity
 FROM ({PAIRS}) a JOIN ({PAIRS}) b USING (article_id)
@@ -103,28 +129,7 @@ USER_USER_RECS_IMPROVED = f"""
 SELECT user_id, rank, article_id, title, views FROM ({titled(ten_best(WELL_READ_FIRST, 30))})
 """
 
-_ANSWERS = f"""
-WITH asked AS ({valid_requests("user_requests")}),
-popular AS ({ranked_articles()}),
-added AS (
-    SELECT DISTINCT request_id, user_id, wanted, article_id
-    FROM asked JOIN ({additions(WELL_READ_FIRST, "(SELECT 3 * max(wanted) FROM asked)")})
-        USING (user_id)
-    WHERE added_before < 3 * wanted
-)
-(
-    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY rank) AS place,
-           user_id, article_id, 'neighbors' AS source
-    FROM added JOIN popular USING (article_id) QUALIFY place <= wanted
-)
-UNION ALL
-SELECT request_id, rank, user_id, article_id, 'popular'
-FROM asked ANTI JOIN ({PAIRS}) USING (user_id) JOIN popular ON rank <= wanted
-"""
-
-RECS_WITH_COLD_START = f"""
-SELECT request_id, place::INT AS rank, user_id, article_id, title, source FROM ({titled(_ANSWERS)})
-"""
+RECS_WITH_COLD_START = request_answers(WELL_READ_FIRST, 3)
 
 DIVERSIFIED_RECS = f"""
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY popularity)::INT AS rank,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.matrix import read_pairs
-from shelfwise.operators import collaborative, content, silhouette, tfidf
+from shelfwise.operators import audiences, collaborative, content, silhouette, tfidf
 from shelfwise.operators.catalog import article_catalog, uncatalogued
 from shelfwise.operators.requests import check_requests
 from shelfwise.operators.title_search import closest_titles
@@ -56,10 +56,15 @@ def similar_articles_on_request(spark: SparkSession, data_dir: str) -> DataFrame
 def new_article_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For articles that nobody has viewed under a title yet, the closest catalogue titles."""
     space = read_title_space(spark, data_dir)
-    new = uncatalogued(read_table(spark, data_dir, "platform_articles"), space.catalog)
-    counts = tfidf.term_counts(new, read_table(spark, data_dir, "stop_words"))
-    vectors = materialize(tfidf.vectorize(new, counts, space.vocabulary))
-    return closest_titles(vectors, space.vectors)
+    return closest_titles(_new_vectors(spark, data_dir, space), space.vectors)
+
+
+def new_article_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new article, the ten users whose reading is closest to its headline."""
+    space, pairs = concurrently(
+        spark, lambda: read_title_space(spark, data_dir), lambda: read_pairs(spark, data_dir)
+    )
+    return audiences.first_readers(_new_vectors(spark, data_dir, space), space.vectors, pairs)
 
 
 def approx_title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +95,12 @@ def rec_list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.list_diversity(lists, space.vectors)
 
 
+def _new_vectors(spark: SparkSession, data_dir: str, space: tfidf.TitleSpace) -> DataFrame:
+    new = uncatalogued(read_table(spark, data_dir, "platform_articles"), space.catalog)
+    counts = tfidf.term_counts(new, read_table(spark, data_dir, "stop_words"))
+    return materialize(tfidf.vectorize(new, counts, space.vocabulary))
+
+
 def _categorized(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_table(spark, data_dir, "platform_articles")
     return content.with_categories(read_title_space(spark, data_dir).vectors, listed)

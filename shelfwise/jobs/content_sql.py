@@ -103,6 +103,27 @@ HEADLINE_TFIDF = f"WITH {title_space()} {weights_of(_HEADLINES)}"
 
 NEW_ARTICLE_NEIGHBORS = f"WITH {title_space()} {ten_closest(cosines_with(weights_of(_HEADLINES)))}"
 
+NEW_ARTICLE_AUDIENCE = f"""
+WITH {title_space()},
+profiles AS (
+    SELECT user_id, term,
+           sum(weight) / sqrt(sum(sum(weight) ** 2) OVER (PARTITION BY user_id)) AS taste
+    FROM ({PAIRS}) JOIN weights USING (article_id) GROUP BY user_id, term
+),
+matches AS (
+    SELECT article_id, user_id, sum(weight * taste) AS cosine
+    FROM ({weights_of(_HEADLINES)}) JOIN profiles USING (term) GROUP BY ALL
+)
+SELECT article_id,
+       row_number() OVER (
+           PARTITION BY article_id ORDER BY round(cosine, 9) DESC, pairs DESC, user_id
+       )::INT AS rank,
+       user_id, cosine
+FROM matches JOIN (SELECT user_id, count(*) AS pairs FROM ({PAIRS}) GROUP BY ALL) USING (user_id)
+ANTI JOIN ({PAIRS}) USING (user_id, article_id)
+QUALIFY rank <= 10
+"""
+
 CATEGORY_SILHOUETTE = f"""
 WITH {title_space()}, {_POINTS},
 squares AS (

@@ -41,6 +41,17 @@ def user_item_matrix(
     return cells
 
 
+@frees_steps
+def wide_matrix_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a full-width 0/1 vector per user and the column labels, and list what they hold."""
+    store, pairs = Store(spark, output_dir), read_pairs(spark, data_dir)
+    labels = materialize(matrix.axis_labels(pairs, "article_id", "article_index"))
+    store.replace_together(wide_matrix=matrix.vector_rows(pairs, labels), column_labels=labels)
+    return matrix.labelled_ones(*store.read_together("wide_matrix", "column_labels"))
+
+
 def audience_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate audiences, between which no chain of shared reading can carry a signal."""
     return graph.audience_components(read_pairs(spark, data_dir))

@@ -29,3 +29,10 @@ SELECT *, dense_rank() OVER (ORDER BY user_id) - 1 AS user_index,
        dense_rank() OVER (ORDER BY article_id) - 1 AS article_index
 FROM ({PAIRS})
 """
+
+WIDE_MATRIX_EXPORT = f"""
+SELECT user_id, max(max(article_index) + 1) OVER () AS width,
+       list(article_index ORDER BY article_index) AS ones,
+       list(article_id ORDER BY article_index) AS article_ids
+FROM ({USER_ITEM_MATRIX}) GROUP BY user_id
+"""

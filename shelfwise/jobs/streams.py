@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources.exports import ExportLog
 from shelfwise.sources.store import Store
-from shelfwise.sources.tables import read_log, stream_table
-from shelfwise.streaming import serving, views
+from shelfwise.sources.tables import read_log, stream_email_feed, stream_table
+from shelfwise.streaming import addresses, serving, views
 from shelfwise.streaming.exports import ingest_exports
 from shelfwise.streaming.sinks import catch_up
 
@@ -58,6 +58,15 @@ def stream_new_pairs(
     return views.new_cells(store)
 
 
+def stream_email_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The views of a feed without user ids, each with a lasting number for its email address."""
+    store, feed = Store(spark, output_dir), stream_email_feed(spark, data_dir)
+    catch_up(addresses.keep_keyed_views(feed, read_log(spark, data_dir), store))
+    return addresses.keyed_views(store)
+
+
 def stream_serve_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs hold once everything has arrived, as batch SQL for DuckDB."""
 
 from shelfwise.jobs.collaborative_sql import WELL_READ_FIRST, ten_best, valid_requests
-from shelfwise.jobs.matrix_sql import PAIRS, pairs_of
+from shelfwise.jobs.matrix_sql import EMAIL_MAPPER, PAIRS, pairs_of
 from shelfwise.jobs.popularity_sql import ranked_articles, titled
 
 _FEED = "(SELECT DISTINCT * FROM view_feed)"
@@ -53,3 +53,16 @@ LEFT JOIN {_FEED} v
 LEFT JOIN ({STREAM_SERVE_REQUESTS}) a ON a.request_id = r.request_id AND a.article_id = v.article_id
 WHERE r.user_id IS NOT NULL AND r.requested_at IS NOT NULL GROUP BY r.request_id
 """
+
+# The numbers of new addresses are those of a feed that arrives in one batch.
+STREAM_EMAIL_USERS = f"""
+WITH known AS ({EMAIL_MAPPER}),
+addresses AS (
+    SELECT email, user_key, false AS is_new FROM known
+    UNION ALL
+    SELECT email, (SELECT count(*) FROM known) + row_number() OVER (ORDER BY min(seq)), true
+    FROM view_feed ANTI JOIN known USING (email) WHERE email IS NOT NULL GROUP BY email
+)
+SELECT seq, email AS user_id, user_key, is_new, article_id
+FROM {_FEED} LEFT JOIN addresses USING (email)
+"""

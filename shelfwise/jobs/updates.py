@@ -6,21 +6,21 @@ from shelfwise.operators import collaborative, updates
 from shelfwise.operators.matrix import PAIR
 from shelfwise.operators.popularity import article_views
 from shelfwise.plans.concurrency import concurrently
-from shelfwise.plans.lineage import frees_steps
+from shelfwise.plans.lineage import frees_steps, materialize
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, read_table
 
 
+@frees_steps
 def merge_feed_into_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the feed into the stored log, writing only what changed. `outcome` tells which."""
+    """Upsert the feed into the stored log. `outcome` tells which rows that changed."""
     stored = Store(spark, output_dir).table("log")
     if not stored.exists():
         stored.replace(read_log(spark, data_dir).selectExpr("*", "'unchanged' AS outcome"))
     feed = read_table(spark, data_dir, "view_feed")
-    stored.upsert(updates.log_changes(stored.read(), feed), ["seq"])
-    return stored.read()
+    return stored.upsert(materialize(updates.log_changes(stored.read(), feed)), ["seq"])
 
 
 @frees_steps
@@ -33,7 +33,7 @@ def upsert_article_stats(
     if not stored.exists():
         stored.replace(updates.article_stats(log))
     feed = read_table(spark, data_dir, "view_feed")
-    stored.upsert(updates.refreshed_article_stats(log, feed), ["article_id"])
+    stored.upsert(materialize(updates.refreshed_article_stats(log, feed)), ["article_id"])
     before = article_views(log).withColumnRenamed("views", "views_before")
     compared = stored.read().join(before, "article_id", "left").fillna(0, ["views_before"])
     return compared.select("article_id", "views_before", "views", "readers", "title")

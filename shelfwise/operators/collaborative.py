@@ -166,6 +166,7 @@ def answer_requests(
     requests: DataFrame,
     strategy: Strategy = IMPROVED,
     guest: Column | None = None,
+    index: SetIndex | None = None,
 ) -> DataFrame:
     """Add `rank`, `article_id` and `source` to valid requests with `user_id` and `top_n`.
 
@@ -173,7 +174,8 @@ def answer_requests(
     Everyone else gets the most viewed articles. The other arguments are the model's.
     """
     readers = known_users(pairs).withColumn("_known", F.lit(True))
-    columns, index = [*requests.columns, "rank", "article_id"], index_histories(pairs, requests)
+    columns = [*requests.columns, "rank", "article_id"]
+    index = index or index_histories(pairs, requests)
 
     def answer(routed: DataFrame, n: int) -> DataFrame:
         sizes = materialize(routed.where("_known").select("user_id", "top_n").distinct())

@@ -15,7 +15,7 @@ from shelfwise.operators.title_search import SIMILAR_NAMES
 from shelfwise.operators.vector_search import RECALL, nearest_by_cosine_approx, vector_length
 from shelfwise.plans.concurrency import concurrently
 from shelfwise.plans.depths import by_depth
-from shelfwise.plans.joins import join_prefix
+from shelfwise.plans.joins import join_prefix, lookup
 from shelfwise.plans.lineage import materialize, small_table
 from shelfwise.plans.ranking import first_n, require_positive
 from shelfwise.sources.store import Store
@@ -193,3 +193,24 @@ def recommend_or_popular(
     most_read = first_n(model.factors.drop("factors"), [], [F.desc("readers"), "article_id"], n)
     popular = same_list_for(new_users(users, read), most_read, n)
     return latent.union(popular.selectExpr("user_id", "rank", "article_id", "NULL", "'popular'"))
+
+
+def answer_user_requests(model: FactorModel, pairs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add `rank`, `article_id`, `score` and `source` to valid requests with `user_id` and `top_n`.
+
+    Only the asking users are scored, each once. Users without `pairs` get the most read articles.
+    """
+    read = materialize(pairs.join(known_users(requests), "user_id", "left_semi"))
+    columns, top_n = [*requests.columns, "rank", "article_id"], F.col("top_n")
+
+    def answer(some: DataFrame, n: int) -> DataFrame:
+        lists = recommend(model, read.join(known_users(some), "user_id", "left_semi"), n)
+        most_read = first_n(model.factors.drop("factors"), [], [F.desc("readers"), "article_id"], n)
+        strangers = lookup(some, known_users(read), "user_id", "left_anti")
+        personal = join_prefix(some, lists, ["user_id"], top_n)
+        popular = join_prefix(strangers, materialize(most_read), [], top_n)
+        return personal.selectExpr(*columns, "score", "'latent' AS source").union(
+            popular.selectExpr(*columns, "NULL", "'popular'")
+        )
+
+    return by_depth(requests, "top_n", answer)

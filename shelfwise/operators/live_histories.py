@@ -30,13 +30,13 @@ def answer_requests(
 
     news = timeline.where("request_id IS NULL").selectExpr(*PAIR, "added AS rank")
     read = join_prefix(guests, news, ["user_id"], F.col("added")).select("guest", "article_id")
-    read = read.union(guests.join(cells, "user_id").select(read.columns))
-    pairs = materialize(read.union(cells.select("user_index", "article_id")).toDF(*PAIR))
+    read = materialize(read.union(guests.join(cells, "user_id").select(read.columns)).toDF(*PAIR))
+    pairs = read.union(cells.select("user_index", "article_id"))
 
     same_history = F.expr("a.user_id <=> g.user_id AND a.added = g.added")
     by_guest = asked.alias("a").join(guests.alias("g"), same_history)
     by_guest = by_guest.selectExpr("request_id", "guest AS user_id", "top_n")
-    sizes = pair_counts(pairs.where("user_id < 0"), "user_id", "history_size")
+    sizes = pair_counts(read, "user_id", "history_size")
     sized = lookup(by_guest, sizes, "user_id", "left").fillna({"history_size": 0})
     answers = collaborative.answer_requests(pairs, views, sized, guest=F.col("id") < 0)
     return answers.select("request_id", "rank", "article_id", "source", "history_size")

@@ -1,9 +1,11 @@
 """The binary user-article matrix, held as a table of its non-zero cells ("pairs")."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.plans.joins import lookup
+from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import numbered
 
 PAIR = ["user_id", "article_id"]
@@ -35,12 +37,17 @@ def with_pair_count(pairs: DataFrame, key: str, name: str) -> DataFrame:
     return lookup(pairs, pair_counts(pairs, key, name), key).select(*pairs.columns, name)
 
 
+def axis_labels(pairs: DataFrame, key: str, index: str) -> DataFrame:
+    """The distinct users or articles, with their 0-based place in id order as `index`."""
+    places = numbered(pairs.select(key).distinct(), [], [key], index)
+    return places.withColumn(index, F.col(index) - 1)
+
+
 def indexed_cells(pairs: DataFrame) -> DataFrame:
     """Add the 0-based row and column of each cell, with users and articles in id order."""
     cells = pairs
     for key, index in (("user_id", "user_index"), ("article_id", "article_index")):
-        places = numbered(pairs.select(key).distinct(), [], [key], index)
-        cells = cells.join(places.withColumn(index, F.col(index) - 1), key)
+        cells = cells.join(axis_labels(pairs, key, index), key)
     return cells.select(*PAIR, "user_index", "article_index")
 
 
@@ -59,6 +66,36 @@ def wide_matrix(pairs: DataFrame, article_ids: list[str]) -> DataFrame:
     return pairs.groupBy("user_id").agg(*read)
 
 
+def vector_rows(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`(user_id, cells)`: each user's 0/1 row over all the `axis_labels`, as an MLlib vector.
+
+    The vectors are sparse, so the width of the matrix costs nothing.
+    """
+    ones = F.sort_array(F.collect_list(F.col("article_index").cast("int")))
+    stored_as = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(labels.count()).cast("int").alias("size"),
+        ones.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(ones)).alias("values"),
+    )
+    rows = pairs.join(labels, "article_id").groupBy("user_id").agg(stored_as.alias("cells"))
+    # No built-in function makes a sparse vector, but Spark reads this struct as one.
+    return materialize(rows, schema=rows.select("user_id").schema.add("cells", VectorUDT()))
+
+
+def labelled_ones(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """`(user_id, width, ones, article_ids)`: where `vector_rows` hold a 1, and the labels."""
+    vector = F.unwrap_udt("cells")
+    width, one = vector["size"].cast("long"), F.explode(vector["indices"].cast("array<long>"))
+    ones = rows.select("user_id", width.alias("width"), one.alias("article_index"))
+    cells = F.sort_array(F.collect_list(F.struct("article_index", "article_id")))
+    return (
+        ones.join(labels, "article_index")
+        .groupBy("user_id", "width")
+        .agg(cells["article_index"].alias("ones"), cells["article_id"].alias("article_ids"))
+    )
+
+
 def reading_histories(pairs: DataFrame) -> DataFrame:
     """`(user_id, position, article_id)`, numbering each user's articles in id order."""
     histories = numbered(pairs, ["user_id"], ["article_id"], "position")

@@ -41,19 +41,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfwise-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, schema: StructType | None = None, **options
+) -> DataFrame:
     """Compute `rows` once into a table that lasts until the application ends.
 
-    The table is read back through `spark`, by default the session of `rows`.
+    `options` go to the Parquet writer. The table is read back through `spark` and with `schema`, by
+    default those of `rows`.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     if (steps := _written_steps.get()) is not None:
         steps.append(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(schema or rows.schema).parquet(folder)
     _step_folders[table] = folder
     return table
 

@@ -9,24 +9,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.plans.lineage import new_folder, small_table
-from shelfwise.plans.ranking import first_n
-from shelfwise.sources.files import child_names, exists, hadoop_path
+from shelfwise.sources.files import child_names, exists
 from shelfwise.sources.fingerprints import fingerprint
 
-DELETED = "_deleted"
-MAX_PENDING_WRITES = 16
-# A table gets a bucket per shuffle partition, but each bucket costs a write a few file operations.
-MAX_BUCKETS = 256
+_UNFINISHED = "unfinished"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one writer, who changes it either by appends or by upserts."""
+    """A table with one writer, who replaces it or appends to it."""
 
     spark: SparkSession
     path: str
@@ -37,7 +32,11 @@ class StoredTable:
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The current rows. Given a `schema`, a table that was never written reads as empty."""
-        return self._merged(self._current_folders(), schema)
+        if folders := [f"{self.path}/{name}" for name in self._current_writes()]:
+            return self.spark.read.parquet(*folders)
+        if schema is None:
+            raise FileNotFoundError(f"no finished write under {self.path}")
+        return self.spark.createDataFrame([], schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents and return them as read back."""
@@ -49,17 +48,9 @@ class StoredTable:
         if not self._holds(batch):
             self._write(rows, "change" if batch is None else f"batch{batch}")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
-        """Insert or replace one row per non-null key. A true `DELETED` column removes the key."""
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        marked = rows.withColumn(DELETED, deleted).withMetadata(DELETED, {"key": list(key)})
-        self.append(marked, batch)
-        self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table whole if many writes have piled up, so that reading it stays cheap."""
-        if len(self._current_writes()) > MAX_PENDING_WRITES:
-            self.replace(self.read())
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """`replace` the table by `rows` and its own rows with other keys."""
+        return self.replace(self.read(rows.schema).join(rows, key, "left_anti").unionByName(rows))
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may remove.
@@ -72,26 +63,6 @@ class StoredTable:
         spared = next(filter(self._finished, reversed(older)), None)
         return [f"{self.path}/{name}" for name in older if name != spared]
 
-    def _merged(self, folders: list[str], schema: str | StructType | None) -> DataFrame:
-        if not folders:
-            if schema is None:
-                raise FileNotFoundError(f"no finished write under {self.path}")
-            return self.spark.createDataFrame([], schema)
-        whole, changes = (
-            self._scan([folder for folder in folders if _is_whole(folder) == kind])
-            for kind in (True, False)
-        )
-        if changes is None:
-            return whole
-        if DELETED not in changes.columns:
-            return changes if whole is None else whole.unionByName(changes)
-
-        key = changes.schema[DELETED].metadata["key"]
-        dated = changes.withColumn("_file", F.col("_metadata.file_path"))
-        newest = first_n(dated, key, [F.desc("_file")], 1, "_age")
-        rows = newest.where(~F.col(DELETED)).drop("_file", "_age", DELETED)
-        return rows if whole is None else rows.unionByName(whole.join(changes, key, "left_anti"))
-
     def _writes(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if name[:10].isdigit()]
 
@@ -106,16 +77,10 @@ class StoredTable:
         current = []
         for name in filter(self._finished, reversed(self._writes())):
             current.append(name)
-            if _is_whole(name):
+            if "-whole-" in name:
                 break
         return current[::-1]
 
-    def _current_folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in self._current_writes()]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame | None:
-        return self.spark.read.parquet(*folders) if folders else None
-
     def _next_folder(self, kind: str) -> str:
         number = max((int(name[:10]) + 1 for name in self._writes()), default=0)
         return f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
@@ -127,79 +92,27 @@ class StoredTable:
         return folder
 
 
-def _is_whole(write: str) -> bool:
-    return "-whole-" in write.rpartition("/")[2]
-
-
 @dataclass(frozen=True)
-class PartedTable(StoredTable):
-    """One `StoredTable` per value of `part`, so that a batch costs only the parts that it touches.
+class Journal:
+    """A plain Parquet table that only grows. Spark partitions, commits and prunes it.
 
-    `part` must never be null, and must follow from the key of upserts. Parts change one by one: a
-    write that was stopped is completed by repeating it.
+    A write that is repeated after a stop leaves its rows twice, so readers must not mind that.
     """
 
-    part: Column
-
-    def exists(self) -> bool:
-        """Whether any part has been written."""
-        return any(part.exists() for part in self._parts())
-
-    def read_parts_of(self, rows: DataFrame, schema: str | StructType) -> DataFrame:
-        """The current rows of just the parts that `rows` would go to."""
-        touched = rows.select(self.part.cast("string")).distinct().collect()
-        parts = self._parts([name for (name,) in touched])
-        return self._merged([write for part in parts for write in part._current_folders()], schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's contents and return them as read back."""
-        self._rewrite(rows, self._parts())
-        return self.read(rows.schema)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. The parts that already hold the `batch` are not written again."""
-        self._write_parts(rows, "change" if batch is None else f"batch{batch}", batch)
+    spark: SparkSession
+    path: str
+    partition_by: tuple[str, ...] = ()
 
-    def compact(self) -> None:
-        """Rewrite the parts in which many writes have piled up, and no others."""
-        piled = [part for part in self._parts() if len(part._current_writes()) > MAX_PENDING_WRITES]
-        if piled:
-            writes = [write for part in piled for write in part._current_folders()]
-            self._rewrite(self._merged(writes, None), piled)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in as few files per partition as their size allows."""
+        balanced = rows.hint("rebalance", *self.partition_by)
+        balanced.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
-    def superseded(self) -> list[str]:
-        """Folders that a retention job may remove."""
-        return [folder for part in self._parts() for folder in part.superseded()]
-
-    def _parts(self, names: list[str] | None = None) -> list[StoredTable]:
-        names = child_names(self.spark, f"{self.path}/parts") if names is None else names
-        return [StoredTable(self.spark, f"{self.path}/parts/{name}") for name in names]
-
-    def _current_folders(self) -> list[str]:
-        return [write for part in self._parts() for write in part._current_folders()]
-
-    def _rewrite(self, rows: DataFrame, parts: list[StoredTable]) -> None:
-        for emptied in set(parts) - set(self._write_parts(rows, "whole")):
-            emptied.replace(rows.limit(0))
-
-    def _write_parts(
-        self, rows: DataFrame, kind: str, batch: int | None = None
-    ) -> list[StoredTable]:
-        """Write all parts in one job, then move each into its table and mark it finished."""
-        staging = f"{self.path}/incoming-{uuid.uuid4().hex}"
-        labelled = rows.withColumn("_part", self.part).hint("rebalance", "_part")
-        labelled.write.partitionBy("_part").parquet(staging)
-        names = [name[6:] for name in child_names(self.spark, staging) if name[:6] == "_part="]
-        file_system, made = hadoop_path(self.spark, staging)
-        for name, part in zip(names, self._parts(names)):
-            if not part._holds(batch):
-                _, folder = hadoop_path(self.spark, part._next_folder(kind))
-                file_system.mkdirs(folder.getParent())
-                if not file_system.rename(made.suffix(f"/_part={name}"), folder):
-                    raise OSError(f"could not move a new write into {part.path}")
-                file_system.createNewFile(folder.suffix("/_SUCCESS"))
-        file_system.delete(made, True)
-        return self._parts(names)
+    def read(self, schema: str | StructType) -> DataFrame:
+        """All rows, which must have this `schema`."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
 
 class Store:
@@ -217,18 +130,9 @@ class Store:
         """The table called `name`, written or not."""
         return StoredTable(self.spark, self.path(name))
 
-    def parted_table(self, name: str, part: Column) -> PartedTable:
-        """The table called `name`, which is always to be opened with the same `part`."""
-        return PartedTable(self.spark, self.path(name), part)
-
-    def bucketed_table(self, name: str, key: str) -> PartedTable:
-        """A table parted by the hash of `key`. It keeps the buckets of its first write."""
-        born = [int(n) for n in child_names(self.spark, self.path(name)) if n.isdigit()]
-        chosen = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        tasks = int(chosen or self.spark.sparkContext.defaultParallelism)
-        buckets = born[0] if born else min(tasks, MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
-        return self.parted_table(f"{name}/{buckets}", bucket)
+    def journal(self, name: str, *partition_by: str) -> Journal:
+        """The journal called `name`, written or not."""
+        return Journal(self.spark, self.path(name), partition_by)
 
     def build_once(self, name: str, inputs: Sequence[object], build: Callable[[], object]) -> bool:
         """Call `build`, unless its last call under `name` finished and had equal `inputs`.
@@ -239,11 +143,16 @@ class Store:
         if record.exists():
             if record.read().first().inputs == wanted:
                 return False
-            record.replace(small_table(self.spark, [("unfinished",)], "inputs string"))
+            record.replace(small_table(self.spark, [(_UNFINISHED,)], "inputs string"))
         build()
         record.replace(small_table(self.spark, [(wanted,)], "inputs string"))
         return True
 
+    def is_built(self, name: str) -> bool:
+        """Whether the last `build_once` under `name` has finished."""
+        record = self.table(f"built/{name}")
+        return record.exists() and record.read().first().inputs != _UNFINISHED
+
     def replace_together(self, **tables: DataFrame) -> None:
         """Replace tables that only make sense as a set, such as the parts of a model."""
         stamp = {"written_with": uuid.uuid4().hex}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.value_types import as_type
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import numbered
-from shelfwise.sources.columns import normalize_log
+from shelfwise.sources.columns import normalize_log, resolve_user_column
 from shelfwise.sources.csv_files import assemble_records, read_lines
 from shelfwise.sources.exports import (
     ambiguous_records,
@@ -28,6 +28,7 @@ STREAM_SCHEMAS = {
     ),
     "user_requests": "request_id bigint, user_id bigint, top_n int, requested_at timestamp_ntz",
 }
+EMAIL_FEED_SCHEMA = STREAM_SCHEMAS["view_feed"].replace("user_id bigint, ", "")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,15 +41,23 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_log(spark, f"{data_dir}/interactions.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, **options
+) -> DataFrame:
     """A table of the data folder as a stream of its files. `options` go to the file source."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).options(**options)
+    reader = spark.readStream.schema(schema or STREAM_SCHEMAS[name]).options(**options)
     location = f"{data_dir}/{name}.parquet"
     file_system, path = hadoop_path(spark, location)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern.
     return reader.parquet(location if file_system.isDirectory(path) else f"{location[:-1]}[t]")
 
 
+def stream_email_feed(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """A `view_feed` that knows its readers only by `email`, which then serves as `user_id`."""
+    feed = stream_table(spark, data_dir, "view_feed", EMAIL_FEED_SCHEMA, **options)
+    return resolve_user_column(feed)
+
+
 def read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet view log. Without a `seq` column, file name and row number give its order."""
     table = spark.read.parquet(path)

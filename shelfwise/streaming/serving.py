@@ -12,8 +12,8 @@ from shelfwise.operators.popularity import top_article_ids
 from shelfwise.operators.requests import check_requests
 from shelfwise.plans.joins import join_prefix, lookup
 from shelfwise.plans.lineage import materialize
-from shelfwise.plans.ranking import running_totals
-from shelfwise.sources.store import PartedTable, Store
+from shelfwise.plans.ranking import first_n, running_totals
+from shelfwise.sources.store import Journal, Store
 from shelfwise.streaming.sinks import batch_writer
 
 # A view follows a request if it comes within the next hour.
@@ -74,7 +74,7 @@ def answers(store: Store) -> DataFrame:
 def track_hits(
     requests: DataFrame, feed: DataFrame, lists: StoredLists, store: Store
 ) -> DataStreamWriter:
-    """Upsert the outcome of each request whenever it, or a view that may follow it, arrives.
+    """Write the outcome of each request whenever it, or a view that may follow it, arrives.
 
     Either side can be arbitrarily late, so no watermark could close a stream-stream outer join.
     Both are stored instead: a request as one watch on any article and one on each listed article.
@@ -83,33 +83,31 @@ def track_hits(
     asked = valid.select("request_id", "user_id", "top_n", microseconds("requested_at").alias("at"))
     seen = feed.select("seq", *PAIR, microseconds("viewed_at").alias("at"))
     seen = seen.dropna().dropDuplicates(["seq"])
-    stored_watches, stored_views = (
-        store.parted_table(name, time_slot("at", "day"))
-        for name in ("request_watches", "request_views")
-    )
+    stored_watches = store.journal("request_watches", "day")
+    stored_views = store.journal("request_views", "day")
 
-    def handle(events: DataFrame, number: int) -> None:
-        new = events.where("request_id IS NOT NULL").select(*asked.columns)
+    def handle(events: DataFrame, _: int) -> None:
+        events = events.withColumn("day", time_slot("at", "day"))
+        new = events.where("request_id IS NOT NULL").select(*asked.columns, "day")
         watches = lists.answer(new).unionByName(new, allowMissingColumns=True)
         watches = watches.drop("top_n", "source")
-        views = events.where("seq IS NOT NULL").select(*PAIR, "at")
-        stored_watches.append(watches, number)
-        stored_views.append(views, number)
+        views = events.where("seq IS NOT NULL").select(*seen.columns, "day")
+        stored_watches.append(watches)
+        stored_views.append(views)
 
         affected = materialize(_near(stored_watches, watches.schema, events, hours=(-1, 0)))
         outcomes = match_views(affected, _near(stored_views, views.schema, affected, hours=(0, 1)))
-        _outcome_table(store).upsert(outcomes, ["request_id"], number)
-        stored_watches.compact()
-        stored_views.compact()
+        store.journal("request_outcomes").append(outcomes)
 
     events = asked.unionByName(seen, allowMissingColumns=True)
     return batch_writer(events, store, "request_outcomes", handle)
 
 
 def request_outcomes(store: Store) -> DataFrame:
-    """`(request_id, following_views, best_rank, hit)`."""
+    """`(request_id, following_views, best_rank, hit)`: the newest outcome of each request."""
     schema = "request_id bigint, following_views bigint, best_rank int, hit boolean"
-    return _outcome_table(store).read(schema)
+    outcomes = store.journal("request_outcomes").read(schema)
+    return first_n(outcomes, ["request_id"], [F.desc("following_views")], 1).drop("rank")
 
 
 def match_views(watches: DataFrame, views: DataFrame) -> DataFrame:
@@ -140,17 +138,13 @@ def match_views(watches: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_table(store: Store) -> PartedTable:
-    return store.bucketed_table("request_outcomes", "request_id")
-
-
 def _near(
-    table: PartedTable, schema: StructType, anchors: DataFrame, hours: tuple[int, int]
+    journal: Journal, schema: StructType, anchors: DataFrame, hours: tuple[int, int]
 ) -> DataFrame:
-    """The rows of an anchor's user whose clock hour is within `hours` of the anchor's."""
+    """The distinct rows of an anchor's user whose clock hour is within `hours` of the anchor's."""
     hour = time_slot("at", "hour")
     nearby = F.explode(F.sequence(hour + hours[0], hour + hours[1])).alias("hour")
     slots = anchors.select("user_id", nearby).distinct()
-    moments = slots.select((F.col("hour") * MICROSECONDS["hour"]).alias("at"))
-    rows = table.read_parts_of(moments, schema)
-    return lookup(rows.withColumn("hour", hour), slots, slots.columns).drop("hour")
+    days = [day for (day,) in slots.select(F.floor(F.col("hour") / 24)).distinct().collect()]
+    rows = journal.read(schema).where(F.col("day").isin(days)).withColumn("hour", hour)
+    return lookup(rows, slots, slots.columns).drop("hour", "day").distinct()

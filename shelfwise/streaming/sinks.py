@@ -1,13 +1,12 @@
 """Exactly-once writing of micro-batches to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import materialize, temporary_steps
-from shelfwise.sources.store import PartedTable, Store
+from shelfwise.sources.store import Store
 
 
 def batch_writer(
@@ -20,8 +19,7 @@ def batch_writer(
 ) -> DataStreamWriter:
     """A writer that gives `handle` every batch and its number, checkpointed inside `store`.
 
-    After a stop Spark replays the open batch under the same number, and the tables that already
-    hold that number skip it.
+    After a stop Spark replays the open batch under the same number, which `handle` must bear.
     """
 
     def write(batch: DataFrame, number: int) -> None:
@@ -35,32 +33,6 @@ def batch_writer(
     return writer.foreachBatch(write)
 
 
-def rollup_writer(
-    tallies: DataFrame,
-    store: Store,
-    name: str,
-    tally_key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    summary_key: Sequence[str],
-    open_table: Callable[[Store, str], PartedTable],
-) -> DataStreamWriter:
-    """Keep the table `name` a summary of a streaming aggregate per the first `tally_key`.
-
-    Spark's state holds small tallies under a fine key, so no state entry grows with a hot user or
-    article. Each batch stores the tallies that changed and sums up only the groups they touch.
-    `open_table` must part a table by that first key, so that other parts are not even read.
-    """
-    stored = open_table(store, f"{name}_tallies")
-
-    def handle(changed: DataFrame, number: int) -> None:
-        stored.upsert(changed, tally_key, number)
-        touched = changed.select(tally_key[0]).distinct()
-        current = lookup(stored.read_parts_of(touched, changed.schema), touched, tally_key[0])
-        open_table(store, name).upsert(summarize(current), summary_key, number)
-
-    return batch_writer(tallies, store, name, handle, "update")
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the checkpoint, then stop. To stay live, `start` it."""
     writer.trigger(availableNow=True).start().awaitTermination()

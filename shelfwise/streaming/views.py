@@ -10,35 +10,49 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions.ordering import most_viewed_first
 from shelfwise.functions.text import placeholder_title
-from shelfwise.operators.catalog import settle_titles, title_tallies
 from shelfwise.operators.matrix import PAIR, distinct_pairs
 from shelfwise.operators.popularity import LIST_SIZE
 from shelfwise.plans.ranking import first_n, numbered
-from shelfwise.sources.store import PartedTable, Store
-from shelfwise.streaming.sinks import batch_writer, rollup_writer
+from shelfwise.sources.store import Store
+from shelfwise.streaming.sinks import batch_writer
 
 PAIR_SCHEMA = "user_id bigint, article_id string"
+POPULARITY_SCHEMA = (
+    "article_id string, views bigint, title_views bigint, title_seq bigint, title string"
+)
+TRENDING_SCHEMA = "window_start timestamp_ntz, rank int, article_id string, views bigint"
 
 
 def keep_article_ranking(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert each article's views and settled title as its views arrive."""
+    """Upsert each article's views and settled title as its views arrive.
 
-    def summarize(tallies: DataFrame) -> DataFrame:
-        title = F.coalesce("title", placeholder_title()).alias("title")
-        return settle_titles(tallies).select("article_id", title, "views")
+    Spark's state counts each article, and each of its titles. A title's claim only ever grows, so
+    the winner is the stored one or one whose count has just changed.
+    """
+    table = store.table("article_popularity")
 
-    tallies = title_tallies(_once_each(feed, "article_id", "title"))
-    # The null title has a tally too, and a struct can be a key even when its field is null.
-    keyed = tallies.withColumn("variant", F.struct(F.sha2("title", 256).alias("digest")))
-    key = ["article_id", "variant"]
-    return rollup_writer(keyed, store, "article_popularity", key, summarize, key[:1], _by_article)
+    def handle(changed: DataFrame, _: int) -> None:
+        claim = F.when(F.col("title").isNotNull(), F.struct("title_views", -F.col("title_seq")))
+        winner = F.max_by(F.struct("title_views", "title_seq", "title"), claim).alias("winner")
+        known = table.read(POPULARITY_SCHEMA).unionByName(changed)
+        merged = known.groupBy("article_id").agg(F.max("views").alias("views"), winner)
+        table.replace(merged.select("article_id", "views", "winner.*"))
+
+    tallies = (
+        _once_each(feed.where("article_id IS NOT NULL"), "article_id", "title")
+        .withColumn("title", F.expr("explode(array_distinct(array(title, NULL)))"))
+        .groupBy("article_id", "title")
+        .agg(F.count("*").alias("views"), F.min("seq").alias("title_seq"))
+        .withColumn("title_views", F.col("views"))
+    )
+    return batch_writer(tallies, store, "article_popularity", handle, "update")
 
 
 def article_ranking(store: Store) -> DataFrame:
     """`(article_id, title, views, rank)`. One view can shift many ranks, so they are not stored."""
-    schema = "article_id string, title string, views bigint"
-    articles = _by_article(store, "article_popularity").read(schema)
-    return numbered(articles, [], most_viewed_first(), "rank")
+    articles = store.table("article_popularity").read(POPULARITY_SCHEMA)
+    title = F.coalesce("title", placeholder_title()).alias("title")
+    return numbered(articles.select("article_id", title, "views"), [], most_viewed_first(), "rank")
 
 
 def keep_trending_articles(
@@ -48,11 +62,17 @@ def keep_trending_articles(
     step: str = "6 hours",
     n: int = LIST_SIZE,
 ) -> DataStreamWriter:
-    """Upsert the `n` most viewed articles of each sliding window; late views correct old ones."""
+    """Upsert the `n` most viewed articles of each sliding window; late views correct old ones.
+
+    Counts never fall, so a window's best are among its stored best and those that have changed.
+    """
+    table, key = store.table("trending_articles"), ["window_start", "article_id"]
 
-    def summarize(tallies: DataFrame) -> DataFrame:
-        top = first_n(tallies, ["window_start"], most_viewed_first(), n)
-        return top.select("window_start", "rank", "article_id", "views")
+    def handle(changed: DataFrame, _: int) -> None:
+        stored = table.read(TRENDING_SCHEMA)
+        known = stored.select(changed.columns).union(changed)
+        counts = known.groupBy(key).agg(F.max("views").alias("views"))
+        table.replace(first_n(counts, key[:1], most_viewed_first(), n).select(stored.columns))
 
     timed = feed.where("article_id IS NOT NULL AND viewed_at IS NOT NULL")
     tallies = (
@@ -61,54 +81,56 @@ def keep_trending_articles(
         .count()
         .selectExpr("window.start AS window_start", "article_id", "count AS views")
     )
-    key, place = ["window_start", "article_id"], ["window_start", "rank"]
-    return rollup_writer(tallies, store, "trending_articles", key, summarize, place, _by_day)
+    return batch_writer(tallies, store, "trending_articles", handle, "update")
 
 
 def trending_articles(store: Store) -> DataFrame:
     """`(window_start, rank, article_id, views)`."""
-    schema = "window_start timestamp_ntz, rank int, article_id string, views bigint"
-    return _by_day(store, "trending_articles").read(schema)
+    return store.table("trending_articles").read(TRENDING_SCHEMA)
 
 
 def keep_user_activity(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert the profile of every user who views something."""
-
-    def summarize(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("user_id").agg(
-            F.sum("views").alias("views"),
-            F.count("article.article_id").alias("articles"),
-            F.max_by("article.article_id", "latest").alias("last_article_id"),
-            F.max("latest.viewed_at").alias("last_viewed_at"),
-        )
+    """Write the new profile of every user who views something.
 
+    Spark's state holds the profiles, so a batch costs only the users in it and reads no table.
+    """
+    known = feed.where("user_id IS NOT NULL")
+    events = _once_each(known, *PAIR, "viewed_at").unionByName(
+        distinct_pairs(known), allowMissingColumns=True
+    )
     datable = F.expr("article_id IS NOT NULL AND viewed_at IS NOT NULL")
-    latest = F.max(F.when(datable, F.struct("viewed_at", "seq"))).alias("latest")
-    tallies = (
-        _once_each(feed.where("user_id IS NOT NULL"), *PAIR, "viewed_at")
-        .groupBy("user_id", F.struct("article_id").alias("article"))
-        .agg(F.count("*").alias("views"), latest)
+    latest = F.max(F.when(datable, F.struct("viewed_at", "seq", "article_id")))
+    profiles = events.groupBy("user_id").agg(
+        F.count("seq").alias("views"),
+        F.count_if(F.col("seq").isNull()).alias("articles"),
+        latest["article_id"].alias("last_article_id"),
+        latest["viewed_at"].alias("last_viewed_at"),
     )
-    key = ["user_id", "article"]
-    return rollup_writer(tallies, store, "user_profiles", key, summarize, key[:1], _by_user)
 
+    def handle(changed: DataFrame, _: int) -> None:
+        store.journal("user_profiles").append(changed)
+
+    return batch_writer(profiles, store, "user_profiles", handle, "update")
 
-def user_activity(store: Store) -> DataFrame:
-    """`(user_id, views, articles, last_article_id, last_viewed_at)`."""
-    return _by_user(store, "user_profiles").read(
-        "user_id bigint, views bigint, articles bigint, "
+
+def user_activity(store: Store, user_type: str = "bigint") -> DataFrame:
+    """`(user_id, views, articles, last_article_id, last_viewed_at)`: the newest profiles."""
+    profiles = store.journal("user_profiles").read(
+        f"user_id {user_type}, views bigint, articles bigint, "
         "last_article_id string, last_viewed_at timestamp_ntz"
     )
+    return first_n(profiles, ["user_id"], [F.desc("views")], 1).drop("rank")
 
 
 def keep_matrix(feed: DataFrame, log: DataFrame, store: Store) -> DataStreamWriter:
     """Store the log's pairs once, then append every pair that the feed shows for the first time."""
-    initial = _by_user(store, "matrix_initial_cells")
-    store.build_once("initial_matrix", [], lambda: initial.replace(distinct_pairs(log)))
+    initial = store.table("matrix_initial_cells")
+    if not initial.exists():
+        initial.replace(distinct_pairs(log))
 
     def handle(first_seen: DataFrame, number: int) -> None:
         # Narrowing the matrix to the batch first keeps the large side out of the anti join.
-        known = initial.read_parts_of(first_seen, PAIR_SCHEMA).join(first_seen, PAIR, "left_semi")
+        known = initial.read().join(first_seen, PAIR, "left_semi")
         store.table("matrix_new_cells").append(first_seen.join(known, PAIR, "left_anti"), number)
 
     return batch_writer(distinct_pairs(feed), store, "matrix", handle)
@@ -121,20 +143,9 @@ def new_cells(store: Store) -> DataFrame:
 
 def matrix(store: Store) -> DataFrame:
     """All pairs of the stored matrix."""
-    return _by_user(store, "matrix_initial_cells").read(PAIR_SCHEMA).unionByName(new_cells(store))
+    initial = store.table("matrix_initial_cells").read(PAIR_SCHEMA)
+    return initial.unionByName(store.table("matrix_new_cells").read(initial.schema))
 
 
 def _once_each(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("seq", *columns).dropDuplicates(["seq"])
-
-
-def _by_article(store: Store, name: str) -> PartedTable:
-    return store.bucketed_table(name, "article_id")
-
-
-def _by_user(store: Store, name: str) -> PartedTable:
-    return store.bucketed_table(name, "user_id")
-
-
-def _by_day(store: Store, name: str) -> PartedTable:
-    return store.parted_table(name, F.to_date("window_start"))

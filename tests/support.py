@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.lineage import small_table
 from shelfwise.session import build_session
-from shelfwise.sources.store import StoredTable
+from shelfwise.sources.store import Journal, StoredTable
 
 
 def small_session(shared_folder: Path) -> SparkSession:
@@ -73,14 +72,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 @contextmanager
 def stop_before_writing(name: str) -> Iterator[None]:
     """Expect the block to break off at its first write to the stored table `name`."""
-    next_folder = StoredTable._next_folder
 
-    def go_on_or_stop(table: StoredTable, kind: str) -> str:
-        if re.search(rf"/{name}((/[0-9]+)?/parts/[^/]+)?$", table.path):
-            raise RuntimeError("stopped for the test")
-        return next_folder(table, kind)
+    def stopping(write: Callable) -> Callable:
+        def go_on_or_stop(table: StoredTable | Journal, *arguments):
+            if table.path.endswith(f"/{name}"):
+                raise RuntimeError("stopped for the test")
+            return write(table, *arguments)
+
+        return go_on_or_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_next_folder", go_on_or_stop)
+        patch.setattr(StoredTable, "_write", stopping(StoredTable._write))
+        patch.setattr(Journal, "append", stopping(Journal.append))
         with pytest.raises(Exception, match="stopped for the test"):
             yield

@@ -6,7 +6,9 @@ from shelfwise.jobs import streams, streams_sql, updates, updates_sql
 from shelfwise.jobs.collaborative_sql import WELL_READ_FIRST, ten_best
 from shelfwise.jobs.matrix_sql import PAIRS, pairs_of
 from shelfwise.sources.exports import ExportLog
+from shelfwise.sources.tables import stream_email_feed
 from shelfwise.streaming import views
+from shelfwise.streaming.sinks import catch_up
 from tests import datasets
 from tests.support import assert_same_table, rows_of, run_sql, stop_before_writing
 
@@ -57,6 +59,36 @@ def test_a_stream_resumes_in_the_middle_of_a_batch(spark, folder, store, name, l
         assert rows_of(store.table("rejected_requests").read(), "request_id") == rows_of(invalid)
 
 
+def test_addresses_keep_their_numbers_across_batches_and_stops(spark, folder, store):
+    def run():
+        return rows_of(streams.stream_email_users(spark, str(folder), store.folder))
+
+    first = run()
+    deliver(folder, 1)
+    # The address is made up. It has the lowest `seq` of all, but arrives in the later batch.
+    late = [(-1, None, "late@x", None, None, None)]
+    datasets.write_table(folder / "view_feed.parquet" / "late.parquet", "view_feed", late)
+    for table in ("addresses", "keyed_views"):
+        with stop_before_writing(table):
+            run()
+
+    def in_order(views: list[tuple]) -> list[str]:
+        return [view[2] for view in sorted(views, key=lambda view: view[0]) if view[2] is not None]
+
+    feed, known = TABLES["view_feed"], in_order(TABLES["interactions"])
+    arrivals = known + in_order(feed[::2] + feed[:5]) + in_order(feed[1::2] + late)
+    keys = {email: (n, email not in known) for n, email in enumerate(dict.fromkeys(arrivals), 1)}
+    expected = {(row[0], row[2], *keys.get(row[2], (None, None)), row[3]) for row in feed + late}
+    assert run() == sorted(expected) and set(first) < expected
+
+
+def test_profiles_can_be_kept_by_email(spark, folder, store):
+    catch_up(views.keep_user_activity(stream_email_feed(spark, str(folder)), store))
+    counts = "SELECT email, count(DISTINCT seq) FROM view_feed WHERE email IS NOT NULL GROUP BY 1"
+    found = views.user_activity(store, user_type="string")
+    assert rows_of(found, "user_id", "views") == rows_of(run_sql(folder, counts))
+
+
 def test_arriving_exports_are_loaded_exactly_once(spark, tmp_path, store):
     watched = tmp_path / "watched"
     watched.mkdir()

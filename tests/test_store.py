@@ -5,8 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.sources import store as store_module
-from shelfwise.sources.store import DELETED
 from tests.support import rows_of, small_table, stop_before_writing
 
 
@@ -40,18 +38,15 @@ def test_a_batch_counts_once_and_only_when_finished(spark, store):
     assert rows_of(table.read()) == [(1, "first"), (1, "next")]
 
 
-def test_upserts_and_deletes_hold_through_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_WRITES", 3)
+def test_upserts_replace_rows_by_key_and_leave_old_writes_to_a_retention_job(spark, store):
     table = store.table("t")
-    table.replace(values(spark, (1, "a"), (2, "b"), (3, "c")))
+    table.upsert(values(spark, (1, "a"), (2, "b"), (3, "c")), ["key"])
     table.upsert(values(spark, (1, "x"), (4, "d")), ["key"])
-    changes = values(spark, (1, None), (2, "b")).withColumn(DELETED, F.col("key") == 2)
-    table.upsert(changes, ["key"])
-    assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d")]
     assert table.superseded() == []
-    table.upsert(values(spark, (5, "e")), ["key"])
-    assert rows_of(table.read()) == [(1, None), (3, "c"), (4, "d"), (5, "e")]
-    assert len(table.superseded()) == 3
+    for _ in range(2):
+        table.upsert(values(spark, (1, None), (5, "e")), ["key"])
+        assert rows_of(table.read()) == [(1, None), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+    assert len(table.superseded()) == 2
 
 
 def test_half_of_a_new_model_is_not_read_with_half_of_the_old(spark, store):
@@ -63,29 +58,15 @@ def test_half_of_a_new_model_is_not_read_with_half_of_the_old(spark, store):
         store.read_together("a", "b")
 
 
-def test_batches_neither_read_nor_rewrite_the_parts_they_do_not_touch(spark, store):
-    table = store.parted_table("t", F.col("key") % 2)
-    table.replace(values(spark, (0, "cold"), (1, "first"), (3, "kept")))
-    cold = set(Path(table.path).glob("parts/0/**/*"))
-    for batch in range(store_module.MAX_PENDING_WRITES + 2):
-        change = values(spark, (1, str(batch)))
-        table.upsert(change, ["key"], batch)
-    table.upsert(values(spark, (1, "repeat")), ["key"], batch)
-
-    touched = table.read_parts_of(change, change.schema)
-    assert rows_of(touched) == [(1, str(batch)), (3, "kept")]
-    assert len(touched.inputFiles()) < 5 and all("/parts/1/" in f for f in touched.inputFiles())
-    assert set(Path(table.path).glob("parts/0/**/*")) == cold
-    assert rows_of(table.read()) == [(0, "cold"), *rows_of(touched)]
-    assert rows_of(table.replace(values(spark, (2, "only")))) == [(2, "only")]
-
-
-def test_a_table_keeps_its_buckets_when_the_session_changes(spark, store, configure):
-    store.bucketed_table("t", "key").replace(values(spark, *((n, "old") for n in range(9))))
-    configure({"shuffle.partitions": "5"})
-    new = [(n, "new") for n in range(9)]
-    store.bucketed_table("t", "key").upsert(values(spark, *new), ["key"])
-    assert rows_of(store.bucketed_table("t", "key").read()) == new
+def test_a_journal_neither_reads_nor_rewrites_the_partitions_it_is_not_asked_for(spark, store):
+    journal, rows = store.journal("t", "key"), values(spark, (0, "cold"), (1, "first"))
+    assert rows_of(journal.read(rows.schema)) == []
+    journal.append(rows)
+    (cold,) = Path(journal.path).glob("key=0/*.parquet")
+    cold.write_text("opening this would fail")
+    journal.append(values(spark, (1, "second")))
+    assert rows_of(journal.read(rows.schema).where("key = 1"), "value") == [("first",), ("second",)]
+    assert list(Path(journal.path).glob("key=0/*.parquet")) == [cold]
 
 
 def test_a_build_is_repeated_only_for_other_rows_or_after_a_stop(spark, store):
