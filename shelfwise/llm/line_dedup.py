@@ -1,11 +1,13 @@
 """Line deduplication: delete the later copies of repeated runs of lines.
 
-Each line becomes a 64-bit id. In the suffix array of these ids, the suffixes that begin with the
-same run lie side by side, in an interval within which the longest common prefix never falls below
-the run's length (Abouelhoda, Kurtz and Ohlebusch, 2004). The earliest suffix of an interval keeps
-the run, and the others lose it.
+Each repeated line becomes a number. In the suffix array of these numbers, the suffixes that begin
+with the same run lie side by side, in an interval within which the longest common prefix never
+falls below the run's length. The nested intervals give every place the longest run that begins
+there and also somewhere earlier. Such a run goes if it is too heavy to have recurred by chance.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,33 +18,45 @@ from shelfwise.llm.documents import (
     attached,
     keyed,
     let,
-    merged_spans,
     total_length,
     unwrapped,
 )
+from shelfwise.llm.lcp_intervals import merge_intervals
 from shelfwise.llm.storage import step
 from shelfwise.llm.suffix_array import POSITION, rank_suffixes, suffix_array
-from shelfwise.plans.joins import lookup
-from shelfwise.plans.ranking import require_positive, running_totals
+from shelfwise.plans.ranking import require_positive
+
+
+@dataclass(frozen=True)
+class RunRule:
+    """A repeated run goes if it has `min_lines` lines and weighs `min_chars`.
+
+    A line weighs its characters less surrounding spaces, or nothing if it has no letter or digit.
+    If it has one and occurs `boilerplate_copies` times, it weighs enough on its own.
+    """
 
+    min_lines: int = 1
+    min_chars: int = 30
+    boilerplate_copies: int = 10
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every row, with each run of `min_lines` or more lines that also begins earlier deleted.
+    def __post_init__(self):
+        require_positive(**vars(self))
 
-    Earlier is under a lower `doc_id`, or further up in the same text. Lines end at `\\n` and must
-    be equal exactly. Blank ones are passed over in comparing, and go only from inside a run. Adds
-    `n_removed_lines` and `runs`, an array of `(start, end, source_id)` in line numbers from 0, end
-    exclusive. The first occurrence of every line survives.
 
-    Null and empty texts stay as they are, long ones are searched whole, and a text that is all
-    repeats becomes empty. Repeated rows are one document and are cut alike. Different texts with
-    the same id, or without one, are put in a fixed order by their hash.
+def remove_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """Every row, less each run of lines that also begins earlier and is heavy enough for `rule`.
+
+    Earlier is under a lower `doc_id`, or further up in the same text. Lines end at `\\n` and are
+    told apart by a 128-bit hash. Blank ones are passed over in comparing, and go only from inside a
+    run. Adds `n_removed_lines` and `runs`, an array of separate `(start, end, source_id)` in line
+    numbers from 0, end exclusive. Each run occurs in its source. A line's first copy survives.
+
+    Null and empty texts stay as they are, long ones are searched whole, and a copied text becomes
+    empty. Repeated rows are one document and are cut alike. Different texts with the same id, or
+    without one, are put in a fixed order by their hash.
     """
     rows = keyed(docs)
-    later = _occurrences(rows, min_lines).where(F.struct(*POSITION) != F.col("first"))
-    spans = later.selectExpr(*KEY, "place AS start", "place + lines AS end", "first.id AS source")
-    rows = attached(rows, step(merged_spans(spans)), "left")
-
+    rows = attached(rows, step(_repeated_spans(rows, rule)), "left")
     cut = let(F.split("row.text", "\n"), lambda lines: _cut(lines, F.col("spans")))
     rows = rows.withColumn("cut", F.when(F.col("spans").isNotNull(), cut))
     runs = F.coalesce("cut.runs", F.array())
@@ -54,73 +68,101 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 def maximal_repeats(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """`(doc_id, start, lines, copies)`: the repeated runs of the corpus, by first occurrence.
 
-    There is a row for each set of places that begin with the same `min_lines` lines, unless the
-    same line precedes them all. The run is as long as they all agree. Blank lines are not counted.
+    A run is listed if extending it at either end would lose a copy, also where it lies inside a
+    longer one. Blank lines are not counted, so null and empty texts hold no runs. Long texts are
+    searched whole, repeated rows are one document, and an empty table gives no rows.
     """
-    before = F.col("before")
-    return (
-        _occurrences(keyed(docs), min_lines)
-        .groupBy("first", "lines", "copies")
-        .agg((F.bool_or(before.isNull()) | (F.min(before) != F.max(before))).alias("maximal"))
-        .where("maximal")
-        .select(
-            F.nullif("first.id", F.lit(MISSING_ID)).alias("doc_id"),
-            F.col("first.place").alias("start"),
-            "lines",
-            "copies",
-        )
+    repeats, _ = merge_intervals(_sorted_suffixes(keyed(docs), RunRule(min_lines))[1])
+    return repeats.where(F.col("before").isNull() & (F.col("length") >= min_lines)).selectExpr(
+        f"nullif(id, {MISSING_ID}) AS doc_id", "place AS start", "length AS lines", "copies"
     )
 
 
-def _occurrences(rows: DataFrame, min_lines: int) -> DataFrame:
-    """The suffixes that begin with a repeated run, with its `lines`, `copies` and `first` place."""
-    require_positive(min_lines=min_lines)
-    ranked = rank_suffixes(_suffixes(rows, min_lines))
-    opens = F.col("lcp") < min_lines
-    slots = step(suffix_array(ranked).where(F.col("remaining") >= min_lines))
-    slots = step(running_totals(slots, [], ["slot"], interval=opens.cast("int")))
-    intervals = slots.groupBy("interval").agg(
-        F.min(F.when(opens, F.col("remaining")).otherwise(F.col("lcp"))).alias("lines"),
-        F.sum("copies").alias("copies"),
-        F.min("first").alias("first"),
+def _repeated_spans(rows: DataFrame, rule: RunRule) -> DataFrame:
+    """`(*KEY, spans)`: the runs to delete, in order. They may overlap but are never nested."""
+    ranked, slots = _sorted_suffixes(rows, rule)
+    matches = merge_intervals(slots)[1].withColumnRenamed("length", "matched")
+    firsts = attached(ranked, slots.select("ranks", "first"), on=["ranks"])
+    is_copy = F.struct(*POSITION) != F.col("first")
+    lines = F.when(is_copy, F.col("remaining")).otherwise(F.coalesce("matched", F.lit(0)))
+    source = F.when(is_copy, F.col("first.id")).otherwise(F.col("source"))
+    entry = F.struct("place", lines.alias("lines"), source.alias("source"), "weight", "so_far")
+
+    def span(run: Column, at: Column) -> Column:
+        previous, last = F.get("places", at - 1), F.get("places", at + run.lines - 1)
+        inside_previous = (previous.place + previous.lines).eqNullSafe(run.place + run.lines)
+        heavy = last.so_far - run.so_far + run.weight >= rule.min_chars
+        ends = run.place.alias("start"), (run.place + run.lines).alias("end")
+        source_id = F.nullif(run.source, F.lit(MISSING_ID)).alias("source_id")
+        goes = (run.lines >= rule.min_lines) & heavy & ~inside_previous
+        return F.when(goes, F.struct(*ends, source_id))
+
+    return (
+        attached(firsts, matches, "left", POSITION)
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list(entry)).alias("places"))
+        .select(*KEY, F.array_compact(F.transform("places", span)).alias("spans"))
+        .where("size(spans) > 0")
     )
-    runs = lookup(slots.select("interval", "ranks"), intervals.where("copies > 1"), "interval")
-    return ranked.join(runs, "ranks")
 
 
-def _suffixes(rows: DataFrame, min_lines: int) -> DataFrame:
-    """The input of `rank_suffixes`, and the symbol `before` each suffix.
+def _sorted_suffixes(rows: DataFrame, rule: RunRule) -> tuple[DataFrame, DataFrame]:
+    ranked = rank_suffixes(_suffixes(rows, rule))
+    alike = F.expr("count(before) = count(*) AND min(before) = max(before)")
+    return ranked, step(suffix_array(ranked, F.when(alike, F.min("before")).alias("before")))
+
+
+def _suffixes(rows: DataFrame, rule: RunRule) -> DataFrame:
+    """The input of `rank_suffixes`, with the symbol `before` and the `weight` here and `so_far`.
 
     No repeat contains a line that occurs once, so such lines end a sequence and are left out.
     """
-    lines = F.filter(F.split("row.text", "\n"), _has_text)
-    ids = rows.select(*KEY, F.transform(lines, lambda line: F.xxhash64(line)).alias("ids"))
-    ids = step(ids.where(F.size("ids") >= min_lines).distinct())
-    lines = ids.select(*KEY, F.posexplode("ids").alias("place", "symbol"))
-    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
+
+    def described(line: Column) -> Column:
+        chars = F.when(line.rlike(r"[\p{L}\p{N}]"), F.length(F.trim(line))).otherwise(0)
+        halves = (F.xxhash64(F.lit(half), line).alias(half) for half in hashes)
+        return F.struct(*halves, chars.alias("chars"))
+
+    hashes = ["high", "low"]
+    lines = F.transform(F.filter(F.split("row.text", "\n"), _has_text), described)
+    texts = step(rows.select(*KEY, lines.alias("lines")).dropDuplicates(KEY))
+    lines = texts.select(*KEY, F.posexplode("lines").alias("place", "line")).select("*", "line.*")
+    repeated = step(lines.groupBy(*hashes, "chars").count().where("count > 1"))
+    is_boilerplate = (F.col("count") >= rule.boilerplate_copies) & (F.col("chars") > 0)
+    symbols = repeated.sort(hashes).select(
+        *hashes,
+        F.monotonically_increasing_id().alias("symbol"),
+        F.when(is_boilerplate, rule.min_chars).otherwise(F.col("chars")).alias("weight"),
+    )
 
     in_order = Window.partitionBy(*KEY).orderBy("place")
     sequence = Window.partitionBy(*KEY, "sequence")
     return (
-        lookup(lines, repeated, "symbol")
+        attached(lines.select(*POSITION, *hashes), step(symbols), on=hashes)
         .withColumn("sequence", F.col("place") - F.row_number().over(in_order))
         .select(
             *POSITION,
             "symbol",
+            "weight",
             F.count("*").over(sequence).alias("length"),
             (F.max("place").over(sequence) - F.col("place") + 1).alias("remaining"),
             F.lag("symbol").over(sequence.orderBy("place")).alias("before"),
+            F.sum("weight").over(sequence.orderBy("place")).alias("so_far"),
         )
-        .where(F.col("length") >= min_lines)
+        .where(F.col("length") >= rule.min_lines)
     )
 
 
 def _cut(lines: Column, spans: Column) -> Column:
     """`(text, runs)` once `spans`, which count only the lines with text, are deleted."""
 
-    def numbered_run(numbers: Column, span: Column) -> Column:
-        start, end = numbers[span.start], numbers[span.end - 1] + 1
-        return span.withField("start", start.cast("long")).withField("end", end.cast("long"))
+    def numbered_runs(numbers: Column) -> Column:
+        def run(span: Column, at: Column) -> Column:
+            end, previous_end = (numbers[s.end - 1] + 1 for s in (span, F.get(spans, at - 1)))
+            start = F.greatest(numbers[span.start], previous_end)
+            return span.withField("start", start.cast("long")).withField("end", end.cast("long"))
+
+        return F.transform(spans, run)
 
     def without(runs: Column) -> Column:
         kept = F.zip_with(
@@ -131,8 +173,7 @@ def _cut(lines: Column, spans: Column) -> Column:
         return F.struct(F.concat_ws("\n", F.flatten(kept)).alias("text"), runs.alias("runs"))
 
     numbers = F.array_compact(F.transform(lines, lambda line, at: F.when(_has_text(line), at)))
-    runs = let(numbers, lambda numbers: F.transform(spans, lambda s: numbered_run(numbers, s)))
-    return let(runs, without)
+    return let(let(numbers, numbered_runs), without)
 
 
 def _has_text(line: Column) -> Column:

@@ -29,7 +29,10 @@ def pack_along_curve(
 
 
 def assemble_sequences(pieces: DataFrame, encoding: Encoding, length: int = 1024) -> DataFrame:
-    """`(sequence_id, n_tokens, doc_ids, offsets, ids)`, with `ids` padded to `length` by zeros."""
+    """`(sequence_id, n_tokens, doc_ids, offsets, ids)`, with `ids` padded to `length` by zeros.
+
+    A piece without a document id has a null in `doc_ids`, and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

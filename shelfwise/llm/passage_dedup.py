@@ -28,7 +28,6 @@ from shelfwise.llm.storage import step
 from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
 from shelfwise.llm.window_collisions import TAG_SHIFT, TILE, candidate_passages
 from shelfwise.llm.words import Words, without_words
-from shelfwise.plans.joins import lookup
 from shelfwise.plans.lineage import release
 
 _TAG = f"shiftright(digest, {TAG_SHIFT})"

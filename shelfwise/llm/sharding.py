@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import unwrapped, wrapped
+from shelfwise.llm.documents import attached, unwrapped, wrapped
 from shelfwise.llm.storage import step
 from shelfwise.plans.lineage import small_table
 from shelfwise.plans.ranking import numbered, require_positive
@@ -33,7 +33,7 @@ def assign_shards(
     Give a digest as the group and not a long text. No two shards differ by more than the largest
     group. A null or negative `size` counts as 0. Among equally large groups the lower goes to the
     lower shard, and among equally light shards the lower is served first. Repeated rows each count
-    and get a slot. With fewer groups than shards, some stay empty.
+    and get a slot. With fewer groups than shards, some stay empty. A row of any size stays whole.
     """
     require_positive(shards=shards)
     weight = F.greatest(size.cast("long"), F.lit(0))
@@ -46,7 +46,7 @@ def assign_shards(
         .join(_schedule_table(groups, shards), "size")
         .select("group", F.col("takers")[place].alias("shard"))
     )
-    placed = members.join(step(assigned), "group")
+    placed = attached(members, step(assigned), on=["group"])
     slotted = numbered(placed, ["shard"], ["group", F.asc_nulls_last("order")], "slot")
     return unwrapped(slotted, shard=F.col("shard"), slot=F.col("slot") - 1)
 

@@ -3,7 +3,8 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from itertools import chain, count
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -13,23 +14,26 @@ from shelfwise.plans.lineage import materialize
 from shelfwise.sources.files import exists, hadoop_path
 
 MANIFEST = "manifest.json"
-STEP_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def step(rows: DataFrame) -> DataFrame:
-    """`materialize` with little disk: well compressed, and its shuffle files freed at once."""
+    """`materialize` with little disk: well compressed, and its shuffle files freed at once.
+
+    Spark has only a session setting for the latter. It is among the recommended ones, and a session
+    that lacks it gets it while the step is written.
+    """
     conf = rows.sparkSession.conf
-    changed = {name: old for name, new in STEP_SETTINGS.items() if (old := conf.get(name)) != new}
-    for name in changed:
-        conf.set(name, STEP_SETTINGS[name])
-    try:
-        return materialize(rows)
-    finally:
-        for name, old in changed.items():
-            conf.set(name, old)
+    with ExitStack() as borrowed:
+        if conf.get(FREE_SHUFFLES) != "true":
+            conf.set(FREE_SHUFFLES, "true")
+            borrowed.callback(conf.set, FREE_SHUFFLES, "false")
+        return materialize(rows, compression="zstd")
+
+
+def attempts(folder: str) -> Iterator[str]:
+    """`folder`, `folder-2` and so on: where to write a table without touching what a stop left."""
+    return chain([folder], (f"{folder}-{attempt}" for attempt in count(2)))
 
 
 def qualified(spark: SparkSession, folder: str) -> str:

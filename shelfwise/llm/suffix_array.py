@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import KEY
+from shelfwise.llm.documents import KEY, attached
 from shelfwise.llm.storage import step
 from shelfwise.plans.lineage import release
 from shelfwise.plans.ranking import numbered
@@ -40,7 +40,7 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
         distinct = longer.select("rank", "next").distinct().sort("rank", "next")
         names = step(distinct.withColumn("name", F.monotonically_increasing_id()))
         grown = F.when(goes_on, F.array_append("ranks", F.col("name"))).otherwise(F.col("ranks"))
-        active = longer.join(names, ["rank", "next"]).withColumn("ranks", grown)
+        active = attached(longer, names, on=["rank", "next"]).withColumn("ranks", grown)
         active = active.select(*columns, F.col("name").alias("rank"))
         separating = names.agg(F.count("*") > F.count_distinct("rank")).first()[0]
         spent += [pairs, names]
@@ -52,14 +52,14 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
     return ranked
 
 
-def suffix_array(ranked: DataFrame) -> DataFrame:
+def suffix_array(ranked: DataFrame, *more: Column) -> DataFrame:
     """`(slot, ranks, remaining, copies, first, lcp)`: the distinct suffixes in order, from slot 1.
 
     `first` is the earliest `POSITION` among a suffix's `copies`, and `lcp` the number of leading
-    symbols that it shares with the suffix in the slot before.
+    symbols that it shares with the suffix in the slot before. `more` aggregates over the copies.
     """
     distinct = ranked.groupBy("symbol", "ranks", "remaining").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*POSITION)).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct(*POSITION)).alias("first"), *more
     )
     slots = step(numbered(distinct, [], ["symbol", "ranks"], "slot").drop("symbol"))
 
@@ -67,8 +67,8 @@ def suffix_array(ranked: DataFrame) -> DataFrame:
         suffix = F.struct("first.*", "remaining", "ranks").alias(name)
         return slots.select((F.col("slot") + shift).alias("slot"), suffix)
 
-    neighbors = side("a", 1).join(side("b", 0), "slot").where("a.ranks[0] = b.ranks[0]")
-    return slots.join(_common_prefixes(neighbors, ranked), "slot", "left").fillna({"lcp": 0})
+    neighbors = attached(side("a", 1), side("b", 0), on=["slot"]).where("a.ranks[0] = b.ranks[0]")
+    return attached(slots, _common_prefixes(neighbors, ranked), "left", ["slot"]).fillna({"lcp": 0})
 
 
 def _common_prefixes(pairs: DataFrame, ranked: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import scramble
 from shelfwise.llm.storage import (
+    attempts,
     new_file,
     open_file,
     read_manifest,
@@ -29,6 +30,7 @@ from shelfwise.llm.vectors import binary_column, contents
 from shelfwise.plans.joins import shuffle_partitions
 from shelfwise.plans.lineage import release
 from shelfwise.plans.ranking import require_positive
+from shelfwise.sources.files import exists
 
 FEISTEL_ROUNDS = 8
 READ_BYTES = 8 << 20
@@ -66,6 +68,7 @@ class TrainingShards:
     length: int
     id_bytes: int
     per_shard: int
+    index: str = "index"
 
     @classmethod
     def open(cls, uri: str) -> "TrainingShards":
@@ -136,7 +139,8 @@ def write_training_shards(
 
     `length` and `id_bytes` must be those of the pieces. The last sequence is padded with zeros. The
     folder also gets the Parquet table `index`, which has each piece's `slot`, and last of all a
-    manifest. No pieces give a manifest without shards; a finished folder raises `ValueError`.
+    manifest. No pieces give a manifest without shards; a finished folder raises `ValueError`. After
+    a stop the call can be repeated, and the manifest names the index that counts.
 
     The slots are written in `waves` consecutive ranges. Each reads all pieces but shuffles only its
     own, so the executors' disks never hold more than that share of the corpus.
@@ -146,8 +150,10 @@ def write_training_shards(
     tokens, last_end = pieces.agg(F.sum("length"), F.max(end)).first()
     if tokens != last_end:
         raise ValueError(f"the pieces do not fill sequences of {length} ids")
-    uri = start_folder(pieces.sparkSession, folder)
-    layout = TrainingShards(uri, key, tokens or 0, length, id_bytes, per_shard)
+    spark = pieces.sparkSession
+    uri = start_folder(spark, folder)
+    free = (name for name in attempts("index") if not exists(spark, f"{folder}/{name}"))
+    layout = TrainingShards(uri, key, tokens or 0, length, id_bytes, per_shard, next(free))
 
     @F.arrow_udf("long")
     def slot_of(sequences: pa.Array) -> pa.Array:
@@ -163,7 +169,7 @@ def write_training_shards(
     )
     for first, stop in pairwise(sorted({layout.shards * n // waves for n in range(waves + 1)})):
         _write_range(padded.where(F.col("shard").between(first, stop - 1)), stop - first, layout)
-    placed.drop("ids").write.parquet(f"{folder}/index")
+    placed.drop("ids").write.parquet(f"{folder}/{layout.index}")
     write_manifest(uri, asdict(layout))
     return layout
 

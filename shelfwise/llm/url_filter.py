@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, index: DigestIndex, default: str = "allow") ->
     from there up to `?` or `#`. Both are empty for a null URL or one without `://`. A rule fits its
     host and all subdomains if the path starts with its own. The longest rule wins, and of two
     equally long the one with the longer host. Without any, `rule` is null and `default` applies.
-    Rows are judged one by one, so repeats get the same verdict.
+    Rows are judged one by one, so repeats get the same verdict, and long URLs are read whole.
     """
     if default not in VERDICTS:
         raise ValueError(f"a verdict is allow or block, not {default!r}")

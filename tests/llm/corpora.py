@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,28 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def without_repeated_runs(rows: list[tuple]) -> list[tuple]:
+    """Line dedup of `(doc_id, text)` in id order, holding each place against all earlier ones."""
+    copies = Counter(line for _, text in rows for line in text.split("\n"))
+    earlier, result = defaultdict(set), []
+
+    def weight(line: str) -> int:
+        return any(map(str.isalnum, line)) * (30 if copies[line] >= 10 else len(line.strip(" ")))
+
+    for doc_id, text in rows:
+        lines, gone = text.split("\n"), set()
+        numbers = [number for number, line in enumerate(lines) if words_of(line)]
+        for at, number in enumerate(numbers):
+            suffix = tuple(lines[later] for later in numbers[at:])
+            matches = (commonprefix([suffix, other]) for other in earlier[suffix[0]])
+            run = max(matches, key=len, default=())
+            if sum(map(weight, run)) >= 30:
+                gone.update(range(number, numbers[at + len(run) - 1] + 1))
+            earlier[suffix[0]].add(suffix)
+        result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
+    return result
+
+
 def documents(spark: SparkSession, rows: list[tuple], more_columns: str = "") -> DataFrame:
     """Rows `(doc_id, text, ...)` in several partitions, with a column for each clashing name."""
     return with_clashes(small_table(spark, rows, f"doc_id long, text string{more_columns}"))

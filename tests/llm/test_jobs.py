@@ -1,11 +1,19 @@
 """The jobs and the pipeline on whole data folders."""
 
+from collections import Counter, defaultdict
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm import jobs, jobs_sql
+from shelfwise.llm.packing import curve_key
 from shelfwise.plans.lineage import small_table
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from shelfwise.sources.tables import read_table
+from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, without_repeated_runs, words_of
+from tests.llm.test_quality import BASE, base_measures
+from tests.llm.test_simhash import components_by_all_pairs, plain_fingerprint
 from tests.support import assert_same_table, given_tables, rows_of, run_sql
 
 DESCRIPTION = ", lang string, source string, n_chars long"
@@ -48,6 +56,66 @@ def test_job_equals_its_sql(spark, name):
     assert_same_table(getattr(jobs, name)(spark, str(folder)).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def given() -> tuple[str, list[tuple]]:
+    """A given data folder, and its `(doc_id, text)` in id order."""
+    folder = given_tables("sf0.01")
+    return str(folder), rows_of(run_sql(folder, "SELECT doc_id, text FROM documents"))
+
+
+def test_the_passage_job_cuts_what_comparing_all_passages_does(spark, given):
+    holders, removable = defaultdict(set), set()
+    for doc_id, text in given[1]:
+        words, trimmed = words_of(lowered(text)), set()
+        shingles = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        passages = [frozenset(shingles[at : at + 46]) for at in range(len(words) - 49)]
+        for at, own in enumerate(passages):
+            # Two sets of up to 46 with a similarity of 0.8 share one of the lowest ten of each.
+            lowest = [holders.get(shingle, ()) for shingle in sorted(own)[:10]]
+            for other in [own] if own in lowest[0] else set().union(*lowest):
+                if len(own & other) >= 0.8 * len(own | other):
+                    shared = [place for place in range(at, at + 46) if shingles[place] in other]
+                    trimmed.update(range(shared[0], shared[-1] + 5))
+        for own in passages:
+            for shingle in sorted(own)[:10]:
+                holders[shingle].add(own)
+        runs = (range(at, at + 50) for at in trimmed)
+        removable.update((doc_id, word) for run in runs if trimmed.issuperset(run) for word in run)
+
+    found = jobs.deduplicated_passages(spark, given[0]).select("doc_id", F.inline("passages"))
+    cut = {(row[0], word) for row in rows_of(found) for word in range(*row[1:3])}
+    assert cut <= removable and len(cut) > 0.99 * len(removable)
+
+
+def test_the_packing_job_follows_the_curve(spark, given):
+    keys = read_table(spark, given[0], "documents").select(curve_key(F.col("text"), 4, 0), "doc_id")
+    firsts = jobs.packed_sequences(spark, given[0]).where("start = 0")
+    order = [doc_id for *_, doc_id in rows_of(firsts, "sequence_id", "offset", "doc_id")]
+    assert order == [doc_id for _, doc_id in sorted(keys.collect())]
+
+
+def test_the_quality_job_measures_like_plain_python(spark, given):
+    found = jobs.quality_verdicts(spark, given[0]).toArrow()
+    assert rows_of(found, "doc_id", *BASE) == [(row[0], *base_measures(row[1])) for row in given[1]]
+    for failed, score, cutoff, kept in rows_of(found, "base_failed", "score", "cutoff", "kept"):
+        assert kept == (not failed and (cutoff is None or score <= cutoff))
+
+
+def test_the_line_job_and_stage_equal_plain_python(spark, given):
+    expected = without_repeated_runs(given[1])
+    assert rows_of(jobs.deduplicated_lines(spark, given[0]), "doc_id", "text") == expected
+    docs = read_table(spark, given[0], "documents")
+    staged = corpus_pipeline.delete_repeated_lines(spark, docs, given[0])
+    assert rows_of(staged, "doc_id", "text") == [row for row in expected if words_of(row[1])]
+
+
+def test_the_simhash_job_equals_comparing_all_pairs(spark, given):
+    ids, prints = [row[0] for row in given[1]], [plain_fingerprint(row[1]) for row in given[1]]
+    lowest = components_by_all_pairs(np.array(prints, np.uint64), 3)
+    expected = [(doc_id, f"{bits:016x}", ids[at]) for doc_id, bits, at in zip(ids, prints, lowest)]
+    assert rows_of(jobs.simhash_groups(spark, given[0])) == expected
+
+
 def test_the_shard_job_lists_every_slot_and_document(spark):
     folder = given_tables("sf0.001")
     slots = jobs.training_shards(spark, str(folder)).sort("slot").collect()
@@ -69,8 +137,17 @@ def test_the_line_job_and_stage_delete_single_repeated_lines(spark, tmp_path):
     assert rows_of(staged, "doc_id", "text") == kept
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
+def test_every_stage_takes_effect_in_a_resumed_pipeline(spark, data_dir, tmp_path, monkeypatch):
+    def stopped(spark, docs, _):
+        return docs.select(F.raise_error(F.lit("stopped for the test")).cast("int"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        stages = [*corpus_pipeline.STAGES[:4], ("packing", stopped)]
+        patch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    written = set(tmp_path.iterdir())
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert set(tmp_path.iterdir()) - written == {tmp_path / "packing-2"}
     left = [*range(107), 106]
     for (name, _), gone in zip(corpus_pipeline.STAGES, [[100], [103], [104, 106], [105]]):
         table = spark.read.parquet(str(tmp_path / name))
@@ -86,5 +163,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
 @pytest.mark.parametrize(("number", "rows_left"), list(enumerate([0, 12, 8, 12, 12])))
 def test_each_stage_takes_odd_rows_and_none(spark, data_dir, number, rows_left):
     _, stage = corpus_pipeline.STAGES[number]
-    assert stage(spark, described(spark, ODD_ROWS), data_dir).toArrow().num_rows == rows_left
+    left = stage(spark, described(spark, ODD_ROWS), data_dir).toArrow()
+    assert left.num_rows == rows_left
+    columns = ["doc_id", "text"][: 1 + (number < 4)]
+    assert Counter(rows_of(left, *columns)) <= Counter(row[: len(columns)] for row in ODD_ROWS)
     assert stage(spark, described(spark, []), data_dir).isEmpty()

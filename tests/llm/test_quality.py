@@ -99,6 +99,15 @@ def test_the_risk_stays_below_its_limit_in_all_strata_at_once(spark):
         assert row.p_value <= 0.05 / strata and row.risk_bound <= 0.1
 
 
+def test_a_score_equal_to_the_cutoff_stays(spark, monkeypatch):
+    docs = documents(spark, [(1, prose(1, 80), "at"), (2, prose(1, 80), "above")], ", lang string")
+    score = measure(docs).first().score
+    cutoffs = [("at", score), ("above", float(np.nextafter(score, 0)))]
+    cutoffs = small_table(spark, cutoffs, "stratum string, cutoff double")
+    monkeypatch.setattr("shelfwise.llm.quality.calibrate", lambda *_: cutoffs)
+    assert rows_of(judge_quality(docs, None), "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_more_strata_need_more_labels_each(spark):
     def certified(strata: int) -> int:
         rows = [(n, n % strata, 0.1, False) for n in range(59 * strata)]
