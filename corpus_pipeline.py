@@ -14,7 +14,9 @@ from shelfwise.llm.jobs import packing_report
 from shelfwise.llm.line_dedup import remove_repeated_lines
 from shelfwise.llm.quality import judge_quality
 from shelfwise.llm.simhash import drop_near_duplicates
+from shelfwise.llm.storage import attempts
 from shelfwise.plans.lineage import new_folder, temporary_steps
+from shelfwise.sources.files import exists
 from shelfwise.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -27,13 +29,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every later copy of a line, and the documents that consist of nothing else.
+    """Delete later copies of boilerplate and longer runs of lines, and texts with nothing else.
 
     `n_chars` follows the new text. All other rows stay as they are, also null and empty texts.
     """
     changed = F.col("n_removed_lines") > 0
     return (
-        remove_repeated_lines(docs, min_lines=1)
+        remove_repeated_lines(docs)
         .where(~changed | F.col("text").rlike(NOT_BLANK))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)
@@ -68,12 +70,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's `documents`, and return the packed pieces.
 
     Each stage is written as a Parquet table under `output_dir`, by default a new folder under
-    `spark.checkpoint.dir`, and read back for the next.
+    `spark.checkpoint.dir`, and read back for the next. Run again into the same folder, the
+    pipeline resumes after its last finished stage, so other documents need another folder.
     """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with temporary_steps(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        for table in attempts(f"{folder}/{name}"):
+            if not exists(spark, table):
+                with temporary_steps(spark):
+                    stage(spark, docs, sf_dir).write.parquet(table)
+                break
+            if exists(spark, f"{table}/_SUCCESS"):
+                break
+        docs = spark.read.parquet(table)
     return docs
