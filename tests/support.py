@@ -62,7 +62,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in exact]
+    order = [(name, "ascending") for name in exact if not pa.types.is_list(actual[name].type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in set(actual.column_names) - set(exact):
