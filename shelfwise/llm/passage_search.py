@@ -2,19 +2,24 @@
 
 A passage looks up a few of its shingles, its *probes*, chosen so that every match that would cut a
 further word holds one of them. The holders of a probe are tried in growing portions until the
-passage is cut whole or none is left, so a crowd of near copies does not make all its pairs.
+passage is cut whole or none is left, so a crowd of near copies does not make all its pairs. A
+stretch holds and probes a shingle once, however often it repeats it.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import GOLDEN, flat
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, merged_spans
 from shelfwise.llm.storage import step
+from shelfwise.llm.vectors import bounds_of
 from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import release
 
@@ -30,13 +35,15 @@ def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule)
     """
     stretches = step(_collapsed(stretches, rule))
     copies = stretches.where("source < id").selectExpr(*KEY, "source", "first AS start", "end")
-    matches, distinct = matches.unionByName(copies), stretches.where("source = id")
+    known = step(merged_spans(matches.unionByName(copies)))
+    matches = known.select(*KEY, F.inline("spans")).withColumnRenamed("source_id", "source")
+    distinct = stretches.where("source = id")
     held = step(_shared_shingles(distinct))
-    asking = step(_asking(distinct, held, rule))
-    spent, portion = [stretches, held, asking], PORTION
+    asking = step(_asking(_with_spans(distinct, known).where("uncut").drop("spans"), held, rule))
+    spent, portion = [stretches, known, held, asking], PORTION
     while True:
         probes = step(_probes(asking, matches, rule))
-        found = step(_verified(_partners(probes, held, portion), distinct, rule))
+        found = step(_verified(_partners(probes, held, portion), asking, distinct, rule))
         matches = matches.unionByName(found)
         spent += [probes, found]
         unfinished = probes.where(F.col("holders") > portion).select("stretch")
@@ -70,24 +77,35 @@ def _collapsed(stretches: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _shared_shingles(stretches: DataFrame) -> DataFrame:
-    """Each `place` of a shingle that occurs under several ids, with the number of its `holders`."""
-    places = stretches.select(
-        "stretch", "id", "variety", F.posexplode("shingles").alias("place", "shingle")
+def _with_spans(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the `spans` that cut into each stretch, and whether they leave any word `uncut`."""
+    cut_whole = F.expr("exists(spans, s -> s.start <= first AND s.end >= end)")
+    return (
+        attached(stretches, spans, "left")
+        .withColumn("spans", F.expr("filter(spans, s -> s.start < end AND s.end > first)"))
+        .withColumn("uncut", ~F.coalesce(cut_whole, F.lit(False)))
     )
-    totals = places.groupBy("shingle").agg(
+
+
+def _shared_shingles(stretches: DataFrame) -> DataFrame:
+    """A row per stretch and shingle that occurs under several ids, with its number of `holders`."""
+    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    postings = stretches.select("stretch", "id", "variety", shingle)
+    totals = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.min("variety").alias("least_variety"),
         F.min("id").alias("earliest"),
         F.max("id").alias("latest"),
     )
-    return lookup(places, totals.where("earliest < latest").drop("latest").hint("merge"), "shingle")
+    shared = totals.where("earliest < latest").drop("latest")
+    return lookup(postings, shared.hint("merge"), "shingle")
 
 
 def _asking(stretches: DataFrame, held: DataFrame, rule: PassageRule) -> DataFrame:
     """The stretches with enough shingles `known` from lower ids for one passage to match."""
-    entries = F.collect_list(F.struct("place", "holders", "least_variety"))
-    known = held.where("id > earliest").groupBy("stretch").agg(entries.alias("known"))
+    entries = F.collect_list(F.struct("shingle", "holders", "least_variety"))
+    known = attached(held.where("id > earliest"), stretches.select("stretch"), on=["stretch"])
+    known = known.groupBy("stretch").agg(entries.alias("known"))
     enough = F.size("known") >= F.col("variety") * rule.similarity - _ROUNDING
     return attached(stretches, known, on=["stretch"]).where(enough)
 
@@ -100,21 +118,17 @@ def _probes(asking: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFra
 
     def choose(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
         shingles, first = row["shingles"].values.to_numpy(), row["first"].as_py()
-        places, *known = (field.to_numpy() for field in row["known"].values.flatten())
-        holders, least_variety = totals = np.zeros((2, len(shingles)), np.int64)
-        totals[:, places] = known
+        known = np.array([field.to_numpy() for field in row["known"].values.flatten()])
+        known = known[:, known[0].argsort()]
+        nearest = known.take(known[0].searchsorted(shingles), axis=1, mode="clip")
+        holders, least_variety = nearest[1:] * (nearest[0] == shingles)
         uncut = np.ones(len(shingles) + rule.shingle_words - 1, bool)
         for span in row["spans"].as_py() or ():
             uncut[max(span["start"] - first, 0) : span["end"] - first] = False
-        at, *needs = _cheapest_probes(shingles, holders, least_variety, np.flatnonzero(uncut), rule)
-        return shingles[at], holders[at], *needs
+        return _cheapest_probes(shingles, holders, least_variety, np.flatnonzero(uncut), rule)
 
-    unsettled = (
-        attached(asking, merged_spans(matches), "left")
-        .withColumn("spans", F.expr("filter(spans, s -> s.start < end AND s.end > first)"))
-        .where("spans IS NULL OR NOT exists(spans, s -> s.start <= first AND s.end >= end)")
-        .select("stretch", "id", "first", "shingles", "known", "spans")
-    )
+    unsettled = _with_spans(asking, merged_spans(matches)).where("uncut")
+    unsettled = unsettled.select("stretch", "id", "first", "shingles", "known", "spans")
     made = ["shingle", "holders", "max_variety", "low", "high"]
     return _expanded(spread(unsettled, "stretch"), ["stretch", "id"], made, choose)
 
@@ -126,7 +140,7 @@ def _cheapest_probes(
     uncut: np.ndarray,
     rule: PassageRule,
 ) -> tuple[np.ndarray, ...]:
-    """`place, max_variety, low, high` of the probes for the passages that have `uncut` words.
+    """`shingle, holders, max_variety, low, high` of the probes for passages with `uncut` words.
 
     A match that cuts such a word shares one of the passage's rarest shingles, one that begins no
     later than the word, and one that ends no earlier. Any of the three sets will do.
@@ -147,54 +161,66 @@ def _cheapest_probes(
     room[choice > 0] = rule.width
     rows, columns = np.nonzero(sets[choice, np.arange(len(starts))] & (cost > 0))
 
-    places, first_use, probe = np.unique(at[rows, columns], return_index=True, return_inverse=True)
-    max_variety, last_start = np.zeros((2, len(places)), np.int64)
+    places = at[rows, columns]
+    probed, first_use, probe = np.unique(shingles[places], return_index=True, return_inverse=True)
+    max_variety, last_start = np.zeros((2, len(probed)), np.int64)
     np.maximum.at(max_variety, probe, room[rows, columns])
     np.maximum.at(last_start, probe, starts[rows, 0])
-    return places, max_variety, starts[rows[first_use], 0], last_start
+    return probed, holders[places[first_use]], max_variety, starts[rows[first_use], 0], last_start
 
 
 def _partners(probes: DataFrame, held: DataFrame, portion: int) -> DataFrame:
-    """`(stretch, partner, low, high, first_hit, last_hit)`: earlier stretches that hold a probe.
+    """`(stretch, partner, low, high)`: earlier stretches that hold a probe.
 
     A shingle offers its first holder and about `portion` others: all, if it has no more than that.
     """
     turn = F.pmod(F.xxhash64("id"), F.lit(2**32)) / 2**32 * F.col("holders")
     offered = held.where((F.col("id") == F.col("earliest")) | (turn < portion)).selectExpr(
-        "shingle", "stretch AS partner", "id AS source", "variety", "place"
+        "shingle", "stretch AS partner", "id AS source", "variety"
     )
     return (
         attached(probes, offered, on=["shingle"])
         .where("source < id AND variety <= max_variety")
         .groupBy("stretch", "partner")
-        .agg(
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.min("place").alias("first_hit"),
-            F.max("place").alias("last_hit"),
-        )
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
 
-def _verified(partners: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """`(*KEY, source, start, end)`: what matches any of a partner's passages that hold a hit."""
+def _verified(
+    partners: DataFrame, asking: DataFrame, stretches: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """`(*KEY, source, start, end)`: what matches any of a partner's passages."""
 
     def compare(row: pa.StructScalar) -> np.ndarray:
         own, other = (row[side].values.to_numpy() for side in ("own", "other"))
         return _matched_words(own, other, rule) + row["offset"].as_py()
 
     own = F.slice("shingles", F.col("low") + 1, F.col("high") - F.col("low") + rule.width)
-    begin = F.greatest(F.col("first_hit") - rule.width + 1, F.lit(0))
-    other = F.slice("shingles", begin + 1, F.col("last_hit") + rule.width - begin)
-    sources = stretches.selectExpr("stretch AS partner", "source", "shingles")
-    pairs = attached(partners, stretches, on=["stretch"]).select(
-        *KEY, "partner", "first_hit", "last_hit", F.expr("first + low AS offset"), own.alias("own")
+    sources = stretches.selectExpr("stretch AS partner", "source", "shingles AS other")
+    pairs = attached(partners, asking, on=["stretch"]).select(
+        *KEY, "partner", F.expr("first + low AS offset"), own.alias("own")
+    )
+    pairs = spread(attached(pairs, sources, on=["partner"]), *KEY, "source", "offset")
+    return _expanded(pairs, [*KEY, "source"], ["start", "end"], compare, partial(_hopeful, rule))
+
+
+def _hopeful(rule: PassageRule, pairs: pa.RecordBatch) -> np.ndarray:
+    """For a whole batch: whether some passage of `own` has enough of its shingles in `other`."""
+    rows, other_rows = (pc.list_parent_indices(pairs[side]).to_numpy() for side in ("own", "other"))
+    own, other = (
+        flat(pairs[side]) + numbers * GOLDEN.astype(np.int64)
+        for side, numbers in (("own", rows), ("other", other_rows))
     )
-    pairs = attached(pairs, sources, on=["partner"]).select(
-        *KEY, "source", "offset", "own", other.alias("other")
+    other.sort()
+    shared = other.take(other.searchsorted(own), mode="clip") == own
+    novel = np.zeros(len(own), bool)
+    novel[np.flatnonzero(~shared)[np.unique(own[~shared], return_index=True)[1]]] = True
+    at_most, lacking = (
+        so_far[rule.width :] - so_far[: -rule.width] for so_far in map(bounds_of, (shared, novel))
     )
-    pairs = spread(pairs, *KEY, "source", "offset")
-    return _expanded(pairs, [*KEY, "source"], ["start", "end"], compare)
+    whole = rows[: len(at_most)] == rows[rule.width - 1 :]
+    enough = whole & (at_most >= rule.similarity * (at_most + lacking) - _ROUNDING)
+    return np.bincount(rows[: len(enough)], enough, len(pairs)) > 0
 
 
 def _matched_words(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -232,10 +258,18 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _expanded(rows: DataFrame, kept: list[str], made: list[str], expand: Callable) -> DataFrame:
-    """The columns `made` that `expand` returns for each row, beside that row's `kept` ones."""
+def _expanded(
+    rows: DataFrame,
+    kept: list[str],
+    made: list[str],
+    expand: Callable,
+    wanted: Callable[[pa.RecordBatch], np.ndarray] | None = None,
+) -> DataFrame:
+    """The columns `made` that `expand` returns for each `wanted` row, beside its `kept` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if wanted:
+            batches = (batch.filter(wanted(batch)) for batch in filter(len, batches))
         for batch in filter(len, batches):
             results = [np.asarray(expand(row)) for row in batch.to_struct_array()]
             origin = np.arange(len(batch)).repeat([result.shape[1] for result in results])
