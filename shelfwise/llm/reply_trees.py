@@ -32,10 +32,10 @@ def best_branches(links: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     jumps = _jump_tables(_messages(links))
     rooted = reduce(DataFrame.union, (table.where("up IS NULL") for table in jumps))
-    answered = jumps[0].selectExpr("up AS node").distinct()
-    leaves = attached(rooted, answered, "left_anti", ["node"]).selectExpr(
-        "node.tree_id", "node", "length", "total / length AS score"
-    )
+    # Spark would repeat an anti join for every table of the union, but not an outer join.
+    answered = jumps[0].selectExpr("up AS node", "true AS answered").distinct()
+    leaves = attached(rooted, answered, "left", ["node"]).where("answered IS NULL")
+    leaves = leaves.selectExpr("node.tree_id", "node", "length", "total / length AS score")
     order = [F.desc("score"), F.desc("length"), "node"]
     chosen = step(first_n(leaves, ["tree_id"], order, per_tree, "branch"))
     chosen = chosen.selectExpr("branch", "score", "length - 1 AS depth", "node")
