@@ -36,7 +36,7 @@ class RunRule:
     """
 
     min_lines: int = 1
-    min_chars: int = 30
+    min_chars: int = 20
     boilerplate_copies: int = 10
 
     def __post_init__(self):

@@ -57,7 +57,7 @@ def without_repeated_runs(rows: list[tuple]) -> list[tuple]:
     earlier, result = defaultdict(set), []
 
     def weight(line: str) -> int:
-        return any(map(str.isalnum, line)) * (30 if copies[line] >= 10 else len(line.strip(" ")))
+        return any(map(str.isalnum, line)) * (20 if copies[line] >= 10 else len(line.strip(" ")))
 
     for doc_id, text in rows:
         lines, gone = text.split("\n"), set()
@@ -66,7 +66,7 @@ def without_repeated_runs(rows: list[tuple]) -> list[tuple]:
             suffix = tuple(lines[later] for later in numbers[at:])
             matches = (commonprefix([suffix, other]) for other in earlier[suffix[0]])
             run = max(matches, key=len, default=())
-            if sum(map(weight, run)) >= 30:
+            if sum(map(weight, run)) >= 20:
                 gone.update(range(number, numbers[at + len(run) - 1] + 1))
             earlier[suffix[0]].add(suffix)
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
