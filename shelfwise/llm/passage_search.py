@@ -7,7 +7,6 @@ stretch holds and probes a shingle once, however often it repeats it.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import GOLDEN, flat
+from shelfwise.functions.arrays import GOLDEN, flat, slices_of_work
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, merged_spans
 from shelfwise.llm.storage import step
@@ -191,9 +190,10 @@ def _verified(
 ) -> DataFrame:
     """`(*KEY, source, start, end)`: what matches any of a partner's passages."""
 
-    def compare(row: pa.StructScalar) -> np.ndarray:
-        own, other = (row[side].values.to_numpy() for side in ("own", "other"))
-        return _matched_words(own, other, rule) + row["offset"].as_py()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_of_work(pc.list_value_length(batch["other"]).to_numpy(), 1 << 16):
+                yield _compared(batch[rows], rule)
 
     own = F.slice("shingles", F.col("low") + 1, F.col("high") - F.col("low") + rule.width)
     sources = stretches.selectExpr("stretch AS partner", "source", "shingles AS other")
@@ -201,50 +201,66 @@ def _verified(
         *KEY, "partner", F.expr("first + low AS offset"), own.alias("own")
     )
     pairs = spread(attached(pairs, sources, on=["partner"]), *KEY, "source", "offset")
-    return _expanded(pairs, [*KEY, "source"], ["start", "end"], compare, partial(_hopeful, rule))
-
-
-def _hopeful(rule: PassageRule, pairs: pa.RecordBatch) -> np.ndarray:
-    """For a whole batch: whether some passage of `own` has enough of its shingles in `other`."""
-    rows, other_rows = (pc.list_parent_indices(pairs[side]).to_numpy() for side in ("own", "other"))
-    own, other = (
-        flat(pairs[side]) + numbers * GOLDEN.astype(np.int64)
-        for side, numbers in (("own", rows), ("other", other_rows))
-    )
-    other.sort()
-    shared = other.take(other.searchsorted(own), mode="clip") == own
-    novel = np.zeros(len(own), bool)
-    novel[np.flatnonzero(~shared)[np.unique(own[~shared], return_index=True)[1]]] = True
+    return pairs.mapInArrow(compare, "id long, digest long, source long, start long, end long")
+
+
+def _compared(pairs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """Narrow all pairs at once to their hopeful passages, and compare just those one by one."""
+    sides = ("own", "other")
+    rows = [pc.list_parent_indices(pairs[side]).to_numpy() for side in sides]
+    # With a salt per pair, a shingle can only be found on the other side of its own pair.
+    own, other = (flat(pairs[side]) + at * GOLDEN.astype(np.int64) for side, at in zip(sides, rows))
+    mine, theirs = _hopeful(own, rows[0], other, rule), _hopeful(other, rows[1], own, rule)
+    shift = pairs["offset"].to_numpy() + mine[:, 0] - rows[0].searchsorted(np.arange(len(pairs)))
+    kept = np.flatnonzero((mine[:, 1] > 0) & (theirs[:, 1] > 0))
+    spans = [
+        _matched_words(own[slice(*mine[row])], other[slice(*theirs[row])], rule) + shift[row]
+        for row in kept
+    ]
+    found = pairs.select([*KEY, "source"]).take(kept.repeat([each.shape[1] for each in spans]))
+    starts, ends = np.hstack([np.empty((2, 0), np.int64), *spans])
+    return found.append_column("start", pa.array(starts)).append_column("end", pa.array(ends))
+
+
+def _hopeful(own: np.ndarray, rows: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Per row, the start and end in `own` of its passages with enough shingles in `other`."""
+    shared = pc.is_in(own, pa.array(other)).to_numpy(zero_copy_only=False)
+    # Codes are given out in order of first appearance.
+    codes = np.maximum.accumulate(pc.dictionary_encode(own).indices.to_numpy())
+    novel = ~shared & (np.diff(codes, prepend=-1) > 0)
     at_most, lacking = (
         so_far[rule.width :] - so_far[: -rule.width] for so_far in map(bounds_of, (shared, novel))
     )
     whole = rows[: len(at_most)] == rows[rule.width - 1 :]
-    enough = whole & (at_most >= rule.similarity * (at_most + lacking) - _ROUNDING)
-    return np.bincount(rows[: len(enough)], enough, len(pairs)) > 0
+    starts = np.flatnonzero(whole & (at_most >= rule.similarity * (at_most + lacking) - _ROUNDING))
+    ends = np.tile([len(own), 0], (rows[-1] + 1, 1))
+    np.minimum.at(ends[:, 0], rows[starts], starts)
+    np.maximum.at(ends[:, 1], rows[starts], starts + rule.width)
+    return ends
 
 
 def _matched_words(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Rows `start, end` of the words of `own` in trimmed passages that match any one of `other`."""
-    places = np.arange(len(own))[:, None]
-    starts = places[: len(own) - rule.width + 1]
-    so_far = np.zeros((len(own), len(other) + 1), np.int32)
-    np.cumsum(own[:, None] == other, axis=1, out=so_far[:, 1:])
-    # Whether each own shingle lies in each of the other's passages.
-    inside = so_far[:, rule.width :] > so_far[:, : -rule.width]
-    counted = (starts <= places.T) & (places.T < starts + rule.width) & (_previous(own) < starts)
-    shared = (counted.astype(np.float32) @ inside.astype(np.float32)).astype(np.int64)
-
-    opposite = np.arange(inside.shape[1])[:, None]
-    sizes = (_previous(other)[opposite + np.arange(rule.width)] < opposite).sum(axis=1)
-    union = counted.sum(axis=1, keepdims=True) + sizes - shared
-    mine, theirs = np.nonzero(shared / union >= rule.similarity)
-    if not len(mine):
-        return np.empty((2, 0), np.int64)
-
-    first = np.minimum.accumulate(np.where(inside, places, len(own))[::-1])[::-1][mine, theirs]
-    last = np.maximum.accumulate(np.where(inside, places, 0))[mine + rule.width - 1, theirs]
+    shingles, codes = np.unique_inverse(np.concatenate([own, other]))
+
+    def passages(text: np.ndarray) -> np.ndarray:
+        """Per passage, whether it holds each of the shingles."""
+        so_far = np.zeros((len(text) + 1, len(shingles)), np.int16)
+        so_far[np.arange(1, len(so_far)), text] = 1
+        np.cumsum(so_far, axis=0, out=so_far)
+        return so_far[rule.width :] > so_far[: -rule.width]
+
+    mine, theirs = passages(codes[: len(own)]), passages(codes[len(own) :])
+    # A repetitive text has long runs of passages with the same shingles.
+    theirs = theirs[np.append(True, (theirs[1:] != theirs[:-1]).any(axis=1))]
+    shared = mine.astype(np.float32) @ theirs.T.astype(np.float32)
+    union = np.count_nonzero(mine, axis=1)[:, None] + np.count_nonzero(theirs, axis=1) - shared
+    starts, partners = np.nonzero(shared / union >= rule.similarity)
+
+    inside = theirs[partners[:, None], codes[starts[:, None] + np.arange(rule.width)]]
+    first, last = inside.argmax(axis=1), rule.width - 1 - inside[:, ::-1].argmax(axis=1)
     opened, closed = (
-        np.bincount(at, minlength=len(own) + rule.shingle_words)
+        np.bincount(starts + at, minlength=len(own) + rule.shingle_words)
         for at in (first, last + rule.shingle_words)
     )
     return np.flatnonzero(np.diff((opened - closed).cumsum() > 0, prepend=False)).reshape(-1, 2).T
@@ -258,18 +274,10 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _expanded(
-    rows: DataFrame,
-    kept: list[str],
-    made: list[str],
-    expand: Callable,
-    wanted: Callable[[pa.RecordBatch], np.ndarray] | None = None,
-) -> DataFrame:
-    """The columns `made` that `expand` returns for each `wanted` row, beside its `kept` ones."""
+def _expanded(rows: DataFrame, kept: list[str], made: list[str], expand: Callable) -> DataFrame:
+    """The columns `made` that `expand` returns for each row, beside that row's `kept` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if wanted:
-            batches = (batch.filter(wanted(batch)) for batch in filter(len, batches))
         for batch in filter(len, batches):
             results = [np.asarray(expand(row)) for row in batch.to_struct_array()]
             origin = np.arange(len(batch)).repeat([result.shape[1] for result in results])
