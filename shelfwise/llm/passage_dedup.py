@@ -20,10 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import flat, scramble, to_lists
+from shelfwise.functions.arrays import scramble
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, keyed, total_length, unwrapped
-from shelfwise.llm.passage_search import completed_spans
+from shelfwise.llm.passage_search import collapsed, completed_spans
 from shelfwise.llm.storage import step
 from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
 from shelfwise.llm.window_collisions import TAG_SHIFT, TILE, candidate_passages
@@ -58,13 +58,13 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     aligned = candidate_passages(texts, rule)
     candidates = _in_source_tiles(aligned.where("source < id"))
-    shared = aligned.where("source IS NULL").withColumn("tile", F.floor(F.col("first") / TILE))
-    tiles = step(_shingle_tiles(texts, candidates, shared, rule))
+    excerpts = step(_excerpts(texts, candidates, aligned.where("source IS NULL"), rule))
+    tiles = excerpts.where("is_tile").selectExpr(*KEY, f"first DIV {TILE} AS tile", "shingles")
     judged = step(_judged(candidates, tiles, rule))
 
-    shingles = f"slice(full_shingles, first % {TILE} + 1, last - first + {rule.width}) AS shingles"
-    stretches = step(attached(shared, tiles, on=[*KEY, "tile"]).selectExpr(*KEY, "first", shingles))
-    for table in (aligned, tiles):
+    shared = excerpts.where("NOT is_tile").selectExpr(*KEY, "first", "full_shingles AS shingles")
+    stretches = collapsed(shared, rule)
+    for table in (aligned, excerpts):
         release(table)
     found = completed_spans(stretches, judged, rule)
     for table in (stretches, judged):
@@ -85,38 +85,57 @@ def _in_source_tiles(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_tiles(
+def _excerpts(
     texts: DataFrame, candidates: DataFrame, shared: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """`(*KEY, tile, shingles, full_shingles)`: 32- and 64-bit hashes of each needed tile."""
+    """`(*KEY, first, is_tile, shingles, full_shingles)`: the hashes that the comparisons need.
+
+    A tile at either end of a candidate has 32-bit `shingles`, and a `shared` stretch 64-bit ones.
+    """
     both_ends = f"stack(2, id, {_TAG}, tile, source, tag, source_tile) AS (id, tag, tile)"
-    needed = candidates.selectExpr(both_ends).union(shared.selectExpr("id", _TAG, "tile"))
-    needed = needed.distinct().groupBy("id", "tag").agg(F.collect_list("tile").alias("tiles"))
-    steps = np.arange(TILE + rule.width - 1)
+    tiles = candidates.selectExpr(both_ends).distinct()
+    needed = shared.selectExpr("id", f"{_TAG} AS tag", "first", "last", "digest AS owner").union(
+        tiles.selectExpr("id", "tag", f"tile * {TILE}", f"(tile + 1) * {TILE} - 1", "NULL")
+    )
+    parts = F.collect_list(F.struct("first", "last", "owner")).alias("parts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            words = Words(chunk["text"])
-            tiles, text = flat(chunk["tiles"]), pc.list_parent_indices(chunk["tiles"]).to_numpy()
-            places = tiles[:, None] * TILE + steps
-            real = (places >= 0) & (places <= words.counts[text, None] - rule.shingle_words)
-            # Beyond the ends of a text stand fillers that match nothing.
-            values = places.astype(np.uint64)
-            places += words.bounds[text, None]
-            values[real] = words.windows(rule.shingle_words)[places[real]]
-            bounds = np.arange(len(tiles) + 1) * len(steps)
-            values = scramble(values)
-            shingles = binary_column(values.astype(np.uint32).ravel(), bounds)
-            full = to_lists(values.view(np.int64))
-            yield pa.record_batch(
-                [*chunk.select(KEY).take(text).columns, tiles, shingles, full],
-                [*KEY, "tile", "shingles", "full_shingles"],
-            )
-
-    wanted = attached(texts.withColumn("tag", F.expr(_TAG)), needed, on=["id", "tag"])
-    wanted = wanted.dropDuplicates([*KEY, "tag"])
-    return wanted.mapInArrow(
-        cut, "id long, digest long, tile long, shingles binary, full_shingles array<long>"
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                yield _hashed_parts(batch[rows], rule)
+
+    tagged = texts.withColumn("tag", F.expr(_TAG))
+    wanted = attached(tagged, needed.groupBy("id", "tag").agg(parts), on=["id", "tag"])
+    own_parts = "filter(parts, part -> part.owner IS NULL OR part.owner = digest) AS parts"
+    made = "first long, is_tile boolean, shingles binary, full_shingles binary"
+    return (
+        wanted.dropDuplicates([*KEY, "tag"])
+        .selectExpr(*KEY, "text", own_parts)
+        .mapInArrow(cut, f"id long, digest long, {made}")
+    )
+
+
+def _hashed_parts(texts: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    words, parts = Words(texts["text"]), texts["parts"].flatten()
+    text = pc.list_parent_indices(texts["parts"]).to_numpy()
+    first, last = (parts.field(name).to_numpy() for name in ("first", "last"))
+    counts = last - first + rule.width
+    places = ranges(first, counts)
+    real = (places >= 0) & (places <= (words.counts[text] - rule.shingle_words).repeat(counts))
+    # Beyond the ends of a text stand fillers that match nothing.
+    values = places.astype(np.uint64)
+    places += words.bounds[text].repeat(counts)
+    values[real] = words.windows(rule.shingle_words)[places[real]]
+    values = scramble(values)
+
+    is_tile = np.asarray(parts.field("owner").is_null())
+    packed = (
+        binary_column(values[chosen.repeat(counts)].astype(dtype), bounds_of(counts * chosen))
+        for chosen, dtype in ((is_tile, np.uint32), (~is_tile, np.uint64))
+    )
+    return pa.record_batch(
+        [*texts.select(KEY).take(text).columns, first, is_tile, *packed],
+        [*KEY, "first", "is_tile", "shingles", "full_shingles"],
     )
 
 

@@ -6,7 +6,7 @@ passage is cut whole or none is left, so a crowd of near copies does not make al
 stretch holds and probes a shingle once, however often it repeats it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,41 +14,59 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import GOLDEN, flat, slices_of_work
+from shelfwise.functions.arrays import GOLDEN
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, merged_spans
+from shelfwise.llm.shingle_index import Places, ShingleIndex
 from shelfwise.llm.storage import step
-from shelfwise.llm.vectors import bounds_of
+from shelfwise.llm.vectors import bounds_of, chunks, contents, ranges, runs
 from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import release
 
 # About this many holders of a probe are tried first, and this many times more in each later pass.
 PORTION = 32
+STRETCHES_PER_BLOCK = 4096
 _ROUNDING = 1e-9
 
 
-def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The `merged_spans` of the known `matches` and of all matches among the `stretches`.
+def collapsed(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Store and number the stretches. Equal ones keep their shingles under the lowest id, `source`.
 
-    A stretch is a row `(*KEY, first, shingles)`, with the 64-bit shingles from the place `first`.
+    A stretch is a row `(*KEY, first, shingles)`, with the packed 64-bit shingles from `first` on.
     """
-    stretches = step(_collapsed(stretches, rule))
+    stretches = stretches.withColumn("content", F.xxhash64("shingles"))
+    firsts = stretches.groupBy("content").agg(F.min("id").alias("source"))
+    numbered = lookup(stretches, firsts.hint("merge"), "content").selectExpr(
+        "monotonically_increasing_id() AS stretch",
+        *KEY,
+        "source",
+        "first",
+        f"first + length(shingles) DIV 8 + {rule.shingle_words - 1} AS end",
+        "if(source = id, shingles, NULL) AS shingles",
+    )
+    return step(numbered.withColumn("block", F.expr(f"stretch DIV {STRETCHES_PER_BLOCK}")))
+
+
+def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The `merged_spans` of the known `matches` and of all matches among `collapsed` stretches."""
     copies = stretches.where("source < id").selectExpr(*KEY, "source", "first AS start", "end")
     known = step(merged_spans(matches.unionByName(copies)))
     matches = known.select(*KEY, F.inline("spans")).withColumnRenamed("source_id", "source")
     distinct = stretches.where("source = id")
-    held = step(_shared_shingles(distinct))
-    asking = step(_asking(_with_spans(distinct, known).where("uncut").drop("spans"), held, rule))
-    spent, portion = [stretches, known, held, asking], PORTION
+    index = ShingleIndex(distinct, rule.width)
+    asking = step(index.annotated(_uncut(distinct, known), lambda rows: _asking(rows, rule)))
+    spent, portion = [known, index.totals], PORTION
     while True:
-        probes = step(_probes(asking, matches, rule))
-        found = step(_verified(_partners(probes, held, portion), asking, distinct, rule))
+        probes = step(_probes(asking, rule))
+        partners = _partners(probes, index.offers(probes, portion))
+        found = step(_verified(partners, asking, distinct, rule))
         matches = matches.unionByName(found)
-        spent += [probes, found]
+        spent += [asking, probes, found]
         unfinished = probes.where(F.col("holders") > portion).select("stretch")
         if unfinished.isEmpty():
             break
-        asking = attached(asking, unfinished, "left_semi", ["stretch"])
+        asking = attached(asking.drop("spans"), unfinished, "left_semi", ["stretch"])
+        asking = step(_uncut(asking, merged_spans(matches)))
         portion *= PORTION
 
     spans = step(merged_spans(matches, rule.min_words))
@@ -57,128 +75,116 @@ def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule)
     return spans
 
 
-def _collapsed(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Number the stretches, and leave equal ones their shingles only under the lowest id, `source`.
-
-    No passage of a stretch has fewer distinct shingles than its `variety`.
-    """
-    stretches = stretches.withColumn("content", F.xxhash64("shingles"))
-    firsts = stretches.groupBy("content").agg(F.min("id").alias("source"))
-    repeats = F.size("shingles") - F.size(F.array_distinct("shingles"))
-    return lookup(stretches, firsts.hint("merge"), "content").select(
-        F.monotonically_increasing_id().alias("stretch"),
-        *KEY,
-        "source",
-        "first",
-        (F.col("first") + F.size("shingles") + rule.shingle_words - 1).alias("end"),
-        (rule.width - repeats).alias("variety"),
-        F.expr("if(source = id, shingles, NULL) AS shingles"),
-    )
-
-
-def _with_spans(stretches: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the `spans` that cut into each stretch, and whether they leave any word `uncut`."""
+def _uncut(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stretches of which any word is left, with the `spans` that cut into them."""
     cut_whole = F.expr("exists(spans, s -> s.start <= first AND s.end >= end)")
     return (
         attached(stretches, spans, "left")
+        .where(~F.coalesce(cut_whole, F.lit(False)))
         .withColumn("spans", F.expr("filter(spans, s -> s.start < end AND s.end > first)"))
-        .withColumn("uncut", ~F.coalesce(cut_whole, F.lit(False)))
     )
 
 
-def _shared_shingles(stretches: DataFrame) -> DataFrame:
-    """A row per stretch and shingle that occurs under several ids, with its number of `holders`."""
-    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
-    postings = stretches.select("stretch", "id", "variety", shingle)
-    totals = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("variety").alias("least_variety"),
-        F.min("id").alias("earliest"),
-        F.max("id").alias("latest"),
-    )
-    shared = totals.where("earliest < latest").drop("latest")
-    return lookup(postings, shared.hint("merge"), "shingle")
+def _asking(stretches: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    """The rows that have any of the `_open_passages`."""
+    places = Places(stretches, rule.width)
+    return np.unique(places.row[_open_passages(stretches, places, rule)[0]])
 
 
-def _asking(stretches: DataFrame, held: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches with enough shingles `known` from lower ids for one passage to match."""
-    entries = F.collect_list(F.struct("shingle", "holders", "least_variety"))
-    known = attached(held.where("id > earliest"), stretches.select("stretch"), on=["stretch"])
-    known = known.groupBy("stretch").agg(entries.alias("known"))
-    enough = F.size("known") >= F.col("variety") * rule.similarity - _ROUNDING
-    return attached(stretches, known, on=["stretch"]).where(enough)
+def _open_passages(stretches: pa.RecordBatch, places: Places, rule: PassageRule) -> np.ndarray:
+    """Rows with the start, first and last uncut word of the passages that a match may cut further.
 
+    That takes enough shingles with earlier holders, among them one that begins no later than an
+    uncut word and one that ends no earlier.
+    """
+    # A stretch has this many more words than shingles, so word numbers run ahead of the places.
+    overhang = rule.shingle_words - 1
+    uncut = _uncut_words(stretches, places.bounds + overhang * np.arange(len(places.bounds)))
+    starts = ranges(places.bounds[:-1], np.diff(places.bounds) - rule.width + 1)
+    ahead = overhang * places.row[starts]
+    low, high = (uncut.searchsorted(starts + ahead + words) for words in (0, rule.min_words))
+    starts, ahead, low, high = (column[low < high] for column in (starts, ahead, low, high))
+    first, last, ends = uncut[low] - ahead, uncut[high - 1] - ahead, starts + rule.width
+
+    held = contents(stretches["holders"], np.int64)[0] > 0
+    known, novel = bounds_of(held), bounds_of(places.fresh & ~held)
+    at_most, lacking = known[ends] - known[starts], novel[ends] - novel[starts]
+    hopeful = at_most >= rule.similarity * (at_most + lacking) - _ROUNDING
+    hopeful &= known[np.minimum(last + 1, ends)] > known[starts]
+    hopeful &= known[np.maximum(first - overhang, starts)] < known[ends]
+    return np.stack([starts, first, last])[:, hopeful]
+
+
+def _uncut_words(stretches: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """The words outside all `spans`, where those of the stretches are numbered from `bounds`."""
+    spans, row = stretches["spans"].flatten(), pc.list_parent_indices(stretches["spans"]).to_numpy()
+    shift = bounds[row] - stretches["first"].to_numpy()[row]
+    ends = (spans.field(name).to_numpy() + shift for name in ("start", "end"))
+    opened, closed = (
+        np.bincount(at.clip(bounds[row], bounds[row + 1]), minlength=bounds[-1] + 1) for at in ends
+    )
+    return np.flatnonzero((opened - closed)[:-1].cumsum() == 0)
 
-def _probes(asking: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+
+def _probes(asking: DataFrame, rule: PassageRule) -> DataFrame:
     """`(stretch, id, shingle, holders, max_variety, low, high)`: what is still to be looked up.
 
     The passages that need the shingle start at the places from `low` to `high` of their stretch.
     """
 
-    def choose(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
-        shingles, first = row["shingles"].values.to_numpy(), row["first"].as_py()
-        known = np.array([field.to_numpy() for field in row["known"].values.flatten()])
-        known = known[:, known[0].argsort()]
-        nearest = known.take(known[0].searchsorted(shingles), axis=1, mode="clip")
-        holders, least_variety = nearest[1:] * (nearest[0] == shingles)
-        uncut = np.ones(len(shingles) + rule.shingle_words - 1, bool)
-        for span in row["spans"].as_py() or ():
-            uncut[max(span["start"] - first, 0) : span["end"] - first] = False
-        return _cheapest_probes(shingles, holders, least_variety, np.flatnonzero(uncut), rule)
-
-    unsettled = _with_spans(asking, merged_spans(matches)).where("uncut")
-    unsettled = unsettled.select("stretch", "id", "first", "shingles", "known", "spans")
-    made = ["shingle", "holders", "max_variety", "low", "high"]
-    return _expanded(spread(unsettled, "stretch"), ["stretch", "id"], made, choose)
-
-
-def _cheapest_probes(
-    shingles: np.ndarray,
-    holders: np.ndarray,
-    least_variety: np.ndarray,
-    uncut: np.ndarray,
-    rule: PassageRule,
-) -> tuple[np.ndarray, ...]:
-    """`shingle, holders, max_variety, low, high` of the probes for passages with `uncut` words.
-
-    A match that cuts such a word shares one of the passage's rarest shingles, one that begins no
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["shingles"], 1 << 15):
+                yield _cheapest_probes(batch[rows], rule)
+
+    schema = "stretch long, id long, shingle long, holders long, max_variety long"
+    return asking.mapInArrow(choose, f"{schema}, low long, high long")
+
+
+def _cheapest_probes(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """The `_probes` of a batch.
+
+    A match that cuts a further word shares one of the passage's rarest shingles, one that begins no
     later than the word, and one that ends no earlier. Any of the three sets will do.
     """
-    starts = np.arange(len(shingles) - rule.width + 1)
-    low, high = uncut.searchsorted(starts), uncut.searchsorted(starts + rule.min_words) - 1
-    starts, low, high = (column[low <= high, None] for column in (starts, low, high))
+    places = Places(stretches, rule.width)
+    holders, _ = contents(stretches["holders"], np.int64)
+    least_variety, _ = contents(stretches["least_variety"], np.int16)
+    starts, first_uncut, last_uncut = _open_passages(stretches, places, rule)[:, :, None]
     at = starts + np.arange(rule.width)
-    fresh, cost = _previous(shingles)[at] < starts, holders[at]
+    fresh, cost = places.previous[at] < starts, holders[at]
 
     # A partner that lacks the `rarer` shingles shares only the others, which bounds its size.
     rarer = np.where(fresh, cost, np.inf).argsort(axis=1, stable=True).argsort(axis=1)
     others = fresh.sum(axis=1, keepdims=True) - rarer
     room = np.floor(others / rule.similarity - rarer + _ROUNDING).astype(np.int64)
     rarest = fresh & (room >= np.maximum(others, least_variety[at]))
-    sets = np.stack([rarest, at <= uncut[high], at + rule.shingle_words > uncut[low]])
+    sets = np.stack([rarest, at <= last_uncut, at + rule.shingle_words > first_uncut])
     choice = (sets * cost).sum(axis=2).argmin(axis=0)
     room[choice > 0] = rule.width
-    rows, columns = np.nonzero(sets[choice, np.arange(len(starts))] & (cost > 0))
-
-    places = at[rows, columns]
-    probed, first_use, probe = np.unique(shingles[places], return_index=True, return_inverse=True)
-    max_variety, last_start = np.zeros((2, len(probed)), np.int64)
-    np.maximum.at(max_variety, probe, room[rows, columns])
-    np.maximum.at(last_start, probe, starts[rows, 0])
-    return probed, holders[places[first_use]], max_variety, starts[rows[first_use], 0], last_start
-
+    uses = np.nonzero(sets[choice, np.arange(len(starts))] & (cost > 0))
+
+    order = np.lexsort([places.shingle[at[uses]], places.row[at[uses]]])
+    at, room, starts = at[uses][order], room[uses][order], starts[uses[0][order], 0]
+    groups, sizes = runs(places.row[at], places.shingle[at])
+    at, row = at[groups], places.row[at[groups]]
+    return pa.record_batch(
+        {
+            "stretch": stretches["stretch"].take(row),
+            "id": places.id[at],
+            "shingle": places.shingle[at],
+            "holders": holders[at],
+            "max_variety": np.maximum.reduceat(room, groups),
+            "low": starts[groups] - places.bounds[row],
+            "high": starts[groups + sizes - 1] - places.bounds[row],
+        }
+    )
 
-def _partners(probes: DataFrame, held: DataFrame, portion: int) -> DataFrame:
-    """`(stretch, partner, low, high)`: earlier stretches that hold a probe.
 
-    A shingle offers its first holder and about `portion` others: all, if it has no more than that.
-    """
-    turn = F.pmod(F.xxhash64("id"), F.lit(2**32)) / 2**32 * F.col("holders")
-    offered = held.where((F.col("id") == F.col("earliest")) | (turn < portion)).selectExpr(
-        "shingle", "stretch AS partner", "id AS source", "variety"
-    )
+def _partners(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """`(stretch, partner, low, high)`: the earlier stretches on offer that hold a probe."""
     return (
-        attached(probes, offered, on=["shingle"])
+        attached(probes, offers, on=["shingle"])
         .where("source < id AND variety <= max_variety")
         .groupBy("stretch", "partner")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -192,10 +198,10 @@ def _verified(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_of_work(pc.list_value_length(batch["other"]).to_numpy(), 1 << 16):
+            for rows in chunks(batch["other"], 1 << 19):
                 yield _compared(batch[rows], rule)
 
-    own = F.slice("shingles", F.col("low") + 1, F.col("high") - F.col("low") + rule.width)
+    own = F.expr(f"substring(shingles, 8 * low + 1, 8 * (high - low + {rule.width}))")
     sources = stretches.selectExpr("stretch AS partner", "source", "shingles AS other")
     pairs = attached(partners, asking, on=["stretch"]).select(
         *KEY, "partner", F.expr("first + low AS offset"), own.alias("own")
@@ -206,12 +212,12 @@ def _verified(
 
 def _compared(pairs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """Narrow all pairs at once to their hopeful passages, and compare just those one by one."""
-    sides = ("own", "other")
-    rows = [pc.list_parent_indices(pairs[side]).to_numpy() for side in sides]
+    sides, bounds = zip(*(contents(pairs[side], np.int64) for side in ("own", "other")))
+    rows = [np.arange(len(pairs)).repeat(np.diff(ends)) for ends in bounds]
     # With a salt per pair, a shingle can only be found on the other side of its own pair.
-    own, other = (flat(pairs[side]) + at * GOLDEN.astype(np.int64) for side, at in zip(sides, rows))
+    own, other = (side + at * GOLDEN.astype(np.int64) for side, at in zip(sides, rows))
     mine, theirs = _hopeful(own, rows[0], other, rule), _hopeful(other, rows[1], own, rule)
-    shift = pairs["offset"].to_numpy() + mine[:, 0] - rows[0].searchsorted(np.arange(len(pairs)))
+    shift = pairs["offset"].to_numpy() + mine[:, 0] - bounds[0][:-1]
     kept = np.flatnonzero((mine[:, 1] > 0) & (theirs[:, 1] > 0))
     spans = [
         _matched_words(own[slice(*mine[row])], other[slice(*theirs[row])], rule) + shift[row]
@@ -264,24 +270,3 @@ def _matched_words(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.
         for at in (first, last + rule.shingle_words)
     )
     return np.flatnonzero(np.diff((opened - closed).cumsum() > 0, prepend=False)).reshape(-1, 2).T
-
-
-def _previous(values: np.ndarray) -> np.ndarray:
-    """For each place, the last one before it with the same value, or -1."""
-    order, previous = values.argsort(stable=True), np.full(len(values), -1)
-    again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
-    previous[order[again + 1]] = order[again]
-    return previous
-
-
-def _expanded(rows: DataFrame, kept: list[str], made: list[str], expand: Callable) -> DataFrame:
-    """The columns `made` that `expand` returns for each row, beside that row's `kept` ones."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            results = [np.asarray(expand(row)) for row in batch.to_struct_array()]
-            origin = np.arange(len(batch)).repeat([result.shape[1] for result in results])
-            columns = [*batch.select(kept).take(origin).columns, *np.hstack(results)]
-            yield pa.record_batch(columns, [*kept, *made])
-
-    return rows.mapInArrow(run, ", ".join(f"{name} long" for name in [*kept, *made]))

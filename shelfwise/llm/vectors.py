@@ -1,6 +1,7 @@
 """Array primitives for the code that runs inside tasks."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of rows that are equal in all columns."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    starts = np.flatnonzero(opens)
+    return starts, np.diff(starts, append=len(opens))
+
+
 def contents(column: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """A text or binary column as one array of numbers, and the bounds of its rows in it."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")

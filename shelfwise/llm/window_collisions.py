@@ -18,7 +18,7 @@ from shelfwise.functions.arrays import flat, to_lists
 from shelfwise.llm.compact_windows import WINDOW, PassageRule, compact_windows
 from shelfwise.llm.documents import KEY
 from shelfwise.llm.storage import step
-from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
+from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges, runs
 from shelfwise.plans.joins import shuffle_partitions
 from shelfwise.plans.lineage import release
 
@@ -84,7 +84,7 @@ def _parcels(block: pa.RecordBatch, rule: PassageRule, buckets: int) -> Iterator
     keys, rows = np.unique(keys, axis=0, return_index=True)
     windows = compact_windows(block["text"].take(rows), rule)
     windows = windows.take(windows["signature"].argsort())
-    groups, sizes = _runs(windows["signature"])
+    groups, sizes = runs(windows["signature"])
     firsts = _lowest(windows["text"].astype(np.int64) << 32 | windows["centre"], groups, sizes)
     ids = keys[windows["text"], 0]
     mixed = np.maximum.reduceat(ids, groups) > ids[firsts]
@@ -92,7 +92,7 @@ def _parcels(block: pa.RecordBatch, rule: PassageRule, buckets: int) -> Iterator
     questions = _extended(windows.take(firsts), QUESTION, id=ids[firsts], tag=tags, mixed=mixed)
 
     bucket = ((questions["signature"] >> 32) * buckets >> 32).view(np.int64)
-    cuts, _ = _runs(bucket)
+    cuts, _ = runs(bucket)
     number, no_keys = block["block"][0], [pa.nulls(len(cuts), pa.list_(pa.int64()))] * len(KEY)
     packed = binary_column(questions, np.append(cuts, len(questions)))
     names = ["block", "bucket", "windows", *KEY]
@@ -108,7 +108,7 @@ def _first_holders(bucket: pa.Table) -> pa.Table:
     """Answer each block's questions about the signatures that occur under several ids."""
     asked, bounds = contents(bucket["windows"].combine_chunks(), QUESTION)
     order = asked["signature"].argsort()
-    groups, sizes = _runs(asked["signature"][order])
+    groups, sizes = runs(asked["signature"][order])
     ids, places = asked["id"][order], (asked["tag"].astype(np.int64) << 32 | asked["centre"])[order]
     source = np.minimum.reduceat(ids, groups)
     later = ids > source.repeat(sizes)
@@ -155,7 +155,7 @@ def _interval_join(home: pa.Table, answered: pa.Table, rule: PassageRule) -> pa.
     source, (tag, opposite) = links["source"][link], np.divmod(links["holder"][link], 2**32)
     shift = opposite - links["centre"][link]
     order = np.lexsort([shift, tag.astype(np.int16), source, tile])
-    groups, _ = _runs(*(column[order] for column in (tile, source, tag, shift)))
+    groups, _ = runs(*(column[order] for column in (tile, source, tag, shift)))
     first, last = np.minimum.reduceat(low[order], groups), np.maximum.reduceat(high[order], groups)
     one = order[groups]
     text = links["text"][link[one]]
@@ -185,7 +185,7 @@ def _stretches(
     starts: np.ndarray, origins: np.ndarray, ids: np.ndarray, digests: np.ndarray, rule: PassageRule
 ) -> pa.Table:
     """`(*KEY, first, last)`: the starts of overlapping passages, joined within each tile."""
-    groups, sizes = _runs(starts // TILE, (np.diff(starts, prepend=0) > rule.width).cumsum())
+    groups, sizes = runs(starts // TILE, (np.diff(starts, prepend=0) > rule.width).cumsum())
     text = origins.searchsorted(starts[groups], "right") - 1
     first, last = (starts[at] - origins[text] for at in (groups, groups + sizes - 1))
     return pa.table({"id": ids[text], "digest": digests[text], "first": first, "last": last})
@@ -202,14 +202,6 @@ def _links(home: pa.Table, answered: pa.Table) -> np.ndarray:
     return np.append(answers, _extended(repeats.take(ranges(first, equal)), ANSWER, **holders))
 
 
-def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of rows that are equal in all columns."""
-    opens = np.ones(len(columns[0]), bool)
-    opens[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
-    starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
-
-
 def _lowest(values: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each group of distinct values has its minimum."""
     return np.flatnonzero(values == np.minimum.reduceat(values, groups).repeat(sizes))

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from shelfwise.functions.arrays import scramble
 from shelfwise.llm import passage_search
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.plans.lineage import small_table
@@ -35,8 +37,11 @@ def test_search_equals_all_pairs_however_many_passes_it_takes(spark, monkeypatch
         earlier.update(sets)
 
     monkeypatch.setattr(passage_search, "PORTION", 6)
-    rows = [(number, 0, 0, text) for number, text in enumerate(texts)]
-    stretches = small_table(spark, rows, "id long, digest long, first long, shingles array<long>")
+    monkeypatch.setattr(passage_search, "STRETCHES_PER_BLOCK", 4)
+    packed = (scramble(np.array(text, np.uint64)).tobytes() for text in texts)
+    rows = [(number, 0, 0, shingles) for number, shingles in enumerate(packed)]
+    stretches = small_table(spark, rows, "id long, digest long, first long, shingles binary")
+    stretches = passage_search.collapsed(stretches, rule)
     matches = small_table(spark, [], "id long, digest long, source long, start long, end long")
     found = passage_search.completed_spans(stretches, matches, rule).collect()
     cut = {(row.id, word) for row in found for span in row.spans for word in range(*span[:2])}
