@@ -24,7 +24,7 @@ from shelfwise.functions.arrays import scramble
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, keyed, total_length, unwrapped
 from shelfwise.llm.passage_search import collapsed, completed_spans
-from shelfwise.llm.storage import step
+from shelfwise.llm.storage import packed_step, step
 from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges
 from shelfwise.llm.window_collisions import TAG_SHIFT, TILE, candidate_passages
 from shelfwise.llm.words import Words, without_words
@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     aligned = candidate_passages(texts, rule)
     candidates = _in_source_tiles(aligned.where("source < id"))
-    excerpts = step(_excerpts(texts, candidates, aligned.where("source IS NULL"), rule))
+    excerpts = packed_step(_excerpts(texts, candidates, aligned.where("source IS NULL"), rule))
     tiles = excerpts.where("is_tile").selectExpr(*KEY, f"first DIV {TILE} AS tile", "shingles")
     judged = step(_judged(candidates, tiles, rule))
 

@@ -18,7 +18,7 @@ from shelfwise.functions.arrays import GOLDEN
 from shelfwise.llm.compact_windows import PassageRule
 from shelfwise.llm.documents import KEY, attached, merged_spans
 from shelfwise.llm.shingle_index import Places, ShingleIndex
-from shelfwise.llm.storage import step
+from shelfwise.llm.storage import packed_step, step
 from shelfwise.llm.vectors import bounds_of, chunks, contents, ranges, runs
 from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import release
@@ -44,7 +44,7 @@ def collapsed(stretches: DataFrame, rule: PassageRule) -> DataFrame:
         f"first + length(shingles) DIV 8 + {rule.shingle_words - 1} AS end",
         "if(source = id, shingles, NULL) AS shingles",
     )
-    return step(numbered.withColumn("block", F.expr(f"stretch DIV {STRETCHES_PER_BLOCK}")))
+    return packed_step(numbered.withColumn("block", F.expr(f"stretch DIV {STRETCHES_PER_BLOCK}")))
 
 
 def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -54,7 +54,7 @@ def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule)
     matches = known.select(*KEY, F.inline("spans")).withColumnRenamed("source_id", "source")
     distinct = stretches.where("source = id")
     index = ShingleIndex(distinct, rule.width)
-    asking = step(index.annotated(_uncut(distinct, known), lambda rows: _asking(rows, rule)))
+    asking = packed_step(index.annotated(_uncut(distinct, known), lambda rows: _asking(rows, rule)))
     spent, portion = [known, index.totals], PORTION
     while True:
         probes = step(_probes(asking, rule))
@@ -66,7 +66,7 @@ def completed_spans(stretches: DataFrame, matches: DataFrame, rule: PassageRule)
         if unfinished.isEmpty():
             break
         asking = attached(asking.drop("spans"), unfinished, "left_semi", ["stretch"])
-        asking = step(_uncut(asking, merged_spans(matches)))
+        asking = packed_step(_uncut(asking, merged_spans(matches)))
         portion *= PORTION
 
     spans = step(merged_spans(matches, rule.min_words))

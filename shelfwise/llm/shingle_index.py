@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import scramble
-from shelfwise.llm.storage import step
+from shelfwise.llm.storage import packed_step
 from shelfwise.llm.vectors import binary_column, contents, runs
 from shelfwise.plans.joins import shuffle_partitions
 
@@ -71,7 +71,7 @@ class ShingleIndex:
         self._stretches = stretches.select("block", "stretch", "id", "shingles")
         self._width, self._buckets = width, buckets
         tallies = self._stretches.mapInArrow(tally, _PARCELS)
-        self.totals = step(tallies.groupBy("bucket").applyInArrow(_answered, _PARCELS))
+        self.totals = packed_step(tallies.groupBy("bucket").applyInArrow(_answered, _PARCELS))
 
     def annotated(
         self, stretches: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]
@@ -170,8 +170,8 @@ def _narrowed(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
 
 
 def _repacked(parcels: pa.Table, tallies: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    filled = parcels.drop_columns("tallies").append_column("tallies", binary_column(tallies, bounds))
-    return filled.filter(np.diff(bounds) > 0)
+    addresses, packed = parcels.drop_columns("tallies"), binary_column(tallies, bounds)
+    return addresses.append_column("tallies", packed).filter(np.diff(bounds) > 0)
 
 
 def _added(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

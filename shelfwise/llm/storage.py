@@ -15,9 +15,10 @@ from shelfwise.sources.files import exists, hadoop_path
 
 MANIFEST = "manifest.json"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PACKED_GROUP_BYTES = 2 << 20
 
 
-def step(rows: DataFrame) -> DataFrame:
+def step(rows: DataFrame, **options) -> DataFrame:
     """`materialize` with little disk: well compressed, and its shuffle files freed at once.
 
     Spark has only a session setting for the latter. It is among the recommended ones, and a session
@@ -28,7 +29,24 @@ def step(rows: DataFrame) -> DataFrame:
         if conf.get(FREE_SHUFFLES) != "true":
             conf.set(FREE_SHUFFLES, "true")
             borrowed.callback(conf.set, FREE_SHUFFLES, "false")
-        return materialize(rows, compression="zstd")
+        return materialize(rows, compression="zstd", **options)
+
+
+def packed_step(rows: DataFrame) -> DataFrame:
+    """A `step` for rows whose binary columns are long arrays of numbers.
+
+    Parquet buffers a hundred rows before it looks at their size, and Spark reads thousands of a row
+    group at once. Small groups that are measured after every row bound both by bytes.
+    """
+    options = {
+        "parquet.block.size": PACKED_GROUP_BYTES,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 1,
+    }
+    for name in (name for name, kind in rows.dtypes if kind == "binary"):
+        options[f"parquet.enable.dictionary#{name}"] = False
+        options[f"parquet.column.statistics.enabled#{name}"] = False
+    return step(rows, **options)
 
 
 def attempts(folder: str) -> Iterator[str]:

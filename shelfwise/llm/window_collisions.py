@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import flat, to_lists
 from shelfwise.llm.compact_windows import WINDOW, PassageRule, compact_windows
 from shelfwise.llm.documents import KEY
-from shelfwise.llm.storage import step
+from shelfwise.llm.storage import packed_step, step
 from shelfwise.llm.vectors import binary_column, bounds_of, chunks, contents, ranges, runs
 from shelfwise.plans.joins import shuffle_partitions
 from shelfwise.plans.lineage import release
@@ -57,9 +57,9 @@ def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 yield from _parcels(batch[rows], rule, buckets)
 
     numbered = texts.withColumn("block", F.monotonically_increasing_id())
-    parcels = step(numbered.mapInArrow(pack, _PARCELS))
+    parcels = packed_step(numbered.mapInArrow(pack, _PARCELS))
     answers = [
-        step(
+        packed_step(
             parcels.where(f"bucket % {WAVES} = {wave}")
             .drop(*KEY)
             .groupBy("bucket")
