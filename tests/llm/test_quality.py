@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.binomial import lower_tail, upper_bound
-from shelfwise.llm.quality import calibrate, judge_quality, measure
+from shelfwise.llm.quality import CUTOFFS, calibrate, judge_quality, measure
 from shelfwise.plans.lineage import small_table
 from shelfwise.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, assert_keeps_extras, documents, prose, words_of
@@ -99,6 +99,27 @@ def test_the_risk_stays_below_its_limit_in_all_strata_at_once(spark):
         assert row.p_value <= 0.05 / strata and row.risk_bound <= 0.1
 
 
+def test_the_cutoff_is_the_certified_one_with_the_fewest_mistakes(spark):
+    random, sizes = np.random.default_rng(2), {None: 150, 1: 90, 2: 200, 3: 120, 4: 20}
+    scores, expected = [], {}
+    for stratum, size in sizes.items():
+        good = random.exponential(0.4, size)
+        bad = random.uniform(0.5, 6, 0 if stratum == 3 else 60)
+        scores += [(stratum, float(s), at < size) for at, s in enumerate([*good, *bad])]
+        certified = [
+            ((good > cutoff).sum() + (bad <= cutoff).sum(), -cutoff)
+            for cutoff in CUTOFFS
+            if exact_tail(int((good > cutoff).sum()), size, 0.1) <= 0.05 / len(sizes)
+        ]
+        if certified:
+            expected[stratum] = -min(certified)[1]
+
+    measured = small_table(spark, [(n, *row[:2], False) for n, row in enumerate(scores)], SCORES)
+    labels = small_table(spark, [(n, int(row[2])) for n, row in enumerate(scores)], LABELS)
+    assert dict(rows_of(calibrate(measured, labels, risk=0.1), "stratum", "cutoff")) == expected
+    assert set(expected) == {None, 1, 2, 3} and expected[3] == CUTOFFS[-1]
+
+
 def test_a_score_equal_to_the_cutoff_stays(spark, monkeypatch):
     docs = documents(spark, [(1, prose(1, 80), "at"), (2, prose(1, 80), "above")], ", lang string")
     score = measure(docs).first().score

@@ -75,5 +75,33 @@ def test_ownership_tells_examples_from_live_values(spark):
     assert spans[800] == [("live", 10, 20, "live", 1, 1)]
 
 
+def test_statuses_equal_counting_the_holders_of_every_value(spark):
+    draw, rows, expected = random.Random(9), [], {}
+    for number in range(120):
+        looks_random = number % 4 > 0
+        value = f"Zq8hdLm{number}" if looks_random else f"changeme{number}"
+        holders = [
+            (draw.choice([None, "a", "b", "c"]), draw.choice([None, "x", "y", "z"]))
+            for _ in range(draw.randint(1, 6))
+        ]
+        owners, repositories = (len(set(side)) for side in zip(*holders))
+        if owners >= 3 and repositories >= 3:
+            status = "example"
+        elif not looks_random:
+            status = "placeholder"
+        else:
+            status = "live" if owners == 1 or repositories == 1 else "shared"
+        kinds = ["assign", "live"] if status == "live" else ["assign"]
+        spans = [(kind, 6, 6 + len(value), status, owners, repositories) for kind in kinds]
+        for holder in holders:
+            expected[len(rows)] = spans
+            rows.append((len(rows), f"token={value}", *holder))
+
+    docs = documents(spark, rows + rows[::7], ", source string, project string")
+    found = scan_secrets(docs, repository="project").collect()
+    assert {row.doc_id: list(map(tuple, row.secrets)) for row in found} == expected
+    assert len({spans[0][3] for spans in expected.values()}) == 4
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [], ", source string")).select("secrets").isEmpty()
