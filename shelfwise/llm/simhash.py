@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from shelfwise.llm.documents import KEY, MISSING_ID, attached, keyed, unwrapped
 from shelfwise.llm.hamming_search import spanning_links
+from shelfwise.llm.slice_hashes import hash_slices
 from shelfwise.llm.storage import step
 from shelfwise.llm.vectors import bounds_of, chunks, ranges
 from shelfwise.llm.words import SPACE, Words
@@ -85,8 +85,7 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     first = ranges(words.bounds[:-1], counts)
     after = first + np.minimum(words.counts, shingle_words).repeat(counts)
-    shingles = zip(memoryview(at[first]), memoryview(at[after] - 1))
-    hashes = np.fromiter((xxh64_intdigest(squeezed[a:b], SEED) for a, b in shingles), "<u8")
+    hashes = hash_slices(squeezed, at[first], at[after] - 1, SEED)
 
     # Counting the values of each byte and expanding them to bits is cheaper than 64 sums.
     cell = np.repeat(np.arange(len(counts)) << 8, counts)
