@@ -72,6 +72,38 @@ def test_real_fields_of_several_lines_survive(spark, tmp_path, store, configure)
     assert doubts == [("a.csv", no, "several_lines", lines) for no, lines in doubted.items()]
 
 
+@pytest.mark.parametrize("split_bytes", [16, 10**6])
+def test_a_writer_that_does_not_escape_quotes_breaks_ties(spark, tmp_path, configure, split_bytes):
+    configure({"files.maxPartitionBytes": str(split_bytes), "files.openCostInBytes": "1"})
+    configure({"files.maxPartitionNum": "8"})
+    cut, stray, unescaped = 'u2,2,"cut off', 'u9,9,Monitor 27"', 'u5,5,5" nail'
+    files = {
+        "seen_before.csv": [HEADER, unescaped, cut, stray],
+        "seen_after.csv": [HEADER, cut, "", stray, "u1,1,good", unescaped],
+        "two_cuts.csv": [f"{HEADER},device", cut, 'u9,9,"', f"{unescaped},phone"],
+        "standard.csv": [HEADER, 'u5,5,"5"" nail"', f"{cut}\n{stray}", 'u6,6,"a\n""b"" c\nd"'],
+        "no_keys.csv": [HEADER, unescaped, 'u2,2,"colours\nred,green,blue"'],
+        "other_keys.csv": [HEADER, unescaped, 'u2,2,"sizes\nsmall,12,large"'],
+        "outvoted.csv": [HEADER, unescaped, f"{cut}\nsome prose\n{stray}"],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records) + "\n")
+
+    found = assemble_records(read_lines(spark, str(tmp_path)))
+    written = [(name, *record) for name in sorted(files) for record in enumerate(files[name])]
+    assert rows_of(found, "file_name", "record_no", "csv_text") == written
+    assert rows_of(exports.ambiguous_records(found), "file_name", "read_as") == [
+        (name, "cut_off" if cut in files[name] else "several_lines") for name in sorted(files)
+    ]
+
+
+def test_lines_joined_into_a_record_of_the_wrong_width_are_flagged(spark, tmp_path):
+    records = [f'"cut off\nMonitor 27"{rest}' for rest in (",u9", ",u9,9,more")]
+    (tmp_path / "a.csv").write_text("\n".join(["title,user_id,article_id", *records]))
+    found = exports.ambiguous_records(assemble_records(read_lines(spark, str(tmp_path))))
+    assert rows_of(found) == [("a.csv", number, "several_lines", 1) for number in (1, 2)]
+
+
 def damaged_file(draw: random.Random) -> list[str]:
     """A header in random order, and records that are often cut, stray-quoted, short or long."""
     quoted = ['"a, b"', '", and more"', '"say ""hi"""', '"two\nlines"', '"a,\nb, c\n\nd"', '""']
