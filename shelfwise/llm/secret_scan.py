@@ -53,13 +53,18 @@ MIN_DISTINCT_CHARACTERS = 6
 
 
 def scan_secrets(
-    docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 3
+    docs: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    example_owners: int = 3,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Every row, with `secrets`: an array of `(kind, start, end, status, owners, repositories)`.
 
     It holds the leftmost non-overlapping matches of each base detector, and one more span of the
     kind `live` for every candidate of any detector that has this status. A span covers the value
-    alone, in code points, end exclusive. The order is by start, then by detector, `live` last.
+    alone, in code points, end exclusive. With `whole_matches`, a base detector's span covers all of
+    its match, such as the name in an assignment. The order is by start, then detector, `live` last.
 
     A value is an `example` if it has `example_owners` owners in as many repositories, and else a
     `placeholder` if it does not look random. What remains is `live` if it has one owner or lies in
@@ -89,10 +94,10 @@ def scan_secrets(
         matches.drop("owner", "repository")
         .distinct()
         .withColumn("end", F.sum("advance").over(in_order))
-        .withColumn("start", F.col("end") - F.col("length"))
         .where("long_enough")
     )
-    found = _reported(lookup(candidates, reach, "secret").withColumn("status", status))
+    judged = lookup(candidates, reach, "secret").withColumn("status", status)
+    found = _reported(judged, whole_matches)
     return unwrapped(attached(rows, step(found), "left"), secrets=F.coalesce("secrets", F.array()))
 
 
@@ -109,6 +114,7 @@ def _matches(text: Column, number: int) -> Column:
             F.lit(number).alias("detector"),
             place.alias("place"),
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
+            F.length(match.whole).alias("match_length"),
             F.length(value).alias("length"),
             (F.length(value) >= detector.min_length).alias("long_enough"),
             F.unhex(F.sha2(value, 256)).alias("secret"),
@@ -124,15 +130,18 @@ def _matches(text: Column, number: int) -> Column:
     return F.when(text.rlike(detector.pattern), matches).otherwise(F.array())
 
 
-def _reported(candidates: DataFrame) -> DataFrame:
+def _reported(candidates: DataFrame, whole_matches: bool) -> DataFrame:
     """`(*KEY, secrets)` for the documents that have any."""
     kinds = [*(detector.kind for detector in BASE_DETECTORS), "live"]
     as_base = F.when(F.col("detector") < len(BASE_DETECTORS), F.col("detector"))
     as_live = F.when(F.col("status") == "live", len(BASE_DETECTORS))
     kind = F.lit(kinds)[F.col("order")].alias("kind")
+    is_whole = F.lit(whole_matches) & (F.col("order") < len(BASE_DETECTORS))
+    length = F.when(is_whole, F.col("match_length")).otherwise(F.col("length"))
     span = F.struct(kind, "start", "end", "status", "owners", "repositories").alias("span")
     return (
         candidates.withColumn("order", F.explode(F.array_compact(F.array(as_base, as_live))))
+        .withColumn("start", F.col("end") - length)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "order", span))).span.alias("secrets"))
     )

@@ -23,7 +23,7 @@ SCRAPS = "token Secret API_KEY passwd = : ' AKIA AKIA0123456789 0123456789ab 
 
 def base_spans(text: str | None) -> list[str]:
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,14 @@ def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == expected
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f"😀 Token = '{'9f3a7c1e' * 3}'", "owner")]
+    documents(spark, rows, ", source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_report(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:35,hex:11:35,live:11:35"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_ownership_tells_examples_from_live_values(spark):
     vendor_token = "ghp_" + "madeUp4Test" * 2
     rows = [
