@@ -77,6 +77,16 @@ def shuffle_files(spark: SparkSession) -> set[str]:
     return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that `action` leaves in a session that does not free them."""
+    before = shuffle_files(spark)
+    action()
+    fresh = shuffle_files(spark) - before
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    files = (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data"))
+    return sum(file.stat().st_size for file in files if file.name in fresh)
+
+
 def eventually(holds: Callable[[], bool], seconds: float = 10) -> bool:
     """Whether something that Spark does in the background comes true in time."""
     deadline = time.monotonic() + seconds
