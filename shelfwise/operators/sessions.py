@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.times import MICROSECONDS, microseconds, time_slot
 from shelfwise.operators.matrix import PAIR
-from shelfwise.plans.joins import lookup
+from shelfwise.plans.joins import lookup, spread
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import require_positive, running_totals
 
 SESSION_GAP_MINUTES = 30
+VIEWS_PER_TASK = 500_000
+# A user with more views counts as a crawler, and is spread over several tasks.
+MAX_VIEWS_PER_USER = 10_000
 
 
 def sessionize(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -21,18 +24,17 @@ def sessionize(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
     """
     require_positive(gap_minutes=gap_minutes)
     views = log.select("seq", *PAIR, microseconds("viewed_at").alias("at")).dropna()
-    views = materialize(_with_sessions(views, gap_minutes * MICROSECONDS["minute"]))
-
-    visit, moment = [*PAIR, "session"], F.struct("at", "seq")
-    marked = lookup(views, views.groupBy(visit).agg(F.max(moment).alias("final")), visit)
-    # From any view on, each article of the session has one final view, the view's own included.
-    counted = running_totals(
-        marked,
-        ["user_id", "session"],
-        [F.desc("at"), F.desc("seq")],
-        articles=(moment == F.col("final")).cast("int"),
+    views, gap = materialize(views), gap_minutes * MICROSECONDS["minute"]
+    counts = views.groupBy("user_id").count()
+    crawlers = materialize(counts.where(F.col("count") > MAX_VIEWS_PER_USER).select("user_id"))
+    tasks = views.count() // VIEWS_PER_TASK + 1
+    if crawlers.isEmpty():
+        return _user_by_user(views, gap, tasks)
+    usual, crawled = (
+        views.join(crawlers, "user_id", how).select(views.columns)
+        for how in ("left_anti", "left_semi")
     )
-    return counted.select(*views.columns, (F.col("articles") - 1).alias("downstream_reads"))
+    return _user_by_user(usual, gap, tasks).unionByName(_day_by_day(crawled, gap))
 
 
 def article_engagement(sessions: DataFrame) -> DataFrame:
@@ -60,6 +62,44 @@ def article_engagement(sessions: DataFrame) -> DataFrame:
     return totals.join(medians, "article_id", "left").select(columns)
 
 
+def _user_by_user(views: DataFrame, gap: int, tasks: int) -> DataFrame:
+    """`sessionize` in a single shuffle, for users whose views fit one task."""
+    in_order = Window.partitionBy("user_id").orderBy("at", "seq")
+    backwards = Window.partitionBy("user_id", "session").orderBy(F.desc("at"), F.desc("seq"))
+    backwards = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.coalesce(F.col("at") - F.lag("at").over(in_order) > gap, F.lit(True))
+    pause = F.lead("at").over(in_order) - F.col("at")
+    visit = Window.partitionBy(*PAIR, "session").orderBy(F.desc("at"), F.desc("seq"))
+    return (
+        spread(views, "user_id", tasks=tasks)
+        .withColumns({"opens": opens, "pause": pause})
+        .withColumn("session", F.max(F.when(F.col("opens"), F.col("at"))).over(in_order))
+        .withColumn("is_final", (F.rank().over(visit) == 1).cast("int"))
+        .select(
+            *views.columns,
+            "session",
+            "opens",
+            F.when(F.col("pause") <= gap, F.col("pause") / MICROSECONDS["second"]).alias("dwell"),
+            (F.sum("is_final").over(backwards) - 1).alias("downstream_reads"),
+        )
+    )
+
+
+def _day_by_day(views: DataFrame, gap: int) -> DataFrame:
+    """`sessionize` without gathering a user's views, or a session's, in one task."""
+    views = materialize(_with_sessions(views, gap))
+    visit, moment = [*PAIR, "session"], F.struct("at", "seq")
+    marked = lookup(views, views.groupBy(visit).agg(F.max(moment).alias("final")), visit)
+    # From any view on, each article of the session has one final view, the view's own included.
+    counted = running_totals(
+        marked,
+        ["user_id", "session"],
+        [F.desc("at"), F.desc("seq")],
+        articles=(moment == F.col("final")).cast("int"),
+    )
+    return counted.select(*views.columns, (F.col("articles") - 1).alias("downstream_reads"))
+
+
 def _with_sessions(views: DataFrame, gap: int) -> DataFrame:
     """Order views within a user's day only, and stitch the days by one summary row each.
 
