@@ -1,13 +1,14 @@
 """What the SVD ships between its blocks, and how long that stays on disk."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.operators import block_matrix, svd
 from shelfwise.operators.block_matrix import BlockMatrix
 from shelfwise.plans.lineage import FREE_SHUFFLES, freeing_shuffles, materialize
 from tests import brute_force
-from tests.support import eventually, pairs_table, shuffle_files
+from tests.support import eventually, pairs_table, rows_of, shuffle_files
 
 
 def random_pairs(users: int) -> list[tuple]:
@@ -54,3 +55,37 @@ def test_a_large_matrix_has_few_blocks_and_one_product_per_query(spark, monkeypa
     sigma, _ = svd.truncated_svd(pairs_table(spark, pairs), 4)
     np.testing.assert_allclose(sigma, brute_force.DenseMatrix(pairs).sigma[:4], rtol=1e-4)
     assert max(hops) == 3
+
+
+def test_a_large_matrix_ships_a_third_of_the_bytes_for_the_same_factors(spark, monkeypatch):
+    shipped, relay = spark.sparkContext.accumulator(0), block_matrix._relay
+
+    def measured(work, width, block, inbox):
+        shipped.add(inbox["payload"].nbytes)
+        return relay(work, width, block, inbox)
+
+    monkeypatch.setattr(block_matrix, "_relay", measured)
+    pairs = pairs_table(spark, random_pairs(400) + [(900, "a0"), (900, "far"), (901, "island")])
+    sizes, cosines = [], []
+    for block_pairs in (500_000, 250):
+        monkeypatch.setattr(block_matrix, "MAX_BLOCK_PAIRS", block_pairs)
+        shipped.value = 0
+        _, factors = svd.truncated_svd(pairs, 4, blocks=3)
+        unit = brute_force.unit(np.array([row[1] for row in rows_of(factors)]))
+        sizes.append(shipped.value)
+        cosines.append(unit @ unit.T)
+    assert sizes[1] < sizes[0] / 3
+    np.testing.assert_allclose(*cosines, atol=2e-3)
+
+
+def test_halved_rows_keep_their_digits_at_any_length():
+    rows = np.random.default_rng(0).uniform(0.01, 1, (4, 5)) * [[1e20], [-1], [1e-25], [0]]
+    packed = pa.array([block_matrix._pack_halved(rows.astype(np.float32))])
+    np.testing.assert_allclose(block_matrix._unpack(packed, 4, 5), rows, rtol=5e-4)
+
+
+def test_rounding_adds_no_components_to_a_large_matrix_of_low_rank(spark, monkeypatch):
+    monkeypatch.setattr(block_matrix, "MAX_BLOCK_PAIRS", 250)
+    pairs = [(u, f"a{u % 3}-{a}") for u in range(30) for a in range(20 + 5 * (u % 3))]
+    sigma, _ = svd.truncated_svd(pairs_table(spark, pairs), 6, blocks=2)
+    np.testing.assert_allclose(sigma**2, [300, 250, 200])
