@@ -56,7 +56,8 @@ def first_readers(
 
     def search(some: DataFrame, depth: int) -> DataFrame:
         queries = some.selectExpr("key AS article_id", "top_n", *VECTOR)
-        found = closest_titles(queries, users.selectExpr("key AS article_id", *VECTOR), depth)
+        profiles = users.selectExpr("key AS article_id", "read > 1 AS is_sum", *VECTOR)
+        found = closest_titles(queries, profiles, depth)
         return materialize(found.toDF("key", "place", "user_key", "cosine"))
 
     unread = (
