@@ -11,12 +11,14 @@ from shelfwise.functions.sampling import sample_size
 from shelfwise.operators.matrix import PAIR, known_users, pair_counts
 from shelfwise.operators.neighbors import similar_users
 from shelfwise.operators.popularity import LIST_SIZE
-from shelfwise.plans.joins import lookup, spread
+from shelfwise.plans.joins import lookup, one_of, spread, widened
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import first_n
 
 # Panels miss most readers of the largest articles, so those are compared as bits of one number.
 MASKED_ARTICLES = 63
+# A task counts and ranks about this many meetings of a reader with a panel member.
+MEETINGS_PER_TASK = 1_000_000
 
 
 def approximate_similar_users(
@@ -34,17 +36,14 @@ def approximate_similar_users(
     chosen = materialize(shuffled.limit(sample_size(margin)))
     trial = materialize(cells.join(chosen, "user_id"))
 
-    def neighbors(readers: DataFrame, size: int) -> DataFrame:
-        panels = first_n(cells, ["article_id"], [F.desc("read"), "user_id"], size)
-        return _with_true_similarity(_shortlists(readers, panels, n), cells)
-
     def total(found: DataFrame) -> int:
         return found.agg(F.sum("similarity")).first()[0] or 0
 
     size, needed = 2 * n, (quality + margin) * total(similar_users(pairs, n, users=chosen))
-    while total(neighbors(trial, size)) < needed:
+    while total((panels := _Panels(cells, size)).neighbors(trial, n)) < needed:
         size *= 2
-    ranked = first_n(neighbors(cells, size), ["user_id"], [F.desc("similarity"), "neighbor_id"], n)
+    order = [F.desc("similarity"), "neighbor_id"]
+    ranked = first_n(panels.neighbors(cells, n), ["user_id"], order, n)
     return ranked.select("user_id", "rank", "neighbor_id", "similarity")
 
 
@@ -58,33 +57,70 @@ def _cells(pairs: DataFrame) -> DataFrame:
     return materialize(spread(lookup(marked, users, "user_id"), *PAIR))
 
 
-def _shortlists(readers: DataFrame, panels: DataFrame, n: int) -> DataFrame:
-    """The `n` panel members with whom each reader is known to share most."""
-    members = panels.selectExpr(
-        "article_id", "user_id AS neighbor_id", "read AS neighbor_read", "mask AS neighbor_mask"
-    )
-    meetings = (
-        readers.join(spread(members, "article_id", "neighbor_id"), "article_id")
-        .where("user_id != neighbor_id")
-        .groupBy("user_id", "read", "neighbor_id", "neighbor_read")
-        .agg(F.expr("count_if(bit = 0) + max(bit_count(mask & neighbor_mask)) AS known_shared"))
-    )
-    order = [F.desc("known_shared"), F.desc("neighbor_read"), "neighbor_id"]
-    return first_n(meetings, ["user_id"], order, n)
-
-
-def _with_true_similarity(couples: DataFrame, cells: DataFrame) -> DataFrame:
-    """Count shared articles by looking the shorter of two histories up in the longer."""
-    return (
-        spread(couples, "user_id")
-        .selectExpr(
-            "user_id",
-            "neighbor_id",
-            "if(read <= neighbor_read, user_id, neighbor_id) AS shorter",
-            "if(read <= neighbor_read, neighbor_id, user_id) AS longer",
+class _Panels:
+    """The `size` most active readers of every article, and the unmasked pairs that have no seat.
+
+    A user meets a neighbour wherever that neighbour has a seat. So of their shared articles, only
+    the neighbour's *unseated* ones are left to count, and active readers have few of those.
+    """
+
+    def __init__(self, cells: DataFrame, size: int):
+        self._size, self._unmasked = size, cells.where("bit = 0").select(*PAIR)
+        seats = materialize(first_n(cells, ["article_id"], [F.desc("read"), "user_id"], size))
+        self._unseated = materialize(self._unmasked.join(seats, PAIR, "left_anti"))
+        self._counts = pair_counts(self._unseated, "user_id", "unseated")
+        members = F.collect_list(F.struct("user_id", "read", "mask")).alias("members")
+        self._members = materialize(
+            seats.groupBy("article_id")
+            .agg(members)
+            .selectExpr(
+                "article_id",
+                "members.user_id AS neighbor_id",
+                "CAST(members.read AS array<int>) AS neighbor_read",
+                "members.mask AS neighbor_mask",
+            )
+        )
+
+    def neighbors(self, readers: DataFrame, n: int) -> DataFrame:
+        """`(user_id, neighbor_id, similarity)`: the shortlists of the users of some cells."""
+        tasks = readers.count() * self._size // MEETINGS_PER_TASK + 1
+        couples = materialize(self._shortlists(readers, n, tasks))
+        shared = couples.select("user_id", "neighbor_id", "shared").union(self._unmet(couples))
+        return (
+            widened(shared, "user_id", tasks=tasks)
+            .groupBy("user_id", "neighbor_id")
+            .agg(F.sum("shared").alias("similarity"))
+        )
+
+    def _shortlists(self, readers: DataFrame, n: int, tasks: int) -> DataFrame:
+        """The `n` members known to have `shared` most. Panels are unpacked after the shuffle.
+
+        A reader with more meetings than a task takes has one `part` of the members in each.
+        """
+        parts = F.ceil(F.col("read") * self._size / MEETINGS_PER_TASK)
+        met = F.array_distinct(F.transform("neighbor_id", lambda member: one_of(parts, member)))
+        part = F.explode(F.when(parts > 1, met).otherwise(F.lit([0])))
+        visits = readers.join(self._members, "article_id").withColumn("part", part)
+        members = F.inline(F.arrays_zip("neighbor_id", "neighbor_read", "neighbor_mask"))
+        meetings = (
+            spread(visits, "user_id", "part", tasks=tasks)
+            .select("user_id", "part", "read", "mask", "bit", members)
+            .where("user_id != neighbor_id")
+            .where(one_of(parts, "neighbor_id") == F.col("part"))
+            .groupBy("user_id", "part", "read", "neighbor_id", "neighbor_read")
+            .agg(F.expr("count_if(bit = 0) + max(bit_count(mask & neighbor_mask)) AS shared"))
+        )
+        order = [F.desc("shared"), F.desc("neighbor_read"), "neighbor_id"]
+        best = widened(first_n(meetings, ["user_id", "part"], order, n), "user_id", tasks=tasks)
+        return first_n(best, ["user_id"], order, n).drop("part", "neighbor_read", "rank")
+
+    def _unmet(self, couples: DataFrame) -> DataFrame:
+        """A row per shared unseated article. The shorter of two lists is looked up in the other."""
+        unseated = self._unseated.withColumnRenamed("user_id", "neighbor_id")
+        couples = lookup(couples, self._counts.toDF("neighbor_id", "unseated"), "neighbor_id")
+        theirs = couples.where("unseated <= read").join(unseated, "neighbor_id")
+        own = couples.where("unseated > read").join(self._unmasked, "user_id")
+        shared = theirs.join(self._unmasked, PAIR).unionByName(
+            own.join(unseated, ["neighbor_id", "article_id"])
         )
-        .join(cells.selectExpr("user_id AS shorter", "article_id"), "shorter")
-        .join(cells.selectExpr("user_id AS longer", "article_id"), ["longer", "article_id"])
-        .groupBy("user_id", "neighbor_id")
-        .agg(F.count("*").alias("similarity"))
-    )
+        return shared.selectExpr("user_id", "neighbor_id", "1L AS shared")
