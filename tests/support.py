@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.lineage import small_table
+from shelfwise.plans.lineage import shared_folder, small_table
 from shelfwise.session import build_session
 from shelfwise.sources.store import Journal, StoredTable
 
@@ -70,6 +70,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 0, 1e-9)
 
 
+def log_table(spark: SparkSession, pairs) -> DataFrame:
+    """A log with one view of each `(user_id, article_id)`, a minute apart."""
+    rows = [(seq, *pair) for seq, pair in enumerate(pairs)]
+    return small_table(spark, rows, "seq bigint, user_id bigint, article_id string").selectExpr(
+        "seq",
+        "user_id",
+        "CAST(NULL AS string) AS email",
+        "article_id",
+        "article_id AS title",
+        "timestamp_seconds(60 * seq) AS viewed_at",
+    )
+
+
+def step_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that a local session has on disk."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {path.name for path in folder.glob("shelfwise-step-*")}
+
+
 def shuffle_files(spark: SparkSession) -> set[str]:
     """The names of the files in which a local session holds shuffled rows."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
