@@ -1,8 +1,11 @@
 """What a factorisation leaves on disk."""
 
+import time
+
 import numpy as np
 
-from shelfwise.operators import latent
+from shelfwise.operators import block_matrix, latent
+from shelfwise.plans.concurrency import for_each_key
 from tests import brute_force
 from tests.support import pairs_table, rows_of, step_tables
 
@@ -14,3 +17,19 @@ def test_a_fit_leaves_only_its_factors_and_reader_counts(spark):
     assert len(step_tables(spark) - before) == 2
     sigma = [row[1] for row in rows_of(latent.explained_variance(model))]
     np.testing.assert_allclose(sigma, brute_force.DenseMatrix(pairs).sigma[:6])
+
+
+def test_two_large_matrices_are_never_resident_together(spark, monkeypatch):
+    monkeypatch.setattr(block_matrix, "MAX_BLOCK_PAIRS", 5)
+    logs = ([(u, f"a{u % articles}") for u in range(20)] for articles in (3, 4))
+    matrices = [block_matrix.BlockMatrix(pairs_table(spark, pairs), 1) for pairs in logs]
+    events = []
+
+    def stay(matrix):
+        with matrix.resident():
+            events.append("in")
+            time.sleep(1)
+            events.append("out")
+
+    for_each_key(spark, matrices, stay)
+    assert events == ["in", "out", "in", "out"]
