@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import collaborative
 from shelfwise.operators.matrix import PAIR, pair_counts
-from shelfwise.plans.joins import join_prefix, lookup
+from shelfwise.plans.joins import join_prefix, lookup, screened
 from shelfwise.plans.lineage import materialize
 from shelfwise.plans.ranking import running_totals
 
@@ -23,14 +23,15 @@ def answer_requests(
     user's cells and their articles in `feed` from strictly before `requested_at`. A request without
     any history gets the most viewed articles.
     """
-    timeline = materialize(_timeline(cells, feed, requests))
+    own, _ = screened(cells, requests, ["user_id"])
+    timeline = materialize(_timeline(own, feed, requests))
     asked = timeline.where("request_id IS NOT NULL")
     histories = asked.select("user_id", "added").distinct()
     guests = materialize(histories.withColumn("guest", -1 - F.monotonically_increasing_id()))
 
     news = timeline.where("request_id IS NULL").selectExpr(*PAIR, "added AS rank")
     read = join_prefix(guests, news, ["user_id"], F.col("added")).select("guest", "article_id")
-    read = materialize(read.union(guests.join(cells, "user_id").select(read.columns)).toDF(*PAIR))
+    read = materialize(read.union(guests.join(own, "user_id").select(read.columns)).toDF(*PAIR))
     pairs = read.union(cells.select("user_index", "article_id"))
 
     same_history = F.expr("a.user_id <=> g.user_id AND a.added = g.added")
