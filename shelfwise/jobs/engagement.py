@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from shelfwise.operators import experiments, sessions
 from shelfwise.operators.requests import check_requests
 from shelfwise.operators.updates import merged_log
+from shelfwise.plans.joins import screened
 from shelfwise.plans.lineage import materialize, temporary_steps
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import read_log, read_table
 from shelfwise.streaming.serving import StoredLists
 
 
-def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views of the log and the feed, cut into sessions."""
+def read_sessions(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """The views of the log and the feed, cut into sessions: of everyone, or at least of `users`."""
     feed = read_table(spark, data_dir, "view_feed")
-    return sessions.sessionize(merged_log(read_log(spark, data_dir), feed.drop("email", "title")))
+    views = merged_log(read_log(spark, data_dir), feed.drop("email", "title"))
+    return sessions.sessionize(screened(views, users, ["user_id"])[0] if users else views)
 
 
 def article_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,10 @@ def ab_test_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
         lists = StoredLists(Store(spark, store.path("tested_lists")))
         lists.refresh(read_log(spark, data_dir), users=treatment)
         listed = lists.popular(control).union(lists.answer(treatment))
-        clicks = experiments.first_clicks(listed, read_table(spark, data_dir, "view_feed"))
-        outcomes = experiments.request_outcomes(assigned, clicks, read_sessions(spark, data_dir))
+        feed = read_table(spark, data_dir, "view_feed")
+        clicks = materialize(experiments.first_clicks(listed, feed))
+        # A click's dwell time and downstream reads depend on the views of its own user alone.
+        clickers = materialize(feed.join(clicks, "seq", "left_semi").select("user_id"))
+        views = read_sessions(spark, data_dir, clickers)
+        outcomes = experiments.request_outcomes(assigned, clicks, views)
         return experiments.compare_arms(store.table("test_outcomes").replace(outcomes))
