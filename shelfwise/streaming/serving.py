@@ -11,7 +11,7 @@ from shelfwise.operators.matrix import PAIR, known_users
 from shelfwise.operators.popularity import top_article_ids
 from shelfwise.operators.requests import check_requests
 from shelfwise.plans.joins import join_prefix, lookup
-from shelfwise.plans.lineage import materialize
+from shelfwise.plans.lineage import materialize, temporary_steps
 from shelfwise.plans.ranking import first_n, running_totals
 from shelfwise.sources.store import Journal, Store
 from shelfwise.streaming.sinks import batch_writer
@@ -36,8 +36,10 @@ class StoredLists:
         self._popular.replace(top_article_ids(log))
         # A known user without candidates keeps one null row, and so does not count as unknown.
         readers = known_users(log.where("article_id IS NOT NULL"))
-        lists = collaborative.recommend(log, users=users)
-        self._personal.replace(readers.join(lists, "user_id", "left"))
+        with temporary_steps(log.sparkSession):
+            lists = materialize(collaborative.recommend(log, users=users))
+            unserved = readers.join(lists.where("rank = 1"), "user_id", "left_anti")
+            self._personal.replace(lists.unionByName(unserved, allowMissingColumns=True))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add `rank`, `article_id` and `source` to valid requests."""
